@@ -3,12 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playlake.functions.nulls import present
+
 # The page that the app logs when a song starts.
 PLAY_PAGE = "NextSong"
 
 # Two listeners may share a session number, so a session is known by both.
 SESSION_KEY = ("userId", "sessionId")
 
+# A song said to be longer than a day is a data error.
+MAX_SONG_SECONDS = 86_400
+
 
 def is_play() -> Column:
     """True for log events that start a song."""
@@ -28,3 +33,8 @@ def listener(user_id: str = "userId") -> Column:
 def count_listeners(user_id: str = "userId") -> Column:
     """Aggregate: the exact number of different listeners."""
     return F.count_distinct(listener(user_id))
+
+
+def in_session() -> Column:
+    """True for log events that belong to a listener's session."""
+    return is_listener() & present("sessionId")

@@ -10,7 +10,7 @@ from playlake.storage import scratch
 
 
 def _both_feeds(spark: SparkSession, data_dir: str) -> str:
-    return archive.unpack(datasets.song_files(spark, data_dir).unionByName(datasets.log_files(spark, data_dir)))
+    return archive.unpack(datasets.landed_files(spark, data_dir))
 
 
 def etl_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,3 +44,8 @@ def song_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of landed song files."""
     return _read(spark, data_dir, "song_files", ARCHIVE_SCHEMA)
+
+
+def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives of both feeds together."""
+    return song_files(spark, data_dir).unionByName(log_files(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions import utc
 from playlake.functions.events import is_listener, is_play
+from playlake.functions.nulls import present
 from playlake.functions.text import fingerprint
 from playlake.operators.ranking import first_per_key
 from playlake.star import dimensions, fact
@@ -30,7 +31,7 @@ def artists(song_records: DataFrame) -> DataFrame:
     versions = song_records.select(*dimensions.ARTIST_COLUMNS).toDF("artist_id", *details)
     filled = sum(F.when(F.col(name).cast("string") != "", 1).otherwise(0) for name in details)
     order = [filled.desc(), *map(F.asc_nulls_last, details)]
-    return first_per_key(versions.where(F.col("artist_id").isNotNull()), ["artist_id"], order)
+    return first_per_key(versions.where(present("artist_id")), ["artist_id"], order)
 
 
 def time(log: DataFrame) -> DataFrame:

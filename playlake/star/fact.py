@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions import utc
 from playlake.functions.events import is_play
+from playlake.functions.nulls import present
 from playlake.functions.text import match_key
 from playlake.operators.joins import lookup_join
 from playlake.storage import scratch
@@ -42,14 +43,14 @@ def candidates(songs: DataFrame, artists: DataFrame | None = None) -> DataFrame:
 
     Raw song records carry their artists with them, so for those `artists` is left out.
     """
-    names = (songs if artists is None else artists).select("artist_id", "artist_name").dropna().distinct()
+    names = (songs if artists is None else artists).select("artist_id", "artist_name").where(present("artist_id", "artist_name")).distinct()
     named = lookup_join(songs.select("song_id", "artist_id", "title", "duration"), names, ["artist_id"], "inner")
     return named.withColumn("match_key", match_key("title", "artist_name", "duration"))
 
 
 def song_index(songs: DataFrame, artists: DataFrame | None = None) -> scratch.Measured:
     """The ids behind every match key: built once, it serves any number of log batches."""
-    keyed = candidates(songs, artists).where(F.col("match_key").isNotNull())
+    keyed = candidates(songs, artists).where(present("match_key"))
     return scratch.measure(keyed.select("match_key", "song_id", "artist_id").distinct())
 
 

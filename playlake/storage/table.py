@@ -22,8 +22,9 @@ MAX_FILE_ROWS = 1_000_000
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# The whole-number values of a table's partition columns; () is all of an unpartitioned table.
+# The whole-number values of a table's partition columns. An unpartitioned table is its one partition.
 Partition = tuple[int | None, ...]
+WHOLE_TABLE: Partition = ()
 
 # Decides which task writes which rows, given the rows and the partition columns.
 Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -74,10 +75,18 @@ class Table:
         return reader.parquet(*folders).select(*schema.names)
 
     def read_for_update(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """Like `read`, after finishing any replacement that an earlier run left half done."""
+        """The rows on which to base a change: `read` after `recover`."""
+        self.recover()
+        return self.read(partitions)
+
+    def recover(self) -> None:
+        """Finish a replacement that an earlier run left half done, if there is one."""
         for entry in self._unfinished_entries():
             self._publish(entry)
-        return self.read(partitions)
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that `rows` fall in."""
+        return [tuple(values) for values in rows.agg(self._partition_values()).collect()[0][0]]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, including partitions for which there are no new rows."""
@@ -97,7 +106,7 @@ class Table:
         """
         key = key or self.schema.names
         delivered = scratch.measure(rows, partitions=self._partition_values())
-        partitions = self._partitions(delivered)
+        partitions = [tuple(values) for values in delivered.totals["partitions"]]
         # The semi join comes first so that a small delivery filters the stored rows where they lie.
         known = keep_matching(self.read_for_update(partitions), delivered.rows, key)
         writer = self._writer(without(delivered.rows, known, key))
@@ -112,8 +121,7 @@ class Table:
         Only partitions that occur in either frame are rewritten, so `removed` carries the partition
         columns of the stored rows beside their key.
         """
-        both = added.select(*self.partition_by).unionByName(removed.select(*self.partition_by))
-        partitions = [tuple(values) for values in both.agg(self._partition_values()).first()[0]]
+        partitions = self.partitions_of(added.select(*self.partition_by).union(removed.select(*self.partition_by)))
         kept = without(self.read_for_update(partitions), removed, key)
         self.replace_partitions(kept.unionByName(added.select(*kept.columns)), partitions)
 
@@ -139,9 +147,8 @@ class Table:
         self.overwrite_partitions(rows)
         if self.partition_by:
             replaced = json.loads(Location(self.spark, f"{entry}/partitions.json").read_text())
-            filled = rows.agg(self._partition_values()).first()[0]
             nothing = rows.drop(*self.partition_by).limit(0)
-            for emptied in set(map(tuple, replaced)) - set(map(tuple, filled)):
+            for emptied in set(map(tuple, replaced)) - set(self.partitions_of(rows)):
                 nothing.write.parquet(self._folder(emptied), mode="overwrite", compression=CODEC)
         self._close(entry)
 
@@ -165,10 +172,6 @@ class Table:
     def _partition_values(self) -> Column:
         return F.collect_set(F.struct(*self.partition_by))
 
-    @staticmethod
-    def _partitions(measured: scratch.Measured) -> list[Partition]:
-        return [tuple(values) for values in measured.totals["partitions"]]
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         arranged = self.layout(rows.to(self.schema), self.partition_by)
         writer = arranged.write.format("parquet").partitionBy(*self.partition_by)
