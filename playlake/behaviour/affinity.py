@@ -1,12 +1,13 @@
-"""Artists that are heard in the same sessions. Long sessions count in full."""
+"""Artists that are heard in the same sessions, and listeners who hear the same artists. All are exact."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.events import in_session, is_play
+from playlake.functions.events import in_session, is_listener, is_play
 from playlake.functions.nulls import present
 from playlake.operators.cooccurrence import Baskets
 from playlake.operators.ranking import top_k
+from playlake.operators.similarity import similar_sets
 
 
 def related_artists(log: DataFrame, size: int = 5, min_sessions: int = 3) -> DataFrame:
@@ -26,6 +27,13 @@ def frequent_artist_sets(log: DataFrame, min_sessions: int = 20) -> DataFrame:
     return sets.toDF("artist_1", "artist_2", "artist_3", "sessions")
 
 
+def similar_listeners(log: DataFrame, min_similarity: float = 0.5, min_artists: int = 10) -> DataFrame:
+    """Pairs of listeners by the artists both play over the artists either plays."""
+    plays = log.where(is_play() & is_listener() & present("artist"))
+    tastes = plays.select(F.col("userId").alias("owner"), F.col("artist").alias("item")).distinct()
+    return similar_sets(tastes, min_similarity, min_artists).toDF("user_a", "user_b", "shared_artists", "similarity")
+
+
 def _session_baskets(log: DataFrame, min_sessions: int) -> Baskets:
     plays = log.where(is_play() & in_session() & present("artist"))
     session = F.concat_ws(":", "sessionId", "userId")

@@ -54,3 +54,8 @@ def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs and triples of artists heard together in at least 20 sessions, as material for playlists."""
     return affinity.frequent_artist_sets(activity_log(spark, data_dir))
+
+
+def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of listeners with nearly the same taste: at least half of their artists in common."""
+    return affinity.similar_listeners(activity_log(spark, data_dir))

@@ -20,6 +20,11 @@ def is_play() -> Column:
     return F.col("page") == PLAY_PAGE
 
 
+def is_error() -> Column:
+    """True for log events whose request failed."""
+    return F.col("status") >= 400
+
+
 def is_listener(user_id: str = "userId") -> Column:
     """True where the id names somebody: guests and logged-out events carry a null or empty one."""
     return F.col(user_id) != ""

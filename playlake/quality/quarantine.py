@@ -52,7 +52,8 @@ def _sort_out(spark: SparkSession, input_root: str, output_root: str, feed: Feed
     logger.info("%s: %d records, %d accepted, %d quarantined", feed.folder, records, records - bad, bad)
 
     located = lines.rows.where(is_bad).join(_line_offsets(lines.rows), ["path", "block_start"])
-    return located.withColumns({"feed": F.lit(feed.folder), "line_no": F.col("read_order") + F.col("offset")})
+    line_no = (F.col("read_order") + F.col("offset")).alias("line_no")
+    return located.select(F.lit(feed.folder).alias("feed"), "path", line_no, "reason", "bad_fields", "raw_line")
 
 
 def _examine(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -37,6 +37,10 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def move_to(self, target: "Location") -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.qualified()} to {target.qualified()}")
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

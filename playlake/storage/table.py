@@ -64,6 +64,11 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    def beside(self, folder: str) -> str:
+        """This table's place in a bookkeeping folder next to it, which overwriting the table leaves alone."""
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}{folder}/{name}"
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows. Given `partitions`, no other folder is opened or even listed."""
         wanted = [self.path] if partitions is None else map(self._folder, partitions)
@@ -162,8 +167,7 @@ class Table:
 
     @property
     def _journal(self) -> str:
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return f"{parent}{slash}_journal/{name}"
+        return self.beside("_journal")
 
     def _folder(self, partition: Partition) -> str:
         values = (_NULL_FOLDER if value is None else int(value) for value in partition)
