@@ -8,6 +8,7 @@ from playlake.functions.events import SESSION_KEY, in_session, is_play
 from playlake.functions.nulls import present
 from playlake.operators.ranking import top_k
 from playlake.operators.sequences import with_next, with_next_position
+from playlake.storage import scratch
 
 SKIP_WITHIN_MS = 30 * utc.SECOND_MS
 
@@ -70,7 +71,7 @@ def skip_rates(log: DataFrame, skip_within_ms: int = SKIP_WITHIN_MS) -> DataFram
 def next_tracks(log: DataFrame, size: int = 3) -> DataFrame:
     """Per track, the tracks most often played right after it, and how likely each is."""
     track = ["song", "artist"]
-    counts = moves(log, *track)
+    counts = scratch.materialize(moves(log, *track))
     leaving = counts.groupBy(*track).agg(F.sum("moves").alias("leaving"))
     best = top_k(counts, track, [F.desc("moves"), "next_song", "next_artist"], size, "next_rank")
     return best.join(leaving, track).select(

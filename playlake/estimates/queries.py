@@ -9,7 +9,7 @@ from playlake.storage import scratch
 
 def approx_listener_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's monthly and all-time listeners, estimated from stored monthly sketches."""
-    table = sketches.audience_sketch_table(spark, scratch.new_folder(spark, "sketches"))
+    table = sketches.audience_sketch_table(spark, scratch.new_folder(spark, "sketches").path)
     table.overwrite(sketches.audience_sketches(activity_log(spark, data_dir)))
     return sketches.audience_estimates(table.read())
 

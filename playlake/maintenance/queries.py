@@ -9,6 +9,7 @@ from playlake.maintenance.level_history import LevelHistory
 from playlake.operators.joins import join_nulls_equal
 from playlake.sources import datasets
 from playlake.star import dimensions, fact, inputs
+from playlake.star.index import SongIndex
 from playlake.star.tables import Star
 from playlake.storage import scratch
 from playlake.storage.table import Table
@@ -33,12 +34,12 @@ def songplays_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
     table, old_index = Star.in_scratch(spark).songplays, inputs.song_index(spark, data_dir)
     table.overwrite(fact.songplays(log, old_index))
     all_songs = datasets.song_metadata(spark, data_dir).unionByName(datasets.song_delta(spark, data_dir))
-    return songplays.rematch(table, log, old_index, fact.song_index(all_songs))
+    return songplays.rematch(table, log, old_index, SongIndex(all_songs)).changes
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored users after the next log delivery, each marked inserted, updated or unchanged."""
-    table = upserts.current_users_table(spark, scratch.new_folder(spark, "users"))
+    table = upserts.current_users_table(spark, scratch.new_folder(spark, "users").path)
     table.overwrite(dimensions.current_users(datasets.activity_log(spark, data_dir)))
     changes = upserts.upsert_users(table, datasets.activity_delta(spark, data_dir))
     return _with_outcome(table, changes, dimensions.USER_KEY)
@@ -46,7 +47,7 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored songs after the next song delivery, each marked inserted, updated or unchanged."""
-    table = upserts.current_songs_table(spark, scratch.new_folder(spark, "songs"))
+    table = upserts.current_songs_table(spark, scratch.new_folder(spark, "songs").path)
     table.overwrite(upserts.one_row_per_song(datasets.song_metadata(spark, data_dir)))
     changes = upserts.upsert_songs(table, datasets.song_delta(spark, data_dir))
     return _with_outcome(table, changes, ["song_id"])
@@ -54,7 +55,7 @@ def songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's free and paid periods, stored from the log and then merged with the next delivery."""
-    history = LevelHistory(spark, scratch.new_folder(spark, "history"))
+    history = LevelHistory(spark, scratch.new_folder(spark, "history").path)
     history.build(datasets.activity_log(spark, data_dir))
     history.merge(datasets.activity_delta(spark, data_dir))
     return history.periods.read()

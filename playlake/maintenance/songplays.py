@@ -1,42 +1,60 @@
 """Changing the stored fact when more plays, or more songs, arrive."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.joins import lookup_join, without
+from playlake.operators.joins import lookup_join
 from playlake.star import fact
+from playlake.star.index import SongIndex
 from playlake.storage import scratch
-from playlake.storage.table import Table
+from playlake.storage.table import Partition, Table
+
+
+@dataclass(frozen=True)
+class Rematch:
+    """The rows that changed, with an `outcome` of 'added' or 'removed', and the months that were looked at."""
 
+    changes: DataFrame
+    months: list[Partition]
 
-def merge_plays(songplays: Table, log: DataFrame, index: scratch.Measured) -> None:
-    """Add a log delivery to the fact. Late plays go to their own month, and resent ones are not added again."""
-    songplays.append_new(fact.songplays(log, index), fact.GRAIN)
 
+def merge_plays(songplays: Table, log: DataFrame, index: SongIndex) -> list[Partition]:
+    """Add a log delivery to the fact, and return the months that it falls in.
+
+    Late plays go to their own month, and resent ones are not added again.
+    """
+    return songplays.append_new(fact.songplays(log, index), fact.GRAIN)
 
-def rematch(songplays: Table, log: DataFrame, old_index: scratch.Measured, new_index: scratch.Measured) -> DataFrame:
+
+def rematch(songplays: Table, log: DataFrame, old_index: SongIndex, new_index: SongIndex) -> Rematch:
     """Bring a fact built from `log` and `old_index` to what a rebuild with `new_index` would give.
 
     The fact does not say what an unmatched play was, so the log is read again, but only the plays
-    that the change can touch are matched anew. Returns the rows that changed, with an `outcome` of
-    'added' or 'removed'.
+    that the change can touch are matched anew, and only months in which a row changes are rewritten.
     """
-    entries = old_index.rows.unionByName(new_index.rows)
-    changed_keys = entries.groupBy(*entries.columns).count().where(F.col("count") == 1).select("match_key")
-
     # Several plays may stand behind one row, so all that look alike in the fact are matched together.
     look = F.xxhash64(*fact.PLAY_COLUMNS).alias("look")
     plays = fact.plays(log).select(*fact.PLAY_COLUMNS, "match_key", look)
-    hit = lookup_join(plays, changed_keys.distinct(), ["match_key"], "left_semi")
-    touched = scratch.measure(hit.select("look").distinct())
-    rebuilt = scratch.materialize(fact.fact_rows(fact.match(lookup_join(plays, touched, ["look"], "left_semi"), new_index)))
+    old_keys, new_keys = old_index.by_key(plays), new_index.by_key(plays)
+    changed_keys = _difference(old_keys.rows, new_keys.rows).select("match_key")
+    touched = scratch.measure(lookup_join(plays, changed_keys, ["match_key"], "left_semi").select("look").distinct())
 
-    in_same_months = songplays.read_for_update(songplays.partitions_of(rebuilt))
-    stored = lookup_join(in_same_months.select("*", look), touched, ["look"], "left_semi").drop("look")
-    added = without(rebuilt, stored, fact.GRAIN).select(F.lit("added").alias("outcome"), "*")
-    removed = without(stored, rebuilt, fact.GRAIN).select(F.lit("removed").alias("outcome"), "*")
-    changes = scratch.materialize(added.unionByName(removed))
+    reopened = lookup_join(plays, touched, ["look"], "left_semi")
+    rebuilt = scratch.materialize(fact.fact_rows(lookup_join(reopened, new_keys, ["match_key"])))
+    months = songplays.partitions_of(rebuilt)
+    stored = lookup_join(songplays.read_for_update(months).select("*", look), touched, ["look"], "left_semi")
+    changes = scratch.materialize(_difference(stored.drop("look"), rebuilt))
 
     is_added = F.col("outcome") == "added"
     songplays.apply_changes(changes.where(is_added), changes.where(~is_added), fact.GRAIN)
-    return changes
+    return Rematch(changes, months)
+
+
+def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one of two frames of distinct rows has, behind an `outcome` of 'added' or 'removed'."""
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    sides = both.groupBy(*new.columns).agg(F.count("*").alias("sides"), F.bool_or("is_new").alias("is_new"))
+    outcome = F.when(F.col("is_new"), "added").otherwise("removed").alias("outcome")
+    return sides.where(F.col("sides") == 1).select(outcome, *new.columns)

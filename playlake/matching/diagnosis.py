@@ -4,28 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.events import count_listeners, is_play
-from playlake.functions.nulls import present
 from playlake.functions.text import match_key
 from playlake.operators.joins import lookup_join
 from playlake.star.fact import TRACK
+from playlake.star.index import SongIndex
 from playlake.storage import scratch
 
 
-def unmatched_tracks(log: DataFrame, candidates: DataFrame) -> DataFrame:
+def unmatched_tracks(log: DataFrame, index: SongIndex) -> DataFrame:
     """Each played track that matches no song, with the likeliest reason and how much it is missed."""
-    candidates = scratch.materialize(candidates.select("match_key", "title", "artist_name").distinct())
     plays = log.where(is_play()).withColumn("match_key", match_key(*TRACK))
-    missed = lookup_join(plays, candidates.select("match_key").where(present("match_key")), ["match_key"], "left_anti")
-    tracks = (
-        missed.drop("match_key")
-        .distinct()
-        .groupBy(*TRACK)
-        .agg(F.count("*").alias("plays"), count_listeners().alias("listeners"))
-    )
+    missed = lookup_join(plays, index.by_key(plays), ["match_key"], "left_anti").drop("match_key").distinct()
+    counts = missed.groupBy(*TRACK).agg(F.count("*").alias("plays"), count_listeners().alias("listeners"))
+    tracks = scratch.materialize(counts)
 
-    known = candidates.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"))
-    titles = known.where(present("song")).distinct().withColumn("title_known", F.lit(True))
-    names = known.select("artist").distinct().withColumn("artist_known", F.lit(True))
+    titles = index.known_titles(tracks).withColumn("title_known", F.lit(True))
+    names = index.names.selectExpr("artist_name AS artist", "true AS artist_known").distinct()
     reason = (
         F.when(match_key(*TRACK).isNull(), "missing_field")
         .when(F.col("title_known"), "length_differs")
@@ -36,16 +30,14 @@ def unmatched_tracks(log: DataFrame, candidates: DataFrame) -> DataFrame:
     return explained.select(*TRACK, reason.alias("reason"), "plays", "listeners")
 
 
-def ambiguous_keys(log: DataFrame, candidates: DataFrame) -> DataFrame:
+def ambiguous_keys(log: DataFrame, index: SongIndex) -> DataFrame:
     """Match keys that lead to several songs and so multiply plays.
 
     More than one `splits` means that different titles and artists only look alike once joined.
     """
     # Counted as structs, since a count over several columns would pass over a null song id.
-    per_key = candidates.where(present("match_key")).groupBy("match_key").agg(
-        F.count_distinct(F.struct("song_id", "artist_id")).alias("targets"),
-        F.count_distinct("title", "artist_name", "duration").alias("splits"),
-    )
-    ambiguous = scratch.measure(per_key.where(F.col("targets") > 1))
+    targets = F.count_distinct(F.struct("song_id", "artist_id")).alias("targets")
+    splits = F.count_distinct("title", "artist_name", "duration").alias("splits")
+    ambiguous = index.all_candidates().groupBy("match_key").agg(targets, splits).where(F.col("targets") > 1)
     played = log.where(is_play()).groupBy(match_key(*TRACK).alias("match_key")).agg(F.count("*").alias("plays"))
-    return ambiguous.rows.join(played, "match_key", "left").fillna({"plays": 0})
+    return ambiguous.join(played, "match_key", "left").fillna({"plays": 0})

@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.matching import diagnosis, tolerant
 from playlake.sources import datasets
-from playlake.star import fact
+from playlake.star import inputs
 
 
 def unmatched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What listeners play that the catalog cannot match, and why."""
-    candidates = fact.candidates(datasets.song_metadata(spark, data_dir))
-    return diagnosis.unmatched_tracks(datasets.activity_log(spark, data_dir), candidates)
+    return diagnosis.unmatched_tracks(datasets.activity_log(spark, data_dir), inputs.song_index(spark, data_dir))
 
 
 def ambiguous_song_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match keys that lead to several songs, with the plays they multiply."""
-    candidates = fact.candidates(datasets.song_metadata(spark, data_dir))
-    return diagnosis.ambiguous_keys(datasets.activity_log(spark, data_dir), candidates)
+    return diagnosis.ambiguous_keys(datasets.activity_log(spark, data_dir), inputs.song_index(spark, data_dir))
 
 
 def tolerant_track_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,29 +5,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.behaviour import sessions
-from playlake.functions.events import is_play
+from playlake.functions.events import SESSION_KEY, is_play
 from playlake.functions.text import match_key
 from playlake.operators.joins import lookup_join
 from playlake.operators.ranking import number_rows
 from playlake.session import shuffle_width
 from playlake.star.fact import TRACK
+from playlake.star.index import SongIndex
 from playlake.storage import scratch
 
 _PAIRS_PER_BLOCK = 50_000
 
 
-def song_vectors(log: DataFrame, index: scratch.Measured, dimensions: int = 16, iterations: int = 8) -> DataFrame:
+def song_vectors(log: DataFrame, index: SongIndex, dimensions: int = 16, iterations: int = 8) -> DataFrame:
     """A unit `vector` for every song that is played next to another, and the `moves` it was learned from.
 
     Songs with the same neighbours get a high dot product. The table of neighbours is factorised by
     alternating least squares, which, unlike word2vec in Spark, keeps the vectors spread over the cluster.
     A recording with several song ids goes by the smallest.
     """
-    ids = index.rows.groupBy("match_key").agg(F.min("song_id").alias("song_id"))
-    plays = lookup_join(log.where(is_play()).withColumn("match_key", match_key(*TRACK)), ids, ["match_key"], "inner")
-    both_ways = F.stack(F.lit(2), "song_id", "next_song_id", "next_song_id", "song_id").alias("song_id", "neighbour")
-    moves = sessions.moves(plays, "song_id").select(both_ways, "moves")
-    pairs = scratch.measure(moves.groupBy("song_id", "neighbour").agg(F.sum("moves").alias("moves")))
+    pairs = scratch.measure(_neighbours(log, index))
     per_song = pairs.rows.groupBy("song_id").agg(F.sum("moves").alias("moves"))
     if not pairs.count:
         return per_song.withColumn("vector", F.lit(None).cast("array<float>"))
@@ -43,3 +40,14 @@ def song_vectors(log: DataFrame, index: scratch.Measured, dimensions: int = 16,
     factors = model.itemFactors.withColumn("length", F.greatest(length, F.lit(1e-30)))
     unit = F.transform("features", lambda value: (value / F.col("length")).cast("float"))
     return songs.rows.join(factors, "id").select("song_id", "moves", unit.alias("vector"))
+
+
+def _neighbours(log: DataFrame, index: SongIndex) -> DataFrame:
+    """How often, as `moves`, each `song_id` is played right before or after each `neighbour`."""
+    keyed = log.where(is_play()).select(*SESSION_KEY, "page", "ts", match_key(*TRACK).alias("match_key"))
+    keys = index.by_key(keyed)
+    ids = keys.rows.groupBy("match_key").agg(F.min("song_id").alias("song_id"))
+    plays = lookup_join(keyed, ids, ["match_key"], "inner", no_larger_than=keys)
+    both_ways = F.stack(F.lit(2), "song_id", "next_song_id", "next_song_id", "song_id").alias("song_id", "neighbour")
+    moves = sessions.moves(plays, "song_id").select(both_ways, "moves")
+    return moves.groupBy("song_id", "neighbour").agg(F.sum("moves").alias("moves"))

@@ -14,32 +14,46 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Keys are counted in this many hash slots, which bounds the census however many keys there are.
 _SLOTS = 65_536
 
+# What a 64-bit hash takes up in a broadcast hash table.
+_HASH_BYTES = 32
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The largest measured size to broadcast; nothing is, where the session turns broadcasts off."""
+
+def may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether rows of this measured size are small enough. None are, where the session turns broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return False
+    return size_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame | scratch.Measured, on: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame | scratch.Measured,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    no_larger_than: scratch.Measured | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be very skewed, to a lookup with few rows per key.
 
     The lookup grows with the data, so it is measured first and broadcast only if it is small. Beyond
     that, the facts' hot keys, null among them, are salted over as many tasks as their share calls for.
-    `how` is "inner", "left", "left_semi" or "left_anti". Pass a measured lookup to use it more than once.
+    `how` is "inner", "left", "left_semi" or "left_anti".
+
+    Pass a measured lookup to use it more than once. A lookup that is a part or a summary of measured
+    rows can name them as `no_larger_than`, and is then measured only if they are too large themselves.
     """
+    spark = facts.sparkSession
+    if no_larger_than is not None and may_broadcast(spark, no_larger_than.size_bytes):
+        return facts.join(F.broadcast(lookup), list(on), how)
     measured = lookup if isinstance(lookup, scratch.Measured) else scratch.measure(lookup)
-    if measured.size_bytes <= broadcast_limit(facts.sparkSession):
+    if may_broadcast(spark, measured.size_bytes):
         return facts.join(F.broadcast(measured.rows), list(on), how)
     return _salted_join(facts, measured.rows, on, how)
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key_types = [facts.schema[name].dataType for name in on]
-    slot = F.pmod(F.xxhash64(*(F.col(name).cast(kind) for name, kind in zip(on, key_types))), F.lit(_SLOTS))
+    key = [F.col(name).cast(facts.schema[name].dataType) for name in on]
+    slot = F.pmod(F.xxhash64(*key), F.lit(_SLOTS))
     hot_slots = F.broadcast(_hot_slots(facts, slot))
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -47,7 +61,6 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
         marked = side.join(hot_slots, slot == F.col("_slot"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    # A salt taken from the row's content sends a row the same way when a lost task is run again.
     spread = salted(facts, _part_of(facts, salts))
     copied = salted(lookup, _every_part(salts))
     return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
@@ -55,9 +68,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
 
 def _hot_slots(facts: DataFrame, slot: Column) -> DataFrame:
     """The slots that would fill more than a quarter of a task, and into how many parts each must go."""
-    census = scratch.measure(facts.groupBy(slot.alias("_slot")).count(), rows=F.sum("count"))
+    census = scratch.measure(facts.groupBy(slot.alias("_slot")).count(), facts=F.sum("count"))
     parts = min(4 * shuffle_width(facts.sparkSession), _SLOTS // 4)
-    part_rows = max(1.0, (census.totals["rows"] or 0) / parts)
+    part_rows = max(1.0, (census.totals["facts"] or 0) / parts)
     salts = F.ceil(F.col("count") / part_rows).cast("int")
     return census.rows.select("_slot", salts.alias("_salts")).where(F.col("_salts") > 1)
 
@@ -90,7 +103,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
 
 
 def _part_of(rows: DataFrame, parts: Column) -> Column:
-    return F.pmod(F.xxhash64(*rows.columns), parts).cast("int")
+    """A row's part, from its content and, so that exact copies spread too, the number of its input partition.
+
+    Unlike a random number, both are the same when a lost task is run again.
+    """
+    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), parts).cast("int")
 
 
 def _every_part(parts: Column) -> Column:
@@ -112,3 +129,15 @@ def keep_matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> Data
 def without(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`, nulls equal."""
     return join_nulls_equal(rows, others.select(*on), on, "left_anti")
+
+
+def not_yet_stored(delivered: scratch.Measured, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`without`, for a delivery against a far larger table whose key columns have the same types.
+
+    An anti join would shuffle the whole table. If the hashes of the delivered keys can be broadcast, they
+    first filter the table where it lies, and only the few rows that may be repeats are moved and compared.
+    """
+    if may_broadcast(stored.sparkSession, delivered.count * _HASH_BYTES):
+        hashes = delivered.rows.select(F.xxhash64(*on).alias("_hash"))
+        stored = stored.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "left_semi")
+    return without(delivered.rows, stored, on)

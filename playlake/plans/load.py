@@ -5,24 +5,25 @@ way. Every table is wholly replaced, which makes a restart the same as a first r
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from playlake.functions.events import is_play
 from playlake.schemas import LOG_FEED, SONG_FEED, Feed
 from playlake.session import run_together
-from playlake.sources.feeds import read_feed
+from playlake.sources import feeds
 from playlake.star import dimensions, fact
+from playlake.star.index import SongIndex
 from playlake.star.tables import BY_YEAR, BY_YEAR_AND_ARTIST, Star
 from playlake.storage import scratch
-from playlake.storage.location import Location
 
 logger = logging.getLogger(__name__)
 
 TRIAL_SONG_FILES = 50
 
-_UNUSED_FIELDS = ("auth", "itemInSession", "method", "registration", "status", "num_songs")
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -33,78 +34,87 @@ class LoadReport:
     log_records: int
 
 
-def run_load(
-    spark: SparkSession,
-    input_root: str,
-    output_root: str,
-    *,
-    songs_by: tuple[str, ...] = BY_YEAR,
-    song_file_limit: int | None = None,
-) -> LoadReport:
+def run_load(spark: SparkSession, input_root: str, output_root: str, songs_by: tuple[str, ...] = BY_YEAR) -> LoadReport:
     """Load `song_data` and `log_data` under `input_root` into the star at `output_root`."""
-    star = Star.at(spark, output_root, songs_by)
-    with scratch.scope():
-        songs, log = run_together(
-            spark,
-            lambda: _parse(spark, input_root, SONG_FEED, song_file_limit),
-            lambda: _parse(spark, input_root, LOG_FEED),
-        )
-        run_together(
-            spark,
-            lambda: _write_song_tables(songs.rows, star),
-            lambda: _write_log_tables(log.rows, fact.song_index(songs.rows), star),
-        )
-    return LoadReport(star, songs.count, log.count)
+    return load_star(spark, input_root, Star.at(spark, output_root, songs_by))
 
 
 def run_trial_load(
     spark: SparkSession, input_root: str, output_root: str, song_files: int = TRIAL_SONG_FILES
 ) -> LoadReport:
     """A quick rehearsal: all logs but only the first song files, with songs stored by year and artist."""
-    return run_load(spark, input_root, output_root, songs_by=BY_YEAR_AND_ARTIST, song_file_limit=song_files)
+    return load_star(spark, input_root, Star.at(spark, output_root, BY_YEAR_AND_ARTIST), song_files)
+
+
+def load_star(spark: SparkSession, input_root: str, star: Star, song_file_limit: int | None = None) -> LoadReport:
+    """Write all five tables. The two feeds go their ways side by side until they meet in the fact."""
+
+    def song_side() -> tuple[SongIndex, int]:
+        songs = _parse_songs(spark, input_root, song_file_limit)
+        index, *_ = run_together(spark, lambda: SongIndex(songs.rows), *_song_writes(songs.rows, star))
+        return index, songs.count
+
+    def log_side() -> tuple[DataFrame, int]:
+        plays, records = _parse_plays(spark, input_root)
+        star.users.overwrite(dimensions.users(plays))
+        return plays, records
+
+    with scratch.scope():
+        (index, song_records), (plays, log_records) = run_together(spark, song_side, log_side)
+        _write_fact_and_time(plays, index, star)
+    return LoadReport(star, song_records, log_records)
 
 
 def load_song_tables(spark: SparkSession, input_root: str, star: Star) -> int:
     """The song half on its own: write songs and artists. Returns the feed's record count."""
     with scratch.scope():
-        songs = _parse(spark, input_root, SONG_FEED)
-        _write_song_tables(songs.rows, star)
+        songs = _parse_songs(spark, input_root)
+        run_together(spark, *_song_writes(songs.rows, star))
     return songs.count
 
 
 def load_log_tables(spark: SparkSession, input_root: str, star: Star) -> int:
     """The log half on its own, matched against the stored songs and artists. Returns the record count."""
     with scratch.scope():
-        log, index = run_together(
+        (plays, records), index = run_together(
+            spark,
+            lambda: _parse_plays(spark, input_root),
+            lambda: SongIndex(star.songs.read(), star.artists.read()),
+        )
+        run_together(
             spark,
-            lambda: _parse(spark, input_root, LOG_FEED),
-            lambda: fact.song_index(star.songs.read(), star.artists.read()),
+            lambda: star.users.overwrite(dimensions.users(plays)),
+            lambda: _write_fact_and_time(plays, index, star),
         )
-        _write_log_tables(log.rows, index, star)
-    return log.count
+    return records
 
 
-def _parse(spark: SparkSession, input_root: str, feed: Feed, file_limit: int | None = None) -> scratch.Measured:
-    # One absent feed is an empty feed, but a mistyped root must not empty the whole star.
-    if not Location(spark, input_root).exists():
-        raise FileNotFoundError(f"input root {input_root} does not exist")
-    records = scratch.measure(read_feed(spark, input_root, feed, file_limit=file_limit).drop(*_UNUSED_FIELDS))
-    logger.log(logging.INFO if records.count else logging.WARNING, "%s: %d records", feed.folder, records.count)
-    return records
+def _parse_songs(spark: SparkSession, input_root: str, file_limit: int | None = None) -> scratch.Measured:
+    songs = scratch.measure(feeds.read_feed(spark, input_root, SONG_FEED, file_limit=file_limit))
+    _report(SONG_FEED, songs.count)
+    return songs
+
+
+def _parse_plays(spark: SparkSession, input_root: str) -> tuple[DataFrame, int]:
+    """The log's plays with the fields that the star uses, and the number of all its records."""
+    seen = Observation()
+    log = feeds.read_feed(spark, input_root, LOG_FEED).select(*fact.LOG_FIELDS)
+    plays = scratch.materialize(log.observe(seen, F.count("*").alias("records")).where(is_play()))
+    _report(LOG_FEED, seen.get["records"])
+    return plays, seen.get["records"]
+
+
+def _report(feed: Feed, records: int) -> None:
+    logger.log(logging.INFO if records else logging.WARNING, "%s: %d records", feed.folder, records)
 
 
-def _write_song_tables(song_records: DataFrame, star: Star) -> None:
-    run_together(
-        song_records.sparkSession,
+def _song_writes(song_records: DataFrame, star: Star) -> list[Callable[[], None]]:
+    return [
         lambda: star.songs.overwrite(dimensions.songs(song_records)),
         lambda: star.artists.overwrite(dimensions.artists(song_records)),
-    )
+    ]
 
 
-def _write_log_tables(log: DataFrame, index: scratch.Measured, star: Star) -> None:
-    run_together(
-        log.sparkSession,
-        lambda: star.users.overwrite(dimensions.users(log)),
-        lambda: star.songplays.overwrite(fact.songplays(log, index)),
-    )
+def _write_fact_and_time(plays: DataFrame, index: SongIndex, star: Star) -> None:
+    star.songplays.overwrite(fact.songplays(plays, index))
     star.time.overwrite(dimensions.time(star.songplays.read()))

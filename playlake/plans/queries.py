@@ -15,7 +15,7 @@ def _both_feeds(spark: SparkSession, data_dir: str) -> str:
 
 def etl_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load; rows and distinct ids per written table and partition."""
-    report = load.run_load(spark, _both_feeds(spark, data_dir), scratch.new_folder(spark, "star"))
+    report = load.run_load(spark, _both_feeds(spark, data_dir), scratch.new_folder(spark, "star").path)
     return audit.partition_counts(report.star)
 
 
@@ -38,7 +38,7 @@ def etl_log_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_sample_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the trial load, with the first 50 song files; rows and distinct ids per written table."""
-    report = load.run_trial_load(spark, _both_feeds(spark, data_dir), scratch.new_folder(spark, "star"))
+    report = load.run_trial_load(spark, _both_feeds(spark, data_dir), scratch.new_folder(spark, "star").path)
     return audit.table_counts(report.star)
 
 

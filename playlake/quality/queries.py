@@ -43,7 +43,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed and mistyped lines of both feeds, with their files and line numbers."""
     input_root = archive.unpack(datasets.landed_files(spark, data_dir))
-    return quarantine.validate_feeds(spark, input_root, scratch.new_folder(spark, "validated")).read()
+    return quarantine.validate_feeds(spark, input_root, scratch.new_folder(spark, "validated").path).read()
 
 
 def preview_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def unpack(archive: DataFrame, root: str | None = None) -> str:
     may watch the folder and a task may safely run twice.
     """
     spark = archive.sparkSession
-    root = root or scratch.new_folder(spark, "landed")
+    root = root or scratch.new_folder(spark, "landed").path
     files, base = Location(spark, root).for_tasks()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

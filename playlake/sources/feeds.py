@@ -5,14 +5,12 @@ start with `.` or `_` are work in progress and are left alone. Reading is tolera
 becomes a null field, a broken line a record of nulls, and an absent folder an empty feed.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.schemas import Feed
 from playlake.sources.listing import list_files
-from playlake.storage.location import Location
+from playlake.storage.location import Location, escape_glob
 
 FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json", "lineSep": "\n"}
 
@@ -22,6 +20,9 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNum
 # The names that Spark's file listing passes over; `_name=value` is a partition folder to it.
 _HIDDEN_NAME = r"(^|/)(\.|_[^/=]*(/|\z))"
 
+# The least input that is worth a read task of its own, once every core has one.
+_TASK_BYTES = 64 * 1024 * 1024
+
 
 def read_feed(
     spark: SparkSession, root: str, feed: Feed, *, file_limit: int | None = None, with_path: bool = False
@@ -32,7 +33,7 @@ def read_feed(
     record's file, relative to `root`, in front as `path`.
     """
     paths = _folders(spark, root, feed) if file_limit is None else _first_files(spark, root, feed, file_limit)
-    records = spark.read.schema(feed.schema).options(**FILE_OPTIONS, **JSON_OPTIONS).json(paths)
+    records = _in_full_tasks(spark.read.schema(feed.schema).options(**FILE_OPTIONS, **JSON_OPTIONS).json(paths))
     return records.select(_relative_path(spark, root), "*") if with_path else records
 
 
@@ -42,7 +43,7 @@ def read_lines(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     A large file is read in several blocks; `block_start` is the byte at which a line's block begins.
     """
     lines = spark.read.schema("value string").options(**FILE_OPTIONS).text(_folders(spark, root, feed))
-    return lines.select(
+    return _in_full_tasks(lines).select(
         _relative_path(spark, root),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))
@@ -56,7 +57,14 @@ def stream_feed(spark: SparkSession, root: str, feed: Feed, files_per_batch: int
     reader = spark.readStream.schema(feed.schema).options(**FILE_OPTIONS, **JSON_OPTIONS)
     # By default a file stamped a week before the newest one would be passed over.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.json(_escape_glob(f"{root}/{feed.folder}"))
+    return reader.json(escape_glob(f"{root}/{feed.folder}"))
+
+
+def has_landed(spark: SparkSession, root: str, feed: Feed) -> bool:
+    """Whether the feed's folder exists. An absent `root` is an error, lest a mistyped one empty the star."""
+    if not Location(spark, root).exists():
+        raise FileNotFoundError(f"input root {root} does not exist")
+    return Location(spark, f"{root}/{feed.folder}").exists()
 
 
 def is_record(line: str) -> Column:
@@ -71,17 +79,22 @@ def is_feed_file(path: str, feed: Feed) -> Column:
 
 
 def _folders(spark: SparkSession, root: str, feed: Feed) -> list[str]:
-    folder = f"{root}/{feed.folder}"
-    return [_escape_glob(folder)] if Location(spark, folder).exists() else []
+    return [escape_glob(f"{root}/{feed.folder}")] if has_landed(spark, root, feed) else []
 
 
 def _first_files(spark: SparkSession, root: str, feed: Feed, limit: int) -> list[str]:
     files = list_files(spark, root, feed.folder).where(is_feed_file("path", feed))
-    return [_escape_glob(f"{root}/{file.path}") for file in files.orderBy("path").limit(limit).collect()]
+    return [escape_glob(f"{root}/{file.path}") for file in files.orderBy("path").limit(limit).collect()]
+
 
+def _in_full_tasks(scan: DataFrame) -> DataFrame:
+    """Merge the read tasks of a feed of tiny files, without a shuffle.
 
-def _escape_glob(path: str) -> str:
-    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+    Spark counts each file as several megabytes and so gives a task only a few dozen. With one song to a
+    file, starting tasks and closing their output files would be most of the work.
+    """
+    size_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return scan.coalesce(max(scan.sparkSession.sparkContext.defaultParallelism, size_bytes // _TASK_BYTES))
 
 
 def _relative_path(spark: SparkSession, root: str) -> Column:

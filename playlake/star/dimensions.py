@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from playlake.functions import utc
 from playlake.functions.events import is_play
-from playlake.operators.joins import lookup_join
+from playlake.functions.nulls import present
+from playlake.operators.joins import tiled_join
 from playlake.operators.ranking import first_per_key
 
 SONG_COLUMNS = ("song_id", "title", "artist_id", "year", "duration")
@@ -31,7 +32,8 @@ def artists(song_records: DataFrame) -> DataFrame:
 
 def catalog(song_rows: DataFrame, artist_rows: DataFrame) -> DataFrame:
     """Each song with every version of its artist; songs without an artist id drop out."""
-    joined = lookup_join(song_rows, artist_rows, ["artist_id"], "inner")
+    has_artist = present("artist_id")
+    joined = tiled_join(song_rows.where(has_artist), artist_rows.where(has_artist), ["artist_id"])
     return joined.select(*SONG_COLUMNS, *ARTIST_COLUMNS[1:])
 
 

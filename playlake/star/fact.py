@@ -1,14 +1,14 @@
-"""The songplays fact. The log carries no song ids, so plays find them by title, artist and length."""
+"""The songplays fact: every play, with the ids of the song and artist that it matches."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import utc
 from playlake.functions.events import is_play
-from playlake.functions.nulls import present
 from playlake.functions.text import match_key
 from playlake.operators.joins import lookup_join
-from playlake.storage import scratch
+from playlake.star.dimensions import USER_KEY
+from playlake.star.index import SongIndex
 
 # What a fact row says about the play itself, whichever song it turns out to be.
 PLAY_COLUMNS = ("start_time", "user_id", "level", "session_id", "location", "user_agent")
@@ -16,8 +16,12 @@ PLAY_COLUMNS = ("start_time", "user_id", "level", "session_id", "location", "use
 # The columns that make a fact row unique, in stored order.
 GRAIN = ("start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent")
 
+# What the log says was played.
 TRACK = ("song", "artist", "length")
 
+# The fields of the log that the fact and the users dimension are built from.
+LOG_FIELDS = (*TRACK, *USER_KEY, "page", "ts", "level", "sessionId", "location", "userAgent")
+
 
 def start_ms() -> Column:
     """A fact row's time in epoch milliseconds."""
@@ -38,39 +42,18 @@ def plays(log: DataFrame) -> DataFrame:
     )
 
 
-def candidates(songs: DataFrame, artists: DataFrame | None = None) -> DataFrame:
-    """Each song under every name its artist id is known by, with its `match_key`. Rows may repeat.
-
-    Raw song records carry their artists with them, so for those `artists` is left out.
-    """
-    names = (songs if artists is None else artists).select("artist_id", "artist_name").where(present("artist_id", "artist_name")).distinct()
-    named = lookup_join(songs.select("song_id", "artist_id", "title", "duration"), names, ["artist_id"], "inner")
-    return named.withColumn("match_key", match_key("title", "artist_name", "duration"))
-
-
-def song_index(songs: DataFrame, artists: DataFrame | None = None) -> scratch.Measured:
-    """The ids behind every match key: built once, it serves any number of log batches."""
-    keyed = candidates(songs, artists).where(present("match_key"))
-    return scratch.measure(keyed.select("match_key", "song_id", "artist_id").distinct())
-
-
-def match(staged_plays: DataFrame, index: scratch.Measured) -> DataFrame:
-    """One row per play and song that it matches, or one with null ids if it matches none."""
-    return lookup_join(staged_plays, index, ["match_key"])
-
-
 def fact_rows(matched: DataFrame) -> DataFrame:
-    """Matched plays as fact rows. Plays that differ in nothing the fact keeps become one row."""
+    """Plays with their song and artist ids as fact rows. Those that differ in nothing the fact keeps become one."""
     return matched.select(*GRAIN).distinct().withColumns(utc.month_and_year(start_ms()))
 
 
-def songplays(log: DataFrame, index: scratch.Measured) -> DataFrame:
-    """The fact for a log."""
-    return fact_rows(match(plays(log).drop(*TRACK), index))
+def songplays(log: DataFrame, index: SongIndex) -> DataFrame:
+    """The fact: one row per play and song that it matches, or one with null ids if it matches none."""
+    keyed = plays(log).drop(*TRACK)
+    return fact_rows(lookup_join(keyed, index.by_key(keyed), ["match_key"]))
 
 
-def songplays_by_field(log: DataFrame, song_candidates: DataFrame) -> DataFrame:
+def songplays_by_field(log: DataFrame, index: SongIndex) -> DataFrame:
     """The fact with title, artist and length compared one by one, so ("ab", "c") misses ("a", "bc")."""
-    index = song_candidates.select("title", "artist_name", "duration", "song_id", "artist_id").distinct()
-    matched = lookup_join(plays(log).drop("match_key"), index.toDF(*TRACK, "song_id", "artist_id"), TRACK)
-    return fact_rows(matched)
+    played = plays(log).drop("match_key")
+    return fact_rows(lookup_join(played, index.by_fields(played), TRACK))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.sources import datasets
 from playlake.star import fact
+from playlake.star.index import SongIndex
 from playlake.star.tables import Star
-from playlake.storage import scratch
 from playlake.storage.table import Table
 
 
-def song_index(spark: SparkSession, data_dir: str) -> scratch.Measured:
-    """The ids behind every match key."""
-    return fact.song_index(datasets.song_metadata(spark, data_dir))
+def song_index(spark: SparkSession, data_dir: str) -> SongIndex:
+    """The catalog, prepared for matching."""
+    return SongIndex(datasets.song_metadata(spark, data_dir))
 
 
 def songplays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,13 +48,12 @@ def join_song_artist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songplays_typed_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact matched field by field, without the false matches of the joined key."""
-    candidates = fact.candidates(datasets.song_metadata(spark, data_dir))
-    return fact.songplays_by_field(datasets.activity_log(spark, data_dir), candidates)
+    return fact.songplays_by_field(datasets.activity_log(spark, data_dir), inputs.song_index(spark, data_dir))
 
 
 def songplays_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with a unique and stable `songplay_id`, written by month and read back."""
-    table = tables.declared_songplays(spark, scratch.new_folder(spark, "star"))
+    table = tables.declared_songplays(spark, scratch.new_folder(spark, "star").path)
     return _stored(table, declared.songplays(inputs.songplays(spark, data_dir)))
 
 

@@ -49,9 +49,10 @@ class Star:
     @classmethod
     def in_scratch(cls, spark: SparkSession, songs_by: tuple[str, ...] = BY_YEAR) -> "Star":
         """An unwritten star in a new scratch folder."""
-        return cls.at(spark, scratch.new_folder(spark, "star"), songs_by)
+        return cls.at(spark, scratch.new_folder(spark, "star").path, songs_by)
 
     def by_name(self) -> dict[str, Table]:
+        """The tables under their names."""
         return dict(vars(self))
 
 

@@ -1,11 +1,18 @@
 """A path on whichever file system the cluster is set up for: local, HDFS or an object store."""
 
+import re
+import uuid
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """The path in the form that Spark's readers take literally; they read `*`, `[` and the like as patterns."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 class Location:
     """The few file operations that Spark's readers and writers do not offer. The scheme picks the backend."""
 
@@ -26,6 +33,7 @@ class Location:
         return files, path.rstrip("/")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def children(self) -> list[str]:
@@ -35,13 +43,11 @@ class Location:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
     def make_folder(self) -> None:
+        """Create this folder and any missing parents."""
         self._files.mkdirs(self._path)
 
-    def move_to(self, target: "Location") -> None:
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"could not move {self.qualified()} to {target.qualified()}")
-
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -57,13 +63,29 @@ class Location:
         finally:
             stream.close()
         if not self._files.rename(draft, self._path):
-            raise OSError(f"could not create {self._path.toString()}")
+            raise OSError(f"could not create {self.qualified()}")
+
+
+class NewFolder(Location):
+    """A folder with a random name, created on the spot. Nothing else can be removed or rearranged."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self.path = self.qualified()
+
+    def rename(self, old_name: str, new_name: str) -> None:
+        """Give something in the folder another name."""
+        if not self._files.rename(self._path.suffix(f"/{old_name}"), self._path.suffix(f"/{new_name}")):
+            raise OSError(f"could not rename {old_name} to {new_name} in {self.path}")
 
-    def remove(self) -> None:
-        """Delete a folder that the caller itself created during this run."""
+    def remove(self, first: str | None = None) -> None:
+        """Delete the folder. That takes many steps in an object store, so the file `first` can go ahead."""
+        if first:
+            self._files.delete(self._path.suffix(f"/{first}"), False)
         self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        """Delete a folder that the caller has just created when the application ends."""
+        """Delete the folder when the application ends."""
         self._files.deleteOnExit(self._path)

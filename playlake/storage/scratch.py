@@ -5,7 +5,6 @@ Every folder handed out here is new and has a random name; nothing else is ever
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,20 +15,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from playlake.storage.location import Location
+from playlake.storage.location import NewFolder, escape_glob
 
+# What a field takes up in a row and in a hash table, apart from the bytes of its text.
 _FIELD_BYTES = 16
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
-_open_scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
+_open_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without naming one."""
+    """The folder that all executors can reach. Only a session on one machine may go without naming one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="playlake-")
     if not context.getCheckpointDir():
@@ -37,20 +36,19 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
+def new_folder(spark: SparkSession, label: str) -> NewFolder:
     """Create a folder that lasts until the enclosing `scope` ends, or else until the application does."""
-    folder = Location(spark, f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}")
-    folder.make_folder()
+    folder = NewFolder(spark, shared_root(spark), label)
     folder.remove_at_exit()
     if (made := _open_scope.get()) is not None:
         made.append(folder)
-    return folder.qualified()
+    return folder
 
 
 @contextmanager
 def scope() -> Iterator[None]:
     """Remove the folders created inside the block when it ends. No frame that reads them may leave it."""
-    made: list[Location] = []
+    made: list[NewFolder] = []
     token = _open_scope.set(made)
     try:
         yield
@@ -63,9 +61,11 @@ def scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a frame that reads the result."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder, compression="snappy")
-    return spark.read.schema(rows.schema).parquet(folder)
+    path = new_folder(spark, "rows").path
+    # Nothing looks for a success marker here, and each one is a round trip to the file system.
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, mode="append", compression="snappy")
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 @dataclass(frozen=True)
@@ -79,19 +79,31 @@ class Measured:
 
     def select(self, *kept: str, **renamed: str) -> "Measured":
         """Keep some columns and rename others, as `new="old"`. The size stays an upper bound."""
-        columns = [*kept, *(F.col(old).alias(new) for new, old in renamed.items())]
-        return replace(self, rows=self.rows.select(*columns))
+        columns = [*kept, *(f"{old} AS {new}" for new, old in renamed.items())]
+        return replace(self, rows=self.rows.selectExpr(*columns))
 
 
 def measure(rows: DataFrame, **totals: Column) -> Measured:
     """Materialize `rows`, taking their size and the aggregates `totals` in the same pass."""
-    variable = [field.name for field in rows.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
-    row_bytes = sum(
-        (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable),
-        F.lit(_FIELD_BYTES * len(rows.columns)).cast("long"),
-    )
-    aggregates = {"_count": F.count("*"), "_bytes": F.sum(row_bytes), **totals}
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    observed = rows.observe(
+        observation,
+        F.expr("count(*) AS _count"),
+        F.expr(f"sum({_row_bytes(rows.schema)}) AS _bytes"),
+        *(value.alias(name) for name, value in totals.items()),
+    )
+    stored = materialize(observed)
     seen = dict(observation.get)
     return Measured(stored, seen.pop("_count"), seen.pop("_bytes") or 0, seen)
+
+
+def _row_bytes(schema: StructType, parent: str = "") -> str:
+    """A SQL expression for the size of a row, or of the struct at `parent`."""
+    terms = [f"{_FIELD_BYTES * len(schema)}L"]
+    for field in schema:
+        name = f"{parent}`{field.name}`"
+        if isinstance(field.dataType, StructType):
+            terms.append(_row_bytes(field.dataType, f"{name}."))
+        elif isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType)):
+            terms.append(f"coalesce(octet_length(string({name})), 0)")
+    return " + ".join(terms)

@@ -4,24 +4,32 @@ One writer at a time is assumed. Any change may be stopped at any point and simp
 """
 
 import json
+import logging
+import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlake.operators.frames import empty_frame
-from playlake.operators.joins import keep_matching, without
+from playlake.operators.joins import not_yet_stored, without
 from playlake.storage import scratch
-from playlake.storage.location import Location
+from playlake.storage.location import Location, NewFolder, escape_glob
+
+logger = logging.getLogger(__name__)
 
 CODEC = "gzip"
 MAX_FILE_ROWS = 1_000_000
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# A journal entry is complete once it has the first file, and has been applied once it has the second.
+_EMPTIED_PARTITIONS, _DONE = "emptied_partitions.json", "done"
+
 # The whole-number values of a table's partition columns. An unpartitioned table is its one partition.
 Partition = tuple[int | None, ...]
 WHOLE_TABLE: Partition = ()
@@ -60,8 +68,9 @@ class Table:
     layout: Layout = by_size
     max_file_rows: int = MAX_FILE_ROWS
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
+        """The columns, partition columns included, in the order in which they are read."""
         return StructType.fromDDL(self.ddl)
 
     def beside(self, folder: str) -> str:
@@ -77,7 +86,7 @@ class Table:
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*map(escape_glob, folders)).select(*schema.names)
 
     def read_for_update(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows on which to base a change: `read` after `recover`."""
@@ -95,9 +104,11 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, including partitions for which there are no new rows."""
+        started = time.monotonic()
         for entry in self._unfinished_entries():
             self._close(entry)
         self._writer(rows).option("partitionOverwriteMode", "static").save(self.path, mode="overwrite")
+        logger.info("wrote %s in %.1f s", self.path, time.monotonic() - started)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, which must not be derived from this table."""
@@ -110,11 +121,9 @@ class Table:
         that `rows` fall in, which are the only ones read.
         """
         key = key or self.schema.names
-        delivered = scratch.measure(rows, partitions=self._partition_values())
+        delivered = scratch.measure(rows.to(self.schema), partitions=self._partition_values())
         partitions = [tuple(values) for values in delivered.totals["partitions"]]
-        # The semi join comes first so that a small delivery filters the stored rows where they lie.
-        known = keep_matching(self.read_for_update(partitions), delivered.rows, key)
-        writer = self._writer(without(delivered.rows, known, key))
+        writer = self._writer(not_yet_stored(delivered, self.read_for_update(partitions), key))
         # Under a shared attempt number, the commit would also pick up the task output of a killed run.
         writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         writer.save(self.path, mode="append")
@@ -126,7 +135,8 @@ class Table:
         Only partitions that occur in either frame are rewritten, so `removed` carries the partition
         columns of the stored rows beside their key.
         """
-        partitions = self.partitions_of(added.select(*self.partition_by).union(removed.select(*self.partition_by)))
+        touched = added.select(*self.partition_by).union(removed.select(*self.partition_by))
+        partitions = self.partitions_of(touched)
         kept = without(self.read_for_update(partitions), removed, key)
         self.replace_partitions(kept.unionByName(added.select(*kept.columns)), partitions)
 
@@ -139,31 +149,29 @@ class Table:
         """
         if not partitions:
             return
-        entry = f"{self._journal}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{entry}/rows", compression="snappy")
-        Location(self.spark, f"{entry}/partitions.json").write_text(json.dumps(partitions))
-        self._publish(entry)
-        # Without its partition list, an entry that is only partly removed is never taken up again.
-        Location(self.spark, f"{entry}/partitions.json").remove()
-        Location(self.spark, entry).remove()
+        entry, seen = NewFolder(self.spark, self._journal, "replacement"), Observation()
+        observed = rows.to(self.schema).observe(seen, self._partition_values().alias("filled"))
+        observed.write.parquet(f"{entry.path}/rows", compression="snappy")
+        emptied = set(partitions) - set(map(tuple, seen.get["filled"]))
+        Location(self.spark, f"{entry.path}/{_EMPTIED_PARTITIONS}").write_text(json.dumps(list(emptied)))
+        self._publish(entry.path)
+        entry.remove(first=_EMPTIED_PARTITIONS)
 
     def _publish(self, entry: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
+        rows = self.spark.read.schema(self.schema).parquet(escape_glob(f"{entry}/rows"))
         self.overwrite_partitions(rows)
-        if self.partition_by:
-            replaced = json.loads(Location(self.spark, f"{entry}/partitions.json").read_text())
+        for partition in json.loads(Location(self.spark, f"{entry}/{_EMPTIED_PARTITIONS}").read_text()):
             nothing = rows.drop(*self.partition_by).limit(0)
-            for emptied in set(map(tuple, replaced)) - set(self.partitions_of(rows)):
-                nothing.write.parquet(self._folder(emptied), mode="overwrite", compression=CODEC)
+            nothing.write.parquet(self._folder(partition), mode="overwrite", compression=CODEC)
         self._close(entry)
 
     def _close(self, entry: str) -> None:
-        Location(self.spark, f"{entry}/done").write_text("")
+        Location(self.spark, f"{entry}/{_DONE}").write_text("")
 
     def _unfinished_entries(self) -> list[str]:
         entries = [f"{self._journal}/{name}" for name in Location(self.spark, self._journal).children()]
         files = {entry: Location(self.spark, entry).children() for entry in entries}
-        return [entry for entry, names in files.items() if "partitions.json" in names and "done" not in names]
+        return [entry for entry, names in files.items() if _EMPTIED_PARTITIONS in names and _DONE not in names]
 
     @property
     def _journal(self) -> str:

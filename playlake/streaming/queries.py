@@ -18,7 +18,7 @@ from playlake.streaming.trending import TrendingTracks
 
 
 def _new_root(spark: SparkSession) -> str:
-    return scratch.new_folder(spark, "stream")
+    return scratch.new_folder(spark, "stream").path
 
 
 def _after_replay(job: StreamingJob, data_dir: str) -> DataFrame:

@@ -1,45 +1,48 @@
-"""Backfills: feeding stored history through a streaming job in several deliveries.
+"""Backfills: feeding stored history through a streaming job in several deliveries of about equal size.
 
 The job is stopped after each delivery and resumed from its checkpoint for the next.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.schemas import LOG_FEED
 from playlake.sources import archive, feeds
 from playlake.storage import scratch
-from playlake.storage.location import Location
 from playlake.streaming.job import StreamingJob
 
 DELIVERIES = 3
 
 
 def replay_log(log: DataFrame, job: StreamingJob, deliveries: int = DELIVERIES) -> None:
-    """Deal typed events out to the deliveries in turn, so that these are of equal size."""
+    """Replay typed events in the order in which they are stored."""
     spark = log.sparkSession
+    numbered = log.withColumn("position", F.monotonically_increasing_id())
+    dealt = numbered.withColumn("waiting", delivery_number(numbered, F.col("position"), deliveries)).drop("position")
     with scratch.scope():
-        waiting, landed = scratch.new_folder(spark, "waiting"), scratch.new_folder(spark, "landed")
-        dealt = log.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-        dealt.write.parquet(waiting, mode="append", partitionBy="delivery")
-        events = spark.readStream.schema(LOG_FEED.schema).option("recursiveFileLookup", "true").parquet(landed)
-        for name in Location(spark, waiting).children():
-            if name.startswith("delivery="):
-                Location(spark, f"{waiting}/{name}").move_to(Location(spark, f"{landed}/{name}"))
+        folder = scratch.new_folder(spark, "replay")
+        dealt.write.parquet(folder.path, mode="append", partitionBy="waiting", compression="snappy")
+        events = spark.readStream.schema(LOG_FEED.schema).parquet(f"{folder.path}/landed-*")
+        for number in range(deliveries):
+            if f"waiting={number}" in folder.children():
+                folder.rename(f"waiting={number}", f"landed-{number}")
                 job.start(events).awaitTermination()
 
 
 def replay_files(log_archive: DataFrame, job: StreamingJob, deliveries: int = DELIVERIES) -> None:
-    """Restore archived log files in the order in which they landed, about as many in each delivery."""
+    """Replay archived log files in the order in which they landed."""
     spark = log_archive.sparkSession
-    landed_ms = F.unix_millis("landed_at")
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = log_archive.select(landed_ms.alias("ms")).approxQuantile("ms", shares, 0.01)
-    delivery = sum(((landed_ms > cut).cast("int") for cut in cuts), F.lit(0))
+    delivery = delivery_number(log_archive, F.unix_millis("landed_at"), deliveries)
     with scratch.scope():
-        input_root = scratch.new_folder(spark, "landed")
-        Location(spark, f"{input_root}/{LOG_FEED.folder}").make_folder()
-        events = feeds.stream_feed(spark, input_root, LOG_FEED)
-        for number in range(len(cuts) + 1):
+        input_root = scratch.new_folder(spark, "landed").path
+        for number in range(deliveries):
             archive.unpack(log_archive.where(delivery == number), input_root)
-            job.start(events).awaitTermination()
+            if feeds.has_landed(spark, input_root, LOG_FEED):
+                job.start(feeds.stream_feed(spark, input_root, LOG_FEED)).awaitTermination()
+
+
+def delivery_number(rows: DataFrame, position: Column, deliveries: int) -> Column:
+    """Which of `deliveries` consecutive stretches of `position` a row is in, from 0. Nothing is sorted."""
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
+    return sum(((position > cut).cast("int") for cut in cuts), F.lit(0))

@@ -5,21 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from playlake.functions.events import is_play
 from playlake.maintenance import upserts
 from playlake.maintenance.songplays import merge_plays
-from playlake.star import fact
 from playlake.star.dimensions import USER_KEY
+from playlake.star.index import SongIndex
 from playlake.star.tables import Star
-from playlake.storage import scratch
 from playlake.streaming.job import MergingJob
 
 
 class LiveSongplays(MergingJob):
     """Matches plays to a catalog at rest and adds the rows that the fact does not hold yet."""
 
-    def __init__(self, spark: SparkSession, root: str, index: scratch.Measured | None = None):
+    def __init__(self, spark: SparkSession, root: str, index: SongIndex | None = None):
         """`index` defaults to that of the songs and artists stored under `root`."""
         star = Star.at(spark, root)
         super().__init__(star.songplays)
-        self._index = index or fact.song_index(star.songs.read(), star.artists.read())
+        self._index = index or SongIndex(star.songs.read(), star.artists.read())
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(is_play())
