@@ -1,5 +1,6 @@
 """Rewriting the many small files that appends leave behind, without changing a row."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -11,6 +12,8 @@ from playlake.session import shuffle_width
 from playlake.storage import scratch
 from playlake.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
 # Rows are dealt to files by hash, so files aim below the limit and none overflows into a sliver.
 _TARGET_FILL = 0.75
 
@@ -45,6 +48,7 @@ def compact(table: Table) -> DataFrame:
         return sized.repartition(tasks, *partition_by, file).drop("_files")
 
     replace(table, layout=into_files).replace_partitions(table.read(files), list(files))
+    logger.info("%s: compacted %d partitions", table.path, len(files))
 
     after = file_counts(table).select(*keys, "row_count", F.col("files").alias("files_after"))
     report = join_nulls_equal(after, before.select(*keys, F.col("files").alias("files_before")), keys, "left")

@@ -38,7 +38,10 @@ def rematch(songplays: Table, log: DataFrame, old_index: SongIndex, new_index: S
     look = F.xxhash64(*fact.PLAY_COLUMNS).alias("look")
     plays = fact.plays(log).select(*fact.PLAY_COLUMNS, "match_key", look)
     old_keys, new_keys = old_index.by_key(plays), new_index.by_key(plays)
-    changed_keys = _difference(old_keys.rows, new_keys.rows).select("match_key")
+    changed_keys = scratch.measure(_difference(old_keys.rows, new_keys.rows).select("match_key"))
+    if not changed_keys.count:
+        nothing = songplays.read([])
+        return Rematch(_difference(nothing, nothing), [])
     touched = scratch.measure(lookup_join(plays, changed_keys, ["match_key"], "left_semi").select("look").distinct())
 
     reopened = lookup_join(plays, touched, ["look"], "left_semi")
@@ -53,8 +56,8 @@ def rematch(songplays: Table, log: DataFrame, old_index: SongIndex, new_index: S
 
 
 def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that only one of two frames of distinct rows has, behind an `outcome` of 'added' or 'removed'."""
+    """The distinct rows that only one of two frames has, behind an `outcome` of 'added' or 'removed'."""
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    sides = both.groupBy(*new.columns).agg(F.count("*").alias("sides"), F.bool_or("is_new").alias("is_new"))
-    outcome = F.when(F.col("is_new"), "added").otherwise("removed").alias("outcome")
-    return sides.where(F.col("sides") == 1).select(outcome, *new.columns)
+    sides = both.groupBy(*new.columns).agg(F.bool_or("is_new").alias("in_new"), F.bool_and("is_new").alias("only_new"))
+    outcome = F.when(F.col("only_new"), "added").otherwise("removed").alias("outcome")
+    return sides.where("only_new OR NOT in_new").select(outcome, *new.columns)

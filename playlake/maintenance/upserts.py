@@ -14,7 +14,7 @@ from playlake.storage.table import Table, by_range
 
 def current_users_table(spark: SparkSession, root: str) -> Table:
     """The users dimension with `last_ts`, which lets a delivery be compared without the earlier logs."""
-    return Table(spark, f"{root}/current_users", f"{tables.USERS}, last_ts bigint")
+    return Table(spark, f"{root}/current_users", tables.CURRENT_USERS)
 
 
 def current_songs_table(spark: SparkSession, root: str) -> Table:
@@ -29,7 +29,7 @@ def upsert_users(users: Table, log: DataFrame) -> DataFrame:
     """
     delivered = scratch.materialize(dimensions.current_users(log))
     stored = keep_matching(users.read_for_update(), delivered, USER_KEY)
-    winners = dimensions.newest(stored.unionByName(delivered), USER_KEY, ["level"], time="last_ts")
+    winners = dimensions.newest(stored.unionByName(delivered), USER_KEY, ["level"])
     return _upsert(users, stored, winners, USER_KEY)
 
 

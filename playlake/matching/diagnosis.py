@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from playlake.functions.events import count_listeners, is_play
 from playlake.functions.text import match_key
 from playlake.operators.joins import lookup_join
-from playlake.star.fact import TRACK
-from playlake.star.index import SongIndex
+from playlake.star.index import TRACK, SongIndex
 from playlake.storage import scratch
 
 
@@ -19,7 +18,7 @@ def unmatched_tracks(log: DataFrame, index: SongIndex) -> DataFrame:
     tracks = scratch.materialize(counts)
 
     titles = index.known_titles(tracks).withColumn("title_known", F.lit(True))
-    names = index.names.selectExpr("artist_name AS artist", "true AS artist_known").distinct()
+    names = index.names.selectExpr("artist", "true AS artist_known").distinct()
     reason = (
         F.when(match_key(*TRACK).isNull(), "missing_field")
         .when(F.col("title_known"), "length_differs")
@@ -37,7 +36,7 @@ def ambiguous_keys(log: DataFrame, index: SongIndex) -> DataFrame:
     """
     # Counted as structs, since a count over several columns would pass over a null song id.
     targets = F.count_distinct(F.struct("song_id", "artist_id")).alias("targets")
-    splits = F.count_distinct("title", "artist_name", "duration").alias("splits")
-    ambiguous = index.all_candidates().groupBy("match_key").agg(targets, splits).where(F.col("targets") > 1)
+    splits = F.count_distinct(F.length("song"), F.length("artist")).alias("splits")
+    ambiguous = index.possible_rivals().groupBy("match_key").agg(targets, splits).where(F.col("targets") > 1)
     played = log.where(is_play()).groupBy(match_key(*TRACK).alias("match_key")).agg(F.count("*").alias("plays"))
     return ambiguous.join(played, "match_key", "left").fillna({"plays": 0})

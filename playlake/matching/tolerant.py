@@ -9,7 +9,7 @@ from playlake.functions.text import tidy
 from playlake.operators.joins import lookup_join
 from playlake.operators.nearest import nearest_join, within_one_edit
 from playlake.operators.ranking import first_per_key
-from playlake.star.fact import TRACK
+from playlake.star.index import TRACK
 from playlake.storage import scratch
 
 

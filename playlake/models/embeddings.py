@@ -10,8 +10,7 @@ from playlake.functions.text import match_key
 from playlake.operators.joins import lookup_join
 from playlake.operators.ranking import number_rows
 from playlake.session import shuffle_width
-from playlake.star.fact import TRACK
-from playlake.star.index import SongIndex
+from playlake.star.index import TRACK, SongIndex
 from playlake.storage import scratch
 
 _PAIRS_PER_BLOCK = 50_000
@@ -45,9 +44,8 @@ def song_vectors(log: DataFrame, index: SongIndex, dimensions: int = 16, iterati
 def _neighbours(log: DataFrame, index: SongIndex) -> DataFrame:
     """How often, as `moves`, each `song_id` is played right before or after each `neighbour`."""
     keyed = log.where(is_play()).select(*SESSION_KEY, "page", "ts", match_key(*TRACK).alias("match_key"))
-    keys = index.by_key(keyed)
-    ids = keys.rows.groupBy("match_key").agg(F.min("song_id").alias("song_id"))
-    plays = lookup_join(keyed, ids, ["match_key"], "inner", no_larger_than=keys)
+    ids = index.by_key(keyed).rows.groupBy("match_key").agg(F.min("song_id").alias("song_id"))
+    plays = lookup_join(keyed, ids, ["match_key"], "inner")
     both_ways = F.stack(F.lit(2), "song_id", "next_song_id", "next_song_id", "song_id").alias("song_id", "neighbour")
     moves = sessions.moves(plays, "song_id").select(both_ways, "moves")
     return moves.groupBy("song_id", "neighbour").agg(F.sum("moves").alias("moves"))

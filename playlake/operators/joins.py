@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.session import shuffle_width
+from playlake.session import auto_broadcast_bytes, estimated_bytes, shuffle_width
 from playlake.storage import scratch
 
 BROADCAST_SETTING = "spark.playlake.broadcastBytes"
@@ -20,18 +20,12 @@ _HASH_BYTES = 32
 
 def may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether rows of this measured size are small enough. None are, where the session turns broadcasts off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return size_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size_bytes <= limit and auto_broadcast_bytes(spark) >= 0
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame | scratch.Measured,
-    on: Sequence[str],
-    how: str = "left",
-    *,
-    no_larger_than: scratch.Measured | None = None,
+    facts: DataFrame, lookup: DataFrame | scratch.Measured, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join facts, whose keys may be very skewed, to a lookup with few rows per key.
 
@@ -39,16 +33,18 @@ def lookup_join(
     that, the facts' hot keys, null among them, are salted over as many tasks as their share calls for.
     `how` is "inner", "left", "left_semi" or "left_anti".
 
-    Pass a measured lookup to use it more than once. A lookup that is a part or a summary of measured
-    rows can name them as `no_larger_than`, and is then measured only if they are too large themselves.
+    Pass a measured lookup to use it more than once. One that Spark's own check of the file sizes already
+    lets it broadcast is not measured.
     """
     spark = facts.sparkSession
-    if no_larger_than is not None and may_broadcast(spark, no_larger_than.size_bytes):
-        return facts.join(F.broadcast(lookup), list(on), how)
-    measured = lookup if isinstance(lookup, scratch.Measured) else scratch.measure(lookup)
-    if may_broadcast(spark, measured.size_bytes):
-        return facts.join(F.broadcast(measured.rows), list(on), how)
-    return _salted_join(facts, measured.rows, on, how)
+    if isinstance(lookup, DataFrame):
+        estimate = estimated_bytes(lookup)
+        if estimate <= auto_broadcast_bytes(spark) and may_broadcast(spark, estimate):
+            return facts.join(lookup, list(on), how)
+        lookup = scratch.measure(lookup)
+    if may_broadcast(spark, lookup.size_bytes):
+        return facts.join(F.broadcast(lookup.rows), list(on), how)
+    return _salted_join(facts, lookup.rows, on, how)
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """What a load has stored, counted from the written files."""
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.frames import literal_frame
 from playlake.star.tables import Star
 from playlake.storage.table import Table
 
+_PLACE = ("table_name", "year", "month")
+
 # Each table's id as text. A time goes through its epoch value, which no time zone can blur.
 _IDS = {
     "songs": "song_id",
@@ -21,27 +24,39 @@ _IDS = {
 
 def partition_counts(star: Star) -> DataFrame:
     """Rows and distinct ids per table and partition that holds rows."""
-    return _stored_ids(star).groupBy("table_name", "year", "month").agg(*_counts())
+    return _id_counts(star, *_PLACE)
 
 
 def table_counts(star: Star) -> DataFrame:
     """Rows and distinct ids per table, zeros for an empty one."""
-    names = literal_frame(star.songs.spark, *(F.struct(F.lit(name).alias("table_name")) for name in _IDS))
-    return names.join(_stored_ids(star).groupBy("table_name").agg(*_counts()), "table_name", "left").fillna(0)
+    names = literal_frame(star.spark, *(F.struct(F.lit(name).alias("table_name")) for name in _IDS))
+    return names.join(_id_counts(star, "table_name"), "table_name", "left").fillna(0)
+
+
+def file_layout(star: Star) -> DataFrame:
+    """Rows, files, bytes and compression per table and partition, to see where compaction is due."""
+    rows = _all_tables(star, lambda name: ["_metadata.file_path", "_metadata.file_size"])
+    codec = F.regexp_extract("file_path", r"\.(\w+)\.parquet$", 1)
+    return rows.groupBy(*rows.columns).count().groupBy(*_PLACE).agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("files"),
+        F.sum("file_size").alias("size_bytes"),
+        F.min("file_size").alias("smallest_file_bytes"),
+        F.array_join(F.sort_array(F.collect_set(codec)), ",").alias("codecs"),
+    )
 
 
-def _counts() -> list[Column]:
-    return [F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids")]
+def _id_counts(star: Star, *keys: str) -> DataFrame:
+    ids = _all_tables(star, lambda name: [f"{_IDS[name]} AS id"])
+    return ids.groupBy(*keys).agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
 
 
-def _stored_ids(star: Star) -> DataFrame:
-    tables = [
-        table.read().select(*_place(name, table), F.expr(_IDS[name]).alias("id"))
-        for name, table in star.by_name().items()
-    ]
+def _all_tables(star: Star, columns: Callable[[str], list[str]]) -> DataFrame:
+    """Every stored row as its place and the SQL expressions that `columns` gives for its table."""
+    tables = [table.read().selectExpr(*_place(name, table), *columns(name)) for name, table in star.by_name().items()]
     return reduce(DataFrame.unionByName, tables)
 
 
-def _place(name: str, table: Table) -> list[Column]:
-    year, month = (F.col(part) if part in table.partition_by else F.lit(None) for part in ("year", "month"))
-    return [F.lit(name).alias("table_name"), year.cast("bigint").alias("year"), month.cast("int").alias("month")]
+def _place(name: str, table: Table) -> list[str]:
+    year, month = (part if part in table.partition_by else "NULL" for part in ("year", "month"))
+    return [f"'{name}' AS table_name", f"bigint({year}) AS year", f"int({month}) AS month"]

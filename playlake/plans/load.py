@@ -17,7 +17,7 @@ from playlake.session import run_together
 from playlake.sources import feeds
 from playlake.star import dimensions, fact
 from playlake.star.index import SongIndex
-from playlake.star.tables import BY_YEAR, BY_YEAR_AND_ARTIST, Star
+from playlake.star.tables import BY_YEAR_AND_ARTIST, Star
 from playlake.storage import scratch
 
 logger = logging.getLogger(__name__)
@@ -34,69 +34,66 @@ class LoadReport:
     log_records: int
 
 
-def run_load(spark: SparkSession, input_root: str, output_root: str, songs_by: tuple[str, ...] = BY_YEAR) -> LoadReport:
+def run_load(spark: SparkSession, input_root: str, output_root: str) -> LoadReport:
     """Load `song_data` and `log_data` under `input_root` into the star at `output_root`."""
-    return load_star(spark, input_root, Star.at(spark, output_root, songs_by))
+    return load_star(input_root, Star.at(spark, output_root))
 
 
-def run_trial_load(
-    spark: SparkSession, input_root: str, output_root: str, song_files: int = TRIAL_SONG_FILES
-) -> LoadReport:
+def run_trial_load(spark: SparkSession, input_root: str, output_root: str) -> LoadReport:
     """A quick rehearsal: all logs but only the first song files, with songs stored by year and artist."""
-    return load_star(spark, input_root, Star.at(spark, output_root, BY_YEAR_AND_ARTIST), song_files)
+    return load_star(input_root, Star.at(spark, output_root, BY_YEAR_AND_ARTIST), TRIAL_SONG_FILES)
 
 
-def load_star(spark: SparkSession, input_root: str, star: Star, song_file_limit: int | None = None) -> LoadReport:
-    """Write all five tables. The two feeds go their ways side by side until they meet in the fact."""
-
-    def song_side() -> tuple[SongIndex, int]:
-        songs = _parse_songs(spark, input_root, song_file_limit)
-        index, *_ = run_together(spark, lambda: SongIndex(songs.rows), *_song_writes(songs.rows, star))
-        return index, songs.count
-
-    def log_side() -> tuple[DataFrame, int]:
-        plays, records = _parse_plays(spark, input_root)
-        star.users.overwrite(dimensions.users(plays))
-        return plays, records
-
+def load_star(input_root: str, star: Star, song_file_limit: int | None = None) -> LoadReport:
+    """Write all five tables from the feeds under `input_root`."""
     with scratch.scope():
-        (index, song_records), (plays, log_records) = run_together(spark, song_side, log_side)
-        _write_fact_and_time(plays, index, star)
+        (songs, song_records), (plays, log_records) = run_together(
+            star.spark,
+            lambda: parse_songs(star.spark, input_root, song_file_limit),
+            lambda: parse_plays(star.spark, input_root),
+        )
+        write_star(songs, plays, star)
     return LoadReport(star, song_records, log_records)
 
 
-def load_song_tables(spark: SparkSession, input_root: str, star: Star) -> int:
+def load_song_tables(input_root: str, star: Star) -> int:
     """The song half on its own: write songs and artists. Returns the feed's record count."""
     with scratch.scope():
-        songs = _parse_songs(spark, input_root)
-        run_together(spark, *_song_writes(songs.rows, star))
-    return songs.count
+        songs, records = parse_songs(star.spark, input_root)
+        run_together(star.spark, *_song_writes(songs, star))
+    return records
 
 
-def load_log_tables(spark: SparkSession, input_root: str, star: Star) -> int:
+def load_log_tables(input_root: str, star: Star) -> int:
     """The log half on its own, matched against the stored songs and artists. Returns the record count."""
     with scratch.scope():
         (plays, records), index = run_together(
-            spark,
-            lambda: _parse_plays(spark, input_root),
-            lambda: SongIndex(star.songs.read(), star.artists.read()),
+            star.spark, lambda: parse_plays(star.spark, input_root), lambda: SongIndex.of(star)
         )
+        run_together(star.spark, lambda: _write_users(plays, star), lambda: _write_plays(plays, index, star))
+    return records
+
+
+def write_star(song_records: DataFrame, log: DataFrame, star: Star) -> None:
+    """Write all five tables from typed records. Tables that do not depend on each other go side by side."""
+    with scratch.scope():
         run_together(
-            spark,
-            lambda: star.users.overwrite(dimensions.users(plays)),
-            lambda: _write_fact_and_time(plays, index, star),
+            star.spark,
+            lambda: _write_plays(log, SongIndex(song_records), star),
+            lambda: _write_users(log, star),
+            *_song_writes(song_records, star),
         )
-    return records
 
 
-def _parse_songs(spark: SparkSession, input_root: str, file_limit: int | None = None) -> scratch.Measured:
+def parse_songs(spark: SparkSession, input_root: str, file_limit: int | None = None) -> tuple[DataFrame, int]:
+    """The song records, in scratch space, and their number."""
     songs = scratch.measure(feeds.read_feed(spark, input_root, SONG_FEED, file_limit=file_limit))
     _report(SONG_FEED, songs.count)
-    return songs
+    return songs.rows, songs.count
 
 
-def _parse_plays(spark: SparkSession, input_root: str) -> tuple[DataFrame, int]:
-    """The log's plays with the fields that the star uses, and the number of all its records."""
+def parse_plays(spark: SparkSession, input_root: str) -> tuple[DataFrame, int]:
+    """The log's plays with the fields that the star uses, in scratch space, and the number of all its records."""
     seen = Observation()
     log = feeds.read_feed(spark, input_root, LOG_FEED).select(*fact.LOG_FIELDS)
     plays = scratch.materialize(log.observe(seen, F.count("*").alias("records")).where(is_play()))
@@ -115,6 +112,11 @@ def _song_writes(song_records: DataFrame, star: Star) -> list[Callable[[], None]
     ]
 
 
-def _write_fact_and_time(plays: DataFrame, index: SongIndex, star: Star) -> None:
-    star.songplays.overwrite(fact.songplays(plays, index))
+def _write_users(log: DataFrame, star: Star) -> None:
+    star.user_state.overwrite(dimensions.current_users(log))
+    star.users.overwrite(star.user_state.read())
+
+
+def _write_plays(log: DataFrame, index: SongIndex, star: Star) -> None:
+    star.songplays.overwrite(fact.songplays(log, index))
     star.time.overwrite(dimensions.time(star.songplays.read()))

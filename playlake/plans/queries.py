@@ -1,18 +1,31 @@
-"""Named queries that run the load over the archived files of a data folder, into scratch space."""
+"""Named queries that run the load and the refresh over a data folder, into scratch space."""
+
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.plans import audit, load
-from playlake.sources import archive, datasets
+from playlake.maintenance import erasure
+from playlake.plans import audit, load, refresh
+from playlake.schemas import SONG_FEED
+from playlake.sources import archive, datasets, feeds
+from playlake.star import dimensions
 from playlake.star.tables import BY_YEAR_AND_ARTIST, Star
 from playlake.storage import scratch
 
+RETAINED_SINCE = datetime(2020, 1, 1, tzinfo=timezone.utc)
+
 
 def _both_feeds(spark: SparkSession, data_dir: str) -> str:
     return archive.unpack(datasets.landed_files(spark, data_dir))
 
 
+def _stored_star(spark: SparkSession, data_dir: str) -> Star:
+    star = Star.in_scratch(spark)
+    load.write_star(datasets.song_metadata(spark, data_dir), datasets.activity_log(spark, data_dir), star)
+    return star
+
+
 def etl_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load; rows and distinct ids per written table and partition."""
     report = load.run_load(spark, _both_feeds(spark, data_dir), scratch.new_folder(spark, "star").path)
@@ -22,7 +35,7 @@ def etl_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_song_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the song half of the load; every row of the written songs and artists tables."""
     star = Star.in_scratch(spark)
-    load.load_song_tables(spark, archive.unpack(datasets.song_files(spark, data_dir)), star)
+    load.load_song_tables(archive.unpack(datasets.song_files(spark, data_dir)), star)
     songs = star.songs.read().select(F.lit("songs").alias("table_name"), "*")
     artists = star.artists.read().select(F.lit("artists").alias("table_name"), "*")
     return songs.unionByName(artists, allowMissingColumns=True)
@@ -31,8 +44,8 @@ def etl_song_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_log_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the log half of the load after the song half; every row of the written fact."""
     input_root, star = _both_feeds(spark, data_dir), Star.in_scratch(spark)
-    load.load_song_tables(spark, input_root, star)
-    load.load_log_tables(spark, input_root, star)
+    load.load_song_tables(input_root, star)
+    load.load_log_tables(input_root, star)
     return star.songplays.read()
 
 
@@ -42,8 +55,29 @@ def etl_sample_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.table_counts(report.star)
 
 
+def etl_next_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the next delivery of both feeds to a stored star; rows and distinct ids per table and partition."""
+    star = _stored_star(spark, data_dir)
+    songs, log = datasets.song_delta(spark, data_dir), datasets.activity_delta(spark, data_dir)
+    refresh.apply_delivery(star, songs, log, earlier_log=datasets.activity_log(spark, data_dir))
+    return audit.partition_counts(star)
+
+
+def erase_lapsed_listeners(spark: SparkSession, data_dir: str, since: datetime = RETAINED_SINCE) -> DataFrame:
+    """Erase listeners who have not played since a date from a stored star; what each table and partition keeps."""
+    star = _stored_star(spark, data_dir)
+    erasure.erase_listeners(star, erasure.lapsed_listeners(star, since))
+    return audit.partition_counts(star)
+
+
+def star_file_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star; rows, files, bytes and compression per table and partition."""
+    return audit.file_layout(_stored_star(spark, data_dir))
+
+
 def songs_by_year_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store songs by year and artist; rows per written partition."""
-    star = Star.in_scratch(spark, BY_YEAR_AND_ARTIST)
-    load.load_song_tables(spark, archive.unpack(datasets.song_files(spark, data_dir)), star)
-    return star.songs.read().groupBy(*BY_YEAR_AND_ARTIST).agg(F.count("*").alias("row_count"))
+    records = feeds.read_feed(spark, archive.unpack(datasets.song_files(spark, data_dir)), SONG_FEED)
+    table = Star.in_scratch(spark, BY_YEAR_AND_ARTIST).songs
+    table.overwrite(dimensions.songs(records))
+    return table.read().groupBy(*BY_YEAR_AND_ARTIST).agg(F.count("*").alias("row_count"))

@@ -1,4 +1,2 @@
 WITH song_metadata AS ($scan_song_json), activity_log AS ($scan_log_json)
-SELECT table_name, year, month, count(*) AS row_count, count(DISTINCT id) AS distinct_ids
-FROM ($stored_ids)
-GROUP BY ALL
+SELECT * FROM ($partition_counts)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions import utc
+from playlake.functions.nulls import present
+from playlake.operators.frames import literal_frame
+from playlake.operators.joins import lookup_join
 from playlake.operators.sequences import with_running_total
 from playlake.schemas import Feed
 from playlake.sources import feeds
@@ -20,7 +23,6 @@ def file_counts(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     lines = feeds.read_lines(spark, root, feed).where(feeds.is_record("line"))
     counted = list_files(spark, root).join(lines.groupBy("path").count(), "path", "left")
     files = counted.select(
-        F.lit(feed.folder).alias("feed"),
         "path",
         feeds.is_feed_file("path", feed).alias("is_read"),
         "size_bytes",
@@ -50,6 +52,46 @@ def partition_profile(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     return tasks.rows.withColumn("load", F.col("records") / tasks.totals["mean"])
 
 
+def field_usage(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+    """Every field that the schema or a record has, with the records and files that carry it.
+
+    The load drops unknown fields and fills missing ones with nulls, so a renamed field shows only here.
+    """
+    lines = feeds.read_lines(spark, root, feed).select("path", F.json_object_keys("line").alias("fields"))
+    per_shape = lines.groupBy("path", F.sort_array(F.array_distinct("fields")).alias("fields")).count()
+    shapes = scratch.measure(per_shape, objects=F.sum(F.when(present("fields"), F.col("count"))))
+
+    seen = shapes.rows.select(F.explode("fields").alias("field"), "path", "count")
+    expected = literal_frame(spark, *(F.struct(F.lit(name).alias("field")) for name in feed.schema.names))
+    records = F.zeroifnull(F.sum("count"))
+    return seen.unionByName(expected, allowMissingColumns=True).groupBy("field").agg(
+        F.col("field").isin(feed.schema.names).alias("in_schema"),
+        records.alias("records"),
+        ((shapes.totals["objects"] or 0) - records).alias("records_without"),
+        F.count_distinct("path").alias("files"),
+        F.min("path").alias("first_path"),
+    )
+
+
+def resent_files(archive: DataFrame) -> DataFrame:
+    """The non-empty files of an archive that repeat an earlier one, with that file and the time between them.
+
+    Contents are compared by their SHA-256 digests, so only those are shuffled.
+    """
+    digests = archive.where(F.col("content") != "").select(
+        "path",
+        F.unix_millis("landed_at").alias("landed_ms"),
+        F.octet_length("content").cast("long").alias("size_bytes"),
+        F.unhex(F.sha2("content", 256)).alias("digest"),
+    )
+    files = scratch.materialize(digests)
+    contents = files.groupBy("digest").agg(F.min(F.struct("landed_ms", "path")).alias("first"), F.count("*").alias("n"))
+    copies = lookup_join(files, contents.where(F.col("n") > 1), ["digest"], "inner")
+    return copies.where("path != first.path").selectExpr(
+        "path", "first.path AS original_path", "size_bytes", "landed_ms - first.landed_ms AS delay_ms"
+    )
+
+
 def late_arrivals(records: DataFrame, arrivals: DataFrame) -> DataFrame:
     """How many days after their events log records land, which tells how far back a refresh must reach.
 

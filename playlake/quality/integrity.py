@@ -13,7 +13,7 @@ from playlake.operators.frames import literal_frame
 from playlake.operators.joins import lookup_join
 from playlake.operators.sequences import with_previous
 from playlake.star import fact
-from playlake.star.index import SongIndex
+from playlake.star.index import TRACK, SongIndex
 
 
 def star_integrity(
@@ -61,11 +61,10 @@ def reconcile_plays(log: DataFrame, songplays: DataFrame, index: SongIndex) -> D
     events = log.select(
         utc.date("ts").alias("event_date"),
         is_play().alias("is_play"),
-        F.when(is_play(), match_key(*fact.TRACK)).alias("match_key"),
+        F.when(is_play(), match_key(*TRACK)).alias("match_key"),
     )
-    keys = index.by_key(events)
-    known = keys.rows.select("match_key", F.lit(True).alias("is_known")).distinct()
-    logged = lookup_join(events, known, ["match_key"], no_larger_than=keys).withColumn("in_log", F.lit(True))
+    known = index.by_key(events).rows.select("match_key", F.lit(True).alias("is_known")).distinct()
+    logged = lookup_join(events, known, ["match_key"]).withColumn("in_log", F.lit(True))
     stored = songplays.select(utc.date(fact.start_ms()).alias("event_date"), F.lit(False).alias("in_log"))
     days = logged.unionByName(stored, allowMissingColumns=True).groupBy("event_date").agg(
         F.count_if("in_log").alias("log_rows"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.quality import delivery, integrity, profile, quarantine
-from playlake.schemas import LOG_FEED, SONG_FEED
+from playlake.schemas import LOG_FEED, SONG_FEED, Feed
 from playlake.session import run_together
 from playlake.sources import archive, datasets, feeds
 from playlake.star import dimensions, fact, inputs
@@ -19,16 +19,35 @@ def _for_both_feeds(spark: SparkSession, data_dir: str, describe: Callable[[Data
     return log.unionByName(songs)
 
 
-def feed_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which landed files the load reads or ignores, with their bytes and records."""
+def _for_both_trees(
+    spark: SparkSession, data_dir: str, describe: Callable[[SparkSession, str, Feed], DataFrame]
+) -> DataFrame:
+    def restored(files: DataFrame, feed: Feed) -> DataFrame:
+        return describe(spark, archive.unpack(files), feed).select(F.lit(feed.folder).alias("feed"), "*")
+
     songs, logs = run_together(
         spark,
-        lambda: delivery.file_counts(spark, archive.unpack(datasets.song_files(spark, data_dir)), SONG_FEED),
-        lambda: delivery.file_counts(spark, archive.unpack(datasets.log_files(spark, data_dir)), LOG_FEED),
+        lambda: restored(datasets.song_files(spark, data_dir), SONG_FEED),
+        lambda: restored(datasets.log_files(spark, data_dir), LOG_FEED),
     )
     return songs.unionByName(logs)
 
 
+def feed_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed files the load reads or ignores, with their bytes and records."""
+    return _for_both_trees(spark, data_dir, delivery.file_counts)
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that landed records really carry, against those that the load expects."""
+    return _for_both_trees(spark, data_dir, delivery.field_usage)
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that repeat an earlier file, and so inflate raw record counts."""
+    return delivery.resent_files(datasets.landed_files(spark, data_dir))
+
+
 def input_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the song feed's many small files spread over read tasks."""
     return delivery.partition_profile(spark, archive.unpack(datasets.song_files(spark, data_dir)), SONG_FEED)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.reports import audience, charts, repertoire
 from playlake.sources import datasets
-from playlake.star import declared, inputs
+from playlake.star import declared, dimensions, inputs
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and exact listeners by month, level and gender, with all subtotals."""
-    users = declared.users(datasets.activity_log(spark, data_dir))
+    users = declared.users(dimensions.user_versions(datasets.activity_log(spark, data_dir)))
     return audience.plays_cube(inputs.songplays(spark, data_dir), users)
 
 

@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.schemas import Feed
+from playlake.session import estimated_bytes
 from playlake.sources.listing import list_files
 from playlake.storage.location import Location, escape_glob
 
-FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json", "lineSep": "\n"}
+FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[^._]*.json", "lineSep": "\n"}
 
 # Spark would otherwise take single-quoted text and NaN for JSON.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The names that Spark's file listing passes over; `_name=value` is a partition folder to it.
-_HIDDEN_NAME = r"(^|/)(\.|_[^/=]*(/|\z))"
+# The names that are passed over. A folder `_name=value` is not: Spark takes it for a partition.
+_HIDDEN_NAME = r"(^|/)(\.|_[^/=]*/|_[^/]*\z)"
 
 # The least input that is worth a read task of its own, once every core has one.
 _TASK_BYTES = 64 * 1024 * 1024
@@ -93,8 +94,7 @@ def _in_full_tasks(scan: DataFrame) -> DataFrame:
     Spark counts each file as several megabytes and so gives a task only a few dozen. With one song to a
     file, starting tasks and closing their output files would be most of the work.
     """
-    size_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return scan.coalesce(max(scan.sparkSession.sparkContext.defaultParallelism, size_bytes // _TASK_BYTES))
+    return scan.coalesce(max(scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan) // _TASK_BYTES))
 
 
 def _relative_path(spark: SparkSession, root: str) -> Column:

@@ -17,10 +17,9 @@ def songplays(fact_rows: DataFrame) -> DataFrame:
     return fact_rows.select(fingerprint(*values).alias("songplay_id"), "*")
 
 
-def users(log: DataFrame) -> DataFrame:
-    """One row per listener, with the name and level of their newest play."""
-    plays = log.where(is_play() & is_listener())
-    latest = dimensions.newest(plays, ["userId"], ["level", "firstName", "lastName", "gender"])
+def users(versions: DataFrame) -> DataFrame:
+    """One row per listener: of their names and levels, each with its `last_ts`, the newest."""
+    latest = dimensions.newest(versions.where(is_listener()), ["userId"], ["level", "firstName", "lastName", "gender"])
     named = latest.select(*dimensions.USER_KEY, "level")
     return named.toDF("user_id", "first_name", "last_name", "gender", "level")
 

@@ -37,19 +37,25 @@ def catalog(song_rows: DataFrame, artist_rows: DataFrame) -> DataFrame:
     return joined.select(*SONG_COLUMNS, *ARTIST_COLUMNS[1:])
 
 
-def newest(rows: DataFrame, key: Sequence[str], details: Sequence[str], time: str = "ts") -> DataFrame:
-    """Per key, the details of its newest row and that row's time as `last_ts`.
+def user_versions(log: DataFrame) -> DataFrame:
+    """Each name and level under which a listener played, and when they last did, as `last_ts`.
 
-    A null time is the oldest. Ties go to the smallest details, in their order and with nulls last.
-    Rows are first reduced to one per distinct set of details, so the events themselves are never sorted.
+    Plays are reduced to these before anything is shuffled, so the events themselves are never sorted.
+    """
+    return log.where(is_play()).groupBy(*USER_KEY, "level").agg(F.max("ts").alias("last_ts"))
+
+
+def newest(versions: DataFrame, key: Sequence[str], details: Sequence[str]) -> DataFrame:
+    """Per key, the row with the greatest `last_ts`.
+
+    A null time is the oldest. Ties go to the smallest `details`, in their order and with nulls last.
     """
-    versions = rows.groupBy(*key, *details).agg(F.max(time).alias("last_ts"))
     return first_per_key(versions, key, [F.desc_nulls_last("last_ts"), *map(F.asc_nulls_last, details)])
 
 
 def current_users(log: DataFrame) -> DataFrame:
     """Each listener, under each name they used, with the level and time of their newest play."""
-    return newest(log.where(is_play()), USER_KEY, ["level"])
+    return newest(user_versions(log), USER_KEY, ["level"])
 
 
 def users(log: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from playlake.functions.events import is_play
 from playlake.functions.text import match_key
 from playlake.operators.joins import lookup_join
 from playlake.star.dimensions import USER_KEY
-from playlake.star.index import SongIndex
+from playlake.star.index import TRACK, SongIndex
 
 # What a fact row says about the play itself, whichever song it turns out to be.
 PLAY_COLUMNS = ("start_time", "user_id", "level", "session_id", "location", "user_agent")
@@ -16,9 +16,6 @@ PLAY_COLUMNS = ("start_time", "user_id", "level", "session_id", "location", "use
 # The columns that make a fact row unique, in stored order.
 GRAIN = ("start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent")
 
-# What the log says was played.
-TRACK = ("song", "artist", "length")
-
 # The fields of the log that the fact and the users dimension are built from.
 LOG_FIELDS = (*TRACK, *USER_KEY, "page", "ts", "level", "sessionId", "location", "userAgent")
 

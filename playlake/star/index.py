@@ -6,19 +6,23 @@ and listing its candidates would be quadratic. So only an artist's first names a
 The remaining names are matched from the other side, starting from what was played, and nothing is lost.
 """
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.nulls import present
 from playlake.functions.text import match_key
 from playlake.operators.joins import lookup_join, tiled_join, without
 from playlake.operators.ranking import top_k
+from playlake.star.tables import Star
 from playlake.storage import scratch
 
 LISTED_NAMES = 32
 
+# What the log says was played. Candidates carry their title, name and duration under the same names.
+TRACK = ("song", "artist", "length")
+
+_IDS = ("song_id", "artist_id")
+
 # No double prints longer than -1.2345678901234567E-300.
 _MAX_NUMBER_CHARS = 24
 
@@ -28,77 +32,94 @@ class SongIndex:
 
     def __init__(self, songs: DataFrame, artists: DataFrame | None = None, listed_names: int = LISTED_NAMES):
         """Raw song records carry their artists with them, so for those `artists` is left out."""
-        name = ["artist_id", "artist_name"]
-        self.names = (songs if artists is None else artists).where(present(*name)).select(*name).distinct()
-        self._songs = songs.where(present("artist_id", "title")).select("song_id", "artist_id", "title", "duration")
-
-        first = scratch.measure(top_k(self.names, ["artist_id"], ["artist_name"], listed_names), most=F.max("rank"))
-        self._listed = first.select(*name)
+        credited = (songs if artists is None else artists).where(present("artist_id", "artist_name"))
+        self.names = credited.selectExpr("artist_id", "artist_name AS artist").distinct()
+        self._songs = songs.where(present("artist_id", "title")).selectExpr(
+            *_IDS, "title AS song", "duration AS length"
+        )
+
+        first = top_k(self.names, ["artist_id"], ["artist"], listed_names)
+        listed = lookup_join(self._songs, first, ["artist_id"], "inner").withColumn("match_key", match_key(*TRACK))
+        self._listed = scratch.measure(listed.distinct(), most_names=F.max("rank"))
         self._unlisted = None
-        if first.totals["most"] == listed_names:
-            remaining = without(self.names, first.rows, name)
-            self._unlisted = scratch.measure(remaining, longest=F.max(F.length("artist_name")))
+        if self._listed.totals["most_names"] == listed_names:
+            remaining = without(self.names, first, self.names.columns)
+            self._unlisted = scratch.measure(remaining, longest=F.max(F.length("artist")))
+
+    @classmethod
+    def of(cls, star: Star) -> "SongIndex":
+        """The index of a star's stored songs and artists."""
+        return cls(star.songs.read_for_update(), star.artists.read_for_update())
 
     def by_key(self, plays: DataFrame) -> scratch.Measured:
-        """Distinct `match_key`, `song_id` and `artist_id`, complete for every `match_key` in `plays`."""
-        if self._unlisted is None:
-            return self._listed_keys
-        readings = _readings(plays.select("match_key").distinct(), self._unlisted.totals["longest"] or 0)
-        return _keys(self._candidates(self._songs, readings))
-
-    def by_fields(self, plays: DataFrame) -> DataFrame:
-        """Distinct `song`, `artist`, `length`, `song_id` and `artist_id`, complete for the tracks in `plays`."""
-        asked = plays.selectExpr("song AS title", "artist AS artist_name", "length AS duration")
-        found = self._candidates(self._songs, asked).where(present("duration"))
-        track = ["title AS song", "artist_name AS artist", "duration AS length"]
-        return found.selectExpr(*track, "song_id", "artist_id").distinct()
+        """`match_key`, `song_id` and `artist_id`, complete for every `match_key` in `plays`."""
+        listed = self._listed.select("match_key", *_IDS)
+        if not self._unlisted:
+            return listed
+        return self._completed(listed, _readings(plays, self._unlisted.totals["longest"] or 0))
+
+    def by_fields(self, plays: DataFrame) -> scratch.Measured:
+        """`song`, `artist`, `length`, `song_id` and `artist_id`, complete for the tracks in `plays`."""
+        listed = self._listed.select(*TRACK, *_IDS)
+        return self._completed(listed, plays.select(*TRACK)) if self._unlisted else listed
 
     def known_titles(self, plays: DataFrame) -> DataFrame:
         """Distinct `song` and `artist` of the candidates, whatever their length, complete for those in `plays`."""
-        asked = plays.selectExpr("song AS title", "artist AS artist_name")
-        found = self._candidates(self._songs.select("artist_id", "title"), asked)
-        return found.selectExpr("title AS song", "artist_name AS artist").distinct()
-
-    def all_candidates(self) -> DataFrame:
-        """Every song under every name, played or not, with its `match_key`. Rows may repeat."""
-        candidates = self._under_listed_names(self._songs)
-        if self._unlisted is not None:
-            candidates = candidates.unionByName(tiled_join(self._songs.distinct(), self._unlisted.rows, ["artist_id"]))
-        return _with_key(candidates)
-
-    @cached_property
-    def _listed_keys(self) -> scratch.Measured:
-        return _keys(self._under_listed_names(self._songs))
-
-    def _under_listed_names(self, songs: DataFrame) -> DataFrame:
-        return lookup_join(songs, self._listed, ["artist_id"], "inner")
-
-    def _candidates(self, songs: DataFrame, asked: DataFrame) -> DataFrame:
-        """The songs under their listed names, and under those other names by which `asked` knows them."""
-        listed = self._under_listed_names(songs)
-        if self._unlisted is None:
-            return listed
-        credited = lookup_join(asked, self._unlisted, ["artist_name"], "inner").distinct()
+        titles = self._listed.rows.select("song", "artist")
+        if self._unlisted:
+            found = self._under_unlisted_names(self._songs.select("artist_id", "song"), plays.select(*titles.columns))
+            titles = titles.unionByName(found.drop("artist_id"))
+        return titles.distinct()
+
+    def possible_rivals(self) -> DataFrame:
+        """Candidates with their `match_key`, among them all that share their key with another song."""
+        listed = self._listed.rows.drop("rank")
+        if self._unlisted:
+            others = tiled_join(_contested(self._songs), self._unlisted.rows, ["artist_id"])
+            listed = listed.unionByName(others.withColumn("match_key", match_key(*TRACK)))
+        return listed.where(present("match_key"))
+
+    def _completed(self, listed: scratch.Measured, tracks: DataFrame) -> scratch.Measured:
+        """`listed` and the candidates that `tracks` find under unlisted names."""
+        # The length is printed first, since removing repeats would turn -0.0 into 0.0.
+        songs = self._songs.withColumn("number", F.col("length").cast("string"))
+        found = self._under_unlisted_names(songs, tracks).withColumn("match_key", match_key("song", "artist", "number"))
+        return listed.union(scratch.measure(found.select(*listed.rows.columns)))
+
+    def _under_unlisted_names(self, songs: DataFrame, asked: DataFrame) -> DataFrame:
+        """The songs under those of their unlisted names by which `asked` knows them."""
+        credited = lookup_join(asked, self._unlisted, ["artist"], "inner").distinct()
         shared = [column for column in credited.columns if column in songs.columns]
-        return listed.unionByName(lookup_join(songs.distinct(), credited, shared, "inner"))
+        return lookup_join(songs.distinct(), credited, shared, "inner")
 
 
-def _with_key(candidates: DataFrame) -> DataFrame:
-    return candidates.where(present("duration")).withColumn("match_key", match_key("title", "artist_name", "duration"))
+def _contested(songs: DataFrame) -> DataFrame:
+    """The songs that could share a key with another song under some names.
 
+    Two keys can only be equal if one title begins with the other and the lengths end in the same decimals.
+    So songs are grouped by those decimals and by the shortest title among them that theirs begins with.
+    """
+    decimals = F.substring_index(F.abs("length").cast("string"), ".", -1)
+    timed = songs.where(present("length")).withColumn("decimals", decimals)
+    titles = timed.select("decimals", "song").distinct()
+    beginnings = _cut(titles, "song", "stem", "rest", F.length("song"))
+    stems = lookup_join(beginnings, titles.toDF("decimals", "stem"), ["decimals", "stem"], "left_semi")
+    shortest = stems.groupBy("decimals", "song").agg(F.min("stem").alias("stem"))
 
-def _keys(candidates: DataFrame) -> scratch.Measured:
-    return scratch.measure(_with_key(candidates).select("match_key", "song_id", "artist_id").distinct())
+    grouped = scratch.materialize(lookup_join(timed, shortest, ["decimals", "song"], "inner").distinct())
+    members = grouped.select("decimals", "stem", *_IDS).distinct().groupBy("decimals", "stem").count()
+    shared = lookup_join(grouped, members.where(F.col("count") > 1), ["decimals", "stem"], "left_semi")
+    return shared.select(*songs.columns)
 
 
-def _readings(keys: DataFrame, longest_name: int) -> DataFrame:
-    """Every way to read a `match_key`, which has no separators, as `title`, `artist_name` and `duration`."""
-    cut = _cut_end(keys, "match_key", "text", "number", _MAX_NUMBER_CHARS)
-    timed = cut.withColumn("duration", F.col("number").try_cast("double")).where("string(duration) = number")
-    return _cut_end(timed, "text", "title", "artist_name", longest_name).select("title", "artist_name", "duration")
+def _readings(plays: DataFrame, longest_name: int) -> DataFrame:
+    """Every way to read a `match_key`, which has no separators, as `song`, `artist` and `length`."""
+    cut = _cut(plays.select("match_key").distinct(), "match_key", "text", "number", F.lit(_MAX_NUMBER_CHARS))
+    timed = cut.withColumn("length", F.col("number").try_cast("double")).where("string(length) = number")
+    return _cut(timed, "text", "song", "artist", F.lit(longest_name)).select(*TRACK)
 
 
-def _cut_end(rows: DataFrame, whole: str, start: str, end: str, max_end_chars: int) -> DataFrame:
+def _cut(rows: DataFrame, whole: str, start: str, end: str, max_end_chars: Column) -> DataFrame:
     """One row for each way to cut the text `whole` into a `start` and an `end` of limited length."""
     size = F.length(whole)
     cut = rows.withColumn("_cut", F.explode(F.sequence(F.greatest(size - max_end_chars, F.lit(0)), size)))

@@ -59,7 +59,7 @@ def songplays_declared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listener, under their newest name."""
-    return declared.users(datasets.activity_log(spark, data_dir))
+    return declared.users(dimensions.user_versions(datasets.activity_log(spark, data_dir)))
 
 
 def artists_declared(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ ARTISTS = (
     "artist_latitude double, artist_longitude double"
 )
 USERS = "userId string, firstName string, lastName string, gender string, level string"
+CURRENT_USERS = f"{USERS}, last_ts bigint"
 SONGPLAYS = (
     "start_time timestamp, user_id string, level string, song_id string, artist_id string, "
     "session_id bigint, location string, user_agent string, month int, year int"
@@ -51,6 +52,16 @@ class Star:
         """An unwritten star in a new scratch folder."""
         return cls.at(spark, scratch.new_folder(spark, "star").path, songs_by)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session through which the tables are read and written."""
+        return self.songplays.spark
+
+    @property
+    def user_state(self) -> Table:
+        """`users` with each row's `last_ts`, kept aside so that a delivery can be applied without the earlier logs."""
+        return Table(self.spark, self.users.beside("_state"), CURRENT_USERS)
+
     def by_name(self) -> dict[str, Table]:
         """The tables under their names."""
         return dict(vars(self))

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from playlake.storage.location import NewFolder, escape_glob
 
@@ -70,17 +70,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """Materialized rows, their number, their uncompressed size and any further aggregates over them."""
+    """Materialized rows, their number, each column's uncompressed size and any further aggregates."""
 
     rows: DataFrame
     count: int
-    size_bytes: int
+    column_bytes: dict[str, int]
     totals: dict[str, Any]
 
+    @property
+    def size_bytes(self) -> int:
+        """The uncompressed size of all rows."""
+        return sum(self.column_bytes.values())
+
     def select(self, *kept: str, **renamed: str) -> "Measured":
-        """Keep some columns and rename others, as `new="old"`. The size stays an upper bound."""
-        columns = [*kept, *(f"{old} AS {new}" for new, old in renamed.items())]
-        return replace(self, rows=self.rows.selectExpr(*columns))
+        """Keep some columns and rename others, as `new="old"`."""
+        sources = {**{name: name for name in kept}, **renamed}
+        rows = self.rows.selectExpr(*(f"`{old}` AS `{new}`" for new, old in sources.items()))
+        return replace(self, rows=rows, column_bytes={new: self.column_bytes[old] for new, old in sources.items()})
+
+    def union(self, other: "Measured") -> "Measured":
+        """The rows of both, which have the same columns. The further aggregates are not carried over."""
+        sizes = {name: size + other.column_bytes[name] for name, size in self.column_bytes.items()}
+        return Measured(self.rows.unionByName(other.rows), self.count + other.count, sizes, {})
 
 
 def measure(rows: DataFrame, **totals: Column) -> Measured:
@@ -89,21 +100,20 @@ def measure(rows: DataFrame, **totals: Column) -> Measured:
     observed = rows.observe(
         observation,
         F.expr("count(*) AS _count"),
-        F.expr(f"sum({_row_bytes(rows.schema)}) AS _bytes"),
+        F.expr(f"array({', '.join(f'sum({_field_bytes(field)})' for field in rows.schema)}) AS _bytes"),
         *(value.alias(name) for name, value in totals.items()),
     )
     stored = materialize(observed)
     seen = dict(observation.get)
-    return Measured(stored, seen.pop("_count"), seen.pop("_bytes") or 0, seen)
-
-
-def _row_bytes(schema: StructType, parent: str = "") -> str:
-    """A SQL expression for the size of a row, or of the struct at `parent`."""
-    terms = [f"{_FIELD_BYTES * len(schema)}L"]
-    for field in schema:
-        name = f"{parent}`{field.name}`"
-        if isinstance(field.dataType, StructType):
-            terms.append(_row_bytes(field.dataType, f"{name}."))
-        elif isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType)):
-            terms.append(f"coalesce(octet_length(string({name})), 0)")
+    sizes = {name: size or 0 for name, size in zip(rows.columns, seen.pop("_bytes"))}
+    return Measured(stored, seen.pop("_count"), sizes, seen)
+
+
+def _field_bytes(field: StructField, parent: str = "") -> str:
+    """A SQL expression for the size of a column, or of a field of the struct at `parent`."""
+    name, terms = f"{parent}`{field.name}`", [f"{_FIELD_BYTES}L"]
+    if isinstance(field.dataType, StructType):
+        terms += [_field_bytes(inner, f"{name}.") for inner in field.dataType]
+    elif isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType)):
+        terms.append(f"coalesce(octet_length(string({name})), 0)")
     return " + ".join(terms)

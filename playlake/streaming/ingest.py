@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.functions import utc
 from playlake.schemas import LOG_FEED
+from playlake.session import shuffle_width
 from playlake.star.tables import BY_MONTH
 from playlake.storage.table import CODEC, Table
 from playlake.streaming.job import StreamingJob
@@ -17,5 +18,7 @@ class EventIngest(StreamingJob):
         super().__init__(Table(spark, f"{root}/events", f"{LOG_FEED.schema.toDDL()}, month int, year int", BY_MONTH))
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        writer = events.withColumns(utc.month_and_year("ts")).writeStream.format("parquet").partitionBy(*BY_MONTH)
+        # Every task leaves a file in each month it meets, so small input files must not each get a task.
+        dated = events.withColumns(utc.month_and_year("ts")).coalesce(shuffle_width(self.table.spark))
+        writer = dated.writeStream.format("parquet").partitionBy(*BY_MONTH)
         return writer.options(path=self.table.path, compression=CODEC)

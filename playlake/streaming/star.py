@@ -18,7 +18,7 @@ class LiveSongplays(MergingJob):
         """`index` defaults to that of the songs and artists stored under `root`."""
         star = Star.at(spark, root)
         super().__init__(star.songplays)
-        self._index = index or SongIndex(star.songs.read(), star.artists.read())
+        self._index = index or SongIndex.of(star)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(is_play())

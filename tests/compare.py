@@ -32,6 +32,15 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(wanted), f"{len(actual)} rows, not {len(wanted)}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files at any depth under a local folder."""
+    return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each table in the folder."""
     database = duckdb.connect()
