@@ -53,7 +53,8 @@ def collaboration_distance(artists: DataFrame) -> DataFrame:
     """Each performer's number of partners in joint credits, and `hops` from the one who has the most."""
     credits = artists.where(present("artist_name")).select("artist_name").distinct()
     performers = F.array_remove(F.transform(F.split("artist_name", CREDIT_SEPARATOR), lambda name: F.trim(name)), "")
-    listed = credits.select(F.unhex(F.sha2("artist_name", 256)).alias("basket"), F.array_distinct(performers).alias("item"))
+    digest = F.unhex(F.sha2("artist_name", 256))
+    listed = credits.select(digest.alias("basket"), F.array_distinct(performers).alias("item"))
     memberships = scratch.materialize(listed.withColumn("item", F.explode("item")))
 
     partners = scratch.materialize(partner_counts(memberships))

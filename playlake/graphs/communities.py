@@ -75,7 +75,8 @@ def _move_nodes(graph: _Graph, assignment: scratch.Measured, seed: int) -> scrat
         .agg(F.sum("weight").alias("weight"), F.zeroifnull(F.sum("own")).alias("own"))
     )
     volumes = assignment.rows.groupBy("community").agg(F.sum("strength").alias("volume"))
-    weighed = lookup_join(lookup_join(options, graph.nodes.select("node", "strength"), ["node"]), volumes, ["community"])
+    with_strength = lookup_join(options, graph.nodes.select("node", "strength"), ["node"])
+    weighed = lookup_join(with_strength, volumes, ["community"])
     by_chance = F.col("strength") / graph.total_weight * (F.col("volume") - F.col("own"))
     best = first_per_key(weighed, ["node"], [F.desc(F.col("weight") - by_chance), F.desc("own"), "community"])
     return scratch.measure(best.select("node", "strength", "community"))

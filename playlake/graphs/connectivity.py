@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         linked = lookup_join(edges, parents.select(src="node", one="parent"), ["src"], "inner")
         linked = lookup_join(linked, parents.select(dst="node", other="parent"), ["dst"], "inner")
         hooks = linked.where("one != other").selectExpr("greatest(one, other) AS node", "least(one, other) AS offer")
-        skips = lookup_join(parents.select("node", "parent").rows, parents.select(parent="node", offer="parent"), ["parent"])
+        grandparents = parents.select(parent="node", offer="parent")
+        skips = lookup_join(parents.rows.select("node", "parent"), grandparents, ["parent"])
         offers = skips.unionByName(hooks, allowMissingColumns=True)
         best = offers.groupBy("node").agg(F.min("offer").alias("parent"), F.max("parent").alias("former"))
         parents = scratch.measure(best, moved=F.count_if(F.col("parent") != F.col("former")))
@@ -44,7 +45,8 @@ def hops_from(start: DataFrame, memberships: DataFrame) -> DataFrame:
     while frontier.count:
         hops += 1
         baskets = lookup_join(memberships, frontier, ["item"], "left_semi").select("basket").distinct()
-        neighbours = lookup_join(memberships, baskets, ["basket"], "left_semi").select("item", F.lit(hops).alias("hops"))
+        members = lookup_join(memberships, baskets, ["basket"], "left_semi")
+        neighbours = members.select("item", F.lit(hops).alias("hops"))
         # Links go both ways, so a neighbour is either new or in one of the last two levels.
         nearest = neighbours.union(frontier.rows).union(behind).groupBy("item").agg(F.min("hops").alias("hops"))
         behind, frontier = frontier.rows, scratch.measure(nearest.where(F.col("hops") == hops))

@@ -17,11 +17,15 @@ from playlake.graphs.artists import listening_flow
 from playlake.models.result import Evaluated
 from playlake.operators.joins import lookup_join
 from playlake.operators.ranking import number_rows, top_k
+from playlake.session import shuffle_width
 from playlake.storage import scratch
 
 # Added to an artist's moves, so that a few moves of a rare artist are not taken for a strong habit.
 _PRIOR_MOVES = 20
 
+# A listener who has played much of the catalog goes through the chart in stretches, on many tasks.
+_STRETCH_PLACES = 1024
+
 
 def recommend_artists(log: DataFrame, cutoff: datetime, size: int = 10, neighbours: int = 20) -> Evaluated:
     """For each listener, `size` artists they did not play before `cutoff`, fewer only if fewer exist.
@@ -73,6 +77,8 @@ def _neighbours(plays: DataFrame, count: int) -> DataFrame:
 def _popular_enough(history: DataFrame, size: int) -> DataFrame:
     """Per listener, just enough of the popularity chart to hold `size` artists they have not played."""
     chart = number_rows(history.groupBy("artist").count(), [F.desc("count"), "artist"], "chart_place").drop("count")
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + size)).alias("chart_place")
-    wanted = history.groupBy("user_id").count().select("user_id", places)
-    return lookup_join(wanted, chart, ["chart_place"], "inner")
+    depths = history.groupBy("user_id").agg((F.count("*") + size).alias("depth"))
+    stretches = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_STRETCH_PLACES))))
+    places = F.sequence("first", F.least("depth", F.col("first") + _STRETCH_PLACES - 1))
+    dealt = stretches.repartition(shuffle_width(history.sparkSession), "user_id", "first")
+    return lookup_join(dealt.select("user_id", F.explode(places).alias("chart_place")), chart, ["chart_place"], "inner")

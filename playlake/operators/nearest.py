@@ -2,14 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.operators.joins import lookup_join
-
-# A text is cut into this many segments; one edit can touch only one of them.
-_SEGMENTS = 4
-
 
 def nearest_join(
     probes: DataFrame, targets: DataFrame, on: Sequence[str], probe_value: str, target_value: str, within: float
@@ -43,23 +38,21 @@ def within_one_edit(
 ) -> DataFrame:
     """The distinct pairs of texts of one key that are at most one edit apart, with their `edits`.
 
-    Two such texts agree everywhere outside one segment of the target. So they are joined on what lies
-    around each segment, and only those few candidates are compared, however long the texts are.
+    Two such texts are equal once at most one character is dropped from each, so they are joined on those
+    remainders. The alphabet bounds how many texts share one, however many texts the key has.
     """
-    probes = probes.select(*on, probe_text).distinct()
-    targets = targets.select(*on, target_text).distinct()
-    length = F.length(probe_text)
-    lengths = F.sequence(F.greatest(length - 1, F.lit(0)), length + 1)
-    asking = _with_surroundings(probes, probe_text, F.explode(lengths))
-    offered = _with_surroundings(targets, target_text, F.length(target_text))
-    candidates = lookup_join(asking, offered, [*on, "_around"], "inner")
-    compared = candidates.select(*on, probe_text, target_text, F.levenshtein(probe_text, target_text, 1).alias("edits"))
-    return compared.where(F.col("edits") >= 0).distinct()
-
-
-def _with_surroundings(rows: DataFrame, text: str, target_length: Column) -> DataFrame:
-    length, segment = F.col("_length"), F.col("_segment")
-    cut = rows.withColumn("_length", target_length).withColumn("_segment", F.explode(F.lit(list(range(_SEGMENTS)))))
-    start, end = (F.floor(length * edge / _SEGMENTS).cast("int") for edge in (segment, segment + 1))
-    around = F.xxhash64(length, segment, F.left(text, start), F.right(text, length - end))
-    return cut.select(*rows.columns, around.alias("_around"))
+    # Spark's size estimate overlooks that each text becomes many rows, and could choose a broadcast.
+    offered = _with_remainders(targets, on, target_text).hint("merge")
+    candidates = _with_remainders(probes, on, probe_text).join(offered, ["_rest", *on])
+    edits = F.levenshtein(probe_text, target_text, 1).alias("edits")
+    return candidates.select(*on, probe_text, target_text, edits).where(F.col("edits") >= 0).distinct()
+
+
+def _with_remainders(rows: DataFrame, on: Sequence[str], text: str) -> DataFrame:
+    """Each distinct text with `_rest`, a hash of the text itself or of the text less one character."""
+    place, one = F.col("_place"), F.lit(1)
+    places = rows.select(*on, text).distinct().withColumn("_place", F.explode(F.sequence(one, F.length(text) + 1)))
+    # Within a run of equal characters it makes no difference which one is dropped.
+    ends_run = F.substr(text, place, one) != F.substr(text, place + 1, one)
+    rest = F.xxhash64(F.overlay(text, F.lit(""), place, one))
+    return places.where(ends_run | (place > F.length(text))).select(*on, text, rest.alias("_rest"))

@@ -1,4 +1,4 @@
-"""Pairs of similar sets, found by prefix and bitmap filtering. Neither filter ever loses a pair."""
+"""Pairs of similar sets, found by prefix, position and bitmap filtering. No filter ever loses a pair."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +51,16 @@ def _candidates(tokens: DataFrame, threshold: float, min_size: int) -> DataFrame
 
     prefixes = scratch.materialize(lookup_join(placed, summaries, ["owner"], "inner").where(in_prefix(threshold)))
     as_smaller = prefixes.where(in_prefix(2 * threshold / (1 + threshold))).select(
-        "token", *(F.col(name).alias(f"small_{name}") for name in summaries.columns)
+        "token", *(F.col(name).alias(f"small_{name}") for name in [*summaries.columns, "place"])
     )
     is_smaller = (small_size < size) | ((small_size == size) & (F.col("small_owner") < F.col("owner")))
     differing_bits = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"small_{word}"))) for word in _BITMAP_WORDS)
     may_differ = (size + small_size) * ((1 - threshold) / (1 + threshold))
+    # At the first item that two sets share, all before it differ, and so does the surplus of either's rest.
+    place, small_place = F.col("place"), F.col("small_place")
+    differing_places = place + small_place - 2 + F.abs((size - place) - (small_size - small_place))
     met = tiled_join(prefixes, as_smaller, ["token"])
-    close = met.where(is_smaller & (F.greatest(size - small_size, differing_bits) <= may_differ))
+    close = met.where(is_smaller & (F.greatest(differing_places, differing_bits) <= may_differ))
     return close.select("owner", "size", "small_owner", "small_size").distinct()
 
 

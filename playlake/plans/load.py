@@ -45,14 +45,17 @@ def run_trial_load(spark: SparkSession, input_root: str, output_root: str) -> Lo
 
 
 def load_star(input_root: str, star: Star, song_file_limit: int | None = None) -> LoadReport:
-    """Write all five tables from the feeds under `input_root`."""
+    """Write all five tables. The two feeds go their ways side by side until they meet in the fact."""
+
+    def song_side() -> tuple[DataFrame, int, SongIndex]:
+        songs, records = parse_songs(star.spark, input_root, song_file_limit)
+        return songs, records, SongIndex(songs)
+
     with scratch.scope():
-        (songs, song_records), (plays, log_records) = run_together(
-            star.spark,
-            lambda: parse_songs(star.spark, input_root, song_file_limit),
-            lambda: parse_plays(star.spark, input_root),
+        (songs, song_records, index), (plays, log_records) = run_together(
+            star.spark, song_side, lambda: parse_plays(star.spark, input_root)
         )
-        write_star(songs, plays, star)
+        write_star(songs, plays, index, star)
     return LoadReport(star, song_records, log_records)
 
 
@@ -74,15 +77,14 @@ def load_log_tables(input_root: str, star: Star) -> int:
     return records
 
 
-def write_star(song_records: DataFrame, log: DataFrame, star: Star) -> None:
+def write_star(song_records: DataFrame, log: DataFrame, index: SongIndex, star: Star) -> None:
     """Write all five tables from typed records. Tables that do not depend on each other go side by side."""
-    with scratch.scope():
-        run_together(
-            star.spark,
-            lambda: _write_plays(log, SongIndex(song_records), star),
-            lambda: _write_users(log, star),
-            *_song_writes(song_records, star),
-        )
+    run_together(
+        star.spark,
+        lambda: _write_plays(log, index, star),
+        lambda: _write_users(log, star),
+        *_song_writes(song_records, star),
+    )
 
 
 def parse_songs(spark: SparkSession, input_root: str, file_limit: int | None = None) -> tuple[DataFrame, int]:

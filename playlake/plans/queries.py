@@ -10,6 +10,7 @@ from playlake.plans import audit, load, refresh
 from playlake.schemas import SONG_FEED
 from playlake.sources import archive, datasets, feeds
 from playlake.star import dimensions
+from playlake.star.index import SongIndex
 from playlake.star.tables import BY_YEAR_AND_ARTIST, Star
 from playlake.storage import scratch
 
@@ -21,8 +22,8 @@ def _both_feeds(spark: SparkSession, data_dir: str) -> str:
 
 
 def _stored_star(spark: SparkSession, data_dir: str) -> Star:
-    star = Star.in_scratch(spark)
-    load.write_star(datasets.song_metadata(spark, data_dir), datasets.activity_log(spark, data_dir), star)
+    star, songs = Star.in_scratch(spark), datasets.song_metadata(spark, data_dir)
+    load.write_star(songs, datasets.activity_log(spark, data_dir), SongIndex(songs), star)
     return star
 
 

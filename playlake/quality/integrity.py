@@ -32,8 +32,8 @@ def star_integrity(
 
     def mention(dimension: str, id_: Column, rows: int, facts: int) -> Column:
         text = id_.cast("string")
-        fields = {"dimension": F.lit(dimension), "id": F.when(text != "", text), "rows": F.lit(rows), "facts": F.lit(facts)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        fields = {"dimension": dimension, "id": F.when(text != "", text), "rows": rows, "facts": facts}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
     mentions = [
         songplays.select(F.inline(F.array(*(mention(name, theirs, 0, 1) for name, (_, _, theirs) in links.items())))),
@@ -85,7 +85,10 @@ def sequence_gaps(log: DataFrame) -> DataFrame:
     steps = with_previous(seen, ["session_id"], ["item"], "item", "previous", slice_width=4096)
     first, last = F.zeroifnull(F.col("previous") + 1), F.col("item") - 1
     return steps.where(first <= last).select(
-        "session_id", first.alias("first_missing"), last.alias("last_missing"), (last - first + 1).alias("missing_events")
+        "session_id",
+        first.alias("first_missing"),
+        last.alias("last_missing"),
+        (last - first + 1).alias("missing_events"),
     )
 
 

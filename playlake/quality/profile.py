@@ -38,7 +38,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         F.sum(F.when(value == "", count)).alias("empty_count"),
         F.max(F.length(value)).alias("max_length"),
     )
-    described = [F.struct(F.lit(place), F.lit(name), F.lit(types[name] == "string")) for place, name in enumerate(types)]
+    described = [F.struct(*map(F.lit, (place, name, types[name] == "string"))) for place, name in enumerate(types)]
     columns = literal_frame(rows.sparkSession, *described).toDF("place", "column_name", "is_text")
     return columns.join(totals, "place", "left").select(
         "column_name",

@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_TASK_BYTES = 64 * 1024 * 1024
+
 
 def create_session(app_name: str = "playlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master, credentials and connectors come from the cluster's own settings."""
@@ -48,6 +50,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def full_tasks(rows: DataFrame) -> int:
+    """A task count for `rows` that gives every core one, and more only where each has enough to do."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _TASK_BYTES)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's last tasks do not leave the cluster idle.
 

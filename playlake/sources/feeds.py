@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.schemas import Feed
-from playlake.session import estimated_bytes
+from playlake.session import full_tasks
 from playlake.sources.listing import list_files
 from playlake.storage.location import Location, escape_glob
 
@@ -21,9 +21,6 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNum
 # The names that are passed over. A folder `_name=value` is not: Spark takes it for a partition.
 _HIDDEN_NAME = r"(^|/)(\.|_[^/=]*/|_[^/]*\z)"
 
-# The least input that is worth a read task of its own, once every core has one.
-_TASK_BYTES = 64 * 1024 * 1024
-
 
 def read_feed(
     spark: SparkSession, root: str, feed: Feed, *, file_limit: int | None = None, with_path: bool = False
@@ -94,7 +91,7 @@ def _in_full_tasks(scan: DataFrame) -> DataFrame:
     Spark counts each file as several megabytes and so gives a task only a few dozen. With one song to a
     file, starting tasks and closing their output files would be most of the work.
     """
-    return scan.coalesce(max(scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan) // _TASK_BYTES))
+    return scan.coalesce(full_tasks(scan))
 
 
 def _relative_path(spark: SparkSession, root: str) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from playlake.operators.frames import empty_frame
 from playlake.operators.joins import not_yet_stored, without
+from playlake.session import full_tasks, shuffle_width
 from playlake.storage import scratch
 from playlake.storage.location import Location, NewFolder, escape_glob
 
@@ -25,6 +26,9 @@ logger = logging.getLogger(__name__)
 CODEC = "gzip"
 MAX_FILE_ROWS = 1_000_000
 
+# Enough shuffle buckets for partitions seldom to share one. Empty buckets get no task.
+_MIN_BUCKETS = 256
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # A journal entry is complete once it has the first file, and has been applied once it has the second.
@@ -40,7 +44,8 @@ Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 def by_size(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """For a few large partitions: Spark splits the big ones and merges the small ones by their real size."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    buckets = max(shuffle_width(rows.sparkSession), _MIN_BUCKETS)
+    return rows.hint("rebalance", buckets, *partition_by) if partition_by else rows
 
 
 def by_range(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -48,8 +53,8 @@ def by_range(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
     The row hash at the end of the range key lets a partition that is large after all span several tasks.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionByRange(cores, *partition_by, F.xxhash64(*rows.columns))
+    tasks = min(full_tasks(rows), shuffle_width(rows.sparkSession))
+    return rows.repartitionByRange(tasks, *partition_by, F.xxhash64(*rows.columns))
 
 
 def as_given(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -34,11 +34,12 @@ class TrendingTracks(MergingJob):
         if self._max_lateness:
             timed = timed.withWatermark("time", self._max_lateness)
         counts = timed.groupBy(F.window("time", "24 hours", "6 hours"), "song", "artist").count()
-        return counts.select(F.col("window.start").alias("window_start"), "song", "artist", F.col("count").alias("plays"))
+        return counts.selectExpr("window.start AS window_start", "song", "artist", "count AS plays")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         start_ms = F.unix_millis("window_start")
-        risers = scratch.materialize(self._chart(batch.where(utc.is_time(start_ms))).withColumns(utc.month_and_year(start_ms)))
+        changed = self._chart(batch.where(utc.is_time(start_ms)))
+        risers = scratch.materialize(changed.withColumns(utc.month_and_year(start_ms)))
         months = self.table.partitions_of(risers)
         contenders = self.table.read_for_update(months).unionByName(risers)
         latest = contenders.groupBy("window_start", "song", "artist", *BY_MONTH).agg(F.max("plays").alias("plays"))

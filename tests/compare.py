@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from playlake import plain_sql
+
 TABLES = ("activity_log", "activity_delta", "song_metadata", "song_delta", "log_files", "song_files")
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -48,10 +50,16 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for table in TABLES:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        # Parquet's minimum and maximum leave NaN out, so range filters must not be decided from them.
+        database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
     return database
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement, which may use the library's plain statements as `$name`."""
+    return connect(data_dir).sql(plain_sql.expand(statement)).fetchall()
+
+
 def assert_equals_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """The frame has the statement's column names, column types and rows."""
     database = connect(data_dir)

@@ -1,6 +1,7 @@
 """One Spark session and a few data folders for all tests."""
 
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,17 +11,25 @@ from pyspark.sql import SparkSession
 from playlake.session import create_session
 from tests import samples
 
+# The tables are tiny, so the time goes into compiling code and into the chmod that Hadoop starts for each file.
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # The tables are tiny, so the JVM's optimizing compiler would cost more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and not a whole number of hours, so that any result that depends on the zone is wrong.
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = create_session("playlake tests", settings)

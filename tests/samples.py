@@ -42,7 +42,8 @@ def event(at: str = "2020-01-15 12:00", **changes) -> dict:
     """A play of `song()`."""
     who = {"userId": "7", "firstName": "Ana", "lastName": "Vel", "gender": "F", "level": "free"}
     how = {"sessionId": 1, "itemInSession": 0, "location": "Holm, XY", "userAgent": "App (Desk; x)", "status": 200}
-    return {**who, **how, "page": "NextSong", "song": "Tide", "artist": "Moss", "length": 200.5, "ts": ms(at), **changes}
+    what = {"page": "NextSong", "song": "Tide", "artist": "Moss", "length": 200.5}
+    return {**who, **how, **what, "ts": ms(at), **changes}
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: StructType | str) -> DataFrame:
@@ -96,7 +97,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 
 # Two spellings of é, and two letters whose order by code point differs from that in UTF-16.
-_ODD_TEXT = [None, "", " ", "x  y ", "é", "é", "～", "\U0001f3b5", 'a"b\tc', "a;b; ;a"]
+_ODD_TEXT = [None, "", " ", "x  y ", "\u00e9", "e\u0301", "\uff5e", "\U0001f3b5", 'a"b\tc', "a;b; ;a"]
 _ODD_NUMBERS = [None, 0.0, -0.0, -1.0, 0.5, 86400.0, 86401.0, math.nan]
 _ODD_VALUES = {
     "ts": [None, 0, -1, 1_579_089_600, utc.FIRST_MS - 1, utc.LAST_MS, utc.LAST_MS + 1, 2**63 - 1, -(2**63)],
@@ -181,7 +182,8 @@ def _odd_files(chance: random.Random, folder: str, records: list[dict], files: i
     contents = ["".join(map(line, records[number::files])) for number in range(files)]
     places = ["", "a/", "a/b/c/d/e/", "with space+%20/", "[x]{y}/", "k=v/", "é/", "dir.json/"]
     landed = {f"{folder}/{chance.choice(places)}f{number}.json": text for number, text in enumerate(contents)}
-    landed |= {f"{folder}/empty.json": "", f"{folder}/again.json": contents[0], f"{folder}/open.json": contents[1].rstrip()}
+    special = {"empty": "", "resent": contents[0], "unterminated": contents[1].rstrip()}
+    landed |= {f"{folder}/{name}.json": text for name, text in special.items()}
     strays = ["_old/f.json", "/f.JSON", "/f.json.tmp", "/.f.json", "/a/_f.json", "/_f=1.json", "/notes.txt"]
     landed |= {f"{folder}{stray}": contents[2] for stray in strays}
     start = datetime(2019, 12, 15, tzinfo=timezone.utc)

@@ -4,9 +4,8 @@ import math
 
 import pytest
 
-from playlake import plain_sql
 from playlake.estimates import queries, sketches
-from tests.compare import connect, rows_of
+from tests.compare import rows_of, sql_rows
 
 
 @pytest.fixture(params=["large_dir", "odd_dir"])
@@ -14,10 +13,6 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def exact(data_dir: str, statement: str) -> list[tuple]:
-    return connect(data_dir).sql(plain_sql.expand(statement)).fetchall()
-
-
 def test_listener_counts(spark, data_dir):
     statement = """
         SELECT artist, period, count(*), count(DISTINCT userId)
@@ -25,7 +20,7 @@ def test_listener_counts(spark, data_dir):
         WHERE page = 'NextSong' AND userId <> '' AND artist IS NOT NULL AND event_time IS NOT NULL
         GROUP BY ALL
     """
-    truth, estimates = sorted(exact(data_dir, statement)), rows_of(queries.approx_listener_counts(spark, data_dir))
+    truth, estimates = sorted(sql_rows(data_dir, statement)), rows_of(queries.approx_listener_counts(spark, data_dir))
     assert [row[:3] for row in estimates] == [row[:3] for row in truth]
     for (*_, estimate), (*_, listeners) in zip(estimates, truth):
         assert estimate >= 1 and abs(estimate - listeners) <= max(2, 0.05 * listeners)
@@ -47,8 +42,9 @@ def test_session_quantiles(spark, data_dir):
             GROUP BY userId, sessionId
         ) GROUP BY month_start
     """
-    months, rows = dict(exact(data_dir, statement)), rows_of(queries.approx_session_quantiles(spark, data_dir))
-    assert [row[:3] for row in rows] == [(month, p, len(months[month])) for month in sorted(months) for p in (50, 90, 99)]
+    months, rows = dict(sql_rows(data_dir, statement)), rows_of(queries.approx_session_quantiles(spark, data_dir))
+    expected = [(month, percentile, len(months[month])) for month in sorted(months) for percentile in (50, 90, 99)]
+    assert [row[:3] for row in rows] == expected
     for month, percentile, sessions, duration in rows:
         lowest = max(1, math.floor(sessions * (percentile - 0.5) / 100))
         highest = min(sessions, math.ceil(sessions * (percentile + 0.5) / 100))
@@ -61,7 +57,7 @@ def test_heavy_tracks(spark, data_dir):
         WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
         GROUP BY ALL
     """
-    truth = {(song, artist): plays for song, artist, plays in exact(data_dir, statement)}
+    truth = {(song, artist): plays for song, artist, plays in sql_rows(data_dir, statement)}
     total, rows = sum(truth.values()), rows_of(queries.approx_heavy_tracks(spark, data_dir))
     assert {track for track, plays in truth.items() if plays >= total / 1000} <= {row[:2] for row in rows}
     for song, artist, plays, total_plays in rows:

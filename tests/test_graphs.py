@@ -6,12 +6,11 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from playlake import plain_sql
 from playlake.graphs import queries
 from playlake.graphs.communities import louvain
 from playlake.graphs.connectivity import connected_components, hops_from
 from playlake.graphs.pagerank import pagerank
-from tests.compare import assert_rows, connect, rows_of
+from tests.compare import assert_rows, rows_of, sql_rows
 from tests.samples import frame
 
 EDGES = "src int, dst int, weight bigint"
@@ -37,11 +36,12 @@ def test_a_long_shuffled_chain_and_a_star_are_one_component_each(spark):
     assert_rows(components.groupBy("component").count(), [(0, 400), (500, 201), (2000, 1)])
 
 
-def test_hops_take_the_shortest_way_however_long(spark):
-    baskets = [*pairwise(range(40)), (0, 3, 100), (200, 201)]
+def test_hops_take_the_shortest_way_however_long(spark, monkeypatch):
+    monkeypatch.setattr("playlake.graphs.connectivity._LEVELS_PER_TABLE", 4)
+    baskets = [*pairwise(range(12)), (0, 3, 100), (200, 201)]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     hops = hops_from(frame(spark, [(0,)], "item int"), frame(spark, rows, "basket int, item int"))
-    assert_rows(hops, [(0, 0), (1, 1), (2, 2), (100, 1), *((item, item - 2) for item in range(3, 40))])
+    assert_rows(hops, [(0, 0), (1, 1), (2, 2), (100, 1), *((item, item - 2) for item in range(3, 12))])
 
 
 def test_loosely_linked_cliques_are_the_communities(spark):
@@ -55,7 +55,7 @@ def test_loosely_linked_cliques_are_the_communities(spark):
 @pytest.mark.parametrize(("folder", "least_modularity"), [("small_dir", 0.3), ("odd_dir", 0.0)])
 def test_artist_communities_cover_the_graph_and_beat_chance(spark, request, folder, least_modularity):
     data_dir = request.getfixturevalue(folder)
-    edges = connect(data_dir).sql(plain_sql.statement("artist_moves")).fetchall()
+    edges = sql_rows(data_dir, "$artist_moves")
     rows = rows_of(queries.artist_communities(spark, data_dir))
     community = {artist: name for artist, _, name in rows}
     strengths, volumes = Counter(), Counter()

@@ -57,9 +57,12 @@ def test_the_load_reports_records_and_lays_out_five_tables(full_load):
         *((name, *month) for name in ("songplays", "time") for month in months),
     ]
     layout = audit.file_layout(full_load.star)
-    assert_rows(layout.drop("size_bytes", "smallest_file_bytes"), [(*row, 1, "gz") for row in expected])
-    on_disk = [file.stat().st_size for table in full_load.star.by_name().values() for file in data_files(table.path)]
-    assert_rows(layout.select("size_bytes", "smallest_file_bytes"), zip(on_disk, on_disk))
+    assert_rows(layout.select("table_name", "year", "month", "row_count", "codecs"), [(*row, "gz") for row in expected])
+
+    folders = {file.parent for table in full_load.star.by_name().values() for file in data_files(table.path)}
+    on_disk = [[file.stat().st_size for file in data_files(str(folder))] for folder in folders]
+    totals = [(len(sizes), sum(sizes), min(sizes)) for sizes in on_disk]
+    assert_rows(layout.select("files", "size_bytes", "smallest_file_bytes"), totals)
 
 
 def test_the_two_halves_give_the_same_tables(spark, roots, full_load, tmp_path):
@@ -87,7 +90,8 @@ def test_a_mistyped_input_root_leaves_the_tables_alone(full_load, tmp_path):
 def test_a_refresh_equals_a_full_load_however_often_it_is_stopped_or_repeated(spark, roots, full_load, tmp_path):
     star = load.run_load(spark, roots["first"], str(tmp_path)).star
     october = {file for file in data_files(str(tmp_path)) if file.parent.name == "month=10"}
-    for method, table in [("append_new", star.songplays), ("overwrite_partitions", star.time), ("append_new", star.artists)]:
+    stops = [("append_new", star.songplays), ("overwrite_partitions", star.time), ("append_new", star.artists)]
+    for method, table in stops:
         with stopped_before(method, table):
             refresh.run_refresh(spark, roots["next"], roots["first"], str(tmp_path))
     for _ in range(2):

@@ -41,7 +41,8 @@ def test_a_late_play_does_not_overwrite_a_newer_level(spark, tmp_path):
     users = upserts.current_users_table(spark, str(tmp_path))
     upserts.upsert_users(users, log_frame(spark, event("2020-02-01", level="paid"), event(userId=None, ts=None)))
     delivery = log_frame(spark, event("2020-01-01"), event("2020-01-01", userId=None), event("2020-01-01", userId=""))
-    assert_rows(upserts.upsert_users(users, delivery).select("userId", "outcome"), [(None, "updated"), ("", "inserted")])
+    changes = upserts.upsert_users(users, delivery)
+    assert_rows(changes.select("userId", "outcome"), [(None, "updated"), ("", "inserted")])
     assert_rows(upserts.upsert_users(users, delivery), [])
     expected = [("7", "paid", ms("2020-02-01")), (None, "free", ms("2020-01-01")), ("", "free", ms("2020-01-01"))]
     assert_rows(users.read().select("userId", "level", "last_ts"), expected)
@@ -74,8 +75,9 @@ def test_a_late_play_splits_a_stored_period(spark, tmp_path):
 
 def test_compaction_sizes_files_keeps_every_row_and_survives_a_stop(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/numbers", "value bigint, part int", ("part",), max_file_rows=1000)
+    numbers = spark.range(9000, numPartitions=20)
     # A third of the rows are copies of one another.
-    rows = spark.range(9000, numPartitions=20).selectExpr("if(id % 3 = 0, 0, id) AS value", "if(id % 50 = 1, NULL, 1) AS part")
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS value", "if(id % 50 = 1, NULL, 1) AS part")
     replace(table, layout=as_given).overwrite(rows)
     with stopped_before("overwrite_partitions", table):
         compaction.compact(table)

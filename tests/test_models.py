@@ -9,13 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playlake import plain_sql
 from playlake.functions import utc
 from playlake.models import embeddings, forecast, propensity, recommend, segments
 from playlake.models.queries import FORECAST_CUTOFF, LISTENER_CUTOFF
 from playlake.sources.datasets import activity_log
 from playlake.star.index import SongIndex
-from tests.compare import connect, rows_of
+from tests.compare import rows_of, sql_rows
 from tests.samples import event, log_frame, song, song_frame
 
 CUTOFF_MS = utc.epoch_ms(LISTENER_CUTOFF)
@@ -33,17 +32,13 @@ def has_habits(data_dir, large_dir) -> bool:
     return data_dir == large_dir
 
 
-def exact(data_dir: str, statement: str) -> list[tuple]:
-    return connect(data_dir).sql(plain_sql.expand(statement)).fetchall()
-
-
 def test_recommendations_are_new_to_the_listener_and_beat_popularity(spark, data_dir, has_habits):
     statement = """
         SELECT userId, artist, ts FROM activity_log
         WHERE page = 'NextSong' AND userId <> '' AND artist IS NOT NULL AND ts IS NOT NULL
     """
     heard, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
-    for user, artist, ts in exact(data_dir, statement):
+    for user, artist, ts in sql_rows(data_dir, statement):
         (heard if ts < CUTOFF_MS else later)[user].add(artist)
     audience = Counter(artist for artists in heard.values() for artist in artists)
     chart = sorted(audience, key=lambda artist: (-audience[artist], artist))
@@ -68,7 +63,11 @@ def test_recommendations_are_new_to_the_listener_and_beat_popularity(spark, data
 @pytest.mark.parametrize(
     ("predict", "population", "outcome"),
     [
-        (propensity.predict_churn, "bool_or(earlier AND page = 'NextSong')", "count_if(later AND page = 'NextSong') = 0"),
+        (
+            propensity.predict_churn,
+            "bool_or(earlier AND page = 'NextSong')",
+            "count_if(later AND page = 'NextSong') = 0",
+        ),
         (
             propensity.predict_upgrade,
             "bool_or(earlier AND level = 'free') AND count_if(earlier AND level = 'paid') = 0",
@@ -86,7 +85,7 @@ def test_propensities_rank_listeners_by_outcome(spark, data_dir, has_habits, pre
     """
     result = predict(activity_log(spark, data_dir), LISTENER_CUTOFF)
     rows = rows_of(result.rows)
-    assert rows and [row[:2] for row in rows] == sorted(exact(data_dir, statement))
+    assert rows and [row[:2] for row in rows] == sorted(sql_rows(data_dir, statement))
     assert all(0 <= chance <= 1 for *_, chance in rows)
     if has_habits:
         did, did_not = ([chance for _, happened, chance in rows if happened is side] for side in (True, False))
@@ -101,7 +100,7 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir, has_habits):
         SELECT level, floor((ts - {cutoff_ms}::hugeint) / {utc.HOUR_MS})
         FROM (SELECT DISTINCT * FROM activity_log) WHERE page = 'NextSong'
     """
-    plays = Counter(exact(data_dir, statement))
+    plays = Counter(sql_rows(data_dir, statement))
     slots = [(level, hour) for level in ("free", "paid") for hour in range(14 * 24)]
     result = forecast.forecast_plays(activity_log(spark, data_dir), FORECAST_CUTOFF)
     rows = rows_of(result.rows)
@@ -119,7 +118,11 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir, has_habits):
 
 @pytest.mark.parametrize(
     ("learn", "outcome"),
-    [(recommend.recommend_artists, ()), (propensity.predict_churn, ("churned",)), (forecast.forecast_plays, ("actual_plays",))],
+    [
+        (recommend.recommend_artists, []),
+        (propensity.predict_churn, ["churned"]),
+        (forecast.forecast_plays, ["actual_plays"]),
+    ],
 )
 def test_predictions_are_the_same_without_the_future(spark, small_dir, learn, outcome):
     log = activity_log(spark, small_dir)
@@ -136,7 +139,7 @@ def test_segments_are_tight_and_settled(spark, data_dir, has_habits):
         WHERE userId <> '' AND event_time IS NOT NULL
         GROUP BY userId HAVING count(*) >= 20
     """
-    hours = sorted(exact(data_dir, statement))
+    hours = sorted(sql_rows(data_dir, statement))
     rows = rows_of(segments.segment_listeners(activity_log(spark, data_dir)))
     assert [row[:2] for row in rows] == [(user, len(played)) for user, played in hours]
     assigned = np.array([segment for *_, segment in rows])

@@ -14,7 +14,7 @@ from tests.compare import assert_rows, rows_of
 from tests.samples import frame
 
 _chance = random.Random(5)
-_ITEMS = ["", " ", "～", "\U0001f3b5", *(f"item {number}" for number in range(16))]
+_ITEMS = ["", " ", "\uff5e", "\U0001f3b5", *(f"item {number}" for number in range(16))]
 
 # Single items, twins, and two baskets that hold everything.
 BASKETS = [set(_chance.sample(_ITEMS, _chance.choice([1, 2, 3, 5, 8, 12]))) for _ in range(50)]

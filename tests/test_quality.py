@@ -19,7 +19,7 @@ BAD_LINES = [
     ("null", "malformed", None),
     ('{"year": 1999.0, "duration": "200", "num_songs": 1e0}', "mistyped", "duration,num_songs,year"),
     ('{"year": 9223372036854775808}', "mistyped", "year"),
-    ('{"year": "", "artist_latitude": [1], "artist_longitude": {}}', "mistyped", "artist_latitude,artist_longitude,year"),
+    ('{"year": "", "artist_latitude": [1], "duration": {}}', "mistyped", "artist_latitude,duration,year"),
 ]
 GOOD_LINES = ["{}", '{"year": null, "title": 5, "extra": true}', ' {"year": -1, "duration": 3} ']
 

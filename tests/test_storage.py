@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,17 +87,23 @@ def test_a_stopped_replacement_does_not_outlive_an_overwrite(spark, table):
     assert_rows(table.read_for_update(), [(2000, "new")])
 
 
-def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark, settings, tmp_path):
-    settings("spark.checkpoint.dir", str(tmp_path))
+def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     kept = scratch.materialize(spark.range(3))
-    files = data_files(str(tmp_path))
     with scratch.scope():
-        run_together(spark, lambda: scratch.materialize(spark.range(2)))
-        assert data_files(str(tmp_path)) > files
-    assert data_files(str(tmp_path)) == files
+        (passing,) = run_together(spark, lambda: scratch.materialize(spark.range(2)))
+        folder = Path(passing.inputFiles()[0].removeprefix("file://")).parent
+        assert folder.exists() and folder.parent == Path(scratch.shared_root(spark).removeprefix("file:"))
+    assert not folder.exists()
     assert_rows(kept, [(0,), (1,), (2,)])
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_root(cluster)
+
+
 def test_measuring_counts_nested_text_and_copes_with_no_rows(spark):
     rows = spark.range(10).selectExpr("id", "named_struct('text', repeat('é', 500)) AS nested")
     measured = scratch.measure(rows, top=F.max("id"))
