@@ -1,17 +1,15 @@
 """Each listener's free and paid periods: the history that the users dimension overwrites."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlake.functions import utc
 from playlake.functions.events import is_listener, is_play
 from playlake.functions.nulls import present
-from playlake.operators.joins import lookup_join
 from playlake.operators.sequences import with_next, with_previous, with_running_total
-from playlake.session import run_together
 from playlake.star.tables import BY_MONTH
 from playlake.storage import scratch
-from playlake.storage.table import WHOLE_TABLE, Table
+from playlake.storage.table import Table
 
 _SIGHTINGS = "user_id string, ts bigint, level string, month int, year int"
 _PERIODS = "user_id string, version int, level string, valid_from timestamp, valid_to timestamp, is_current boolean"
@@ -24,12 +22,23 @@ def sightings(log: DataFrame) -> DataFrame:
     return seen.withColumns(utc.month_and_year("ts"))
 
 
-def periods(seen: DataFrame) -> DataFrame:
-    """One row per run of equal levels; of two levels at one instant, the smaller counts."""
+def turns(seen: DataFrame) -> DataFrame:
+    """The sightings that may start a period: a listener's first of each day, and each change within the day.
+
+    Of two levels at one instant, the smaller counts.
+    """
+    day = Window.partitionBy("user_id", "day")
+    smallest = F.min("level").over(day.orderBy("ts").rangeBetween(Window.currentRow, Window.currentRow))
+    settled = seen.withColumn("day", utc.date("ts")).withColumn("smallest", smallest).where("level = smallest")
+    compared = settled.withColumn("earlier", F.lag("level").over(day.orderBy("ts")))
+    return compared.where("level IS DISTINCT FROM earlier").select(*seen.columns)
+
+
+def periods(turning_points: DataFrame) -> DataFrame:
+    """One row per run of equal levels among a listener's `turns`."""
     listener, order = ["user_id"], ["ts"]
-    instants = seen.groupBy("user_id", "ts").agg(F.min("level").alias("level"))
-    compared = with_previous(instants, listener, order, "level", "earlier", utc.DAY_MS)
-    starts = scratch.materialize(compared.where(~F.col("level").eqNullSafe(F.col("earlier"))).drop("earlier"))
+    compared = with_previous(turning_points.drop(*BY_MONTH), listener, order, "level", "earlier", utc.DAY_MS)
+    starts = scratch.materialize(compared.where("level IS DISTINCT FROM earlier").drop("earlier"))
     numbered = with_running_total(starts, listener, "ts", F.lit(1), "version", utc.DAY_MS)
     return with_next(numbered, listener, order, "ts", "until", utc.DAY_MS).select(
         "user_id",
@@ -42,34 +51,23 @@ def periods(seen: DataFrame) -> DataFrame:
 
 
 class LevelHistory:
-    """The stored periods. The sightings behind them are kept too, since a late play can split a period."""
+    """The stored periods, and aside the sightings and turns behind them, since a late play can split a period."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.periods = Table(spark, f"{root}/level_periods", _PERIODS)
-        self._sightings = Table(spark, f"{root}/level_sightings", _SIGHTINGS, BY_MONTH)
+        self._sightings = Table(spark, f"{root}/_state/level_sightings", _SIGHTINGS, BY_MONTH)
+        self._turns = Table(spark, f"{root}/_state/level_turns", _SIGHTINGS, BY_MONTH)
 
     def build(self, log: DataFrame) -> None:
         """Replace the history by that of `log`."""
-        seen = scratch.materialize(sightings(log))
-        run_together(
-            log.sparkSession,
-            lambda: self._sightings.overwrite(seen),
-            lambda: self.periods.overwrite(periods(seen)),
-        )
+        with scratch.scope():
+            self._sightings.overwrite(sightings(log))
+            self._turns.overwrite(turns(self._sightings.read()))
+            self.periods.overwrite(periods(self._turns.read()))
 
     def merge(self, log: DataFrame) -> None:
-        """Apply a delivery, working each of its listeners out anew from their earliest delivered play."""
-        delivered = scratch.materialize(sightings(log))
-        self._sightings.append_new(delivered)
-        earliest = delivered.groupBy("user_id").agg(F.min("ts").alias("since"))
-        reopened = scratch.measure(earliest, since=F.min("since"))
-        stored = self.periods.read_for_update()
-
-        # Before that play nothing changes, so each period's start stands in for all its sightings.
-        starts = stored.select("user_id", F.unix_millis("valid_from").alias("ts"), "level")
-        settled = lookup_join(starts, reopened, ["user_id"], "inner").where(F.col("ts") < F.col("since"))
-        recent = self._sightings.read().select(*starts.columns).where(F.col("ts") >= reopened.totals["since"])
-        unsettled = lookup_join(recent, reopened, ["user_id"], "inner").where(F.col("ts") >= F.col("since"))
-
-        others = lookup_join(stored, reopened, ["user_id"], "left_anti")
-        self.periods.replace_partitions(others.unionByName(periods(settled.unionByName(unsettled))), [WHOLE_TABLE])
+        """Apply a delivery. Only the sightings of its own months are read; the turns speak for all others."""
+        with scratch.scope():
+            months = self._sightings.append_new(sightings(log))
+            self._turns.overwrite_partitions(turns(self._sightings.read(months)))
+            self.periods.overwrite(periods(self._turns.read()))

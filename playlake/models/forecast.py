@@ -22,6 +22,9 @@ _WEEK_HOURS = 7 * 24
 # The share of the past weeks' trend that is expected to go on.
 _TREND_KEPT = 0.5
 
+# An hour counts for at most this many times a busy one, so that a single burst is not learned as a habit.
+_BURST_FACTOR = 3
+
 
 def forecast_plays(log: DataFrame, cutoff: datetime, days: int = 14, training_weeks: int = 8) -> Evaluated:
     """Actual and forecast plays per level and hour for `days` from `cutoff`, learned from the weeks before.
@@ -31,10 +34,12 @@ def forecast_plays(log: DataFrame, cutoff: datetime, days: int = 14, training_we
     cutoff_ms = utc.epoch_ms(cutoff)
     hours = _hourly_plays(log, cutoff_ms, -training_weeks * _WEEK_HOURS, days * 24)
     hour, plays = F.col("hour"), F.col("plays")
-    known = F.when(hour < 0, plays)
 
     # From here on there is one row per level and hour of those weeks, so the windows are small.
     level = Window.partitionBy("level")
+    ceiling = _BURST_FACTOR * F.percentile(F.when((hour < 0) & (plays > 0), plays), 0.95).over(level)
+    hours, known = hours.withColumn("known", F.when(hour < 0, F.least(plays, ceiling))), F.col("known")
+
     weekday = Window.partitionBy("level", F.pmod(F.floor(hour / 24), F.lit(7)))
     hour_of_day = Window.partitionBy("level", F.pmod(hour, F.lit(24)))
     hour_of_week = Window.partitionBy("level", F.pmod(hour, F.lit(_WEEK_HOURS)))

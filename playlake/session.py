@@ -12,6 +12,8 @@ from pyspark.util import inheritable_thread_target
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The feeds' files are tiny, and by default each one weighs 4 MB when reads are shared out.
+    "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default encoding, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state lives on disk rather than on the heap.

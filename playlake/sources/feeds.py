@@ -1,26 +1,28 @@
 """Reading a feed's tree of JSON-lines files, locally or in an object store.
 
-A feed's files lie at any depth under its folder and end in `.json`. Files and folders whose names
-start with `.` or `_` are work in progress and are left alone. Reading is tolerant: a mistyped value
-becomes a null field, a broken line a record of nulls, and an absent folder an empty feed.
+A feed's files lie at any depth under its folder and end in `.json`. Files whose names start with `.` or
+`_` are work in progress and are left alone. Reading is tolerant: a mistyped value becomes a null field,
+a broken line a record of nulls, and an absent folder an empty feed.
 """
 
+import logging
+
+from pyarrow import ArrowException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.schemas import Feed
 from playlake.session import full_tasks
-from playlake.sources.listing import list_files
+from playlake.sources.listing import HIDDEN_NAME, hidden_folders, list_files
 from playlake.storage.location import Location, escape_glob
 
+logger = logging.getLogger(__name__)
+
 FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[^._]*.json", "lineSep": "\n"}
 
 # Spark would otherwise take single-quoted text and NaN for JSON.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The names that are passed over. A folder `_name=value` is not: Spark takes it for a partition.
-_HIDDEN_NAME = r"(^|/)(\.|_[^/=]*/|_[^/]*\z)"
-
 
 def read_feed(
     spark: SparkSession, root: str, feed: Feed, *, file_limit: int | None = None, with_path: bool = False
@@ -31,7 +33,8 @@ def read_feed(
     record's file, relative to `root`, in front as `path`.
     """
     paths = _folders(spark, root, feed) if file_limit is None else _first_files(spark, root, feed, file_limit)
-    records = _in_full_tasks(spark.read.schema(feed.schema).options(**FILE_OPTIONS, **JSON_OPTIONS).json(paths))
+    reader = spark.read.schema(feed.schema).options(**FILE_OPTIONS, **JSON_OPTIONS)
+    records = _in_full_tasks(reader.json(_under(root, paths)))
     return records.select(_relative_path(spark, root), "*") if with_path else records
 
 
@@ -40,7 +43,7 @@ def read_lines(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
 
     A large file is read in several blocks; `block_start` is the byte at which a line's block begins.
     """
-    lines = spark.read.schema("value string").options(**FILE_OPTIONS).text(_folders(spark, root, feed))
+    lines = spark.read.schema("value string").options(**FILE_OPTIONS).text(_under(root, _folders(spark, root, feed)))
     return _in_full_tasks(lines).select(
         _relative_path(spark, root),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -51,11 +54,15 @@ def read_lines(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, root: str, feed: Feed, files_per_batch: int = 100_000) -> DataFrame:
-    """The feed's records as a stream that picks up each new file once. The folder must exist."""
+    """The feed's records as a stream that picks up each new file once. The folder must exist.
+
+    A new folder whose name starts with `.` or `_` is noticed when the stream is next started.
+    """
+    folders = _folders(spark, root, feed) or [feed.folder]
     reader = spark.readStream.schema(feed.schema).options(**FILE_OPTIONS, **JSON_OPTIONS)
     # By default a file stamped a week before the newest one would be passed over.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.json(escape_glob(f"{root}/{feed.folder}"))
+    return reader.json(f"{escape_glob(root)}/{{{','.join(map(escape_glob, folders))}}}")
 
 
 def has_landed(spark: SparkSession, root: str, feed: Feed) -> bool:
@@ -73,16 +80,28 @@ def is_record(line: str) -> Column:
 def is_feed_file(path: str, feed: Feed) -> Column:
     """True for the paths, relative to the input root, that `read_feed` reads."""
     name = F.col(path)
-    return name.startswith(f"{feed.folder}/") & name.endswith(".json") & ~name.rlike(_HIDDEN_NAME)
+    return name.startswith(f"{feed.folder}/") & name.endswith(".json") & ~name.rlike(HIDDEN_NAME)
 
 
 def _folders(spark: SparkSession, root: str, feed: Feed) -> list[str]:
-    return [escape_glob(f"{root}/{feed.folder}")] if has_landed(spark, root, feed) else []
+    """The feed's folder, and those within it that Spark takes for hidden and reads only when given them."""
+    if not has_landed(spark, root, feed):
+        return []
+    try:
+        hidden = hidden_folders(spark, root, feed.folder)
+    except (OSError, ArrowException) as error:
+        logger.warning("folders named like hidden files are skipped, as Arrow cannot list %s: %s", root, error)
+        hidden = []
+    return [feed.folder, *hidden]
 
 
 def _first_files(spark: SparkSession, root: str, feed: Feed, limit: int) -> list[str]:
     files = list_files(spark, root, feed.folder).where(is_feed_file("path", feed))
-    return [escape_glob(f"{root}/{file.path}") for file in files.orderBy("path").limit(limit).collect()]
+    return [file.path for file in files.orderBy("path").limit(limit).collect()]
+
+
+def _under(root: str, paths: list[str]) -> list[str]:
+    return [escape_glob(f"{root}/{path}") for path in paths]
 
 
 def _in_full_tasks(scan: DataFrame) -> DataFrame:

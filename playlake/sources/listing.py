@@ -1,5 +1,9 @@
-"""Listing every file of a tree on the executors, including the hidden and empty ones that readers skip."""
+"""Walking a tree to see what Spark's readers skip: hidden names, empty files and files of other kinds.
 
+The top of the tree is opened until there are enough folders to share out, and the executors walk those.
+"""
+
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -7,39 +11,59 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.operators.frames import literal_frame
+from playlake.session import shuffle_width
 from playlake.storage.location import Location
 
+# A path whose last name starts with a dot or an underscore.
+HIDDEN_NAME = r"/[._][^/]*$"
+
+# No more folders than this are opened one after another.
+_SERIAL_FOLDERS = 128
+
+
+def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """`path`, relative to `root`, and `size_bytes` of the files under `folder`; none if it is absent."""
+    opened, unopened = _top_folders(spark, root, folder)
+    return _entries(spark, root, opened, unopened).where("is_file").drop("is_file")
+
+
+def hidden_folders(spark: SparkSession, root: str, folder: str) -> list[str]:
+    """The folders with hidden names at any depth under `folder`, relative to `root`."""
+    opened, unopened = _top_folders(spark, root, folder)
+    hidden = [path for path in opened + unopened if re.search(HIDDEN_NAME, path)]
+    if unopened:
+        deeper = _entries(spark, root, [], unopened).where(~F.col("is_file") & F.col("path").rlike(HIDDEN_NAME))
+        hidden += [entry.path for entry in deeper.collect()]
+    return hidden
 
-def list_files(spark: SparkSession, root: str, folder: str = "", fan_out_levels: int = 3) -> DataFrame:
-    """`path`, relative to `root`, and `size_bytes` of the files under `folder`; none if it is absent.
 
-    The top `fan_out_levels` are opened one at a time and their folders dealt out over the cluster;
-    each folder found below them is then walked to its end by one task.
-    """
+def _top_folders(spark: SparkSession, root: str, folder: str) -> tuple[list[str], list[str]]:
+    """The folders of the top levels, and those of the first level that has too many to open here."""
     files, base = Location(spark, root).for_tasks()
-    start = F.struct(
-        F.lit(folder).alias("path"), F.lit(0).cast("long").alias("size_bytes"), F.lit(False).alias("is_file")
-    )
-
-    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(batch["is_file"])
-                for entry in batch.to_pylist():
-                    if not entry["is_file"]:
-                        inside = f"{base}/{entry['path']}".rstrip("/")
-                        found = files.get_file_info(fs.FileSelector(inside, True, recursive))
-                        rows = [
-                            {"path": info.path[len(base) + 1 :], "size_bytes": info.size or 0, "is_file": info.is_file}
-                            for info in found
-                        ]
-                        yield pa.RecordBatch.from_pylist(rows, batch.schema)
-
-        return entries.mapInArrow(expand, entries.schema)
-
-    entries = open_folders(literal_frame(spark, start), recursive=False)
-    for level in range(1, fan_out_levels + 1):
-        dealt = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-        entries = open_folders(dealt, recursive=level == fan_out_levels)
-    return entries.where("is_file").drop("is_file")
+    opened, level = [], [folder]
+    while level and len(opened) + len(level) <= _SERIAL_FOLDERS:
+        opened += level
+        selectors = [fs.FileSelector(f"{base}/{path}".rstrip("/"), allow_not_found=True) for path in level]
+        found = (entry for selector in selectors for entry in files.get_file_info(selector))
+        level = [entry.path.removeprefix(f"{base}/") for entry in found if entry.type == fs.FileType.Directory]
+    return opened, level
+
+
+def _entries(spark: SparkSession, root: str, shallow: list[str], deep: list[str]) -> DataFrame:
+    """What lies directly in the `shallow` folders and at any depth in the `deep` ones."""
+    files, base = Location(spark, root).for_tasks()
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (row for batch in batches for row in batch.to_pylist()):
+            inside = f"{base}/{folder['path']}".rstrip("/")
+            found = files.get_file_info(fs.FileSelector(inside, allow_not_found=True, recursive=folder["deep"]))
+            entries = [
+                {"path": entry.path.removeprefix(f"{base}/"), "size_bytes": entry.size or 0, "is_file": entry.is_file}
+                for entry in found
+            ]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries)
+
+    folders = pa.table({"path": shallow + deep, "deep": [False] * len(shallow) + [True] * len(deep)})
+    dealt = spark.createDataFrame(folders).repartition(min(len(folders), shuffle_width(spark)), "path")
+    return dealt.mapInArrow(open_folders, "path string, size_bytes bigint, is_file boolean")

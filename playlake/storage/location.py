@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def escape_glob(path: str) -> str:
     """The path in the form that Spark's readers take literally; they read `*`, `[` and the like as patterns."""
-    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+    return re.sub(r"([\\\[\]{},*?])", r"\\\1", path)
 
 
 class Location:

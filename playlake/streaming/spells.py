@@ -10,11 +10,15 @@ from playlake.operators.joins import lookup_join
 from playlake.operators.spans import with_run_number
 from playlake.star.tables import BY_MONTH
 from playlake.storage import scratch
-from playlake.storage.table import Table
+from playlake.storage.table import Partition, Table
 from playlake.streaming.job import MergingJob
 
 IDLE_MS = 30 * utc.MINUTE_MS
 
+# A spell is stored in the month in which it starts, unless it could reach beyond the next one. Those few go
+# to the partition without a month, so a batch needs only that partition and the months around its plays.
+_SHORTEST_MONTH_MS = 28 * utc.DAY_MS
+
 _SPELLS = "user_id string, first_play timestamp, last_play timestamp, plays bigint, batch bigint, month int, year int"
 _SEEN = "user_id string, ts bigint, batch bigint, month int, year int"
 
@@ -41,7 +45,7 @@ class ListeningSpells(MergingJob):
         months = self._seen.append_new(delivered, ["user_id", "ts"])
         fresh = self._pieces(self._seen.read(months).where(F.col("batch") == stamp))
 
-        pieces = self._stored_near(fresh).unionByName(fresh, allowMissingColumns=True)
+        pieces = self._stored_near(fresh, months).unionByName(fresh, allowMissingColumns=True)
         run = Window.partitionBy("user_id", "run")
         has_news = F.bool_or(F.isnull("batch")).over(run) & ~F.max("batch").over(run).eqNullSafe(stamp)
         runs = with_run_number(pieces, ["user_id"], self._idle_ms).withColumn("has_news", has_news)
@@ -51,7 +55,9 @@ class ListeningSpells(MergingJob):
             F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("plays").alias("plays")
         )
         times = {"first_play": utc.timestamp("start_ms"), "last_play": utc.timestamp("end_ms")}
-        added = spells.withColumns({**times, "batch": stamp, **utc.month_and_year("start_ms")})
+        is_short = F.col("end_ms") + self._idle_ms - F.col("start_ms") <= _SHORTEST_MONTH_MS
+        filed_under = utc.month_and_year(F.when(is_short, F.col("start_ms")))
+        added = spells.withColumns({**times, "batch": stamp, **filed_under})
         self.table.apply_changes(added, changed.where(present("batch")), ["user_id", "first_play"])
 
     def _pieces(self, plays: DataFrame) -> DataFrame:
@@ -60,11 +66,13 @@ class ListeningSpells(MergingJob):
         pieces = periods.agg(F.min("ts").alias("start_ms"), F.max("ts").alias("end_ms"), F.count("*").alias("plays"))
         return pieces.drop("period")
 
-    def _stored_near(self, fresh: DataFrame) -> DataFrame:
-        """The stored spells that lie within reach of their listener's new plays."""
+    def _stored_near(self, fresh: DataFrame, months: list[Partition]) -> DataFrame:
+        """The stored spells that lie within reach of their listener's new plays, which fall in `months`."""
+        beside = {divmod(12 * year + month - 1 + step, 12) for year, month in months for step in (-1, 0, 1)}
+        near = self.table.read_for_update([(None, None), *((year, index + 1) for year, index in beside)])
         reach = fresh.groupBy("user_id").agg(
             (F.min("start_ms") - self._idle_ms).alias("from_ms"), (F.max("end_ms") + self._idle_ms).alias("to_ms")
         )
         times = {"start_ms": F.unix_millis("first_play"), "end_ms": F.unix_millis("last_play")}
-        stored = lookup_join(self.table.read_for_update().withColumns(times), reach, ["user_id"], "inner")
+        stored = lookup_join(near.withColumns(times), reach, ["user_id"], "inner")
         return stored.where("end_ms >= from_ms AND start_ms <= to_ms").drop("from_ms", "to_ms")

@@ -180,7 +180,7 @@ def _odd_files(chance: random.Random, folder: str, records: list[dict], files: i
         return (chance.choice(broken) if chance.random() < 0.2 else text) + chance.choice(["\n", "\n", "\r\n"])
 
     contents = ["".join(map(line, records[number::files])) for number in range(files)]
-    places = ["", "a/", "a/b/c/d/e/", "with space+%20/", "[x]{y}/", "k=v/", "é/", "dir.json/"]
+    places = ["", "a/", "a/b/c/d/e/", "with space+%20/", "[x]{y}/", "k=v/", "é/", "dir.json/", "_a,b/", "a/.b/"]
     landed = {f"{folder}/{chance.choice(places)}f{number}.json": text for number, text in enumerate(contents)}
     special = {"empty": "", "resent": contents[0], "unterminated": contents[1].rstrip()}
     landed |= {f"{folder}/{name}.json": text for name, text in special.items()}

@@ -116,6 +116,14 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir, has_habits):
     assert own <= 0.9 * baseline or not has_habits
 
 
+def test_a_burst_with_a_third_of_all_plays_hardly_moves_the_forecast(spark):
+    cutoff_ms = utc.epoch_ms(FORECAST_CUTOFF)
+    steady = [event(ts=cutoff_ms - step * 15 * utc.MINUTE_MS) for step in range(1, 8 * 7 * 24 * 4 + 1)]
+    burst = [event(ts=cutoff_ms - 2 * utc.WEEK_MS, sessionId=number) for number in range(len(steady) // 2)]
+    rows = rows_of(forecast.forecast_plays(log_frame(spark, *steady, *burst), FORECAST_CUTOFF).rows)
+    assert all(plays == pytest.approx(4 if level == "free" else 0, abs=0.25) for level, *_, plays in rows)
+
+
 @pytest.mark.parametrize(
     ("learn", "outcome"),
     [

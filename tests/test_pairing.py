@@ -68,6 +68,13 @@ def test_texts_within_one_edit_are_all_found(spark):
     assert_rows(within_one_edit(probes, targets, ["key"], "heard", "title"), expected)
 
 
+def test_texts_from_one_template_are_not_all_compared(spark):
+    # Comparing them all would take nine hundred million steps.
+    texts = spark.range(30_000).selectExpr("1 AS key", "'Live, take ' || repeat(string(id + 10000), 2) AS title")
+    found = within_one_edit(texts.toDF("key", "heard"), texts, ["key"], "heard", "title")
+    assert_rows(found.groupBy("edits").count(), [(0, 30_000)])
+
+
 def test_the_nearest_target_in_reach_is_found(spark):
     extremes = [math.nan, math.inf, -math.inf, 1e300]
     asked = [quarter / 4 for quarter in range(-40, 80)] + extremes

@@ -12,7 +12,15 @@ from playlake.sources.listing import list_files
 from tests.compare import assert_rows, physical_plan
 from tests.samples import event, frame, json_lines, song, write_files
 
-READ = ["song_data/a.json", "song_data/A/B/C/D/E/b.json", "song_data/x y+%20/[c].json", "song_data/year=5/é.json"]
+READ = [
+    "song_data/a.json",
+    "song_data/A/B/C/D/E/b.json",
+    "song_data/x y+%20/[c].json",
+    "song_data/year=5/é.json",
+    "song_data/_extra/a.json",
+    "song_data/_extra/B/.more,still/a.json",
+    "song_data/_day=1/a.json",
+]
 IGNORED = [
     "song_data/notes.txt",
     "song_data/a.json.tmp",
@@ -20,13 +28,14 @@ IGNORED = [
     "song_data/.hidden.json",
     "song_data/A/_draft.json",
     "song_data/_a=1.json",
-    "song_data/_temporary/a.json",
+    "song_data/_extra/_a.json",
     "song_data_old/a.json",
 ]
 
 
-@pytest.fixture
-def tree(tmp_path: Path) -> str:
+@pytest.fixture(params=[1, 100], ids=["walked-by-tasks", "walked-at-once"])
+def tree(request, monkeypatch, tmp_path: Path) -> str:
+    monkeypatch.setattr("playlake.sources.listing._SERIAL_FOLDERS", request.param)
     return write_files(tmp_path / "in [put]*", {path: json_lines(song(title=path)) for path in READ + IGNORED})
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from playlake.functions.utc import DAY_MS
 from playlake.schemas import LOG_FEED
 from playlake.sources import feeds
 from playlake.star.index import SongIndex
@@ -95,6 +96,14 @@ def test_a_track_outside_the_chart_climbs_into_it_with_all_its_plays(spark, tmp_
     assert_rows(job.table.read().drop("year", "month"), expected)
 
 
+def test_a_spell_that_began_months_ago_is_extended(spark, tmp_path, deliver):
+    job = ListeningSpells(spark, str(tmp_path), idle_ms=20 * DAY_MS)
+    deliver(job, *(event(ts=ms("2019-11-01") + day * DAY_MS) for day in range(0, 120, 15)))
+    deliver(job, event("2020-03-01"))
+    expected = [(datetime(2019, 11, 1), datetime(2020, 3, 1), 9)]
+    assert_rows(job.table.read().select("first_play", "last_play", "plays"), expected)
+
+
 def test_a_late_play_joins_two_spells_across_a_month_end(spark, tmp_path, deliver):
     job = ListeningSpells(spark, str(tmp_path))
     times = ["2020-01-31 23:30", "2020-02-01 00:30", "2020-02-01 01:00:00.001"]
