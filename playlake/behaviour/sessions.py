@@ -51,10 +51,10 @@ def moves(log: DataFrame, *what: str) -> DataFrame:
 
     Plays that lack any of the columns `what` are passed over; plays at one instant go in their order.
     """
-    played = F.struct(*what)
-    steps = with_next(plays(log, *what).where(present(*what)), SESSION_KEY, ["ts", *what], played, "next")
-    following = [F.col("next")[name].alias(f"next_{name}") for name in what]
-    return steps.where(played != F.col("next")).groupBy(*what, *following).agg(F.count("*").alias("moves"))
+    following = {f"next_{name}": name for name in what}
+    steps = with_next(plays(log, *what).where(present(*what)), SESSION_KEY, ["ts", *what], following)
+    changes = steps.where(present(*following) & (F.struct(*what) != F.struct(*following)))
+    return changes.groupBy(*what, *following).agg(F.count("*").alias("moves"))
 
 
 def skip_rates(log: DataFrame, skip_within_ms: int = SKIP_WITHIN_MS) -> DataFrame:

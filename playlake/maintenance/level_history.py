@@ -37,10 +37,10 @@ def turns(seen: DataFrame) -> DataFrame:
 def periods(turning_points: DataFrame) -> DataFrame:
     """One row per run of equal levels among a listener's `turns`."""
     listener, order = ["user_id"], ["ts"]
-    compared = with_previous(turning_points.drop(*BY_MONTH), listener, order, "level", "earlier", utc.DAY_MS)
+    compared = with_previous(turning_points.drop(*BY_MONTH), listener, order, {"earlier": "level"}, utc.DAY_MS)
     starts = scratch.materialize(compared.where("level IS DISTINCT FROM earlier").drop("earlier"))
     numbered = with_running_total(starts, listener, "ts", F.lit(1), "version", utc.DAY_MS)
-    return with_next(numbered, listener, order, "ts", "until", utc.DAY_MS).select(
+    return with_next(numbered, listener, order, {"until": "ts"}, utc.DAY_MS).select(
         "user_id",
         F.col("version").cast("int"),
         "level",

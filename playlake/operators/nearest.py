@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# What lies between this many characters at either end of a text is its middle.
+_END_CHARS = 32
+
 
 def nearest_join(
     probes: DataFrame, targets: DataFrame, on: Sequence[str], probe_value: str, target_value: str, within: float
@@ -39,20 +42,25 @@ def within_one_edit(
     """The distinct pairs of texts of one key that are at most one edit apart, with their `edits`.
 
     Two such texts are equal once at most one character is dropped from each, so they are joined on those
-    remainders. The alphabet bounds how many texts share one, however many texts the key has.
+    remainders. The alphabet bounds how many texts share one, however many texts the key has. The middle
+    of a long text is dropped as a whole, which finds any edit there without a remainder per character.
     """
     # Spark's size estimate overlooks that each text becomes many rows, and could choose a broadcast.
     offered = _with_remainders(targets, on, target_text).hint("merge")
     candidates = _with_remainders(probes, on, probe_text).join(offered, ["_rest", *on])
-    edits = F.levenshtein(probe_text, target_text, 1).alias("edits")
-    return candidates.select(*on, probe_text, target_text, edits).where(F.col("edits") >= 0).distinct()
+    edits = F.when(F.col(probe_text) == F.col(target_text), 0).otherwise(F.levenshtein(probe_text, target_text, 1))
+    return candidates.select(*on, probe_text, target_text, edits.alias("edits")).where(F.col("edits") >= 0).distinct()
 
 
 def _with_remainders(rows: DataFrame, on: Sequence[str], text: str) -> DataFrame:
-    """Each distinct text with `_rest`, a hash of the text itself or of the text less one character."""
-    place, one = F.col("_place"), F.lit(1)
-    places = rows.select(*on, text).distinct().withColumn("_place", F.explode(F.sequence(one, F.length(text) + 1)))
-    # Within a run of equal characters it makes no difference which one is dropped.
-    ends_run = F.substr(text, place, one) != F.substr(text, place + 1, one)
-    rest = F.xxhash64(F.overlay(text, F.lit(""), place, one))
-    return places.where(ends_run | (place > F.length(text))).select(*on, text, rest.alias("_rest"))
+    """Each distinct text with `_rest`: hashes of it whole, without its middle, and without each other character."""
+    size, step, end = F.length(text), F.col("_step"), F.lit(_END_CHARS)
+    steps = F.sequence(F.when(size >= 2 * end, -1).otherwise(0), F.least(size, 2 * end))
+    place = F.when(step <= end, step).otherwise(size + end + 1 - step)
+    rest = (
+        F.when(step == -1, F.concat(F.left(text, end), F.right(text, end)))
+        .when(step == 0, F.col(text))
+        .otherwise(F.overlay(text, F.lit(""), place, F.lit(1)))
+    )
+    stepped = rows.select(*on, text).distinct().withColumn("_step", F.explode(steps))
+    return stepped.select(*on, text, F.xxhash64(rest).alias("_rest"))

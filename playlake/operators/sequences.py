@@ -5,40 +5,31 @@ by default hours. Each slice is handled on its own, and only its two ends, or it
 the other slices. The first order column is the numeric position; keys and positions must not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playlake.functions.nulls import present
 from playlake.functions.utc import HOUR_MS
 
-# Adds a named column that looks ahead along a window and is null where nothing lies ahead.
-_Look = Callable[[DataFrame, WindowSpec, str], DataFrame]
+# Sets columns that look ahead along a window and are null where nothing lies ahead.
+_Look = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
 def with_next(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: Column | str,
-    name: str,
-    slice_width: int = HOUR_MS,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str], slice_width: int = HOUR_MS
 ) -> DataFrame:
-    """Add `name`: the never-null `value` of the group's next row, null for its last."""
-    return _look_ahead(rows, keys, order, _slice(order[0], slice_width), name, _lead(value))
+    """Add columns from the group's next row, null for its last. `values` maps new names to never-null columns."""
+    return _look_ahead(rows, keys, order, _slice(order[0], slice_width), list(values), _lead(values))
 
 
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: Column | str,
-    name: str,
-    slice_width: int = HOUR_MS,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str], slice_width: int = HOUR_MS
 ) -> DataFrame:
-    """Add `name`: the never-null `value` of the group's previous row, null for its first."""
+    """Like `with_next`, from the group's previous row."""
     backwards = [F.desc(column) for column in order]
-    return _look_ahead(rows, keys, backwards, _slice(order[0], slice_width), name, _lead(value))
+    return _look_ahead(rows, keys, backwards, _slice(order[0], slice_width), list(values), _lead(values))
 
 
 def with_next_position(
@@ -46,12 +37,12 @@ def with_next_position(
 ) -> DataFrame:
     """Add `name`: the group's smallest strictly greater position, which tied rows share."""
 
-    def next_greater(frame: DataFrame, window: WindowSpec, column: str) -> DataFrame:
-        led = frame.withColumn(column, F.lead(position).over(window))
-        furthest = led.withColumn(column, F.max(column).over(window))
-        return furthest.withColumn(column, F.when(F.col(column) > F.col(position), F.col(column)))
+    def next_greater(frame: DataFrame, window: WindowSpec) -> DataFrame:
+        led = frame.withColumn(name, F.lead(position).over(window))
+        furthest = led.withColumn(name, F.max(name).over(window))
+        return furthest.withColumn(name, F.when(F.col(name) > F.col(position), F.col(name)))
 
-    return _look_ahead(rows, keys, [position], _slice(position, slice_width), name, next_greater)
+    return _look_ahead(rows, keys, [position], _slice(position, slice_width), [name], next_greater)
 
 
 def with_running_total(
@@ -70,17 +61,15 @@ def _slice(position: str, width: int) -> Column:
     return F.floor(F.col(position) / width)
 
 
-def _lead(value: Column | str) -> _Look:
-    return lambda frame, window, column: frame.withColumn(column, F.lead(value).over(window))
+def _lead(values: Mapping[str, str]) -> _Look:
+    return lambda frame, window: frame.withColumns({name: F.lead(value).over(window) for name, value in values.items()})
 
 
 def _look_ahead(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_: Column, name: str, look: _Look
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_: Column, added: list[str], look: _Look
 ) -> DataFrame:
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    sliced = rows.withColumn("_slice", slice_).withColumn("_opens", F.row_number().over(in_slice) == 1)
-    local = look(sliced, in_slice, "_local")
-    answered = F.col("_local").isNotNull()
-    ends = look(local.where(F.col("_opens") | ~answered), Window.partitionBy(*keys).orderBy(*order), name)
-    inside = local.where(answered).select(*rows.columns, F.col("_local").alias(name))
-    return inside.unionByName(ends.where(~answered).select(*rows.columns, name))
+    local = look(rows.withColumn("_slice", slice_), in_slice).withColumn("_opens", F.row_number().over(in_slice) == 1)
+    local = local.withColumn("_closes", ~present(*added))
+    ends = look(local.where("_opens OR _closes"), Window.partitionBy(*keys).orderBy(*order))
+    return local.where("NOT _closes").unionByName(ends.where("_closes")).select(*rows.columns, *added)

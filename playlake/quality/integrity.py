@@ -82,7 +82,7 @@ def sequence_gaps(log: DataFrame) -> DataFrame:
     """
     numbered = log.where(present("sessionId") & (F.col("itemInSession") >= 0))
     seen = numbered.select(F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item")).distinct()
-    steps = with_previous(seen, ["session_id"], ["item"], "item", "previous", slice_width=4096)
+    steps = with_previous(seen, ["session_id"], ["item"], {"previous": "item"}, slice_width=4096)
     first, last = F.zeroifnull(F.col("previous") + 1), F.col("item") - 1
     return steps.where(first <= last).select(
         "session_id",

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.storage import scratch
+
 
 def with_share_of_month(rows: DataFrame, value: str, share: str) -> DataFrame:
     """Add `share`: `value` over its sum in the row's `year` and `month`, null if that sum is 0.
@@ -10,6 +12,7 @@ def with_share_of_month(rows: DataFrame, value: str, share: str) -> DataFrame:
     A window would pass each month through one task. The sums are broadcast instead; the calendar
     bounds them at 120,000 rows.
     """
+    rows = scratch.materialize(rows)
     totals = rows.groupBy("year", "month").agg(F.sum(value).alias("_total"))
     joined = rows.join(F.broadcast(totals), ["year", "month"])
     return joined.select(*rows.columns, F.try_divide(value, "_total").alias(share))

@@ -50,7 +50,7 @@ def test_neighbours_are_found_across_slices(steps, width):
     def with_neighbour(rows):
         return [(*a, b[2] if a[0] == b[0] else None) for a, b in zip(rows, [*rows[1:], (None,) * 3])]
 
-    arguments = (steps, ["key"], ["at", "value"], "value", "other", width)
+    arguments = (steps, ["key"], ["at", "value"], {"other": "value"}, width)
     assert_rows(sequences.with_next(*arguments), with_neighbour(STEPS))
     assert_rows(sequences.with_previous(*arguments), with_neighbour(STEPS[::-1]))
 

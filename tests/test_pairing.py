@@ -55,7 +55,10 @@ def test_no_similar_pair_is_lost(memberships, threshold, min_size):
     assert_rows(similar_sets(memberships.toDF("owner", "item"), threshold, min_size), expected)
 
 
-def test_texts_within_one_edit_are_all_found(spark):
+@pytest.mark.parametrize("end_chars", [1, 2, 32])
+def test_texts_within_one_edit_are_all_found(spark, monkeypatch, end_chars):
+    monkeypatch.setattr("playlake.operators.nearest._END_CHARS", end_chars)
+
     def one_edit_apart(a: str, b: str) -> bool:
         return any(
             a[:i] == b[:i] and (a[i + 1 :] in (b[i:], b[i + 1 :]) or a[i:] == b[i + 1 :]) for i in range(len(a) + 1)
