@@ -68,14 +68,15 @@ def _validate(options: Namespace) -> None:
 
 def _compact(options: Namespace) -> None:
     """Merge the small files that refreshes and streams leave in the partitioned tables."""
-    star = Star.at(_session(options), options.output)
+    star = Star.existing(_session(options), options.output)
     for table in (star.songs, star.songplays, star.time):
-        compaction.compact(table)
+        if table.partition_by != BY_YEAR_AND_ARTIST:
+            compaction.compact(table)
 
 
 def _erase(options: Namespace) -> None:
     """Remove listeners and their plays from the five tables."""
-    star = Star.at(_session(options), options.output)
+    star = Star.existing(_session(options), options.output)
     if options.ids:
         listeners = star.spark.read.text(options.ids).toDF("user_id").where("user_id != ''")
     else:
@@ -92,7 +93,7 @@ def _stream(options: Namespace) -> None:
 
 def _report(options: Namespace) -> None:
     """Answer a question from the stored tables."""
-    _hand_over(REPORTS[options.name](Star.at(_session(options), options.output)), options)
+    _hand_over(REPORTS[options.name](Star.existing(_session(options), options.output)), options)
 
 
 def _query(options: Namespace) -> None:

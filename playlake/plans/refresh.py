@@ -15,7 +15,7 @@ from playlake.session import run_together
 from playlake.sources import feeds
 from playlake.star import dimensions
 from playlake.star.index import SongIndex
-from playlake.star.tables import Star
+from playlake.star.tables import BY_YEAR, Star
 from playlake.storage import scratch
 
 logger = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 def run_refresh(spark: SparkSession, delivery_root: str, history_root: str, output_root: str) -> LoadReport:
     """Apply the feeds under `delivery_root` to the star at `output_root`, which was built from `history_root`."""
-    star = Star.at(spark, output_root)
+    star = Star.existing(spark, output_root)
     with scratch.scope():
         (songs, song_records), (plays, log_records) = run_together(
             spark, lambda: parse_songs(spark, delivery_root), lambda: parse_plays(spark, delivery_root)
@@ -33,7 +33,9 @@ def run_refresh(spark: SparkSession, delivery_root: str, history_root: str, outp
 
 
 def apply_delivery(star: Star, song_records: DataFrame, log: DataFrame, earlier_log: DataFrame) -> None:
-    """Bring all five tables up to date. `earlier_log` is read only if new songs may match plays in it."""
+    """Bring all five tables up to date. `earlier_log` is read only if songs are delivered."""
+    if star.songs.partition_by != BY_YEAR:
+        raise ValueError("a star with songs stored by artist cannot be refreshed, only loaded anew")
     with scratch.scope():
         run_together(
             star.spark,
@@ -49,11 +51,13 @@ def apply_delivery(star: Star, song_records: DataFrame, log: DataFrame, earlier_
 
 
 def _refresh_plays(star: Star, song_records: DataFrame, log: DataFrame, earlier_log: DataFrame) -> None:
-    songs = star.songs.read_for_update().unionByName(song_records.select(*dimensions.SONG_COLUMNS))
-    artists = star.artists.read_for_update().unionByName(song_records.select(*dimensions.ARTIST_COLUMNS))
-    old_index, new_index = run_together(star.spark, lambda: SongIndex.of(star), lambda: SongIndex(songs, artists))
-    rematched = songplays.rematch(star.songplays, earlier_log, old_index, new_index).months
-    months = {*rematched, *songplays.merge_plays(star.songplays, log, new_index)}
+    index, months = SongIndex.of(star), set()
+    if not song_records.isEmpty():
+        songs = star.songs.read().unionByName(song_records.select(*dimensions.SONG_COLUMNS))
+        artists = star.artists.read().unionByName(song_records.select(*dimensions.ARTIST_COLUMNS))
+        old_index, index = index, SongIndex(songs, artists)
+        months.update(songplays.rematch(star.songplays, earlier_log, old_index, index).months)
+    months.update(songplays.merge_plays(star.songplays, log, index))
     star.time.overwrite_partitions(dimensions.time(star.songplays.read(months)))
     logger.info("refreshed %d months of plays", len(months))
 

@@ -2,11 +2,11 @@
 
 A song answers to every name that its artist id is known by; a song under one such name is a candidate.
 Most artists have a name or two, but a catch-all id can hold a large share of all songs and of all names,
-and listing its candidates would be quadratic. So only an artist's first names are listed with the songs.
-The remaining names are matched from the other side, starting from what was played, and nothing is lost.
+and listing its candidates would be quadratic. So the songs of such a crowded id are listed under one name
+only. Its other names are matched from the other side, starting from what was played, and nothing is lost.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.nulls import present
@@ -16,14 +16,16 @@ from playlake.operators.ranking import top_k
 from playlake.star.tables import Star
 from playlake.storage import scratch
 
-LISTED_NAMES = 32
+# An artist id with more names than this is crowded.
+LISTED_NAMES = 16
 
 # What the log says was played. Candidates carry their title, name and duration under the same names.
 TRACK = ("song", "artist", "length")
 
 _IDS = ("song_id", "artist_id")
 
-# No double prints longer than -1.2345678901234567E-300.
+# How a double prints. None is longer than -1.2345678901234567E-300.
+_NUMBER = r"^-?(\d+\.\d+(E-?\d+)?|NaN|Infinity)$"
 _MAX_NUMBER_CHARS = 24
 
 
@@ -34,16 +36,18 @@ class SongIndex:
         """Raw song records carry their artists with them, so for those `artists` is left out."""
         credited = (songs if artists is None else artists).where(present("artist_id", "artist_name"))
         self.names = credited.selectExpr("artist_id", "artist_name AS artist").distinct()
+        # The length is also kept as text, since removing repeats turns the number -0.0 into 0.0.
         self._songs = songs.where(present("artist_id", "title")).selectExpr(
-            *_IDS, "title AS song", "duration AS length"
+            *_IDS, "title AS song", "duration AS length", "string(duration) AS length_text"
         )
 
-        first = top_k(self.names, ["artist_id"], ["artist"], listed_names)
-        listed = lookup_join(self._songs, first, ["artist_id"], "inner").withColumn("match_key", match_key(*TRACK))
-        self._listed = scratch.measure(listed.distinct(), most_names=F.max("rank"))
+        chosen = _names_to_list(self.names, listed_names)
+        listed = _with_key(lookup_join(self._songs, chosen, ["artist_id"], "inner").distinct())
+        self._listed = scratch.measure(listed, any_crowded=F.bool_or("crowded"))
+        self._crowded_songs = self._listed.rows.where("crowded").select(*self._songs.columns)
         self._unlisted = None
-        if self._listed.totals["most_names"] == listed_names:
-            remaining = without(self.names, first, self.names.columns)
+        if self._listed.totals["any_crowded"]:
+            remaining = without(self.names, chosen, self.names.columns)
             self._unlisted = scratch.measure(remaining, longest=F.max(F.length("artist")))
 
     @classmethod
@@ -54,43 +58,60 @@ class SongIndex:
     def by_key(self, plays: DataFrame) -> scratch.Measured:
         """`match_key`, `song_id` and `artist_id`, complete for every `match_key` in `plays`."""
         listed = self._listed.select("match_key", *_IDS)
-        if not self._unlisted:
-            return listed
-        return self._completed(listed, _readings(plays, self._unlisted.totals["longest"] or 0))
+        return self._completed(listed, self._readings(plays)) if self._unlisted else listed
 
     def by_fields(self, plays: DataFrame) -> scratch.Measured:
         """`song`, `artist`, `length`, `song_id` and `artist_id`, complete for the tracks in `plays`."""
         listed = self._listed.select(*TRACK, *_IDS)
-        return self._completed(listed, plays.select(*TRACK)) if self._unlisted else listed
+        return self._completed(listed, plays.select(*TRACK).distinct()) if self._unlisted else listed
 
     def known_titles(self, plays: DataFrame) -> DataFrame:
         """Distinct `song` and `artist` of the candidates, whatever their length, complete for those in `plays`."""
         titles = self._listed.rows.select("song", "artist")
         if self._unlisted:
-            found = self._under_unlisted_names(self._songs.select("artist_id", "song"), plays.select(*titles.columns))
+            songs = self._crowded_songs.select("artist_id", "song").distinct()
+            found = self._under_unlisted_names(songs, plays.select(*titles.columns).distinct())
             titles = titles.unionByName(found.drop("artist_id"))
         return titles.distinct()
 
     def possible_rivals(self) -> DataFrame:
         """Candidates with their `match_key`, among them all that share their key with another song."""
-        listed = self._listed.rows.drop("rank")
+        listed = self._listed.rows.drop("crowded")
         if self._unlisted:
             others = tiled_join(_contested(self._songs), self._unlisted.rows, ["artist_id"])
-            listed = listed.unionByName(others.withColumn("match_key", match_key(*TRACK)))
+            listed = listed.unionByName(_with_key(others))
         return listed.where(present("match_key"))
 
     def _completed(self, listed: scratch.Measured, tracks: DataFrame) -> scratch.Measured:
         """`listed` and the candidates that `tracks` find under unlisted names."""
-        # The length is printed first, since removing repeats would turn -0.0 into 0.0.
-        songs = self._songs.withColumn("number", F.col("length").cast("string"))
-        found = self._under_unlisted_names(songs, tracks).withColumn("match_key", match_key("song", "artist", "number"))
+        found = _with_key(self._under_unlisted_names(self._crowded_songs, tracks))
         return listed.union(scratch.measure(found.select(*listed.rows.columns)))
 
     def _under_unlisted_names(self, songs: DataFrame, asked: DataFrame) -> DataFrame:
-        """The songs under those of their unlisted names by which `asked` knows them."""
-        credited = lookup_join(asked, self._unlisted, ["artist"], "inner").distinct()
+        """The songs under those of their unlisted names by which the distinct rows `asked` know them."""
+        credited = lookup_join(asked, self._unlisted, ["artist"], "inner")
         shared = [column for column in credited.columns if column in songs.columns]
-        return lookup_join(songs.distinct(), credited, shared, "inner")
+        return lookup_join(songs, credited, shared, "inner")
+
+    def _readings(self, plays: DataFrame) -> DataFrame:
+        """Every way to read a `match_key`, which has no separators, as a title, a name and a crowded song's length."""
+        keys = plays.select("match_key").distinct()
+        cut = _cut(keys, "match_key", "text", "length_text", F.lit(_MAX_NUMBER_CHARS))
+        numbers = cut.where(F.col("length_text").rlike(_NUMBER))
+        timed = lookup_join(numbers, self._crowded_songs.select("length_text").distinct(), ["length_text"], "left_semi")
+        named = _cut(timed, "text", "song", "artist", F.lit(self._unlisted.totals["longest"] or 0))
+        return named.select("song", "artist", "length_text")
+
+
+def _names_to_list(names: DataFrame, limit: int) -> DataFrame:
+    """All names of an artist id that has at most `limit`, and the first name of one that is `crowded`."""
+    first = top_k(names, ["artist_id"], ["artist"], limit + 1)
+    crowded = F.count("*").over(Window.partitionBy("artist_id")) > limit
+    return first.withColumn("crowded", crowded).where("rank = 1 OR NOT crowded").drop("rank")
+
+
+def _with_key(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumn("match_key", match_key("song", "artist", "length_text"))
 
 
 def _contested(songs: DataFrame) -> DataFrame:
@@ -112,13 +133,6 @@ def _contested(songs: DataFrame) -> DataFrame:
     return shared.select(*songs.columns)
 
 
-def _readings(plays: DataFrame, longest_name: int) -> DataFrame:
-    """Every way to read a `match_key`, which has no separators, as `song`, `artist` and `length`."""
-    cut = _cut(plays.select("match_key").distinct(), "match_key", "text", "number", F.lit(_MAX_NUMBER_CHARS))
-    timed = cut.withColumn("length", F.col("number").try_cast("double")).where("string(length) = number")
-    return _cut(timed, "text", "song", "artist", F.lit(longest_name)).select(*TRACK)
-
-
 def _cut(rows: DataFrame, whole: str, start: str, end: str, max_end_chars: Column) -> DataFrame:
     """One row for each way to cut the text `whole` into a `start` and an `end` of limited length."""
     size = F.length(whole)

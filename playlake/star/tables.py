@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from playlake.storage import scratch
+from playlake.storage.location import Location
 from playlake.storage.table import Table, as_given, by_range
 
 BY_MONTH = ("year", "month")
@@ -38,6 +39,7 @@ class Star:
     @classmethod
     def at(cls, spark: SparkSession, root: str, songs_by: tuple[str, ...] = BY_YEAR) -> "Star":
         """The star in `root`, whether or not it has been written yet."""
+        root = root.rstrip("/")
         return cls(
             songs=Table(spark, f"{root}/songs", SONGS, songs_by, by_range),
             artists=Table(spark, f"{root}/artists", ARTISTS),
@@ -47,6 +49,14 @@ class Star:
             time=Table(spark, f"{root}/time", TIME, BY_MONTH, as_given),
         )
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Star":
+        """The star that a load wrote to `root`. Absent tables read as empty, which would hide a mistyped root."""
+        star = cls.at(spark, root)
+        if not Location(spark, star.songplays.path).exists():
+            raise FileNotFoundError(f"nothing has been loaded to {root}")
+        return cls.at(spark, root, Location(spark, star.songs.path).partition_columns() or BY_YEAR)
+
     @classmethod
     def in_scratch(cls, spark: SparkSession, songs_by: tuple[str, ...] = BY_YEAR) -> "Star":
         """An unwritten star in a new scratch folder."""

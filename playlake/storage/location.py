@@ -42,6 +42,19 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def partition_columns(self) -> tuple[str, ...]:
+        """The columns by which the table here is partitioned, read off one chain of `name=value` folders."""
+        if not self.exists():
+            return ()
+        columns, entries = [], self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            path = entries.next().getPath()
+            column, is_partition, _ = path.getName().partition("=")
+            if is_partition:
+                columns.append(column)
+                entries = self._files.listStatusIterator(path)
+        return tuple(columns)
+
     def make_folder(self) -> None:
         """Create this folder and any missing parents."""
         self._files.mkdirs(self._path)

@@ -53,6 +53,14 @@ def test_load_refresh_compact_and_erase(spark, landed, tmp_path):
 def test_a_trial_load_reads_few_files_and_partitions_by_artist(landed, tmp_path):
     run("load", landed, tmp_path, "--song-files", "1", "--songs-by-artist")
     assert [file.parent for file in data_files(f"{tmp_path}/songs")] == [tmp_path / "songs/year=1999/artist_id=A1"]
+    with pytest.raises(ValueError, match="cannot be refreshed"):
+        run("refresh", landed, landed, tmp_path)
+
+
+def test_erasing_from_a_mistyped_root_is_an_error(tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("erase", tmp_path / "mistyped", "--lapsed-since", "2020-01-01")
+    assert not (tmp_path / "mistyped").exists()
 
 
 def test_validate_and_stream(spark, landed, tmp_path):
