@@ -55,8 +55,8 @@ class LevelHistory:
 
     def __init__(self, spark: SparkSession, root: str):
         self.periods = Table(spark, f"{root}/level_periods", _PERIODS)
-        self._sightings = Table(spark, f"{root}/_state/level_sightings", _SIGHTINGS, BY_MONTH)
-        self._turns = Table(spark, f"{root}/_state/level_turns", _SIGHTINGS, BY_MONTH)
+        self._sightings = self.periods.state(_SIGHTINGS, BY_MONTH, "_sightings")
+        self._turns = self.periods.state(_SIGHTINGS, BY_MONTH, "_turns")
 
     def build(self, log: DataFrame) -> None:
         """Replace the history by that of `log`."""

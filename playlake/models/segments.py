@@ -27,7 +27,9 @@ def segment_listeners(log: DataFrame, segments: int = 4, restarts: int = 3) -> D
     if not profiles.count:
         return profiles.rows.select("user_id", "plays", F.lit(0).alias("segment"))
     points = profiles.rows.withColumn("features", array_to_vector(F.col("profile")))
-    starts = [KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment") for seed in range(restarts)]
+    # The default solver fails where there are fewer different profiles than segments.
+    options = {"k": segments, "maxIter": 50, "solver": "row", "predictionCol": "segment"}
+    starts = [KMeans(seed=seed, **options) for seed in range(restarts)]
     models = run_together(log.sparkSession, *(partial(start.fit, points) for start in starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).select("user_id", "plays", "segment")

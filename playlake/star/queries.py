@@ -1,12 +1,14 @@
 """Named queries that build the star's tables from a data folder. Written tables go to scratch space."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.sources import datasets
 from playlake.star import declared, dimensions, fact, inputs, tables
 from playlake.star.tables import Star
 from playlake.storage import scratch
-from playlake.storage.table import Table
+from playlake.storage.table import Table, by_size
 
 
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
@@ -37,7 +39,9 @@ def songplays_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar fields for every fact row, written by month and read back."""
-    return _stored(Star.in_scratch(spark).time, dimensions.time(songplays_table(spark, data_dir)))
+    # The fact is not stored here, so its rows do not arrive grouped by month.
+    table = replace(Star.in_scratch(spark).time, layout=by_size)
+    return _stored(table, dimensions.time(inputs.songplays(spark, data_dir)))
 
 
 def join_song_artist(spark: SparkSession, data_dir: str) -> DataFrame:

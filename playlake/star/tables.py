@@ -70,7 +70,7 @@ class Star:
     @property
     def user_state(self) -> Table:
         """`users` with each row's `last_ts`, kept aside so that a delivery can be applied without the earlier logs."""
-        return Table(self.spark, self.users.beside("_state"), CURRENT_USERS)
+        return self.users.state(CURRENT_USERS)
 
     def by_name(self) -> dict[str, Table]:
         """The tables under their names."""

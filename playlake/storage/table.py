@@ -1,4 +1,4 @@
-"""A folder of gzip Parquet files with a fixed schema, and the safe ways to change it.
+"""A folder of Parquet files with a fixed schema, and the safe ways to change it.
 
 One writer at a time is assumed. Any change may be stopped at any point and simply run again.
 """
@@ -72,6 +72,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     layout: Layout = by_size
     max_file_rows: int = MAX_FILE_ROWS
+    codec: str = CODEC
 
     @cached_property
     def schema(self) -> StructType:
@@ -83,6 +84,10 @@ class Table:
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         return f"{parent}{slash}{folder}/{name}"
 
+    def state(self, ddl: str, partition_by: tuple[str, ...] = (), suffix: str = "") -> "Table":
+        """A table for what a job must remember to keep this one current. It is read often, so its codec is fast."""
+        return Table(self.spark, self.beside("_state") + suffix, ddl, partition_by, codec="snappy")
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows. Given `partitions`, no other folder is opened or even listed."""
         wanted = [self.path] if partitions is None else map(self._folder, partitions)
@@ -167,7 +172,7 @@ class Table:
         self.overwrite_partitions(rows)
         for partition in json.loads(Location(self.spark, f"{entry}/{_EMPTIED_PARTITIONS}").read_text()):
             nothing = rows.drop(*self.partition_by).limit(0)
-            nothing.write.parquet(self._folder(partition), mode="overwrite", compression=CODEC)
+            nothing.write.parquet(self._folder(partition), mode="overwrite", compression=self.codec)
         self._close(entry)
 
     def _close(self, entry: str) -> None:
@@ -192,4 +197,4 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         arranged = self.layout(rows.to(self.schema), self.partition_by)
         writer = arranged.write.format("parquet").partitionBy(*self.partition_by)
-        return writer.options(compression=CODEC, maxRecordsPerFile=self.max_file_rows)
+        return writer.options(compression=self.codec, maxRecordsPerFile=self.max_file_rows)

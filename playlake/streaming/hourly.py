@@ -14,6 +14,9 @@ from playlake.streaming.job import MergingJob
 _COUNTS = "hour_start timestamp, level string, events bigint, plays bigint, errors bigint, month int, year int"
 _SEEN = "digest binary, hour_start timestamp, level string, is_play boolean, is_error boolean, month int, year int"
 
+# Among a million million events, two share a digest of this length with a chance of about one in 10**15.
+_DIGEST_BYTES = 16
+
 
 class HourlyActivity(MergingJob):
     """Events, plays and errors per UTC hour and level. A resent event counts once, a late one in its own hour.
@@ -24,13 +27,13 @@ class HourlyActivity(MergingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(Table(spark, f"{root}/hourly_activity", _COUNTS, BY_MONTH))
-        self._seen = Table(spark, self.table.beside("_state"), _SEEN, BY_MONTH)
+        self._seen = self.table.state(_SEEN, BY_MONTH)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         # Adding zero turns -0.0 into 0.0, which is the same value.
         values = [F.col(field.name) + 0.0 if field.dataType == REAL else F.col(field.name) for field in LOG_FEED.schema]
         return events.where(utc.is_time("ts")).withColumns(utc.month_and_year("ts")).select(
-            F.unhex(fingerprint(*values)).alias("digest"),
+            F.unhex(fingerprint(*values)).substr(1, _DIGEST_BYTES).alias("digest"),
             utc.timestamp(utc.floor_to("ts", utc.HOUR_MS)).alias("hour_start"),
             "level",
             is_play().alias("is_play"),

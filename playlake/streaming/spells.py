@@ -32,7 +32,7 @@ class ListeningSpells(MergingJob):
 
     def __init__(self, spark: SparkSession, root: str, idle_ms: int = IDLE_MS):
         super().__init__(Table(spark, f"{root}/listening_spells", _SPELLS, BY_MONTH))
-        self._seen = Table(spark, self.table.beside("_state"), _SEEN, BY_MONTH)
+        self._seen = self.table.state(_SEEN, BY_MONTH)
         self._idle_ms = idle_ms
 
     def prepare(self, events: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture
-def has_habits(data_dir, large_dir) -> bool:
+def has_habits(data_dir, odd_dir) -> bool:
     """The odd rows are random, so only the form of a result can be checked on them."""
-    return data_dir == large_dir
+    return data_dir != odd_dir
 
 
 def test_recommendations_are_new_to_the_listener_and_beat_popularity(spark, data_dir, has_habits):
@@ -140,6 +140,7 @@ def test_predictions_are_the_same_without_the_future(spark, small_dir, learn, ou
     assert [row[-1] for row in with_future] == pytest.approx([row[-1] for row in without])
 
 
+@pytest.mark.parametrize("data_dir", ["small_dir", "large_dir", "odd_dir"], indirect=True)
 def test_segments_are_tight_and_settled(spark, data_dir, has_habits):
     statement = """
         SELECT userId, list(hour(event_time))
@@ -160,6 +161,14 @@ def test_segments_are_tight_and_settled(spark, data_dir, has_habits):
         assert (distances.argmin(axis=1) == assigned).mean() >= 0.9
 
 
+@pytest.mark.parametrize("habits", [1, 2])
+def test_fewer_habits_than_segments_give_one_segment_each(spark, habits):
+    events = [event(userId=str(user), ts=user % habits * utc.HOUR_MS + play) for user in range(6) for play in range(20)]
+    rows = rows_of(segments.segment_listeners(log_frame(spark, *events)))
+    assert len(rows) == 6
+    assert len({row[2] for row in rows}) == len({(int(user) % habits, segment) for user, _, segment in rows}) == habits
+
+
 def test_songs_of_one_genre_get_the_closest_vectors(spark):
     chance, genres = random.Random(7), 4
     catalog = [song(song_id=f"S{number:02}", title=str(number)) for number in range(60)]

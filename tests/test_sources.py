@@ -44,6 +44,12 @@ def test_only_the_feeds_own_files_are_read(spark, tree):
     assert_rows(records.select("path", "title"), [(path, path) for path in READ])
 
 
+def test_a_stream_reads_the_same_files(spark, tree, tmp_path):
+    writer = feeds.stream_feed(spark, tree, SONG_FEED).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", "parquet", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").select("title"), zip(READ))
+
+
 def test_the_listing_shows_every_file_and_agrees_with_the_reader(spark, tree):
     listed = list_files(spark, tree).withColumn("is_read", feeds.is_feed_file("path", SONG_FEED))
     assert_rows(listed, [(path, Path(tree, path).stat().st_size, path in READ) for path in READ + IGNORED])

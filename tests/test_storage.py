@@ -56,6 +56,15 @@ def test_appending_skips_stored_rows_and_rewrites_nothing(spark, table):
     assert before < data_files(table.path)
 
 
+def test_appending_does_not_commit_what_a_killed_run_left_behind(spark, table):
+    (stored,) = data_files(f"{table.path}/year=2000")
+    abandoned = Path(table.path, "_temporary/0/task_202001010000_0001_m_000000/year=2000")
+    abandoned.mkdir(parents=True)
+    (abandoned / "part-left-behind.gz.parquet").write_bytes(stored.read_bytes())
+    table.append_new(frame(spark, [(7, "a")], DDL))
+    assert_rows(table.read(), [*ROWS, (7, "a")])
+
+
 def test_changes_can_empty_a_partition_and_leave_the_others_alone(spark, table):
     untouched = data_files(f"{table.path}/year=2000")
     table.apply_changes(frame(spark, [(None, "c")], DDL), frame(spark, [(2**40, "c")], DDL), ["name"])

@@ -96,6 +96,13 @@ def test_a_track_outside_the_chart_climbs_into_it_with_all_its_plays(spark, tmp_
     assert_rows(job.table.read().drop("year", "month"), expected)
 
 
+def test_a_lateness_limit_ignores_older_plays(spark, tmp_path, deliver):
+    job = TrendingTracks(spark, str(tmp_path), max_lateness="30 days")
+    deliver(job, event("2020-03-01"))
+    deliver(job, event("2020-02-20", song="Late"), event("2020-01-01", song="Too late"))
+    assert_rows(job.table.read().select("song").distinct(), [("Tide",), ("Late",)])
+
+
 def test_a_spell_that_began_months_ago_is_extended(spark, tmp_path, deliver):
     job = ListeningSpells(spark, str(tmp_path), idle_ms=20 * DAY_MS)
     deliver(job, *(event(ts=ms("2019-11-01") + day * DAY_MS) for day in range(0, 120, 15)))
