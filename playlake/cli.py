@@ -108,7 +108,12 @@ def _queries(options: Namespace) -> None:
 
 
 def _session(options: Namespace) -> SparkSession:
-    return create_session(f"playlake {options.command}")
+    return create_session(f"playlake {options.command}", dict(options.settings))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _hand_over(result: DataFrame, options: Namespace) -> None:
@@ -124,6 +129,15 @@ def _parser() -> ArgumentParser:
         description="A song-play data lake on Spark. @FILE reads further arguments from a file, one to a line.",
         fromfile_prefix_chars="@",
     )
+    parser.add_argument(
+        "--set",
+        dest="settings",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="NAME=VALUE",
+        help="a Spark setting; it overrides the library's recommended ones",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable[[Namespace], None], *roots: str, names: Sequence[str] = ()) -> ArgumentParser:

@@ -50,6 +50,7 @@ def lookup_join(
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     key = [F.col(name).cast(facts.schema[name].dataType) for name in on]
     slot = F.pmod(F.xxhash64(*key), F.lit(_SLOTS))
+    # At most one row per slot, whatever the size of the data.
     hot_slots = F.broadcast(_hot_slots(facts, slot))
     salts = F.coalesce("_salts", F.lit(1))
 

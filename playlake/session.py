@@ -1,4 +1,4 @@
-"""Spark sessions for the command line, and running independent jobs side by side."""
+"""Starting a Spark session, sizing work for it, and running independent jobs side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor

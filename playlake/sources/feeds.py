@@ -62,7 +62,8 @@ def stream_feed(spark: SparkSession, root: str, feed: Feed, files_per_batch: int
     reader = spark.readStream.schema(feed.schema).options(**FILE_OPTIONS, **JSON_OPTIONS)
     # By default a file stamped a week before the newest one would be passed over.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.json(f"{escape_glob(root)}/{{{','.join(map(escape_glob, folders))}}}")
+    # A stream takes a single path, so the folders become the alternatives of one pattern.
+    return reader.json(escape_glob(root) + "/{" + ",".join(map(escape_glob, folders)) + "}")
 
 
 def has_landed(spark: SparkSession, root: str, feed: Feed) -> bool:
@@ -107,7 +108,7 @@ def _under(root: str, paths: list[str]) -> list[str]:
 def _in_full_tasks(scan: DataFrame) -> DataFrame:
     """Merge the read tasks of a feed of tiny files, without a shuffle.
 
-    Spark counts each file as several megabytes and so gives a task only a few dozen. With one song to a
+    Spark adds a megabyte or more to each file's size and so gives a task few of them. With one song to a
     file, starting tasks and closing their output files would be most of the work.
     """
     return scan.coalesce(full_tasks(scan))

@@ -83,6 +83,13 @@ def test_answers_are_printed(lake, small_dir, capsys):
     assert "first_name" in capsys.readouterr().out
 
 
+def test_a_recommended_setting_can_be_overridden(spark, lake, settings):
+    name = "spark.sql.files.openCostInBytes"
+    settings(name, "8m")
+    run("--set", f"{name}=2m", "report", "decades", lake)
+    assert spark.conf.get(name) == "2m"
+
+
 def test_every_query_is_listed_with_one_line_of_purpose(capsys):
     run("queries")
     assert all(query.__doc__ for query in named_queries().values())

@@ -1,6 +1,7 @@
 """Finding and reading the feeds' files. The broken lines are made up for the tests."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PythonException
@@ -9,6 +10,7 @@ from playlake.functions.events import is_play
 from playlake.schemas import LOG_FEED, SONG_FEED
 from playlake.sources import archive, feeds
 from playlake.sources.listing import list_files
+from playlake.storage.location import Location
 from tests.compare import assert_rows, physical_plan
 from tests.samples import event, frame, json_lines, song, write_files
 
@@ -83,6 +85,13 @@ def test_an_absent_feed_is_empty_but_keeps_its_schema(spark, tree, file_limit):
     assert log.schema == LOG_FEED.schema and log.isEmpty()
 
 
+def test_a_file_system_that_arrow_cannot_reach_is_still_read(spark, tmp_path, caplog):
+    root = write_files(tmp_path, {"song_data/A/a.json": json_lines(song())})
+    with mock.patch.object(Location, "for_tasks", side_effect=OSError("unreachable")):
+        assert_rows(feeds.read_feed(spark, root, SONG_FEED).select("song_id"), [("S1",)])
+    assert "folders named like hidden files are skipped" in caplog.text
+
+
 def test_an_absent_root_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         feeds.read_feed(spark, str(tmp_path / "mistyped"), LOG_FEED)
