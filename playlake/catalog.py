@@ -1,23 +1,32 @@
 """The named queries: functions of a session and a data folder, kept in each package's `queries` module."""
 
 import importlib
-import importlib.util
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import playlake
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = (
+    "behaviour",
+    "estimates",
+    "graphs",
+    "maintenance",
+    "matching",
+    "models",
+    "plans",
+    "quality",
+    "reports",
+    "sources",
+    "star",
+    "streaming",
+)
+
 
 def named_queries() -> dict[str, Query]:
-    """Every public function of every `queries` module, by name."""
-    packages = [package.name for package in pkgutil.iter_modules(playlake.__path__) if package.ispkg]
-    candidates = [f"playlake.{package}.queries" for package in packages]
-    modules = [importlib.import_module(name) for name in candidates if importlib.util.find_spec(name)]
+    """Every public function of the song-play packages' `queries` modules, by name."""
+    modules = [importlib.import_module(f"playlake.{package}.queries") for package in PACKAGES]
     return {
         name: function
         for module in modules

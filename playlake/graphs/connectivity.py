@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         skips = lookup_join(parents.rows.select("node", "parent"), grandparents, ["parent"])
         offers = skips.unionByName(hooks, allowMissingColumns=True)
         best = offers.groupBy("node").agg(F.min("offer").alias("parent"), F.max("parent").alias("former"))
-        parents = scratch.measure(best, moved=F.count_if(F.col("parent") != F.col("former")))
+        earlier, parents = parents, scratch.measure(best, moved=F.count_if(F.col("parent") != F.col("former")))
+        scratch.release(earlier.rows)
+    scratch.release(edges)
     return parents.select("node", component="parent").rows
 
 

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from playlake.storage.location import NewFolder, escape_glob
 _FIELD_BYTES = 16
 
 _open_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="playlake-")
     if not context.getCheckpointDir():
@@ -61,11 +63,19 @@ def scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a frame that reads the result."""
     spark = rows.sparkSession
-    path = new_folder(spark, "rows").path
+    folder = new_folder(spark, "rows")
     # Nothing looks for a success marker here, and each one is a round trip to the file system.
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(path, mode="append", compression="snappy")
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    writer.parquet(folder.path, mode="append", compression="snappy")
+    stored = spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
+    _folders[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind frames that `materialize` returned, once nothing will read them again."""
+    for frame in frames:
+        _folders.pop(frame).remove()
 
 
 @dataclass(frozen=True)
