@@ -48,6 +48,8 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write one step's result to shared scratch space and let Spark drop the step's shuffle files at once.
 
     Later steps read only what was written, so a job needs the disk of its largest step, not of all steps.
+    Counts are stored before they are joined back for another reason too: adaptive execution splits a hot key of
+    a join over many tasks, but not if an aggregation on that key runs in the same stage.
     """
     settings = rows.sparkSession.conf
     earlier = settings.get(_SHUFFLE_CLEANUP)

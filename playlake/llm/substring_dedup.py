@@ -71,10 +71,10 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, max_anchor
 
 def _segments_with_shared_anchors(texts: DataFrame, window: int, choices: int) -> DataFrame:
     located = stored(texts.mapInArrow(partial(_locate, window=window, choices=choices), _LOCATED))
-    shared = located.groupBy("anchor").agg(F.sum("occurrences").alias("n")).where("n > 1")
+    shared = stored(located.groupBy("anchor").agg(F.sum("occurrences").alias("n")).where("n > 1").drop("n"))
     places = located.join(shared, "anchor", "left_semi").groupBy("key")
     wanted = stored(places.agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("segments")))
-    scratch.release(located)
+    scratch.release(located, shared)
     segments = _store_segments(texts.join(wanted, "key").mapInArrow(_cut, _SEGMENTS))
     scratch.release(wanted)
     return segments
