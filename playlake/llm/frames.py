@@ -18,7 +18,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def document_key() -> Column:
     """A key that sorts by `doc_id` and still tells documents apart where ids are null or repeated."""
     known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return F.struct(known_id.alias("id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    # With the very type that it has when read back from Parquet, a join on it needs no cast and no second shuffle.
+    return F.struct(known_id, F.xxhash64(text_or_empty())).cast(KEY_TYPE)
 
 
 def text_or_empty(name: str = "text") -> Column:

@@ -28,8 +28,8 @@ def link_sets(
 
     Any two sets are compared in at most one meeting, so links add up. They count documents, copies included.
     """
-    seats = stored(_seats(members.select("family", "key", "copies", "weight"), candidates, meeting_weight))
-    invited = texts.select("key", "bytes").dropDuplicates(["key"]).join(seats, "key")
+    seats = _seats(members.select("family", "key", "copies", "weight"), candidates, meeting_weight)
+    invited = texts.select("key", "bytes").join(seats, "key").dropDuplicates(["meeting", "key"])
     meetings = invited.repartition(shuffle_width(texts.sparkSession), "meeting")
     meetings = meetings.sortWithinPartitions("meeting", F.desc("hosting"), "key")
     decide = partial(_hold_meetings, similarity=similarity)
@@ -48,9 +48,12 @@ def _seats(members: DataFrame, candidates: DataFrame, meeting_weight: int) -> Da
     plans = everyone.groupBy("host").agg(
         F.count("*").alias("sets"), F.coalesce(F.ceil(guest_weight / meeting_weight), F.lit(1)).alias("turns")
     )
+    plans = stored(plans.where("sets > 1"))
     attended = F.when(hosting, F.sequence(F.lit(0), turns - 1)).otherwise(F.array(F.pmod(F.xxhash64("key"), turns)))
-    seats = everyone.join(plans.where("sets > 1"), "host").withColumn("turn", F.explode(attended))
-    return seats.select("key", "copies", hosting, "turn", F.xxhash64("host", "turn").alias("meeting"))
+    seats = everyone.join(plans, "host").withColumn("turn", F.explode(attended))
+    seats = stored(seats.select("key", "copies", hosting, "turn", F.xxhash64("host", "turn").alias("meeting")))
+    scratch.release(plans)
+    return seats
 
 
 def _hold_meetings(batches: Batches, similarity: Similarity) -> Batches:

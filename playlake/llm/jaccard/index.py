@@ -32,7 +32,7 @@ def candidate_families(members: DataFrame, similarity: Similarity, band_entries:
             F.min(size).alias("size"), F.max(similarity.largest_partner(size, F.col("at"))).alias("reach")
         )
     )
-    shared = entries.groupBy("shingle").count().where("count > 1")
+    shared = stored(entries.groupBy("shingle").count().where("count > 1"))
     bands = F.ceil(F.col("count") / band_entries)
     tiled = entries.join(shared, "shingle").select(
         *entries.columns,
@@ -46,7 +46,7 @@ def candidate_families(members: DataFrame, similarity: Similarity, band_entries:
     )
     witnessed = met.groupBy("host", "guest").agg((F.count("*") >= similarity.witnesses(F.min(size))).alias("enough"))
     candidates = stored(witnessed.where("enough").drop("enough"))
-    scratch.release(entries)
+    scratch.release(entries, shared)
     return candidates
 
 

@@ -53,7 +53,8 @@ def _classes(docs: DataFrame, similarity: Similarity, group_size: int) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), document_key().alias("key"), text_bytes().alias("bytes"))
     documents = profiles(texts, similarity)
     members = _families(documents.where("size > 0"), group_size * _LEAST_WEIGHT)
-    candidates = candidate_families(members, similarity, group_size)
+    prefixes = documents.select("key", "prefix").dropDuplicates(["key"])
+    candidates = candidate_families(members.join(prefixes, "key"), similarity, group_size)
     linked = link_sets(members, candidates, texts, similarity, group_size * _LEAST_WEIGHT)
     scratch.release(candidates)
     edges = linked.where("key != root").selectExpr("key AS src", "root AS dst")
@@ -73,14 +74,14 @@ def _families(documents: DataFrame, family_weight: int) -> DataFrame:
             F.min("key").alias("key"),
             F.count("*").alias("copies"),
             F.greatest(F.max("n_bytes"), F.lit(_LEAST_WEIGHT)).alias("weight"),
-            *(F.first(name).alias(name) for name in ("size", "seed", "prefix")),
+            *(F.first(name).alias(name) for name in ("size", "seed")),
         )
     )
-    totals = sets.groupBy("seed").agg(F.sum("weight").alias("total"))
+    totals = stored(sets.groupBy("seed").agg(F.sum("weight").alias("total")))
     parts = F.ceil(F.col("total") / family_weight)
     name = F.xxhash64("seed", F.pmod(F.xxhash64("digest"), parts))
     # A heavier family gets a larger id and so becomes the host: the lighter one travels.
     family = F.shiftleft(F.floor(F.log2(F.col("total") / parts)), 56) + F.shiftrightunsigned(name, 8)
     members = stored(sets.join(totals, "seed").withColumn("family", family).drop("seed", "total"))
-    scratch.release(sets)
+    scratch.release(sets, totals)
     return members
