@@ -9,6 +9,16 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
+# The odd 64-bit number nearest to the golden ratio's fraction, which spreads bits well.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers with their bits stirred; different numbers stay different."""
+    values = values * MULTIPLIER
+    values ^= values >> np.uint64(29)
+    return values
+
 
 def run_starts(values: np.ndarray) -> np.ndarray:
     """True where a value differs from the one before it."""

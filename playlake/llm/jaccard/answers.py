@@ -5,6 +5,7 @@ computed once, for the family's typical set; each member's follow from the few s
 """
 
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm.batches import Batches, runs, whole_groups
 from playlake.llm.frames import KEY_TYPE, stored
-from playlake.llm.jaccard.shingles import Similarity, shingle_set
+from playlake.llm.jaccard.shingles import Similarity, shingle_sets
 from playlake.session import shuffle_width
 from playlake.storage import scratch
 
@@ -60,10 +61,11 @@ def _hold_meetings(batches: Batches, similarity: Similarity) -> Batches:
     share, whole = similarity.ratio
     for batch in whole_groups(batches, "meeting"):
         hosting = batch["hosting"].to_numpy(zero_copy_only=False)
-        copies, turn, texts = batch["copies"].to_numpy(), batch["turn"].to_numpy(), batch["bytes"]
+        copies, turn = batch["copies"].to_numpy(), batch["turn"].to_numpy()
+        all_sets = shingle_sets(batch["bytes"], similarity.words)
         roots, links = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
         for seats in runs(batch["meeting"].to_numpy()):
-            sets = [shingle_set(text, similarity.words) for text in texts[seats].to_pylist()]
+            sets = list(islice(all_sets, seats.stop - seats.start))
             hosts, sizes = np.count_nonzero(hosting[seats]), np.array([len(one) for one in sets])
             linked = derive_overlaps(sets, hosts) * (share + whole) >= share * (sizes[:hosts, None] + sizes)
             # Members of the family are compared with each other once, in its first meeting.

@@ -4,8 +4,10 @@ The join is exact under any order, and fast when rare shingles come first. The m
 counted and put last. Among the rest the longest come first, since long words are rare words.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from playlake.llm.batches import Batches, byte_lengths, portions, run_starts
+from playlake.llm.batches import MULTIPLIER, Batches, byte_lengths, mixed, portions, run_starts
 from playlake.llm.frames import KEY_TYPE, stored
 from playlake.storage import scratch
 
@@ -24,11 +26,11 @@ MAX_FREQUENT = 1 << 20
 # A task counts shingles over so much text at a time, and reports those that it finds in so many documents.
 _CENSUS_BYTES, _CENSUS_DOCUMENTS = 16 << 20, 3
 
-_BLOCK_BYTES = 2 << 20
+# Text profiled at once and hashed at once, and the length beyond which words are hashed one by one.
+_BLOCK_BYTES, _HASHED_BYTES, _SHORT_WORD_BYTES = 2 << 20, 1 << 16, 32
 
 # A shingle is a number whose top bits fall with its length, up to this length, above a hash of this many bits.
 _LONGEST, _HASH_BITS = 63, 57
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # For every so many shingles that two sets must share, their prefixes must show one more in common.
 _WITNESS_STRIDE = 40
@@ -71,21 +73,43 @@ class Similarity:
         return _quotient(best_overlap * (share + whole), share) - size
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The distinct shingles of a text as sorted numbers, longest first. Fewer words than `width` are one shingle."""
-    words = text.lower().split()
-    if not words:
-        return np.empty(0, np.int64)
-    width = min(width, len(words))
-    count = len(words) - width + 1
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    mixed, length = hashes[:count], lengths[:count]
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text as sorted numbers, longest first. Fewer words than `width` are one."""
+    for block in portions(byte_lengths(texts), _HASHED_BYTES):
+        values = texts[block].to_pylist()
+        starts, lengths, hashes = _words(b" ".join([b"", *values, b" " * 8]).lower())
+        shingles = _shingles(lengths, hashes, width)
+        edges = np.searchsorted(starts, np.cumsum([0, *(len(value) + 1 for value in values)]))
+        for first, stop in pairwise(edges.tolist()):
+            if stop - first >= width:
+                own = np.sort(shingles[first : stop - width + 1])
+                yield own[run_starts(own)]
+            else:
+                yield _shingles(lengths[first:stop], hashes[first:stop], max(stop - first, 1))
+
+
+def _words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, length and hash of each word in bytes that begin with a space and end with eight."""
+    codes = np.frombuffer(data, np.uint8)
+    changes = np.flatnonzero(run_starts((codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))))
+    starts, lengths = changes[1::2], changes[2::2] - changes[1::2]
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes, unread = lengths.view(np.uint64) * MULTIPLIER, np.arange(len(starts))
+    for read in range(0, _SHORT_WORD_BYTES, 8):
+        surplus_bits = 8 * np.maximum(read + 8 - lengths[unread], 0).view(np.uint64)
+        hashes[unread] = mixed(mixed(hashes[unread] ^ eight_bytes[starts[unread] + read] << surplus_bits))
+        unread = unread[lengths[unread] > read + 8]
+    for word in unread:
+        hashes[word] = xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return starts, lengths, hashes
+
+
+def _shingles(lengths: np.ndarray, hashes: np.ndarray, width: int) -> np.ndarray:
+    count = max(len(hashes) - width + 1, 0)
+    joined, length = hashes[:count], lengths[:count]
     for step in range(1, width):
-        mixed, length = mixed * _MULTIPLIER + hashes[step : step + count], length + lengths[step : step + count]
-    shingles = np.maximum(_LONGEST - length, 0) << _HASH_BITS | (mixed >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-    shingles.sort()
-    return shingles[run_starts(shingles)]
+        joined, length = joined * MULTIPLIER + hashes[step : step + count], length + lengths[step : step + count]
+    return np.maximum(_LONGEST - length, 0) << _HASH_BITS | (joined >> np.uint64(64 - _HASH_BITS)).view(np.int64)
 
 
 def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -109,8 +133,7 @@ def _profile_block(
     block: pa.RecordBatch, similarity: Similarity, frequent: np.ndarray, levels: np.ndarray
 ) -> pa.RecordBatch:
     sizes, digests, seeds, prefixes = [], [], [], []
-    for text in block["bytes"].to_pylist():
-        shingles = shingle_set(text, similarity.words)
+    for shingles in shingle_sets(block["bytes"], similarity.words):
         places = np.searchsorted(frequent, shingles)
         level = levels[places] * (frequent[places] == shingles)
         # Taken from the larger part, so boilerplate does not gather strangers and edits do not scatter copies.
@@ -142,7 +165,7 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
 def _census(batches: Batches, width: int) -> Batches:
     for batch in batches:
         for block in portions(byte_lengths(batch["bytes"]), _CENSUS_BYTES):
-            shingles = np.concatenate([shingle_set(text.as_py(), width) for text in batch["bytes"][block]])
+            shingles = np.concatenate(list(shingle_sets(batch["bytes"][block], width)))
             shingles.sort()
             skipped = _CENSUS_DOCUMENTS - 1
             recurring = shingles[skipped:][shingles[skipped:] == shingles[:-skipped]]

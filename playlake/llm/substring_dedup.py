@@ -14,7 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.batches import Batches, byte_lengths, joined_bytes, portions, ranges, run_starts, whole_groups
+from playlake.llm.batches import (
+    MULTIPLIER,
+    Batches,
+    byte_lengths,
+    joined_bytes,
+    mixed,
+    portions,
+    ranges,
+    run_starts,
+    whole_groups,
+)
 from playlake.llm.frames import KEY_TYPE, document_key, stored, text_bytes
 from playlake.llm.suffixes import BlockwiseSorter
 from playlake.storage import scratch
@@ -29,7 +39,6 @@ _NARROWING = 6
 _PIECE_WINDOWS, _BLOCK_BYTES, _BUCKET_SUFFIXES = 1 << 15, 1 << 20, 1 << 14
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _LOCATED = f"key {KEY_TYPE}, start int, size int, anchor long, occurrences int"
 _SEGMENTS = f"key {KEY_TYPE}, start int, anchor long, bytes binary"
@@ -95,20 +104,14 @@ def _repeats(segments: DataFrame, window: int) -> DataFrame:
     return placed.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = values * _MULTIPLIER
-    values ^= values >> np.uint64(29)
-    return values
-
-
 def _string_hashes(data: bytes, length: int) -> np.ndarray:
     """The hash of the string of `length` bytes at each position, built from those of its two halves."""
     covered = 8 if length >= 8 else 1
     hashes = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,)).astype(np.uint64)
     while covered < length:
         step = min(covered, length - covered)
-        hashes, covered = _mixed(hashes[:-step]) * _MULTIPLIER + hashes[step:], covered + step
-    return _mixed(hashes)
+        hashes, covered = mixed(hashes[:-step]) * MULTIPLIER + hashes[step:], covered + step
+    return mixed(hashes)
 
 
 def _place_of_least(hashes: np.ndarray, choices: int) -> np.ndarray:
