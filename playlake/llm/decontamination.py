@@ -10,14 +10,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.frames import bind, document_key, spare_name, stored, text_or_empty
+from playlake.llm.frames import bind, document_key, sift, spare_name, stored, text_or_empty
 from playlake.storage import scratch
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# The sieve of benchmark seeds has at most two to this power rows of 64 bits, however large the benchmark.
-_SIEVE_BITS = 20
-
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -88,7 +85,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         "seed", F.col("id").alias("item_id"), around.alias("theirs"), needed.alias("needed")
     )
     tests = stored(tests.groupBy("seed", "theirs", "needed").agg(F.collect_set("item_id").alias("item_ids")))
-    training = _sift(_seeds(docs, document_key(), seeds), tests).select("id", "at", "seed", around.alias("ours"))
+    training = sift(_seeds(docs, document_key(), seeds), tests, "seed").select("id", "at", "seed", around.alias("ours"))
     hits = training.join(tests, "seed").select("id", "item_ids", F.explode(_verified(seeds)).alias("span"))
     found = hits.groupBy(F.col("id").alias("key")).agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
@@ -112,15 +109,6 @@ def _seeds(rows: DataFrame, row_id: Column, seeds: SpacedSeeds) -> DataFrame:
     return places.select("*", F.explode(F.array(*hashes)).alias("seed"))
 
 
-def _sift(training: DataFrame, tests: DataFrame) -> DataFrame:
-    """Drop, where they are made, the training seeds that a bitmap of the benchmark's seeds rules out."""
-    slot = F.shiftrightunsigned("seed", 64 - _SIEVE_BITS)
-    bit = F.expr("shiftleft(1L, int(seed & 63))")
-    sieve = tests.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
-    may_hit = (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return training.join(F.broadcast(sieve), may_hit, "left_semi")
-
-
 def _verified(seeds: SpacedSeeds) -> Column:
     """The span of words that a hit's matching windows cover, as an array of one; null if none matches."""
     at, needed = F.col("at"), F.col("needed")

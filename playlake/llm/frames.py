@@ -12,6 +12,9 @@ KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 # Stands in for a null id, so that a document with an id is always preferred to one without.
 NO_ID = 2**63 - 1
 
+# A sieve has at most two to this power rows of 64 bits, however many values it stands for.
+_SIEVE_BITS = 20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,6 +48,13 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def sift(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """Ahead of a join, drop where they lie the rows that a fixed-size bitmap of the `wanted` values rules out."""
+    slot, bit = F.expr(f"xxhash64({on}) >>> {64 - _SIEVE_BITS}"), F.expr(f"1L << int(xxhash64({on}) & 63)")
+    sieve = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write one step's result to shared scratch space and let Spark drop the step's shuffle files at once.
 
