@@ -15,7 +15,12 @@ NO_ID = 2**63 - 1
 # A sieve has at most two to this power rows of 64 bits, however many values it stands for.
 _SIEVE_BITS = 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a step is stored. Results do not depend on them.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
 
 
 def document_key() -> Column:
@@ -63,11 +68,11 @@ def stored(rows: DataFrame) -> DataFrame:
     a join over many tasks, but not if an aggregation on that key runs in the same stage.
     """
     settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    if earlier == "true":
-        return scratch.materialize(rows)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    earlier = {name: value for name in _STEP_SETTINGS if (value := settings.get(name)) != _STEP_SETTINGS[name]}
     try:
+        for name in earlier:
+            settings.set(name, _STEP_SETTINGS[name])
         return scratch.materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
+        for name, value in earlier.items():
+            settings.set(name, value)

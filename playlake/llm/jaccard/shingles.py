@@ -23,8 +23,8 @@ from playlake.storage import scratch
 # The most shingles whose frequency is sent to the tasks.
 MAX_FREQUENT = 1 << 20
 
-# A task counts shingles over so much text at a time, and reports those that it finds in so many documents.
-_CENSUS_BYTES, _CENSUS_DOCUMENTS = 16 << 20, 3
+# A task counts so many shingles at a time, and reports those that it finds in so many documents.
+_CENSUS_SHINGLES, _CENSUS_DOCUMENTS = 1 << 21, 3
 
 # Text profiled at once and hashed at once, and the length beyond which words are hashed one by one.
 _BLOCK_BYTES, _HASHED_BYTES, _SHORT_WORD_BYTES = 2 << 20, 1 << 16, 32
@@ -163,11 +163,13 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
 
 
 def _census(batches: Batches, width: int) -> Batches:
-    for batch in batches:
-        for block in portions(byte_lengths(batch["bytes"]), _CENSUS_BYTES):
-            shingles = np.concatenate(list(shingle_sets(batch["bytes"][block], width)))
-            shingles.sort()
-            skipped = _CENSUS_DOCUMENTS - 1
-            recurring = shingles[skipped:][shingles[skipped:] == shingles[:-skipped]]
-            common, counts = np.unique(recurring, return_counts=True)
-            yield pa.record_batch([common, counts + skipped], ["shingle", "documents"])
+    sets, skipped = (one for batch in batches for one in shingle_sets(batch["bytes"], width)), _CENSUS_DOCUMENTS - 1
+    for first in sets:
+        held, count = [first], len(first)
+        while count < _CENSUS_SHINGLES and (following := next(sets, None)) is not None:
+            held.append(following)
+            count += len(following)
+        shingles = np.concatenate(held)
+        shingles.sort()
+        common, counts = np.unique(shingles[skipped:][shingles[skipped:] == shingles[:-skipped]], return_counts=True)
+        yield pa.record_batch([common, counts + skipped], ["shingle", "documents"])

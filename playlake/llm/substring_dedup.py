@@ -36,7 +36,7 @@ _ANCHOR_BYTES = 64
 _NARROWING = 6
 
 # Windows hashed at once, bytes in a block, and suffixes sorted at once.
-_PIECE_WINDOWS, _BLOCK_BYTES, _BUCKET_SUFFIXES = 1 << 15, 1 << 20, 1 << 14
+_PIECE_WINDOWS, _BLOCK_BYTES, _BUCKET_SUFFIXES = 1 << 15, 1 << 18, 1 << 14
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -159,7 +159,8 @@ def _ints(values: np.ndarray) -> pa.Array:
 
 def _locate(batches: Batches, window: int, choices: int) -> Batches:
     for batch in batches:
-        for row, start, size, anchor, occurrences in _segment(batch["bytes"], window, choices):
+        if parts := list(_segment(batch["bytes"], window, choices)):
+            row, start, size, anchor, occurrences = map(np.concatenate, zip(*parts))
             columns = [batch["key"].take(row), _ints(start), _ints(size), anchor, _ints(occurrences)]
             yield pa.record_batch(columns, ["key", "start", "size", "anchor", "occurrences"])
 
@@ -188,7 +189,12 @@ def _split(batches: Batches, window: int, choices: int) -> Batches:
 
 
 def _sort_blocks(batches: Batches, window: int) -> Batches:
-    for batch in whole_groups(batches, "anchor"):
+    for whole in whole_groups(batches, "anchor"):
+        # Copies of a segment that has its anchor to itself tie in every suffix, so there is nothing to sort.
+        opens = run_starts(whole["anchor"].to_numpy())
+        all_tied = opens & np.roll(opens, -1) & (whole["copies"].to_numpy() > 1)
+        tied, batch = whole.filter(all_tied), whole.filter(~all_tied)
+        yield _span_batch(tied["digest"], np.zeros(len(tied), np.int64), byte_lengths(tied["bytes"]))
         groups = np.append(np.flatnonzero(run_starts(batch["anchor"].to_numpy())), len(batch))
         for part in portions(np.add.reduceat(byte_lengths(batch["bytes"]), groups[:-1]), _BLOCK_BYTES):
             yield _repeated_windows(batch[groups[part.start] : groups[part.stop]], window)
@@ -209,8 +215,11 @@ def _repeated_windows(block: pa.RecordBatch, window: int) -> pa.RecordBatch:
     first = np.flatnonzero(run_starts(segment) | run_starts(starts - np.arange(len(starts))))
     begins = starts[first] - edges[segment[first]]
     ends = begins + np.diff(first, append=len(starts)) + window - 1
-    columns = [block["digest"].take(segment[first]), _ints(begins), _ints(ends)]
-    return pa.record_batch(columns, ["digest", "first", "last"])
+    return _span_batch(block["digest"].take(segment[first]), begins, ends)
+
+
+def _span_batch(digests: pa.Array, begins: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([digests, _ints(begins), _ints(ends)], ["digest", "first", "last"])
 
 
 def _remove(batches: Batches) -> Batches:
