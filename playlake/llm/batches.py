@@ -57,6 +57,12 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
 
 
+def cut_bytes(data: bytes | np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive binary values of these sizes, not copied."""
+    edges = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, edges.buffers()[1], pa.py_buffer(data)])
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
     """Cut batches that are sorted by a number column anew, so that no group of equal numbers is split."""
     held = []

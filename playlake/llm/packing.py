@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from playlake.llm.batches import Batches, byte_lengths, portions, ranges
+from playlake.llm.batches import Batches, byte_lengths, cut_bytes, portions, ranges
 from playlake.llm.frames import stored, text_or_empty
 from playlake.llm.vocabulary import BLOCK_BYTES, Vocabulary
 
@@ -42,9 +42,7 @@ def _cut_block(doc_ids: pa.Array, encoded: pa.LargeListArray, end_id: int, capac
     row, piece = ranges(0, counts)
     end = totals[row] - (counts[row] - 1 - piece) * capacity
     length = np.minimum(end, capacity)
-    edges = (ids.itemsize * np.append(0, np.cumsum(length))).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
-    columns = [doc_ids.take(row), piece.astype(np.int32), end - length, length, packed]
+    columns = [doc_ids.take(row), piece.astype(np.int32), end - length, length, cut_bytes(ids, ids.itemsize * length)]
     return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
 
 

@@ -18,6 +18,7 @@ from playlake.llm.batches import (
     MULTIPLIER,
     Batches,
     byte_lengths,
+    cut_bytes,
     joined_bytes,
     mixed,
     portions,
@@ -131,7 +132,7 @@ def _segment(texts: pa.Array, window: int, choices: int) -> Iterator[tuple[np.nd
     skipped = numbers * _PIECE_WINDOWS
     sizes = np.minimum(windows[rows] - skipped, _PIECE_WINDOWS) + window - 1
     for part in portions(sizes, _PIECE_WINDOWS):
-        joined = b"".join(_slices(data, edges[rows[part]] + skipped[part], sizes[part]))
+        joined = _gather(data, edges[rows[part]] + skipped[part], sizes[part])
         ends = np.cumsum(sizes[part])
         begins = ends - sizes[part]
         hashes = _string_hashes(joined, window - choices + 1)
@@ -148,9 +149,9 @@ def _segment(texts: pa.Array, window: int, choices: int) -> Iterator[tuple[np.nd
         yield rows[part][piece], at - begins[piece] + skipped[part][piece], size, anchor[first], occurrences
 
 
-def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[memoryview]:
+def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> bytes:
     view = memoryview(data)
-    return [view[start : start + size] for start, size in zip(starts.tolist(), sizes.tolist())]
+    return b"".join([view[start : start + size] for start, size in zip(starts.tolist(), sizes.tolist())])
 
 
 def _ints(values: np.ndarray) -> pa.Array:
@@ -165,9 +166,8 @@ def _locate(batches: Batches, window: int, choices: int) -> Batches:
             yield pa.record_batch(columns, ["key", "start", "size", "anchor", "occurrences"])
 
 
-def _segment_batch(keys: pa.Array, start: np.ndarray, anchor: np.ndarray, pieces: list[memoryview]) -> pa.RecordBatch:
-    columns = [keys, _ints(start), anchor, pa.array(pieces, pa.binary())]
-    return pa.record_batch(columns, ["key", "start", "anchor", "bytes"])
+def _segment_batch(keys: pa.Array, start: np.ndarray, anchor: np.ndarray, pieces: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch([keys, _ints(start), anchor, pieces], ["key", "start", "anchor", "bytes"])
 
 
 def _cut(batches: Batches) -> Batches:
@@ -176,7 +176,7 @@ def _cut(batches: Batches) -> Batches:
         row = batch["segments"].value_parent_indices().to_numpy()
         start, size, anchor = (field.to_numpy() for field in batch["segments"].flatten().flatten())
         for part in portions(size, _BLOCK_BYTES):
-            pieces = _slices(data, edges[row[part]] + start[part], size[part])
+            pieces = cut_bytes(_gather(data, edges[row[part]] + start[part], size[part]), size[part])
             yield _segment_batch(batch["key"].take(row[part]), start[part], anchor[part], pieces)
 
 
@@ -184,7 +184,7 @@ def _split(batches: Batches, window: int, choices: int) -> Batches:
     for batch in batches:
         data, edges = joined_bytes(batch["bytes"])
         for row, start, size, anchor, _ in _segment(batch["bytes"], window, choices):
-            pieces = _slices(data, edges[row] + start, size)
+            pieces = cut_bytes(_gather(data, edges[row] + start, size), size)
             yield _segment_batch(batch["key"].take(row), batch["start"].to_numpy()[row] + start, anchor, pieces)
 
 
@@ -236,6 +236,6 @@ def _remove(batches: Batches) -> Batches:
         spans_before = np.searchsorted(row, np.arange(len(edges)))
         kept_edges = edges - np.append(0, np.cumsum(end - start))[spans_before]
         spans = pa.StructArray.from_arrays([_ints(start), _ints(end)], ["start", "end"])
-        kept = pa.array(_slices(data[keep], kept_edges[:-1], np.diff(kept_edges)), pa.binary())
+        kept = cut_bytes(data[keep], np.diff(kept_edges))
         columns = [batch["doc_id"], np.diff(edges), pa.ListArray.from_arrays(_ints(spans_before), spans), kept]
         yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
