@@ -22,38 +22,39 @@ _WEEK_HOURS = 7 * 24
 # The share of the past weeks' trend that is expected to go on.
 _TREND_KEPT = 0.5
 
-# An hour counts for at most this many times a busy one, so that a single burst is not learned as a habit.
+# An hour with more than this many times the plays of a busy one is suspect, and the more so the further it lies out.
 _BURST_FACTOR = 3
 
 
-def forecast_plays(log: DataFrame, cutoff: datetime, days: int = 14, training_weeks: int = 8) -> Evaluated:
-    """Actual and forecast plays per level and hour for `days` from `cutoff`, learned from the weeks before.
+def forecast_plays(log: DataFrame, cutoff: datetime, days: int = 14, half_life_weeks: float = 3) -> Evaluated:
+    """Actual and forecast plays per level and hour for `days` from `cutoff`, learned from every play before it.
 
-    The metrics are the root mean squared errors of the model and of repeating the last week.
+    A week weighs half as much as one `half_life_weeks` later. All means are robust ones, whose weights fall with
+    the square of an outlier's size, so that a single burst is not learned as a habit. The metrics are the root
+    mean squared errors of the model and of repeating the last week.
     """
     cutoff_ms = utc.epoch_ms(cutoff)
-    hours = _hourly_plays(log, cutoff_ms, -training_weeks * _WEEK_HOURS, days * 24)
+    hours = _hourly_plays(log, cutoff_ms, days * 24)
     hour, plays = F.col("hour"), F.col("plays")
+    week = F.floor(hour / _WEEK_HOURS)
 
-    # From here on there is one row per level and hour of those weeks, so the windows are small.
-    level = Window.partitionBy("level")
-    ceiling = _BURST_FACTOR * F.percentile(F.when((hour < 0) & (plays > 0), plays), 0.95).over(level)
-    hours, known = hours.withColumn("known", F.when(hour < 0, F.least(plays, ceiling))), F.col("known")
+    # From here on there is one row per level and hour, so the calendar bounds the windows.
+    busy = F.percentile(F.when((hour < 0) & (plays > 0), plays), 0.95).over(Window.partitionBy("level"))
+    trust = F.pow(F.least(F.try_divide(_BURST_FACTOR * busy, plays), F.lit(1.0)), 2)
+    hours = hours.withColumn("weight", F.when(hour < 0, trust * F.pow(2, week / half_life_weeks)))
 
-    weekday = Window.partitionBy("level", F.pmod(F.floor(hour / 24), F.lit(7)))
-    hour_of_day = Window.partitionBy("level", F.pmod(hour, F.lit(24)))
-    hour_of_week = Window.partitionBy("level", F.pmod(hour, F.lit(_WEEK_HOURS)))
-    mean = F.avg(known).over(level)
-    season = F.try_divide(F.avg(known).over(weekday) * F.avg(known).over(hour_of_day), mean * mean)
+    def average(value: Column, *within: Column) -> Column:
+        group = Window.partitionBy("level", *within)
+        return F.try_divide(F.sum(F.col("weight") * value).over(group), F.sum("weight").over(group))
 
-    # Weeks before a level's first play are not a time of no demand, and stay out of the trend.
-    week = F.floor(hour / _WEEK_HOURS)
-    hours = hours.withColumn("first_week", F.min(F.when(known > 0, week)).over(level))
-    fitted = F.when(week >= F.col("first_week"), known)
-    slope = F.zeroifnull(F.regr_slope(fitted, week).over(level))
-    weeks_on = -1 - F.regr_avgx(fitted, week).over(level) + _TREND_KEPT * (week + 1)
-    volume = F.avg(fitted).over(level) + slope * weeks_on
+    mean, middle = average(plays), average(week)
+    weekday, hour_of_day = F.pmod(F.floor(hour / 24), F.lit(7)), F.pmod(hour, F.lit(24))
+    season = F.try_divide(average(plays, weekday) * average(plays, hour_of_day), mean * mean)
+    # Adding one to the weeks' variance keeps a short history from giving a steep trend.
+    slope = (average(week * plays) - middle * mean) / (average(week * week) - middle * middle + 1)
+    volume = mean + slope * (-1 - middle + _TREND_KEPT * (week + 1))
 
+    hour_of_week = Window.partitionBy("level", F.pmod(hour, F.lit(_WEEK_HOURS)))
     forecasts = hours.select(
         "level",
         hour,
@@ -68,14 +69,21 @@ def forecast_plays(log: DataFrame, cutoff: datetime, days: int = 14, training_we
     return Evaluated(scored.rows.drop("hour", "last_week"), scored.totals)
 
 
-def _hourly_plays(log: DataFrame, cutoff_ms: int, first_hour: int, end_hour: int) -> DataFrame:
-    """Distinct plays for every level and `hour`, counted from the cutoff, zeros included."""
-    in_range = F.col("ts").between(cutoff_ms + first_hour * utc.HOUR_MS, cutoff_ms + end_hour * utc.HOUR_MS - 1)
+def _hourly_plays(log: DataFrame, cutoff_ms: int, end_hour: int) -> DataFrame:
+    """Distinct plays per level and `hour`, counted from the cutoff.
+
+    Zeros are filled in from the last week on and in each earlier week with a play. Other weeks are gaps in the
+    log, so a stray play in 1970 adds one week and not fifty years.
+    """
+    in_range = utc.is_time("ts") & (F.col("ts") < cutoff_ms + end_hour * utc.HOUR_MS)
     plays = log.where(is_play() & F.col("level").isin(*LEVELS) & in_range).distinct()
-    counts = plays.groupBy("level", F.floor((F.col("ts") - cutoff_ms) / utc.HOUR_MS).alias("hour")).count()
-    hours = log.sparkSession.range(first_hour, end_hour, numPartitions=1)
-    grid = hours.select(F.explode(F.lit(list(LEVELS))).alias("level"), F.col("id").alias("hour"))
-    return grid.join(counts, ["level", "hour"], "left").select("level", "hour", F.zeroifnull("count").alias("plays"))
+    hour = F.floor((F.col("ts") - cutoff_ms) / utc.HOUR_MS).alias("hour")
+    counts = scratch.materialize(plays.groupBy("level", hour).count())
+    weeks = counts.where("hour < 0").selectExpr("level", f"hour - pmod(hour, {_WEEK_HOURS}) AS first").distinct()
+    past = weeks.select("level", F.explode(F.sequence("first", F.col("first") + _WEEK_HOURS - 1)).alias("hour"))
+    recent = log.sparkSession.range(-_WEEK_HOURS, end_hour, numPartitions=1)
+    grid = past.union(recent.select(F.explode(F.lit(list(LEVELS))), "id"))
+    return grid.unionByName(counts, True).groupBy("level", "hour").agg(F.zeroifnull(F.sum("count")).alias("plays"))
 
 
 def _rmse(forecast: str) -> Column:

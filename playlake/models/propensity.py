@@ -2,7 +2,8 @@
 
 A snapshot describes each listener at one moment by what they did before it, and labels them by what
 they did after. A logistic regression learns from snapshots whose four weeks had ended by the cutoff,
-and scores the snapshot at the cutoff itself.
+and scores the snapshot at the cutoff itself. Features draw on a listener's whole history. The parameter
+`snapshots` bounds the labelled rows: each listener gives one for each of so many moments, a fortnight apart.
 """
 
 from datetime import datetime
@@ -20,34 +21,32 @@ from playlake.storage import scratch
 
 HORIZON_DAYS = 28
 
-# Activity is summed over these many days before a snapshot.
-_LOOKBACK_DAYS = (7, HORIZON_DAYS, 84)
+# Activity is summed over these many days before a snapshot; the last span reaches back to the year 1.
+_LOOKBACK_DAYS = (7, HORIZON_DAYS, 84, (utc.LAST_MS - utc.FIRST_MS) // utc.DAY_MS + 1)
 
-# Training snapshots, in days from the cutoff.
-_TRAINING_DAYS = tuple(-HORIZON_DAYS - 14 * step for step in range(5))
+SNAPSHOT_SPACING_DAYS = 14
 
 _SIGNALS = ("plays", "play_days", "free", "paid", "upgrade_views", "upgrades", "downgrade_views", "errors")
 
 
-def predict_churn(log: DataFrame, cutoff: datetime) -> Evaluated:
+def predict_churn(log: DataFrame, cutoff: datetime, snapshots: int = 5) -> Evaluated:
     """Listeners who played in the four weeks before `cutoff`: whether they then `churned`, and their `risk`."""
     is_active = F.col(f"plays_{HORIZON_DAYS}") > 0
-    result = _learn(_snapshots(log, cutoff).where(is_active), F.col("later_plays") == 0)
+    result = _learn(_snapshots(log, cutoff, snapshots).where(is_active), F.col("later_plays") == 0)
     return Evaluated(result.rows.toDF("user_id", "churned", "risk"), result.metrics)
 
 
-def predict_upgrade(log: DataFrame, cutoff: datetime) -> Evaluated:
+def predict_upgrade(log: DataFrame, cutoff: datetime, snapshots: int = 5) -> Evaluated:
     """Listeners who were only free in those four weeks: whether they then `upgraded`, and their `propensity`."""
     is_free = (F.col(f"free_{HORIZON_DAYS}") > 0) & (F.col(f"paid_{HORIZON_DAYS}") == 0)
-    result = _learn(_snapshots(log, cutoff).where(is_free), F.col("later_upgrades") > 0)
+    result = _learn(_snapshots(log, cutoff, snapshots).where(is_free), F.col("later_upgrades") > 0)
     return Evaluated(result.rows.toDF("user_id", "upgraded", "propensity"), result.metrics)
 
 
 def _daily_activity(log: DataFrame, cutoff: datetime) -> DataFrame:
     """The signals per listener and `day`, where day 0 starts at the cutoff."""
     cutoff_ms = utc.epoch_ms(cutoff)
-    first_ms = cutoff_ms + (min(_TRAINING_DAYS) - max(_LOOKBACK_DAYS)) * utc.DAY_MS
-    events = log.where(is_listener() & F.col("ts").between(first_ms, cutoff_ms + HORIZON_DAYS * utc.DAY_MS - 1))
+    events = log.where(is_listener() & utc.is_time("ts") & (F.col("ts") < cutoff_ms + HORIZON_DAYS * utc.DAY_MS))
     page, level = F.col("page"), F.col("level")
     day = F.floor((F.col("ts") - cutoff_ms) / utc.DAY_MS)
     return events.groupBy(F.col("userId").alias("user_id"), day.alias("day")).agg(
@@ -62,11 +61,12 @@ def _daily_activity(log: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def _snapshots(log: DataFrame, cutoff: datetime) -> DataFrame:
+def _snapshots(log: DataFrame, cutoff: datetime, training: int) -> DataFrame:
     """Per listener and `snapshot` day: the signals summed over each lookback, and what came later."""
-    days = _daily_activity(log, cutoff).withColumn("snapshot", F.explode(F.lit([0, *_TRAINING_DAYS])))
+    moments = [0, *(-HORIZON_DAYS - SNAPSHOT_SPACING_DAYS * step for step in range(training))]
+    days = _daily_activity(log, cutoff).withColumn("snapshot", F.explode(F.lit(moments)))
     aged = days.withColumn("age", F.col("snapshot") - F.col("day"))
-    in_view = aged.where(F.col("age").between(1 - HORIZON_DAYS, max(_LOOKBACK_DAYS)))
+    in_view = aged.where(F.col("age") > -HORIZON_DAYS)
     return in_view.groupBy("user_id", "snapshot").agg(
         *(
             F.expr(f"sum(if(age BETWEEN 1 AND {span}, {signal}, 0)) AS {signal}_{span}")

@@ -1,8 +1,9 @@
 """Recommending artists from where listening flows.
 
-A listener's score for an artist is how often they would be expected to move there from the artists they
-play. The model keeps each artist's strongest neighbours, so scoring grows with what a listener has
-played rather than with the catalog, and listeners are never paired with all artists.
+Every move from one artist to the next helps to sort the artists into communities. A listener's score for an
+artist is the number of artists they play in that community times the artist's share of its audience. Within a
+community all listeners thus rank artists alike, so the best are found at the head of its chart, exactly, and
+listeners are never paired with all artists.
 """
 
 from datetime import datetime
@@ -13,21 +14,18 @@ from pyspark.sql import functions as F
 from playlake.functions import utc
 from playlake.functions.events import is_listener, is_play
 from playlake.functions.nulls import present
-from playlake.graphs.artists import listening_flow
+from playlake.graphs.artists import communities
 from playlake.models.result import Evaluated
 from playlake.operators.joins import lookup_join
 from playlake.operators.ranking import number_rows, top_k
 from playlake.session import shuffle_width
 from playlake.storage import scratch
 
-# Added to an artist's moves, so that a few moves of a rare artist are not taken for a strong habit.
-_PRIOR_MOVES = 20
-
 # A listener who has played much of the catalog goes through the chart in stretches, on many tasks.
 _STRETCH_PLACES = 1024
 
 
-def recommend_artists(log: DataFrame, cutoff: datetime, size: int = 10, neighbours: int = 20) -> Evaluated:
+def recommend_artists(log: DataFrame, cutoff: datetime, size: int = 10) -> Evaluated:
     """For each listener, `size` artists they did not play before `cutoff`, fewer only if fewer exist.
 
     Popular artists fill the places that the model has no opinion on. The metrics count the hits, artists
@@ -42,9 +40,11 @@ def recommend_artists(log: DataFrame, cutoff: datetime, size: int = 10, neighbou
     )
     history = listened.where(F.col("plays") > 0).drop("is_hit")
 
-    links = lookup_join(history, _neighbours(plays.where(is_training), neighbours), ["artist"], "inner")
-    suggested = links.selectExpr("user_id", "neighbour AS artist", "plays * chance AS score")
-    offers = listened.unionByName(suggested, True).unionByName(_popular_enough(history, size), True)
+    genres = communities(plays.where(is_training)).select("artist", "community")
+    placed = scratch.materialize(lookup_join(history, genres, ["artist"], "inner"))
+    suggested = _chart_heads(placed, size).drop("chart_place")
+    popular = _chart_heads(history.withColumn("community", F.lit("all")), size).drop("score")
+    offers = listened.unionByName(suggested, True).unionByName(popular, True)
     options = offers.groupBy("user_id", "artist").agg(
         F.zeroifnull(F.sum("score")).alias("score"),
         F.min("chart_place").alias("chart_place"),
@@ -64,21 +64,19 @@ def recommend_artists(log: DataFrame, cutoff: datetime, size: int = 10, neighbou
     )
 
 
-def _neighbours(plays: DataFrame, count: int) -> DataFrame:
-    """Each artist's strongest neighbours, with the `chance` of a move between them, either way."""
-    both_ways = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("artist", "neighbour")
-    moves = listening_flow(plays).select(both_ways, "weight")
-    ties = scratch.materialize(moves.groupBy("artist", "neighbour").agg(F.sum("weight").alias("weight")))
-    totals = ties.groupBy("artist").agg((F.sum("weight") + _PRIOR_MOVES).alias("total"))
-    strongest = top_k(ties, ["artist"], [F.desc("weight"), "neighbour"], count).join(totals, "artist")
-    return strongest.select("artist", "neighbour", (F.col("weight") / F.col("total")).alias("chance"))
-
-
-def _popular_enough(history: DataFrame, size: int) -> DataFrame:
-    """Per listener, just enough of the popularity chart to hold `size` artists they have not played."""
-    chart = number_rows(history.groupBy("artist").count(), [F.desc("count"), "artist"], "chart_place").drop("count")
-    depths = history.groupBy("user_id").agg((F.count("*") + size).alias("depth"))
-    stretches = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_STRETCH_PLACES))))
-    places = F.sequence("first", F.least("depth", F.col("first") + _STRETCH_PLACES - 1))
+def _chart_heads(history: DataFrame, size: int) -> DataFrame:
+    """Per listener and `community` they play in, just enough of its chart to hold `size` artists new to them."""
+    audiences = history.groupBy("community", "artist").count()
+    chart = number_rows(audiences, ["community", F.desc("count"), "artist"], "chart_place")
+    extents = chart.groupBy("community").agg(
+        F.min("chart_place").alias("top"), F.max("chart_place").alias("bottom"), F.sum("count").alias("audience")
+    )
+    heard = history.groupBy("user_id", "community").agg(F.count("*").alias("heard"))
+    tastes = lookup_join(heard, extents, ["community"], "inner").selectExpr(
+        "user_id", "top", f"least(bottom, top + heard + {size} - 1) AS depth", "heard / audience AS affinity"
+    )
+    stretches = tastes.withColumn("first", F.explode(F.sequence("top", "depth", F.lit(_STRETCH_PLACES))))
+    places = F.explode(F.sequence("first", F.least("depth", F.col("first") + _STRETCH_PLACES - 1)))
     dealt = stretches.repartition(shuffle_width(history.sparkSession), "user_id", "first")
-    return lookup_join(dealt.select("user_id", F.explode(places).alias("chart_place")), chart, ["chart_place"], "inner")
+    offers = lookup_join(dealt.select("user_id", "affinity", places.alias("chart_place")), chart, ["chart_place"])
+    return offers.selectExpr("user_id", "artist", "chart_place", "affinity * count AS score")

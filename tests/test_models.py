@@ -124,11 +124,21 @@ def test_a_burst_with_a_third_of_all_plays_hardly_moves_the_forecast(spark):
     assert all(plays == pytest.approx(4 if level == "free" else 0, abs=0.25) for level, *_, plays in rows)
 
 
+def test_plays_of_long_ago_still_move_the_forecast_and_the_errors_are_logged(spark, caplog):
+    caplog.set_level("INFO", "playlake")
+    recent, old = [event("2020-03-09 10:00"), event(ts=5)], event("2019-11-04 15:00")
+    logs = (log_frame(spark, *recent), log_frame(spark, *recent, old))
+    without, with_old = (rows_of(forecast.forecast_plays(log, FORECAST_CUTOFF).report("plays")) for log in logs)
+    assert max(abs(one[3] - other[3]) for one, other in zip(without, with_old)) > 0.005
+    assert "plays: rmse = " in caplog.text and "baseline_rmse = " in caplog.text
+
+
 @pytest.mark.parametrize(
     ("learn", "outcome"),
     [
         (recommend.recommend_artists, []),
         (propensity.predict_churn, ["churned"]),
+        (propensity.predict_upgrade, ["upgraded"]),
         (forecast.forecast_plays, ["actual_plays"]),
     ],
 )
