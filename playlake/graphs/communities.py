@@ -49,18 +49,23 @@ def louvain(edges: DataFrame, passes_per_level: int = 4, min_gain: float = 0.02)
     """
     both_ways = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst")
     graph = _Graph.of(edges.select(both_ways, "weight"))
-    members, level, gain = graph.nodes.rows, 0, min_gain
+    members, level, gain = scratch.materialize(graph.nodes.rows), 0, min_gain
     while gain >= min_gain:
         assignment = graph.nodes
         for turn in range(passes_per_level):
-            assignment = _move_nodes(graph, assignment, seed=level * passes_per_level + turn)
-        coarser = _Graph.of(_between_communities(graph.edges, assignment))
-        level, gain = level + 1, coarser.modularity - graph.modularity
+            earlier, assignment = assignment, _move_nodes(graph, assignment, seed=level * passes_per_level + turn)
+            if turn:
+                scratch.release(earlier.rows)
+        other = _Graph.of(_between_communities(graph.edges, assignment))
+        level, gain = level + 1, other.modularity - graph.modularity
         if gain > 0:
-            graph, members = coarser, _relabel(members, "community", assignment)
+            outdated, members = members, scratch.materialize(_relabel(members, "community", assignment))
+            graph, other = other, graph
+            scratch.release(outdated)
+        scratch.release(assignment.rows, other.edges, other.nodes.rows)
     logger.info("%d communities with modularity %.3f", graph.nodes.count, graph.modularity)
 
-    members = scratch.materialize(members)
+    scratch.release(graph.edges, graph.nodes.rows)
     names = members.groupBy("community").agg(F.min("node").alias("name"))
     return lookup_join(members, names, ["community"]).select("node", "strength", F.col("name").alias("community"))
 
@@ -74,12 +79,14 @@ def _move_nodes(graph: _Graph, assignment: scratch.Measured, seed: int) -> scrat
         .groupBy(F.col("src").alias("node"), F.col("dst").alias("community"))
         .agg(F.sum("weight").alias("weight"), F.zeroifnull(F.sum("own")).alias("own"))
     )
-    volumes = assignment.rows.groupBy("community").agg(F.sum("strength").alias("volume"))
+    volumes = scratch.measure(assignment.rows.groupBy("community").agg(F.sum("strength").alias("volume")))
     with_strength = lookup_join(options, graph.nodes.select("node", "strength"), ["node"])
     weighed = lookup_join(with_strength, volumes, ["community"])
     by_chance = F.col("strength") / graph.total_weight * (F.col("volume") - F.col("own"))
     best = first_per_key(weighed, ["node"], [F.desc(F.col("weight") - by_chance), F.desc("own"), "community"])
-    return scratch.measure(best.select("node", "strength", "community"))
+    moved = scratch.measure(best.select("node", "strength", "community"))
+    scratch.release(volumes.rows)
+    return moved
 
 
 def _between_communities(edges: DataFrame, assignment: scratch.Measured) -> DataFrame:

@@ -26,13 +26,15 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, part
     try:
         state = links.rows.where(F.col("dst_parts").isNotNull())
         score = F.lit(1 / node_count)
-        for _ in range(iterations):
+        for iteration in range(iterations):
             part = F.explode(F.sequence(F.lit(0), F.col("dst_parts") - 1))
             scores = state.select(F.col("dst").alias("src"), part.alias("part"), score.alias("score"))
             inflows = placed.join(scores, ["src", "part"]).groupBy("dst").agg(
                 F.sum(F.col("score") * F.col("share")).alias("inflow"), F.max("dst_parts").alias("dst_parts")
             )
             step = scratch.measure(inflows, flow=F.sum("inflow"))
+            if iteration:
+                scratch.release(state)
             # Whatever did not flow along an edge, by damping or at a dead end, is shared by all nodes.
             even_share = (1 - damping * (step.totals["flow"] or 0.0)) / node_count
             state, score = step.rows, even_share + damping * F.col("inflow")
