@@ -9,7 +9,20 @@ def match_key(title: str, artist: str, seconds: str) -> Column:
 
     It is null, and so matches nothing, if any of them is null.
     """
-    return F.concat(title, artist, F.col(seconds).cast("string"))
+    return F.concat(title, artist, decimal_text(seconds))
+
+
+def decimal_text(number: str) -> Column:
+    """A double in its shortest decimal form, such as 215.0 or 0.0005; a plain cast would write 5.0E-4."""
+    digits = f"trim(TRAILING '0' FROM replace(substring_index(string(abs({number})), 'E', 1), '.', ''))"
+    exponent = f"try_cast(substring_index(string({number}), 'E', -1) AS int)"
+    sign, decimals = f"if({number} < 0, '-', '')", f"nullif(substr({digits}, {exponent} + 2), '')"
+    return F.expr(f"""CASE
+        WHEN abs({number}) > 0 AND abs({number}) < 1e-3 THEN {sign} || '0.' || repeat('0', -{exponent} - 1) || {digits}
+        WHEN abs({number}) >= 1e7 AND abs({number}) < double('inf')
+            THEN {sign} || rpad({digits}, {exponent} + 1, '0') || '.' || nvl({decimals}, '0')
+        ELSE string({number})
+    END""")
 
 
 def fingerprint(*values: Column) -> Column:

@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.operators.joins import lookup_join
+from playlake.storage import scratch
+
 # What lies between this many characters at either end of a text is its middle.
 _END_CHARS = 32
 
+# Up to this many texts that differ only in their middles are simply compared with each other.
+_FEW_TEXTS = 16
+
 
 def nearest_join(
     probes: DataFrame, targets: DataFrame, on: Sequence[str], probe_value: str, target_value: str, within: float
@@ -43,18 +49,28 @@ def within_one_edit(
 
     Two such texts are equal once at most one character is dropped from each, so they are joined on those
     remainders. The alphabet bounds how many texts share one, however many texts the key has. The middle
-    of a long text is dropped as a whole, which finds any edit there without a remainder per character.
+    of a long text is dropped as a whole, which finds any edit there without a remainder per character,
+    unless many texts have the same ends.
     """
+    probes, targets = _distinct_texts(probes, on, probe_text), _distinct_texts(targets, on, target_text)
+    per_ends = targets.where(F.length(target_text) >= 2 * _END_CHARS).groupBy("_ends").agg(F.count("*").alias("_alike"))
+    crowded = scratch.measure(per_ends.where(F.col("_alike") > _FEW_TEXTS))
     # Spark's size estimate overlooks that each text becomes many rows, and could choose a broadcast.
-    offered = _with_remainders(targets, on, target_text).hint("merge")
-    candidates = _with_remainders(probes, on, probe_text).join(offered, ["_rest", *on])
+    offered = _with_remainders(lookup_join(targets, crowded, ["_ends"]), on, target_text).hint("merge")
+    candidates = _with_remainders(lookup_join(probes, crowded, ["_ends"]), on, probe_text).join(offered, ["_rest", *on])
     edits = F.when(F.col(probe_text) == F.col(target_text), 0).otherwise(F.levenshtein(probe_text, target_text, 1))
     return candidates.select(*on, probe_text, target_text, edits.alias("edits")).where(F.col("edits") >= 0).distinct()
 
 
+def _distinct_texts(rows: DataFrame, on: Sequence[str], text: str) -> DataFrame:
+    ends = F.xxhash64(*on, F.left(text, F.lit(_END_CHARS)), F.right(text, F.lit(_END_CHARS)))
+    return rows.select(*on, text).distinct().withColumn("_ends", ends)
+
+
 def _with_remainders(rows: DataFrame, on: Sequence[str], text: str) -> DataFrame:
-    """Each distinct text with `_rest`: hashes of it whole, without its middle, and without each other character."""
-    size, step, end = F.length(text), F.col("_step"), F.lit(_END_CHARS)
+    """Each text with `_rest`: hashes of it whole, without its middle, and without each other character."""
+    size, step = F.length(text), F.col("_step")
+    end = F.when(F.col("_alike").isNull(), _END_CHARS).otherwise(size)
     steps = F.sequence(F.when(size >= 2 * end, -1).otherwise(0), F.least(size, 2 * end))
     place = F.when(step <= end, step).otherwise(size + end + 1 - step)
     rest = (
@@ -62,5 +78,5 @@ def _with_remainders(rows: DataFrame, on: Sequence[str], text: str) -> DataFrame
         .when(step == 0, F.col(text))
         .otherwise(F.overlay(text, F.lit(""), place, F.lit(1)))
     )
-    stepped = rows.select(*on, text).distinct().withColumn("_step", F.explode(steps))
+    stepped = rows.withColumn("_step", F.explode(steps))
     return stepped.select(*on, text, F.xxhash64(rest).alias("_rest"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.nulls import present
-from playlake.functions.text import match_key
+from playlake.functions.text import decimal_text
 from playlake.operators.joins import lookup_join, tiled_join, without
 from playlake.operators.ranking import top_k
 from playlake.star.tables import Star
@@ -24,9 +24,8 @@ TRACK = ("song", "artist", "length")
 
 _IDS = ("song_id", "artist_id")
 
-# How a double prints. None is longer than -1.2345678901234567E-300.
-_NUMBER = r"^-?(\d+\.\d+(E-?\d+)?|NaN|Infinity)$"
-_MAX_NUMBER_CHARS = 24
+# How a length prints.
+_NUMBER = r"^-?(\d+\.\d+|NaN|Infinity)$"
 
 
 class SongIndex:
@@ -37,13 +36,13 @@ class SongIndex:
         credited = (songs if artists is None else artists).where(present("artist_id", "artist_name"))
         self.names = credited.selectExpr("artist_id", "artist_name AS artist").distinct()
         # The length is also kept as text, since removing repeats turns the number -0.0 into 0.0.
-        self._songs = songs.where(present("artist_id", "title")).selectExpr(
-            *_IDS, "title AS song", "duration AS length", "string(duration) AS length_text"
+        self._songs = songs.where(present("artist_id", "title")).select(
+            *_IDS, F.expr("title AS song"), F.expr("duration AS length"), decimal_text("duration").alias("length_text")
         )
 
         chosen = _names_to_list(self.names, listed_names)
         listed = _with_key(lookup_join(self._songs, chosen, ["artist_id"], "inner").distinct())
-        self._listed = scratch.measure(listed, any_crowded=F.bool_or("crowded"))
+        self._listed = scratch.measure(listed, any_crowded=F.bool_or("crowded"), longest=F.max(F.length("length_text")))
         self._crowded_songs = self._listed.rows.where("crowded").select(*self._songs.columns)
         self._unlisted = None
         if self._listed.totals["any_crowded"]:
@@ -78,7 +77,7 @@ class SongIndex:
         """Candidates with their `match_key`, among them all that share their key with another song."""
         listed = self._listed.rows.drop("crowded")
         if self._unlisted:
-            others = tiled_join(_contested(self._songs), self._unlisted.rows, ["artist_id"])
+            others = tiled_join(_contested(self._songs, self.names), self._unlisted.rows, ["artist_id"])
             listed = listed.unionByName(_with_key(others))
         return listed.where(present("match_key"))
 
@@ -96,7 +95,7 @@ class SongIndex:
     def _readings(self, plays: DataFrame) -> DataFrame:
         """Every way to read a `match_key`, which has no separators, as a title, a name and a crowded song's length."""
         keys = plays.select("match_key").distinct()
-        cut = _cut(keys, "match_key", "text", "length_text", F.lit(_MAX_NUMBER_CHARS))
+        cut = _cut(keys, "match_key", "text", "length_text", F.lit(self._listed.totals["longest"] or 0))
         numbers = cut.where(F.col("length_text").rlike(_NUMBER))
         timed = lookup_join(numbers, self._crowded_songs.select("length_text").distinct(), ["length_text"], "left_semi")
         named = _cut(timed, "text", "song", "artist", F.lit(self._unlisted.totals["longest"] or 0))
@@ -111,26 +110,29 @@ def _names_to_list(names: DataFrame, limit: int) -> DataFrame:
 
 
 def _with_key(candidates: DataFrame) -> DataFrame:
-    return candidates.withColumn("match_key", match_key("song", "artist", "length_text"))
+    return candidates.withColumn("match_key", F.concat("song", "artist", "length_text"))
 
 
-def _contested(songs: DataFrame) -> DataFrame:
+def _contested(songs: DataFrame, names: DataFrame) -> DataFrame:
     """The songs that could share a key with another song under some names.
 
-    Two keys can only be equal if one title begins with the other and the lengths end in the same decimals.
-    So songs are grouped by those decimals and by the shortest title among them that theirs begins with.
+    Two keys can only be equal if the lengths end in the same decimals, and the titles are equal or one is the stem
+    of the other. The rest of the longer title must then begin a name, or begin with a name of the stem's artist.
     """
-    decimals = F.substring_index(F.abs("length").cast("string"), ".", -1)
-    timed = songs.where(present("length")).withColumn("decimals", decimals)
-    titles = timed.select("decimals", "song").distinct()
-    beginnings = _cut(titles, "song", "stem", "rest", F.length("song"))
-    stems = lookup_join(beginnings, titles.toDF("decimals", "stem"), ["decimals", "stem"], "left_semi")
-    shortest = stems.groupBy("decimals", "song").agg(F.min("stem").alias("stem"))
-
-    grouped = scratch.materialize(lookup_join(timed, shortest, ["decimals", "song"], "inner").distinct())
-    members = grouped.select("decimals", "stem", *_IDS).distinct().groupBy("decimals", "stem").count()
-    shared = lookup_join(grouped, members.where(F.col("count") > 1), ["decimals", "stem"], "left_semi")
-    return shared.select(*songs.columns)
+    timed = songs.where(present("length")).withColumn("decimals", F.substring_index("length_text", ".", -1))
+    timed = scratch.materialize(timed.distinct())
+    titles = timed.groupBy("decimals", "song").agg(F.count_distinct(F.struct(*_IDS)).alias("songs"))
+    stems = timed.selectExpr("decimals", "song AS stem", "artist_id").distinct()
+    cuts = _cut(titles.drop("songs"), "song", "stem", "rest", F.length("song")).where("rest != ''")
+    longer = scratch.materialize(lookup_join(cuts, stems.drop("artist_id").distinct(), stems.columns[:2], "left_semi"))
+
+    name_starts = _cut(names, "artist", "rest", "unused", F.length("artist")).select("rest").distinct()
+    into_name = lookup_join(longer, name_starts, ["rest"], "left_semi")
+    named = lookup_join(_cut(longer, "rest", "artist", "unused", F.length("rest")), names, ["artist"], "inner")
+    past_name = lookup_join(named, stems, stems.columns, "left_semi")
+    rivals = into_name.unionByName(past_name, True).select("decimals", F.explode(F.array("song", "stem")).alias("song"))
+    shared = rivals.union(titles.where("songs > 1").drop("songs")).distinct()
+    return scratch.materialize(lookup_join(timed, shared, shared.columns, "left_semi").select(*songs.columns))
 
 
 def _cut(rows: DataFrame, whole: str, start: str, end: str, max_end_chars: Column) -> DataFrame:

@@ -41,6 +41,12 @@ def test_match_key_joins_without_a_separator_and_needs_every_piece(spark):
     assert_rows(keys, [("abc215.0",), ("98.25",), (None,), (None,)])
 
 
+def test_lengths_print_without_an_exponent(spark):
+    texts = ["10000000.0", "12345678.9", "-1500000000000.0", "0.0005", "-0.00001234", "0.001", "215.0", "0.0", "NaN"]
+    numbers = frame(spark, [(float(written),) for written in [*texts, "Infinity"]], "length double")
+    assert_rows(numbers.select(text.decimal_text("length")), zip([*texts, "Infinity"]))
+
+
 def test_fingerprint_tells_apart_what_joined_text_would_not(spark):
     rows = [("ab", "c"), ("a", "bc"), (None, ""), ("", None), ("-", ""), ("1:a", ""), (None, None)]
     prints = frame(spark, rows, "a string, b string").select(text.fingerprint(F.col("a"), F.col("b")))

@@ -71,9 +71,11 @@ def test_texts_within_one_edit_are_all_found(spark, monkeypatch, end_chars):
     assert_rows(within_one_edit(probes, targets, ["key"], "heard", "title"), expected)
 
 
-def test_texts_from_one_template_are_not_all_compared(spark):
+@pytest.mark.parametrize("ends", [1, 40])
+def test_texts_from_one_template_are_not_all_compared(spark, ends):
     # Comparing them all would take nine hundred million steps.
-    texts = spark.range(30_000).selectExpr("1 AS key", "'Live, take ' || repeat(string(id + 10000), 2) AS title")
+    title = f"repeat('<', {ends}) || repeat(string(id + 10000), 2) || repeat('>', {ends}) AS title"
+    texts = spark.range(30_000).selectExpr("1 AS key", title)
     found = within_one_edit(texts.toDF("key", "heard"), texts, ["key"], "heard", "title")
     assert_rows(found.groupBy("edits").count(), [(0, 30_000)])
 

@@ -102,10 +102,12 @@ def test_a_catch_all_artist_is_matched_without_pairing_its_songs_and_names(spark
     catalog = spark.range(50_000).selectExpr(
         "'S' || id AS song_id", "'t' || id || '!' AS title", "'A' AS artist_id", "'n' || id AS artist_name"
     )
-    crowded = SongIndex(catalog.withColumn("duration", F.lit(200.5)))
+    # An empty title is the stem of every other; under its artist's last name, this one shares a key with one.
+    untitled = spark.sql("SELECT 'U', '', 'A', explode(array('n0', 't7!n1'))")
+    crowded = SongIndex(catalog.union(untitled).withColumn("duration", F.lit(200.5)))
     log = log_frame(spark, event(song="t7!", artist="n49999"))
     assert_rows(fact.songplays(log, crowded).select("song_id"), [("S7",)])
-    assert_rows(diagnosis.ambiguous_keys(log, crowded), [])
+    assert_rows(diagnosis.ambiguous_keys(log, crowded), [("t7!n1200.5", 2, 2, 0)])
 
 
 def test_the_fact_takes_one_shuffle_and_reads_only_what_it_needs(spark, small_dir, index, settings):
