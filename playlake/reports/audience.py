@@ -10,6 +10,7 @@ from playlake.functions.text import platform
 from playlake.operators.ranking import first_per_key
 from playlake.reports.shares import with_share_of_month
 from playlake.star import fact
+from playlake.storage import scratch
 from playlake.storage.table import Table
 
 
@@ -65,7 +66,8 @@ def platform_share(songplays: DataFrame) -> DataFrame:
 
 def listener_summary(songplays: DataFrame) -> DataFrame:
     """One profile per listener: volume, active days, longest daily streak and favourite artist."""
-    plays = songplays.where(is_listener("user_id") & present("start_time"))
+    known = songplays.where(is_listener("user_id") & present("start_time"))
+    plays = scratch.materialize(known.select("user_id", "session_id", "song_id", "artist_id", "start_time"))
     volume = plays.groupBy("user_id").agg(
         _plays(),
         F.count_distinct("session_id").alias("sessions"),
