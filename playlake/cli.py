@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.catalog import named_queries
-from playlake.maintenance import compaction, erasure
+from playlake.maintenance import compaction, erasure, scrubbing
 from playlake.plans import load, refresh
 from playlake.quality import quarantine
 from playlake.reports.stored import REPORTS
@@ -21,12 +21,12 @@ from playlake.storage.table import CODEC
 from playlake.streaming.hourly import HourlyActivity
 from playlake.streaming.ingest import EventIngest
 from playlake.streaming.spells import ListeningSpells
-from playlake.streaming.star import LiveSongplays, LiveUsers
+from playlake.streaming.star import LiveStar, LiveUsers
 from playlake.streaming.trending import TrendingTracks
 
 STREAMING_JOBS = {
     "events": EventIngest,
-    "songplays": LiveSongplays,
+    "songplays": LiveStar,
     "users": LiveUsers,
     "hourly": HourlyActivity,
     "trending": TrendingTracks,
@@ -36,7 +36,7 @@ STREAMING_JOBS = {
 _ROOTS = {
     "input": "the folder that holds song_data and log_data",
     "delivery": "the folder that holds the new song_data and log_data",
-    "history": "the folder whose log_data holds all that was loaded before",
+    "logs": "the folder of the raw log files, such as input/log_data",
     "output": "the folder of the stored tables",
     "data": "the folder of the feeds' Parquet tables",
 }
@@ -58,7 +58,7 @@ def _load(options: Namespace) -> None:
 
 def _refresh(options: Namespace) -> None:
     """Apply the next delivery to the five tables without rebuilding them."""
-    refresh.run_refresh(_session(options), options.delivery, options.history, options.output)
+    refresh.run_refresh(_session(options), options.delivery, options.output)
 
 
 def _validate(options: Namespace) -> None:
@@ -77,11 +77,14 @@ def _compact(options: Namespace) -> None:
 def _erase(options: Namespace) -> None:
     """Remove listeners and their plays from the five tables."""
     star = Star.existing(_session(options), options.output)
-    if options.ids:
-        listeners = star.spark.read.text(options.ids).toDF("user_id").where("user_id != ''")
-    else:
-        listeners = erasure.lapsed_listeners(star, options.lapsed_since)
-    erasure.erase_listeners(star, listeners)
+    since = options.lapsed_since
+    listeners = erasure.lapsed_listeners(star, since) if since else _listed_ids(star.spark, options.ids)
+    erasure.erase_listeners(star, listeners, until=since)
+
+
+def _scrub(options: Namespace) -> None:
+    """Remove listeners' lines from the raw log files, in place."""
+    scrubbing.scrub_logs(options.logs, _listed_ids(_session(options), options.ids))
 
 
 def _stream(options: Namespace) -> None:
@@ -107,6 +110,10 @@ def _queries(options: Namespace) -> None:
         print(f"{name:26} {inspect.getdoc(query)}")
 
 
+def _listed_ids(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).toDF("user_id")
+
+
 def _session(options: Namespace) -> SparkSession:
     return create_session(f"playlake {options.command}", dict(options.settings))
 
@@ -152,12 +159,13 @@ def _parser() -> ArgumentParser:
     loading = command(_load, "input", "output")
     loading.add_argument("--song-files", type=int, metavar="N", help="a trial: read only the first N song files")
     loading.add_argument("--songs-by-artist", action="store_true", help="partition songs by year and artist")
-    command(_refresh, "delivery", "history", "output")
+    command(_refresh, "delivery", "output")
     command(_validate, "input", "output")
     command(_compact, "output")
     whom = command(_erase, "output").add_mutually_exclusive_group(required=True)
     whom.add_argument("--ids", metavar="FILE", help="the listeners' ids, one to a line")
     whom.add_argument("--lapsed-since", type=datetime.fromisoformat, metavar="DATE", help="all with no play since")
+    command(_scrub, "logs").add_argument("--ids", metavar="FILE", required=True, help="their ids, one to a line")
     streaming = command(_stream, "input", "output", names=list(STREAMING_JOBS))
     streaming.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, stop once caught up")
     reporting = command(_report, "output", names=list(REPORTS))

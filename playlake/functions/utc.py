@@ -52,9 +52,14 @@ def timestamp(ms: Column | str) -> Column:
     return F.timestamp_millis(checked(ms))
 
 
+def epoch_day(ms: Column | str) -> Column:
+    """The number of the UTC day, counted from 1970-01-01."""
+    return F.floor(checked(ms) / DAY_MS).cast("int")
+
+
 def date(ms: Column | str) -> Column:
     """The UTC date."""
-    return F.date_from_unix_date(F.floor(checked(ms) / DAY_MS).cast("int"))
+    return F.date_from_unix_date(epoch_day(ms))
 
 
 def hour(ms: Column | str) -> Column:

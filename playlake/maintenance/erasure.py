@@ -14,7 +14,8 @@ from playlake.session import run_together
 from playlake.star import dimensions
 from playlake.star.tables import Star
 from playlake.storage import scratch
-from playlake.storage.table import WHOLE_TABLE, Table
+from playlake.storage.location import Location
+from playlake.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -26,16 +27,40 @@ def lapsed_listeners(star: Star, since: datetime) -> DataFrame:
     return newest.where(F.col("last_ts") < utc.epoch_ms(since)).select("user_id")
 
 
-def erase_listeners(star: Star, listeners: DataFrame) -> None:
-    """Remove every row about each `user_id` in `listeners`. Only months that hold their plays are rewritten."""
+def erase_listeners(star: Star, listeners: DataFrame, until: datetime | None = None) -> None:
+    """Remove every row about each `user_id` in `listeners`. Only months that hold their plays are rewritten.
+
+    Loads, refreshes and streams leave their events out from then on: all of them, or with `until` those that are
+    not known to come later. Null and empty ids name nobody.
+    """
+    until_ms = F.lit(utc.epoch_ms(until) if until else None).cast("long").alias("until_ms")
     with scratch.scope():
-        erased = scratch.measure(listeners.select("user_id").distinct())
-        run_together(star.spark, partial(_erase_plays, star, erased), partial(_erase_users, star.users, erased))
+        erased = scratch.measure(listeners.where(is_listener("user_id")).select("user_id").distinct())
+        star.erased.append_new(erased.rows.select(F.sha2("user_id", 256).alias("id_digest"), until_ms))
+        run_together(
+            star.spark,
+            partial(_erase_plays, star, erased),
+            partial(_erase_rows, star.play_state, erased),
+            partial(_erase_rows, star.users, erased.select(userId="user_id")),
+        )
         # This goes last, so that a restart finds the same lapsed listeners.
-        _erase_users(star.user_state, erased)
+        _erase_rows(star.user_state, erased.select(userId="user_id"))
+    for table in (star.songplays, star.time, star.play_state, star.users, star.user_state):
+        table.empty_journal()
     logger.info("erased %d listeners", erased.count)
 
 
+def without_erased(star: Star, log: DataFrame) -> DataFrame:
+    """The events of `log` that may still enter this star."""
+    if not Location(star.spark, star.erased.path).exists():
+        return log
+    # The earliest time that may enter; null for a listener who was erased for good.
+    from_ms = F.when(F.count("until_ms") == F.count("*"), F.max("until_ms"))
+    bans = star.erased.read().groupBy("id_digest").agg(from_ms.alias("from_ms"), F.count("*").alias("bans"))
+    marked = lookup_join(log.withColumn("id_digest", F.sha2("userId", 256)), bans, ["id_digest"])
+    return marked.where("bans IS NULL OR ts >= from_ms").select(*log.columns)
+
+
 def _erase_plays(star: Star, erased: scratch.Measured) -> None:
     theirs = lookup_join(star.songplays.read_for_update(), erased, ["user_id"], "left_semi")
     months = star.songplays.partitions_of(theirs)
@@ -45,6 +70,8 @@ def _erase_plays(star: Star, erased: scratch.Measured) -> None:
     star.songplays.replace_partitions(kept, months)
 
 
-def _erase_users(users: Table, erased: scratch.Measured) -> None:
-    kept = lookup_join(users.read_for_update(), erased.select(userId="user_id"), ["userId"], "left_anti")
-    users.replace_partitions(kept, [WHOLE_TABLE])
+def _erase_rows(table: Table, erased: scratch.Measured) -> None:
+    key = erased.rows.columns
+    theirs = lookup_join(table.read_for_update(), erased, key, "left_semi")
+    partitions = table.partitions_of(theirs)
+    table.replace_partitions(lookup_join(table.read(partitions), erased, key, "left_anti"), partitions)

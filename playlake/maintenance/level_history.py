@@ -1,11 +1,14 @@
 """Each listener's free and paid periods: the history that the users dimension overwrites."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlake.functions import utc
 from playlake.functions.events import is_listener, is_play
 from playlake.functions.nulls import present
+from playlake.operators.joins import lookup_join
 from playlake.operators.sequences import with_next, with_previous, with_running_total
 from playlake.star.tables import BY_MONTH
 from playlake.storage import scratch
@@ -23,24 +26,24 @@ def sightings(log: DataFrame) -> DataFrame:
 
 
 def turns(seen: DataFrame) -> DataFrame:
-    """The sightings that may start a period: a listener's first of each day, and each change within the day.
+    """The sightings that may start a period: a listener's first of each hour, and each change within the hour.
 
-    Of two levels at one instant, the smaller counts.
+    Of two levels at one instant, the smaller counts. An hour's milliseconds bound what one task sorts.
     """
-    day = Window.partitionBy("user_id", "day")
-    smallest = F.min("level").over(day.orderBy("ts").rangeBetween(Window.currentRow, Window.currentRow))
-    settled = seen.withColumn("day", utc.date("ts")).withColumn("smallest", smallest).where("level = smallest")
-    compared = settled.withColumn("earlier", F.lag("level").over(day.orderBy("ts")))
+    hour = Window.partitionBy("user_id", "hour").orderBy("ts")
+    smallest = F.min("level").over(hour.rangeBetween(Window.currentRow, Window.currentRow))
+    sliced = seen.withColumn("hour", utc.floor_to("ts", utc.HOUR_MS)).withColumn("smallest", smallest)
+    compared = sliced.where("level = smallest").withColumn("earlier", F.lag("level").over(hour))
     return compared.where("level IS DISTINCT FROM earlier").select(*seen.columns)
 
 
 def periods(turning_points: DataFrame) -> DataFrame:
     """One row per run of equal levels among a listener's `turns`."""
     listener, order = ["user_id"], ["ts"]
-    compared = with_previous(turning_points.drop(*BY_MONTH), listener, order, {"earlier": "level"}, utc.DAY_MS)
+    compared = with_previous(turning_points.drop(*BY_MONTH), listener, order, {"earlier": "level"}, utc.HOUR_MS)
     starts = scratch.materialize(compared.where("level IS DISTINCT FROM earlier").drop("earlier"))
-    numbered = with_running_total(starts, listener, "ts", F.lit(1), "version", utc.DAY_MS)
-    return with_next(numbered, listener, order, {"until": "ts"}, utc.DAY_MS).select(
+    numbered = with_running_total(starts, listener, "ts", F.lit(1), "version", utc.HOUR_MS)
+    return with_next(numbered, listener, order, {"until": "ts"}, utc.HOUR_MS).select(
         "user_id",
         F.col("version").cast("int"),
         "level",
@@ -53,21 +56,35 @@ def periods(turning_points: DataFrame) -> DataFrame:
 class LevelHistory:
     """The stored periods, and aside the sightings and turns behind them, since a late play can split a period."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.periods = Table(spark, f"{root}/level_periods", _PERIODS)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+        """Periods are stored in so many `buckets` of listeners, a number that must not change between runs."""
+        self.periods = Table(spark, f"{root}/level_periods", f"{_PERIODS}, bucket int", ("bucket",))
         self._sightings = self.periods.state(_SIGHTINGS, BY_MONTH, "_sightings")
         self._turns = self.periods.state(_SIGHTINGS, BY_MONTH, "_turns")
+        self._bucket = F.pmod(F.hash("user_id"), F.lit(buckets))
+
+    def read(self) -> DataFrame:
+        """The stored periods."""
+        return self.periods.read().drop("bucket")
 
     def build(self, log: DataFrame) -> None:
         """Replace the history by that of `log`."""
         with scratch.scope():
             self._sightings.overwrite(sightings(log))
             self._turns.overwrite(turns(self._sightings.read()))
-            self.periods.overwrite(periods(self._turns.read()))
+            self.periods.overwrite(periods(self._turns.read()).withColumn("bucket", self._bucket))
 
     def merge(self, log: DataFrame) -> None:
-        """Apply a delivery. Only the sightings of its own months are read; the turns speak for all others."""
+        """Apply a delivery. Only its listeners are worked out anew, from their sightings in its months and turns."""
         with scratch.scope():
-            months = self._sightings.append_new(sightings(log))
-            self._turns.overwrite_partitions(turns(self._sightings.read(months)))
-            self.periods.overwrite(periods(self._turns.read()))
+            delivered = scratch.materialize(sightings(log))
+            months = self._sightings.append_new(delivered)
+            listeners = scratch.measure(delivered.select("user_id").distinct(), buckets=F.collect_set(self._bucket))
+            buckets = [(bucket,) for bucket in listeners.totals["buckets"]]
+            theirs = partial(lookup_join, lookup=listeners, on=["user_id"], how="left_semi")
+            others = partial(theirs, how="left_anti")
+
+            new_turns = turns(theirs(self._sightings.read(months)))
+            self._turns.replace_partitions(others(self._turns.read_for_update(months)).unionByName(new_turns), months)
+            renewed = periods(scratch.materialize(theirs(self._turns.read()))).withColumn("bucket", self._bucket)
+            self.periods.replace_partitions(others(self.periods.read_for_update(buckets)).unionByName(renewed), buckets)

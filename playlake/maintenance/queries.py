@@ -31,10 +31,11 @@ def songplays_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def songplays_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows added to and removed from the stored fact when songs arrive after their plays."""
     log = datasets.activity_log(spark, data_dir)
-    table, old_index = Star.in_scratch(spark).songplays, inputs.song_index(spark, data_dir)
-    table.overwrite(fact.songplays(log, old_index))
+    star, old_index = Star.in_scratch(spark), inputs.song_index(spark, data_dir)
+    star.songplays.overwrite(fact.songplays(log, old_index))
+    star.play_state.overwrite(fact.keyed_plays(log))
     all_songs = datasets.song_metadata(spark, data_dir).unionByName(datasets.song_delta(spark, data_dir))
-    return songplays.rematch(table, log, old_index, SongIndex(all_songs)).changes
+    return songplays.rematch(star, old_index, SongIndex(all_songs)).changes
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +59,4 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = LevelHistory(spark, scratch.new_folder(spark, "history").path)
     history.build(datasets.activity_log(spark, data_dir))
     history.merge(datasets.activity_delta(spark, data_dir))
-    return history.periods.read()
+    return history.read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playlake.operators.joins import lookup_join
 from playlake.star import fact
 from playlake.star.index import SongIndex
+from playlake.star.tables import BY_MONTH, Star
 from playlake.storage import scratch
 from playlake.storage.table import Partition, Table
 
@@ -28,25 +29,26 @@ def merge_plays(songplays: Table, log: DataFrame, index: SongIndex) -> list[Part
     return songplays.append_new(fact.songplays(log, index), fact.GRAIN)
 
 
-def rematch(songplays: Table, log: DataFrame, old_index: SongIndex, new_index: SongIndex) -> Rematch:
-    """Bring a fact built from `log` and `old_index` to what a rebuild with `new_index` would give.
+def rematch(star: Star, old_index: SongIndex, new_index: SongIndex) -> Rematch:
+    """Bring a fact that was built with `old_index` to what a rebuild with `new_index` would give.
 
-    The fact does not say what an unmatched play was, so the log is read again, but only the plays
-    that the change can touch are matched anew, and only months in which a row changes are rewritten.
+    No log is read. The keys of the remembered plays tell which months the change touches; only the plays that
+    it can affect there are matched anew, and only months in which a row changes are rewritten.
     """
-    # Several plays may stand behind one row, so all that look alike in the fact are matched together.
-    look = F.xxhash64(*fact.PLAY_COLUMNS).alias("look")
-    plays = fact.plays(log).select(*fact.PLAY_COLUMNS, "match_key", look)
-    old_keys, new_keys = old_index.by_key(plays), new_index.by_key(plays)
+    songplays, keys = star.songplays, star.play_state.read_for_update().select("match_key", *BY_MONTH)
+    old_keys, new_keys = old_index.by_key(keys), new_index.by_key(keys)
     changed_keys = scratch.measure(_difference(old_keys.rows, new_keys.rows).select("match_key"))
-    if not changed_keys.count:
+    months = songplays.partitions_of(lookup_join(keys, changed_keys, ["match_key"], "left_semi"))
+    if not months:
         nothing = songplays.read([])
         return Rematch(_difference(nothing, nothing), [])
-    touched = scratch.measure(lookup_join(plays, changed_keys, ["match_key"], "left_semi").select("look").distinct())
 
+    # Several plays may stand behind one row, so all that look alike in the fact are matched together.
+    look = F.xxhash64(*fact.PLAY_COLUMNS).alias("look")
+    plays = star.play_state.read(months).select(*fact.PLAY_COLUMNS, "match_key", look)
+    touched = scratch.measure(lookup_join(plays, changed_keys, ["match_key"], "left_semi").select("look").distinct())
     reopened = lookup_join(plays, touched, ["look"], "left_semi")
     rebuilt = scratch.materialize(fact.fact_rows(lookup_join(reopened, new_keys, ["match_key"])))
-    months = songplays.partitions_of(rebuilt)
     stored = lookup_join(songplays.read_for_update(months).select("*", look), touched, ["look"], "left_semi")
     changes = scratch.materialize(_difference(stored.drop("look"), rebuilt))
 

@@ -1,5 +1,6 @@
 """What a load has stored, counted from the written files."""
 
+import logging
 from collections.abc import Callable
 from functools import reduce
 
@@ -7,9 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.frames import literal_frame
+from playlake.plans.run_log import RunLog
+from playlake.schemas import LOG_FEED, SONG_FEED
 from playlake.star.tables import Star
 from playlake.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
+_TABLES_OF = {SONG_FEED.folder: ("songs", "artists"), LOG_FEED.folder: ("users", "songplays", "time")}
+
 _PLACE = ("table_name", "year", "month")
 
 # Each table's id as text. A time goes through its epoch value, which no time zone can blur.
@@ -33,6 +40,17 @@ def table_counts(star: Star) -> DataFrame:
     return names.join(_id_counts(star, "table_name"), "table_name", "left").fillna(0)
 
 
+def stage_report(star: Star, run_log: RunLog) -> DataFrame:
+    """A load's `seconds` per `feed` and `stage`, and its `items`: files listed, records read, or rows stored."""
+    stored, rows = dict(_all_tables(star, lambda name: []).groupBy("table_name").count().collect()), []
+    for (feed, name), stage in run_log.stages.items():
+        items = sum(stored.get(table, 0) for table in _TABLES_OF[feed]) if stage.items is None else stage.items
+        logger.info("%s, %s: %d items in %.1f s", feed, name, items, stage.seconds)
+        fields = {"feed": feed, "stage": name, "items": F.lit(items).cast("long"), "seconds": stage.seconds}
+        rows.append(F.struct(*(F.lit(value).alias(field) for field, value in fields.items())))
+    return literal_frame(star.spark, *rows)
+
+
 def file_layout(star: Star) -> DataFrame:
     """Rows, files, bytes and compression per table and partition, to see where compaction is due."""
     rows = _all_tables(star, lambda name: ["_metadata.file_path", "_metadata.file_size"])

@@ -5,15 +5,16 @@ way. Every table is wholly replaced, which makes a restart the same as a first r
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.events import is_play
+from playlake.maintenance.erasure import without_erased
+from playlake.plans.run_log import RunLog
 from playlake.schemas import LOG_FEED, SONG_FEED, Feed
-from playlake.session import run_together
+from playlake.session import file_count, run_together
 from playlake.sources import feeds
 from playlake.star import dimensions, fact
 from playlake.star.index import SongIndex
@@ -27,11 +28,20 @@ TRIAL_SONG_FILES = 50
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load wrote, and how many records each feed held."""
+    """What a load wrote, and how its stages went."""
 
     star: Star
-    song_records: int
-    log_records: int
+    run_log: RunLog
+
+    @property
+    def song_records(self) -> int:
+        """How many records the song feed held."""
+        return self.run_log.stages[SONG_FEED.folder, "read"].items
+
+    @property
+    def log_records(self) -> int:
+        """How many records the log held."""
+        return self.run_log.stages[LOG_FEED.folder, "read"].items
 
 
 def run_load(spark: SparkSession, input_root: str, output_root: str) -> LoadReport:
@@ -46,79 +56,89 @@ def run_trial_load(spark: SparkSession, input_root: str, output_root: str) -> Lo
 
 def load_star(input_root: str, star: Star, song_file_limit: int | None = None) -> LoadReport:
     """Write all five tables. The two feeds go their ways side by side until they meet in the fact."""
+    spark, run_log = star.spark, RunLog()
 
-    def song_side() -> tuple[DataFrame, int, SongIndex]:
-        songs, records = parse_songs(star.spark, input_root, song_file_limit)
-        return songs, records, SongIndex(songs)
+    def song_side() -> tuple[DataFrame, SongIndex]:
+        songs = parse_songs(spark, input_root, run_log, song_file_limit)
+        with run_log.timing(SONG_FEED, "transform"):
+            return songs, SongIndex(songs)
 
     with scratch.scope():
-        (songs, song_records, index), (plays, log_records) = run_together(
-            star.spark, song_side, lambda: parse_plays(star.spark, input_root)
-        )
-        write_star(songs, plays, index, star)
-    return LoadReport(star, song_records, log_records)
+        (songs, index), plays = run_together(spark, song_side, lambda: parse_plays(spark, input_root, run_log))
+        write_star(songs, plays, index, star, run_log)
+    return LoadReport(star, run_log)
 
 
 def load_song_tables(input_root: str, star: Star) -> int:
     """The song half on its own: write songs and artists. Returns the feed's record count."""
+    run_log = RunLog()
     with scratch.scope():
-        songs, records = parse_songs(star.spark, input_root)
-        run_together(star.spark, *_song_writes(songs, star))
-    return records
+        _write_song_tables(parse_songs(star.spark, input_root, run_log), star, run_log)
+    return LoadReport(star, run_log).song_records
 
 
 def load_log_tables(input_root: str, star: Star) -> int:
     """The log half on its own, matched against the stored songs and artists. Returns the record count."""
+    spark, run_log = star.spark, RunLog()
     with scratch.scope():
-        (plays, records), index = run_together(
-            star.spark, lambda: parse_plays(star.spark, input_root), lambda: SongIndex.of(star)
-        )
-        run_together(star.spark, lambda: _write_users(plays, star), lambda: _write_plays(plays, index, star))
-    return records
+        plays, index = run_together(spark, lambda: parse_plays(spark, input_root, run_log), lambda: SongIndex.of(star))
+        _write_log_tables(plays, index, star, run_log)
+    return LoadReport(star, run_log).log_records
 
 
-def write_star(song_records: DataFrame, log: DataFrame, index: SongIndex, star: Star) -> None:
+def write_star(song_records: DataFrame, log: DataFrame, index: SongIndex, star: Star, run_log: RunLog) -> None:
     """Write all five tables from typed records. Tables that do not depend on each other go side by side."""
     run_together(
         star.spark,
-        lambda: _write_plays(log, index, star),
-        lambda: _write_users(log, star),
-        *_song_writes(song_records, star),
+        lambda: _write_log_tables(log, index, star, run_log),
+        lambda: _write_song_tables(song_records, star, run_log),
     )
 
 
-def parse_songs(spark: SparkSession, input_root: str, file_limit: int | None = None) -> tuple[DataFrame, int]:
-    """The song records, in scratch space, and their number."""
-    songs = scratch.measure(feeds.read_feed(spark, input_root, SONG_FEED, file_limit=file_limit))
-    _report(SONG_FEED, songs.count)
-    return songs.rows, songs.count
+def parse_songs(spark: SparkSession, input_root: str, run_log: RunLog, file_limit: int | None = None) -> DataFrame:
+    """The song records, in scratch space."""
+    return _parse(spark, input_root, SONG_FEED, run_log, F.lit(True), file_limit=file_limit)
+
 
+def parse_plays(spark: SparkSession, input_root: str, run_log: RunLog) -> DataFrame:
+    """The log's plays with the fields that the star uses, in scratch space."""
+    return _parse(spark, input_root, LOG_FEED, run_log, is_play(), fields=fact.LOG_FIELDS)
 
-def parse_plays(spark: SparkSession, input_root: str) -> tuple[DataFrame, int]:
-    """The log's plays with the fields that the star uses, in scratch space, and the number of all its records."""
-    seen = Observation()
-    log = feeds.read_feed(spark, input_root, LOG_FEED).select(*fact.LOG_FIELDS)
-    plays = scratch.materialize(log.observe(seen, F.count("*").alias("records")).where(is_play()))
-    _report(LOG_FEED, seen.get["records"])
-    return plays, seen.get["records"]
 
+def _parse(spark: SparkSession, input_root: str, feed: Feed, run_log: RunLog, wanted: Column, **options) -> DataFrame:
+    with run_log.timing(feed, "list") as listing:
+        records = feeds.read_feed(spark, input_root, feed, **options)
+        listing.items = file_count(records)
+    with run_log.timing(feed, "read") as reading:
+        seen = Observation()
+        parsed = scratch.materialize(records.observe(seen, F.count("*").alias("records")).where(wanted))
+        reading.items = seen.get["records"]
+    level = logging.INFO if reading.items else logging.WARNING
+    logger.log(level, "%s: %d records in %d files", feed.folder, reading.items, listing.items)
+    return parsed
 
-def _report(feed: Feed, records: int) -> None:
-    logger.log(logging.INFO if records else logging.WARNING, "%s: %d records", feed.folder, records)
 
+def _write_song_tables(song_records: DataFrame, star: Star, run_log: RunLog) -> None:
+    with run_log.timing(SONG_FEED, "write"):
+        run_together(
+            star.spark,
+            lambda: star.songs.overwrite(dimensions.songs(song_records)),
+            lambda: star.artists.overwrite(dimensions.artists(song_records)),
+        )
 
-def _song_writes(song_records: DataFrame, star: Star) -> list[Callable[[], None]]:
-    return [
-        lambda: star.songs.overwrite(dimensions.songs(song_records)),
-        lambda: star.artists.overwrite(dimensions.artists(song_records)),
-    ]
 
+def _write_log_tables(log: DataFrame, index: SongIndex, star: Star, run_log: RunLog) -> None:
+    with run_log.timing(LOG_FEED, "transform"):
+        log = without_erased(star, log)
+        songplays = fact.songplays(log, index)
 
-def _write_users(log: DataFrame, star: Star) -> None:
-    star.user_state.overwrite(dimensions.current_users(log))
-    star.users.overwrite(star.user_state.read())
+    def write_plays() -> None:
+        star.songplays.overwrite(songplays)
+        star.time.overwrite(dimensions.time(star.songplays.read()))
 
+    def write_users() -> None:
+        star.user_state.overwrite(dimensions.current_users(log))
+        star.users.overwrite(star.user_state.read())
 
-def _write_plays(log: DataFrame, index: SongIndex, star: Star) -> None:
-    star.songplays.overwrite(fact.songplays(log, index))
-    star.time.overwrite(dimensions.time(star.songplays.read()))
+    with run_log.timing(LOG_FEED, "write"):
+        run_together(star.spark, write_plays, write_users, lambda: star.play_state.overwrite(fact.keyed_plays(log)))

@@ -5,8 +5,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.maintenance import erasure
+from playlake.maintenance import erasure, scrubbing
 from playlake.plans import audit, load, refresh
+from playlake.plans.run_log import RunLog
 from playlake.schemas import SONG_FEED
 from playlake.sources import archive, datasets, feeds
 from playlake.star import dimensions
@@ -23,7 +24,7 @@ def _both_feeds(spark: SparkSession, data_dir: str) -> str:
 
 def _stored_star(spark: SparkSession, data_dir: str) -> Star:
     star, songs = Star.in_scratch(spark), datasets.song_metadata(spark, data_dir)
-    load.write_star(songs, datasets.activity_log(spark, data_dir), SongIndex(songs), star)
+    load.write_star(songs, datasets.activity_log(spark, data_dir), SongIndex(songs), star, RunLog())
     return star
 
 
@@ -33,6 +34,12 @@ def etl_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.partition_counts(report.star)
 
 
+def etl_stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole load; how long each stage took for each feed, and how many files or rows it handled."""
+    report = load.run_load(spark, _both_feeds(spark, data_dir), scratch.new_folder(spark, "star").path)
+    return audit.stage_report(report.star, report.run_log)
+
+
 def etl_song_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the song half of the load; every row of the written songs and artists tables."""
     star = Star.in_scratch(spark)
@@ -60,17 +67,36 @@ def etl_next_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the next delivery of both feeds to a stored star; rows and distinct ids per table and partition."""
     star = _stored_star(spark, data_dir)
     songs, log = datasets.song_delta(spark, data_dir), datasets.activity_delta(spark, data_dir)
-    refresh.apply_delivery(star, songs, log, earlier_log=datasets.activity_log(spark, data_dir))
+    refresh.apply_delivery(star, songs, log)
     return audit.partition_counts(star)
 
 
 def erase_lapsed_listeners(spark: SparkSession, data_dir: str, since: datetime = RETAINED_SINCE) -> DataFrame:
     """Erase listeners who have not played since a date from a stored star; what each table and partition keeps."""
     star = _stored_star(spark, data_dir)
-    erasure.erase_listeners(star, erasure.lapsed_listeners(star, since))
+    erasure.erase_listeners(star, erasure.lapsed_listeners(star, since), until=since)
     return audit.partition_counts(star)
 
 
+def erase_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the listeners who asked for it from a stored star; every row that users, songplays and time keep."""
+    star = _stored_star(spark, data_dir)
+    erasure.erase_listeners(star, datasets.erasure_requests(spark, data_dir))
+    names = {"userId": "user_id", "time_stamp": "start_time"}
+    users, songplays, time = (
+        star.by_name()[name].read().withColumnsRenamed(names).select(F.lit(name).alias("table_name"), "*")
+        for name in ("users", "songplays", "time")
+    )
+    rows = users.unionByName(songplays, allowMissingColumns=True).unionByName(time, allowMissingColumns=True)
+    return rows.select(*rows.drop("month", "year").columns, "month", "year")
+
+
+def scrub_landed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the lines of listeners who asked for erasure from the log files; each file as it is afterwards."""
+    root = archive.unpack(datasets.log_files(spark, data_dir))
+    return archive.with_content(scrubbing.scrub_logs(root, datasets.erasure_requests(spark, data_dir)), root)
+
+
 def star_file_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star; rows, files, bytes and compression per table and partition."""
     return audit.file_layout(_stored_star(spark, data_dir))

@@ -5,41 +5,44 @@ been done, can simply be run again.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.maintenance import songplays, upserts
+from playlake.maintenance import erasure, songplays, upserts
 from playlake.plans.load import LoadReport, parse_plays, parse_songs
-from playlake.schemas import LOG_FEED
+from playlake.plans.run_log import RunLog
 from playlake.session import run_together
-from playlake.sources import feeds
-from playlake.star import dimensions
+from playlake.star import dimensions, fact
 from playlake.star.index import SongIndex
 from playlake.star.tables import BY_YEAR, Star
 from playlake.storage import scratch
+from playlake.storage.location import Location
 
 logger = logging.getLogger(__name__)
 
 
-def run_refresh(spark: SparkSession, delivery_root: str, history_root: str, output_root: str) -> LoadReport:
-    """Apply the feeds under `delivery_root` to the star at `output_root`, which was built from `history_root`."""
-    star = Star.existing(spark, output_root)
+def run_refresh(spark: SparkSession, delivery_root: str, output_root: str) -> LoadReport:
+    """Apply the feeds under `delivery_root` to the star at `output_root`. Earlier feeds are not needed."""
+    star, run_log = Star.existing(spark, output_root), RunLog()
     with scratch.scope():
-        (songs, song_records), (plays, log_records) = run_together(
-            spark, lambda: parse_songs(spark, delivery_root), lambda: parse_plays(spark, delivery_root)
-        )
-        apply_delivery(star, songs, plays, feeds.read_feed(spark, history_root, LOG_FEED))
-    return LoadReport(star, song_records, log_records)
+        parsers = (partial(parse, spark, delivery_root, run_log) for parse in (parse_songs, parse_plays))
+        songs, plays = run_together(spark, *parsers)
+        apply_delivery(star, songs, plays)
+    return LoadReport(star, run_log)
 
 
-def apply_delivery(star: Star, song_records: DataFrame, log: DataFrame, earlier_log: DataFrame) -> None:
-    """Bring all five tables up to date. `earlier_log` is read only if songs are delivered."""
+def apply_delivery(star: Star, song_records: DataFrame, log: DataFrame) -> None:
+    """Bring all five tables up to date. Events of erased listeners are left out."""
     if star.songs.partition_by != BY_YEAR:
         raise ValueError("a star with songs stored by artist cannot be refreshed, only loaded anew")
+    if not Location(star.spark, star.play_state.path).exists():
+        raise ValueError(f"without {star.play_state.path} the star cannot be refreshed, only loaded anew")
     with scratch.scope():
+        log = erasure.without_erased(star, log)
         run_together(
             star.spark,
-            lambda: _refresh_plays(star, song_records, log, earlier_log),
+            lambda: _refresh_plays(star, song_records, log),
             lambda: _refresh_users(star, log),
         )
         # The catalog goes last: until it is stored, a restart still sees which old plays need matching anew.
@@ -50,13 +53,14 @@ def apply_delivery(star: Star, song_records: DataFrame, log: DataFrame, earlier_
         )
 
 
-def _refresh_plays(star: Star, song_records: DataFrame, log: DataFrame, earlier_log: DataFrame) -> None:
+def _refresh_plays(star: Star, song_records: DataFrame, log: DataFrame) -> None:
     index, months = SongIndex.of(star), set()
     if not song_records.isEmpty():
         songs = star.songs.read().unionByName(song_records.select(*dimensions.SONG_COLUMNS))
         artists = star.artists.read().unionByName(song_records.select(*dimensions.ARTIST_COLUMNS))
         old_index, index = index, SongIndex(songs, artists)
-        months.update(songplays.rematch(star.songplays, earlier_log, old_index, index).months)
+        months.update(songplays.rematch(star, old_index, index).months)
+    star.play_state.append_new(fact.keyed_plays(log).distinct())
     months.update(songplays.merge_plays(star.songplays, log, index))
     star.time.overwrite_partitions(dimensions.time(star.songplays.read(months)))
     logger.info("refreshed %d months of plays", len(months))

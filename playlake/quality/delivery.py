@@ -36,7 +36,7 @@ def file_counts(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
 
 def partition_profile(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """Per read task that gets records: its files, bytes and records, and its `load` against the mean task."""
-    records = feeds.read_feed(spark, root, feed).select(
+    records = feeds.read_lines(spark, root, feed).where(feeds.is_record("line")).select(
         F.spark_partition_id().alias("partition_id"),
         "_metadata.file_path",
         "_metadata.file_block_start",

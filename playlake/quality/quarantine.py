@@ -1,11 +1,11 @@
 """A strict reading of the feeds that sets aside the lines the tolerant load would turn into nulls."""
 
 import logging
-import uuid
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from playlake.functions.nulls import present
 from playlake.schemas import FEEDS, TEXT, Feed
@@ -58,35 +58,17 @@ def _sort_out(spark: SparkSession, input_root: str, output_root: str, feed: Feed
 
 def _examine(lines: DataFrame, feed: Feed) -> DataFrame:
     numeric = sorted(field.name for field in feed.schema if field.dataType != TEXT)
-    parsed = lines.withColumns(
-        {
-            "read_order": F.monotonically_increasing_id(),
-            "is_record": feeds.is_record("line"),
-            "record": F.from_json("line", feed.schema, feeds.JSON_OPTIONS),
-        }
-    )
-    parsed, is_object = _with_written_values(parsed, numeric)
-    lost = (F.when(F.get("written", 0)[name].isNotNull() & F.col("record")[name].isNull(), name) for name in numeric)
-    checked = parsed.withColumn("bad_fields", F.when(is_object, F.concat_ws(",", *lost)))
+    numbered = lines.withColumns({"read_order": F.monotonically_increasing_id(), "is_record": feeds.is_record("line")})
+    as_text = StructType([StructField(name, TEXT) for name in numeric])
+    parsed = feeds.with_parsed(feeds.with_parsed(numbered, "line", feed.schema, "record"), "line", as_text, "written")
+    lost = (F.when(F.col("written")[name].isNotNull() & F.col("record")[name].isNull(), name) for name in numeric)
+    checked = parsed.withColumn("bad_fields", F.when(present("written"), F.concat_ws(",", *lost)))
     fault = F.when(F.col("bad_fields").isNull(), "malformed").when(F.col("bad_fields") != "", "mistyped")
     reason = F.when(F.col("is_record"), fault)
     verdict = {"reason": reason, "raw_line": F.when(reason.isNotNull(), F.col("line"))}
     return checked.withColumns(verdict).drop("line", "written")
 
 
-def _with_written_values(lines: DataFrame, fields: list[str]) -> tuple[DataFrame, Column]:
-    """Add `written`, whose first element has `fields` as text; also a test that the line is one object.
-
-    Spark's parser stops after a line's first value. So the line is parsed inside an array that ends with
-    a marker, and the marker comes second only if the line holds exactly one value.
-    """
-    marker = f"end_{uuid.uuid4().hex}"
-    schema = f"array<struct<{', '.join(f'{name}: string' for name in [*fields, marker])}>>"
-    wrapped = F.concat(F.lit("["), "line", F.lit(f',{{"{marker}":1}}]'))
-    is_object = F.get("written", 0).isNotNull() & F.get("written", 1)[marker].isNotNull()
-    return lines.withColumn("written", F.from_json(wrapped, schema, feeds.JSON_OPTIONS)), is_object
-
-
 def _line_offsets(lines: DataFrame) -> DataFrame:
     """Per block of a file, what turns `read_order` into a line number; no file is sorted or read whole."""
     blocks = lines.groupBy("path", "block_start").agg(F.count("*").alias("lines"), F.min("read_order").alias("first"))

@@ -52,6 +52,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files a frame reads. Their names stay in the JVM, which has already listed them."""
+    return len(rows._jdf.inputFiles())
+
+
 def full_tasks(rows: DataFrame) -> int:
     """A task count for `rows` that gives every core one, and more only where each has enough to do."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _TASK_BYTES)

@@ -6,7 +6,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
+from playlake.session import shuffle_width
 from playlake.storage import scratch
 from playlake.storage.location import Location
 
@@ -38,3 +40,17 @@ def unpack(archive: DataFrame, root: str | None = None) -> str:
     written = archive.select("path", "content").mapInArrow(write_files, "path string")
     written.write.format("noop").mode("append").save()
     return root
+
+
+def with_content(paths: DataFrame, root: str) -> DataFrame:
+    """The reverse of `unpack`: add the `content` of the file at each `path` under `root`, read by the executors."""
+    files, base = Location(paths.sparkSession, root).for_tasks()
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, path in enumerate(batch["path"].to_pylist()):
+                with files.open_input_file(f"{base}/{path}") as file:
+                    yield batch.slice(row, 1).append_column("content", pa.array([file.read()], pa.string()))
+
+    schema = StructType([*paths.schema, StructField("content", StringType())])
+    return paths.repartition(shuffle_width(paths.sparkSession), "path").mapInArrow(read_files, schema)

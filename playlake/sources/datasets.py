@@ -46,6 +46,11 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "song_files", ARCHIVE_SCHEMA)
 
 
+def erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners' requests to be erased."""
+    return _read(spark, data_dir, "erasure_requests", "user_id string, requested_at timestamp")
+
+
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives of both feeds together."""
     return song_files(spark, data_dir).unionByName(log_files(spark, data_dir))

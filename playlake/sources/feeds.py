@@ -2,40 +2,60 @@
 
 A feed's files lie at any depth under its folder and end in `.json`. Files whose names start with `.` or
 `_` are work in progress and are left alone. Reading is tolerant: a mistyped value becomes a null field,
-a broken line a record of nulls, and an absent folder an empty feed.
+a line that is not exactly one JSON object a record of nulls, and an absent folder an empty feed.
 """
 
-import logging
+import uuid
+from collections.abc import Sequence
 
-from pyarrow import ArrowException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from playlake.schemas import Feed
+from playlake.schemas import TEXT, Feed
 from playlake.session import full_tasks
 from playlake.sources.listing import HIDDEN_NAME, hidden_folders, list_files
 from playlake.storage.location import Location, escape_glob
 
-logger = logging.getLogger(__name__)
-
 FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[^._]*.json", "lineSep": "\n"}
 
 # Spark would otherwise take single-quoted text and NaN for JSON.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_END_MARKER = f"end_{uuid.uuid4().hex[:12]}"
+
 
 def read_feed(
-    spark: SparkSession, root: str, feed: Feed, *, file_limit: int | None = None, with_path: bool = False
+    spark: SparkSession,
+    root: str,
+    feed: Feed,
+    *,
+    fields: Sequence[str] | None = None,
+    file_limit: int | None = None,
+    with_path: bool = False,
 ) -> DataFrame:
-    """One row per record of the feed under `root`.
+    """One row per record of the feed under `root`. The files are listed at once and read lazily.
 
-    `file_limit` reads only the first files in path order, for trial loads. `with_path` puts each
-    record's file, relative to `root`, in front as `path`.
+    `fields` spares the parser all others. `file_limit` reads only the first files in path order, for trial
+    loads. `with_path` puts each record's file, relative to `root`, in front as `path`.
     """
     paths = _folders(spark, root, feed) if file_limit is None else _first_files(spark, root, feed, file_limit)
-    reader = spark.read.schema(feed.schema).options(**FILE_OPTIONS, **JSON_OPTIONS)
-    records = _in_full_tasks(reader.json(_under(root, paths)))
-    return records.select(_relative_path(spark, root), "*") if with_path else records
+    lines = _scan(spark, root, paths)
+    schema = StructType([feed.schema[name] for name in fields or feed.schema.names])
+    return _records(lines.select(_relative_path(spark, root), "value") if with_path else lines, schema)
+
+
+def with_parsed(lines: DataFrame, line: str, schema: StructType, name: str) -> DataFrame:
+    """Add the struct `name`, which is null unless the line is exactly one JSON object.
+
+    Spark's parser stops after a line's first value. So the line is parsed inside an array that ends with a
+    marker, and the marker comes second only if the line holds exactly one value.
+    """
+    marked = ArrayType(StructType([*schema, StructField(_END_MARKER, TEXT)]))
+    values = F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARKER}":""}}]')), marked, JSON_OPTIONS)
+    record = F.when(F.get(name, 1)[_END_MARKER].isNotNull(), F.get(name, 0))
+    # No filter moves below a generator, where it would parse the line once more.
+    return lines.withColumn(name, values).withColumn(name, F.explode(F.array(record)))
 
 
 def read_lines(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
@@ -43,8 +63,7 @@ def read_lines(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
 
     A large file is read in several blocks; `block_start` is the byte at which a line's block begins.
     """
-    lines = spark.read.schema("value string").options(**FILE_OPTIONS).text(_under(root, _folders(spark, root, feed)))
-    return _in_full_tasks(lines).select(
+    return _scan(spark, root, _folders(spark, root, feed)).select(
         _relative_path(spark, root),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))
@@ -59,11 +78,11 @@ def stream_feed(spark: SparkSession, root: str, feed: Feed, files_per_batch: int
     A new folder whose name starts with `.` or `_` is noticed when the stream is next started.
     """
     folders = _folders(spark, root, feed) or [feed.folder]
-    reader = spark.readStream.schema(feed.schema).options(**FILE_OPTIONS, **JSON_OPTIONS)
+    reader = spark.readStream.format("text").options(**FILE_OPTIONS)
     # By default a file stamped a week before the newest one would be passed over.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A stream takes a single path, so the folders become the alternatives of one pattern.
-    return reader.json(escape_glob(root) + "/{" + ",".join(map(escape_glob, folders)) + "}")
+    return _records(reader.load(escape_glob(root) + "/{" + ",".join(map(escape_glob, folders)) + "}"), feed.schema)
 
 
 def has_landed(spark: SparkSession, root: str, feed: Feed) -> bool:
@@ -86,14 +105,7 @@ def is_feed_file(path: str, feed: Feed) -> Column:
 
 def _folders(spark: SparkSession, root: str, feed: Feed) -> list[str]:
     """The feed's folder, and those within it that Spark takes for hidden and reads only when given them."""
-    if not has_landed(spark, root, feed):
-        return []
-    try:
-        hidden = hidden_folders(spark, root, feed.folder)
-    except (OSError, ArrowException) as error:
-        logger.warning("folders named like hidden files are skipped, as Arrow cannot list %s: %s", root, error)
-        hidden = []
-    return [feed.folder, *hidden]
+    return [feed.folder, *hidden_folders(spark, root, feed.folder)] if has_landed(spark, root, feed) else []
 
 
 def _first_files(spark: SparkSession, root: str, feed: Feed, limit: int) -> list[str]:
@@ -101,16 +113,19 @@ def _first_files(spark: SparkSession, root: str, feed: Feed, limit: int) -> list
     return [file.path for file in files.orderBy("path").limit(limit).collect()]
 
 
-def _under(root: str, paths: list[str]) -> list[str]:
-    return [escape_glob(f"{root}/{path}") for path in paths]
+def _records(lines: DataFrame, schema: StructType) -> DataFrame:
+    parsed = with_parsed(lines.where(is_record("value")), "value", schema, "record")
+    return parsed.select(*lines.drop("value").columns, *(f"record.{name}" for name in schema.names))
 
 
-def _in_full_tasks(scan: DataFrame) -> DataFrame:
-    """Merge the read tasks of a feed of tiny files, without a shuffle.
+def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """The lines under these paths as `value`, with the read tasks of tiny files merged without a shuffle.
 
     Spark adds a megabyte or more to each file's size and so gives a task few of them. With one song to a
     file, starting tasks and closing their output files would be most of the work.
     """
+    reader = spark.read.format("text").schema("value string").options(**FILE_OPTIONS)
+    scan = reader.load([escape_glob(f"{root}/{path}") for path in paths])
     return scan.coalesce(full_tasks(scan))
 
 

@@ -1,8 +1,11 @@
 """Walking a tree to see what Spark's readers skip: hidden names, empty files and files of other kinds.
 
 The top of the tree is opened until there are enough folders to share out, and the executors walk those.
+A root that only Hadoop can reach, by its scheme or its credentials, is walked through Hadoop from this process.
+Either way the listing is complete or fails.
 """
 
+import posixpath
 import re
 from collections.abc import Iterator
 
@@ -23,12 +26,17 @@ _SERIAL_FOLDERS = 128
 
 def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """`path`, relative to `root`, and `size_bytes` of the files under `folder`; none if it is absent."""
+    if not _tasks_can_reach(spark, root):
+        found = [(path, size) for path, size, is_file in _walk(spark, root, folder) if is_file]
+        return spark.createDataFrame(found, "path string, size_bytes bigint")
     opened, unopened = _top_folders(spark, root, folder)
     return _entries(spark, root, opened, unopened).where("is_file").drop("is_file")
 
 
 def hidden_folders(spark: SparkSession, root: str, folder: str) -> list[str]:
     """The folders with hidden names at any depth under `folder`, relative to `root`."""
+    if not _tasks_can_reach(spark, root):
+        return [path for path, _, is_file in _walk(spark, root, folder) if not is_file and re.search(HIDDEN_NAME, path)]
     opened, unopened = _top_folders(spark, root, folder)
     hidden = [path for path in opened + unopened if re.search(HIDDEN_NAME, path)]
     if unopened:
@@ -37,6 +45,19 @@ def hidden_folders(spark: SparkSession, root: str, folder: str) -> list[str]:
     return hidden
 
 
+def _tasks_can_reach(spark: SparkSession, root: str) -> bool:
+    try:
+        files, base = Location(spark, root).for_tasks()
+        return files.get_file_info(base).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _walk(spark: SparkSession, root: str, folder: str) -> Iterator[tuple[str, int, bool]]:
+    for path, size, is_file in Location(spark, f"{root}/{folder}").walk():
+        yield posixpath.join(folder, path), size, is_file
+
+
 def _top_folders(spark: SparkSession, root: str, folder: str) -> tuple[list[str], list[str]]:
     """The folders of the top levels, and those of the first level that has too many to open here."""
     files, base = Location(spark, root).for_tasks()

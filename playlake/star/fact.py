@@ -39,6 +39,11 @@ def plays(log: DataFrame) -> DataFrame:
     )
 
 
+def keyed_plays(log: DataFrame) -> DataFrame:
+    """What must be remembered of each play to match it again later."""
+    return plays(log).drop(*TRACK).withColumns(utc.month_and_year(start_ms()))
+
+
 def fact_rows(matched: DataFrame) -> DataFrame:
     """Plays with their song and artist ids as fact rows. Those that differ in nothing the fact keeps become one."""
     return matched.select(*GRAIN).distinct().withColumns(utc.month_and_year(start_ms()))

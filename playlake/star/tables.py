@@ -8,6 +8,7 @@ from playlake.storage import scratch
 from playlake.storage.location import Location
 from playlake.storage.table import Table, as_given, by_range
 
+BY_DAY = ("epoch_day",)
 BY_MONTH = ("year", "month")
 BY_YEAR = ("year",)
 BY_YEAR_AND_ARTIST = ("year", "artist_id")
@@ -23,6 +24,11 @@ SONGPLAYS = (
     "start_time timestamp, user_id string, level string, song_id string, artist_id string, "
     "session_id bigint, location string, user_agent string, month int, year int"
 )
+KEYED_PLAYS = (
+    "start_time timestamp, user_id string, level string, session_id bigint, location string, "
+    "user_agent string, match_key string, month int, year int"
+)
+ERASED = "id_digest string, until_ms bigint"
 TIME = "time_stamp timestamp, hour int, day int, weekofyear int, month int, year int, weekday int"
 
 
@@ -72,6 +78,16 @@ class Star:
         """`users` with each row's `last_ts`, kept aside so that a delivery can be applied without the earlier logs."""
         return self.users.state(CURRENT_USERS)
 
+    @property
+    def play_state(self) -> Table:
+        """The plays behind the fact with their `match_key`, so that they can be matched anew without the logs."""
+        return self.songplays.state(KEYED_PLAYS, BY_MONTH)
+
+    @property
+    def erased(self) -> Table:
+        """A digest of each erased listener's id, and the time before which their events stay out."""
+        return self.users.state(ERASED, suffix="_erased")
+
     def by_name(self) -> dict[str, Table]:
         """The tables under their names."""
         return dict(vars(self))

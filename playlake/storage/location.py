@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -42,6 +43,17 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def walk(self) -> Iterator[tuple[str, int, bool]]:
+        """Everything at any depth in this folder: its relative path, its size, and whether it is a file."""
+        folders = [(self._path, "")] if self.exists() else []
+        while folders:
+            folder, prefix = folders.pop()
+            for status in self._files.listStatus(folder):
+                path, is_file = prefix + status.getPath().getName(), not status.isDirectory()
+                yield path, status.getLen(), is_file
+                if not is_file:
+                    folders.append((status.getPath(), f"{path}/"))
+
     def partition_columns(self) -> tuple[str, ...]:
         """The columns by which the table here is partitioned, read off one chain of `name=value` folders."""
         if not self.exists():

@@ -108,6 +108,12 @@ class Table:
         for entry in self._unfinished_entries():
             self._publish(entry)
 
+    def empty_journal(self) -> None:
+        """Recover, then blank the copies of rows that stopped runs left in their journal entries."""
+        self.recover()
+        for name in Location(self.spark, self._journal).children():
+            empty_frame(self.spark, self.schema).write.parquet(f"{self._journal}/{name}/rows", mode="overwrite")
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` fall in."""
         return [tuple(values) for values in rows.agg(self._partition_values()).collect()[0][0]]
@@ -133,11 +139,14 @@ class Table:
         key = key or self.schema.names
         delivered = scratch.measure(rows.to(self.schema), partitions=self._partition_values())
         partitions = [tuple(values) for values in delivered.totals["partitions"]]
-        writer = self._writer(not_yet_stored(delivered, self.read_for_update(partitions), key))
+        self.append(not_yet_stored(delivered, self.read_for_update(partitions), key))
+        return partitions
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows as new files."""
         # Under a shared attempt number, the commit would also pick up the task output of a killed run.
-        writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         writer.save(self.path, mode="append")
-        return partitions
 
     def apply_changes(self, added: DataFrame, removed: DataFrame, key: Sequence[str]) -> None:
         """Drop the stored rows that have a key of `removed` and store `added`, as one replacement.

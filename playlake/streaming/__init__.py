@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Events come weeks late and are resent, and none may be dropped, so there is no watermark by default.
-Where a job must remember single events, it keeps them in a table partitioned by month rather than in
-the state store, and a batch reads only the months it touches. Every batch can safely be applied twice,
-so a job may be stopped at any moment and started again on the same folder.
+Events come weeks late and are resent, and none may be dropped, so there is no watermark. What a job must
+remember it keeps in a table partitioned by day rather than in the state store, and a batch reads only the
+days it touches. Every batch can safely be applied twice, so a job may be stopped at any moment and started
+again on the same folder.
 """

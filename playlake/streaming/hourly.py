@@ -7,12 +7,12 @@ from playlake.functions import utc
 from playlake.functions.events import is_error, is_play
 from playlake.functions.text import fingerprint
 from playlake.schemas import LOG_FEED, REAL
-from playlake.star.tables import BY_MONTH
+from playlake.star.tables import BY_DAY
 from playlake.storage.table import Table
 from playlake.streaming.job import MergingJob
 
-_COUNTS = "hour_start timestamp, level string, events bigint, plays bigint, errors bigint, month int, year int"
-_SEEN = "digest binary, hour_start timestamp, level string, is_play boolean, is_error boolean, month int, year int"
+_COUNTS = "hour_start timestamp, level string, events bigint, plays bigint, errors bigint, epoch_day int"
+_SEEN = "digest binary, hour_start timestamp, level string, is_play boolean, is_error boolean, epoch_day int"
 
 # Among a million million events, two share a digest of this length with a chance of about one in 10**15.
 _DIGEST_BYTES = 16
@@ -21,29 +21,29 @@ _DIGEST_BYTES = 16
 class HourlyActivity(MergingJob):
     """Events, plays and errors per UTC hour and level. A resent event counts once, a late one in its own hour.
 
-    A digest of every event is kept. The months that a batch touches are counted again from those,
+    A digest of every event is kept. The days that a batch touches are counted again from those,
     rather than added to, so that a repeated batch changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(Table(spark, f"{root}/hourly_activity", _COUNTS, BY_MONTH))
-        self._seen = self.table.state(_SEEN, BY_MONTH)
+        super().__init__(Table(spark, f"{root}/hourly_activity", _COUNTS, BY_DAY))
+        self._seen = self.table.state(_SEEN, BY_DAY)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         # Adding zero turns -0.0 into 0.0, which is the same value.
         values = [F.col(field.name) + 0.0 if field.dataType == REAL else F.col(field.name) for field in LOG_FEED.schema]
-        return events.where(utc.is_time("ts")).withColumns(utc.month_and_year("ts")).select(
+        return events.where(utc.is_time("ts")).withColumn("epoch_day", utc.epoch_day("ts")).select(
             F.unhex(fingerprint(*values)).substr(1, _DIGEST_BYTES).alias("digest"),
             utc.timestamp(utc.floor_to("ts", utc.HOUR_MS)).alias("hour_start"),
             "level",
             is_play().alias("is_play"),
             is_error().alias("is_error"),
-            *BY_MONTH,
+            *BY_DAY,
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        months = self._seen.append_new(batch.distinct(), ["digest"])
-        counts = self._seen.read(months).groupBy("hour_start", "level", *BY_MONTH).agg(
+        days = self._seen.append_new(batch.distinct(), ["digest"])
+        counts = self._seen.read(days).groupBy("hour_start", "level", *BY_DAY).agg(
             F.count("*").alias("events"), F.count_if("is_play").alias("plays"), F.count_if("is_error").alias("errors")
         )
         self.table.overwrite_partitions(counts)

@@ -21,6 +21,10 @@ class StreamingJob(ABC):
         writer = self.writer(events).option("checkpointLocation", self.table.beside("_checkpoints"))
         return writer.trigger(**trigger).start()
 
+    def read(self) -> DataFrame:
+        """The job's current result."""
+        return self.table.read()
+
     @abstractmethod
     def writer(self, events: DataFrame) -> DataStreamWriter:
         """The stream's transformations and its sink."""

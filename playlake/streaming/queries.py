@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playlake.functions import utc
 from playlake.sources import datasets
 from playlake.star import inputs
-from playlake.star.tables import BY_MONTH
+from playlake.star.tables import BY_DAY
 from playlake.storage import scratch
 from playlake.streaming import replay
 from playlake.streaming.hourly import HourlyActivity
@@ -23,14 +23,14 @@ def _new_root(spark: SparkSession) -> str:
 
 def _after_replay(job: StreamingJob, data_dir: str) -> DataFrame:
     replay.replay_log(datasets.activity_log(job.table.spark, data_dir), job)
-    return job.table.read()
+    return job.read()
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest log files as they land, each exactly once; stored records per date and page."""
     job = EventIngest(spark, _new_root(spark))
     replay.replay_files(datasets.log_files(spark, data_dir), job)
-    return job.table.read().groupBy(utc.date("ts").alias("event_date"), "page").agg(F.count("*").alias("records"))
+    return job.read().groupBy(utc.date("ts").alias("event_date"), "page").agg(F.count("*").alias("records"))
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +45,14 @@ def stream_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly events, plays and errors per level, unaffected by resent events."""
-    return _after_replay(HourlyActivity(spark, _new_root(spark)), data_dir).drop(*BY_MONTH)
+    return _after_replay(HourlyActivity(spark, _new_root(spark)), data_dir).drop(*BY_DAY)
 
 
 def stream_trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live top ten of tracks over 24 hours, refreshed every six hours."""
-    return _after_replay(TrendingTracks(spark, _new_root(spark)), data_dir).drop(*BY_MONTH)
+    return _after_replay(TrendingTracks(spark, _new_root(spark)), data_dir).drop(*BY_DAY)
 
 
 def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's streamed plays, grouped into spells that end after 30 idle minutes."""
-    return _after_replay(ListeningSpells(spark, _new_root(spark)), data_dir).drop("batch", *BY_MONTH)
+    return _after_replay(ListeningSpells(spark, _new_root(spark)), data_dir).drop("batch", *BY_DAY)

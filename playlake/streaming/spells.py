@@ -8,19 +8,15 @@ from playlake.functions.events import is_listener, is_play
 from playlake.functions.nulls import present
 from playlake.operators.joins import lookup_join
 from playlake.operators.spans import with_run_number
-from playlake.star.tables import BY_MONTH
+from playlake.star.tables import BY_DAY
 from playlake.storage import scratch
 from playlake.storage.table import Partition, Table
 from playlake.streaming.job import MergingJob
 
 IDLE_MS = 30 * utc.MINUTE_MS
 
-# A spell is stored in the month in which it starts, unless it could reach beyond the next one. Those few go
-# to the partition without a month, so a batch needs only that partition and the months around its plays.
-_SHORTEST_MONTH_MS = 28 * utc.DAY_MS
-
-_SPELLS = "user_id string, first_play timestamp, last_play timestamp, plays bigint, batch bigint, month int, year int"
-_SEEN = "user_id string, ts bigint, batch bigint, month int, year int"
+_SPELLS = "user_id string, first_play timestamp, last_play timestamp, plays bigint, batch bigint, epoch_day int"
+_SEEN = "user_id string, ts bigint, batch bigint, epoch_day int"
 
 
 class ListeningSpells(MergingJob):
@@ -28,11 +24,14 @@ class ListeningSpells(MergingJob):
 
     Plays are kept with the batch that first brought them, so resent ones are known. Spells carry the
     batch that last changed them, so a repeated batch finds its own work and leaves it alone.
+
+    A spell is stored under the day on which it starts, unless it could reach beyond the next one. Those few go
+    to the partition without a day, so a batch needs only that partition and the days around its plays.
     """
 
     def __init__(self, spark: SparkSession, root: str, idle_ms: int = IDLE_MS):
-        super().__init__(Table(spark, f"{root}/listening_spells", _SPELLS, BY_MONTH))
-        self._seen = self.table.state(_SEEN, BY_MONTH)
+        super().__init__(Table(spark, f"{root}/listening_spells", _SPELLS, BY_DAY))
+        self._seen = self.table.state(_SEEN, BY_DAY)
         self._idle_ms = idle_ms
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -41,11 +40,11 @@ class ListeningSpells(MergingJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         stamp = F.lit(batch_id).cast("long")
-        delivered = batch.distinct().withColumns({"batch": stamp, **utc.month_and_year("ts")})
-        months = self._seen.append_new(delivered, ["user_id", "ts"])
-        fresh = self._pieces(self._seen.read(months).where(F.col("batch") == stamp))
+        delivered = batch.distinct().withColumns({"batch": stamp, "epoch_day": utc.epoch_day("ts")})
+        days = self._seen.append_new(delivered, ["user_id", "ts"])
+        fresh = self._pieces(self._seen.read(days).where(F.col("batch") == stamp))
 
-        pieces = self._stored_near(fresh, months).unionByName(fresh, allowMissingColumns=True)
+        pieces = self._stored_near(fresh, days).unionByName(fresh, allowMissingColumns=True)
         run = Window.partitionBy("user_id", "run")
         has_news = F.bool_or(F.isnull("batch")).over(run) & ~F.max("batch").over(run).eqNullSafe(stamp)
         runs = with_run_number(pieces, ["user_id"], self._idle_ms).withColumn("has_news", has_news)
@@ -55,9 +54,9 @@ class ListeningSpells(MergingJob):
             F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("plays").alias("plays")
         )
         times = {"first_play": utc.timestamp("start_ms"), "last_play": utc.timestamp("end_ms")}
-        is_short = F.col("end_ms") + self._idle_ms - F.col("start_ms") <= _SHORTEST_MONTH_MS
-        filed_under = utc.month_and_year(F.when(is_short, F.col("start_ms")))
-        added = spells.withColumns({**times, "batch": stamp, **filed_under})
+        is_short = F.col("end_ms") + self._idle_ms - F.col("start_ms") <= utc.DAY_MS
+        filed_under = utc.epoch_day(F.when(is_short, F.col("start_ms")))
+        added = spells.withColumns({**times, "batch": stamp, "epoch_day": filed_under})
         self.table.apply_changes(added, changed.where(present("batch")), ["user_id", "first_play"])
 
     def _pieces(self, plays: DataFrame) -> DataFrame:
@@ -66,10 +65,9 @@ class ListeningSpells(MergingJob):
         pieces = periods.agg(F.min("ts").alias("start_ms"), F.max("ts").alias("end_ms"), F.count("*").alias("plays"))
         return pieces.drop("period")
 
-    def _stored_near(self, fresh: DataFrame, months: list[Partition]) -> DataFrame:
-        """The stored spells that lie within reach of their listener's new plays, which fall in `months`."""
-        beside = {divmod(12 * year + month - 1 + step, 12) for year, month in months for step in (-1, 0, 1)}
-        near = self.table.read_for_update([(None, None), *((year, index + 1) for year, index in beside)])
+    def _stored_near(self, fresh: DataFrame, days: list[Partition]) -> DataFrame:
+        """The stored spells that lie within reach of their listener's new plays, which fall in `days`."""
+        near = self.table.read_for_update({(None,), *((day + step,) for (day,) in days for step in (-1, 0, 1))})
         reach = fresh.groupBy("user_id").agg(
             (F.min("start_ms") - self._idle_ms).alias("from_ms"), (F.max("end_ms") + self._idle_ms).alias("to_ms")
         )

@@ -1,40 +1,79 @@
 """The fact and the users dimension, kept current with the same merges that batch deliveries use."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.functions.events import is_play
 from playlake.maintenance import upserts
+from playlake.maintenance.erasure import without_erased
 from playlake.maintenance.songplays import merge_plays
+from playlake.operators.joins import lookup_join
+from playlake.star import dimensions, fact
 from playlake.star.dimensions import USER_KEY
 from playlake.star.index import SongIndex
 from playlake.star.tables import Star
+from playlake.storage import scratch
+from playlake.storage.table import WHOLE_TABLE, Partition
 from playlake.streaming.job import MergingJob
 
 
 class LiveSongplays(MergingJob):
     """Matches plays to a catalog at rest and adds the rows that the fact does not hold yet."""
 
-    def __init__(self, spark: SparkSession, root: str, index: SongIndex | None = None):
-        """`index` defaults to that of the songs and artists stored under `root`."""
-        star = Star.at(spark, root)
-        super().__init__(star.songplays)
-        self._index = index or SongIndex.of(star)
+    def __init__(self, spark: SparkSession, root: str, index: SongIndex):
+        self._star, self._index = Star.at(spark, root), index
+        super().__init__(self._star.songplays)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return events.where(is_play())
+        return events.where(is_play()).select(*fact.LOG_FIELDS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        merge_plays(self.table, batch, self._index)
+        merge_plays(self.table, without_erased(self._star, batch), self._index)
 
 
-class LiveUsers(MergingJob):
-    """Keeps each listener's level that of their newest play, whatever order plays arrive in."""
+class LiveStar(LiveSongplays):
+    """The same for a loaded star, with its own catalog. Its `time` table and remembered plays keep in step."""
 
     def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, SongIndex.of(Star.existing(spark, root)))
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        log = scratch.materialize(without_erased(self._star, batch))
+        plays = fact.keyed_plays(log)
+        self._star.play_state.append_new(plays.distinct())
+        self._complete_time(plays, merge_plays(self.table, log, self._index))
+
+    def _complete_time(self, plays: DataFrame, months: list[Partition]) -> None:
+        """Add the rows that `time` lacks at the instants of these plays, which is right after a stop too."""
+        instants = scratch.measure(plays.select(F.xxhash64("start_time").alias("instant")).distinct())
+
+        def at_instants(time: DataFrame) -> DataFrame:
+            hashed = time.withColumn("instant", F.xxhash64("time_stamp"))
+            return lookup_join(hashed, instants, ["instant"], "left_semi").drop("instant")
+
+        wanted, stored = dimensions.time(self.table.read(months)), self._star.time.read_for_update(months)
+        self._star.time.append(at_instants(wanted).exceptAll(at_instants(stored)))
+
+
+class LiveUsers(MergingJob):
+    """Keeps each listener's level that of their newest play, whatever order plays arrive in.
+
+    A batch only adds the versions that it holds, and `read` picks the newest. Every `compact_every` batches the
+    superseded ones are dropped from the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 50):
         super().__init__(upserts.current_users_table(spark, root))
+        self._compact_every = compact_every
+
+    def read(self) -> DataFrame:
+        return dimensions.newest(self.table.read(), USER_KEY, ["level"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(is_play()).select(*USER_KEY, "level", "ts", "page")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        upserts.upsert_users(self.table, batch)
+        self.table.recover()
+        self.table.append(dimensions.current_users(batch))
+        if (batch_id + 1) % self._compact_every == 0:
+            self.table.replace_partitions(self.read(), [WHOLE_TABLE])

@@ -7,43 +7,46 @@ from playlake.functions import utc
 from playlake.functions.events import is_play
 from playlake.functions.nulls import present
 from playlake.operators.ranking import top_k
-from playlake.star.tables import BY_MONTH
-from playlake.storage import scratch
+from playlake.star.tables import BY_DAY
 from playlake.storage.table import Table
 from playlake.streaming.job import MergingJob
 
-_CHARTS = "window_start timestamp, track_rank int, song string, artist string, plays bigint, month int, year int"
+STEP_MS = 6 * utc.HOUR_MS
+
+_CHARTS = "window_start timestamp, track_rank int, song string, artist string, plays bigint, epoch_day int"
+_COUNTS = "step_ms bigint, song string, artist string, plays bigint, batch bigint, epoch_day int"
 
 
 class TrendingTracks(MergingJob):
     """The most played tracks in 24-hour windows that start every six hours from midnight UTC.
 
-    Spark's state store holds the running count per window and track, and hands over those that a batch
-    changed. Counts only grow, so a window's new chart lies among these and its stored chart.
+    Each batch stores its counts per track and six hours under its own number, so it is never counted twice.
+    The charts of the days that it touches are then drawn anew from those counts, however late its plays are.
     """
 
-    def __init__(self, spark: SparkSession, root: str, size: int = 10, max_lateness: str | None = None):
-        """A `max_lateness` such as '30 days' bounds the state, at the price of ignoring later plays."""
-        super().__init__(Table(spark, f"{root}/trending_tracks", _CHARTS, BY_MONTH))
+    def __init__(self, spark: SparkSession, root: str, size: int = 10):
+        super().__init__(Table(spark, f"{root}/trending_tracks", _CHARTS, BY_DAY))
+        self._counts = self.table.state(_COUNTS, BY_DAY)
         self._size = size
-        self._max_lateness = max_lateness
 
     def prepare(self, events: DataFrame) -> DataFrame:
         plays = events.where(is_play() & present("song", "artist") & utc.is_time("ts"))
-        timed = plays.select(utc.timestamp("ts").alias("time"), "song", "artist")
-        if self._max_lateness:
-            timed = timed.withWatermark("time", self._max_lateness)
-        counts = timed.groupBy(F.window("time", "24 hours", "6 hours"), "song", "artist").count()
-        return counts.selectExpr("window.start AS window_start", "song", "artist", "count AS plays")
+        return plays.select(utc.floor_to("ts", STEP_MS).alias("step_ms"), "song", "artist")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        start_ms = F.unix_millis("window_start")
-        changed = self._chart(batch.where(utc.is_time(start_ms)))
-        risers = scratch.materialize(changed.withColumns(utc.month_and_year(start_ms)))
-        months = self.table.partitions_of(risers)
-        contenders = self.table.read_for_update(months).unionByName(risers)
-        latest = contenders.groupBy("window_start", "song", "artist", *BY_MONTH).agg(F.max("plays").alias("plays"))
-        self.table.replace_partitions(self._chart(latest), months)
-
-    def _chart(self, counts: DataFrame) -> DataFrame:
-        return top_k(counts, ["window_start"], [F.desc("plays"), "song", "artist"], self._size, "track_rank")
+        counts = batch.groupBy(*batch.columns).agg(F.count("*").alias("plays"))
+        stamped = counts.withColumns({"batch": F.lit(batch_id).cast("long"), "epoch_day": utc.epoch_day("step_ms")})
+        days = self._counts.append_new(stamped, [*batch.columns, "batch"])
+
+        # A play's windows start on its own day or the one before, and reach into the day after their start.
+        charted = {day + step for (day,) in days for step in (-1, 0)}
+        stored = self._counts.read({(day + step,) for day in charted for step in (0, 1)})
+        starts = F.sequence(F.col("step_ms") - utc.DAY_MS + STEP_MS, "step_ms", F.lit(STEP_MS))
+        windows = stored.withColumn("start_ms", F.explode(starts)).withColumn("epoch_day", utc.epoch_day("start_ms"))
+        totals = (
+            windows.where(F.col("epoch_day").isin(charted))
+            .groupBy(utc.timestamp("start_ms").alias("window_start"), "song", "artist", *BY_DAY)
+            .agg(F.sum("plays").alias("plays"))
+        )
+        order = [F.desc("plays"), "song", "artist"]
+        self.table.overwrite_partitions(top_k(totals, ["window_start"], order, self._size, "track_rank"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from playlake import plain_sql
 
-TABLES = ("activity_log", "activity_delta", "song_metadata", "song_delta", "log_files", "song_files")
+TABLES = "activity_log activity_delta song_metadata song_delta log_files song_files erasure_requests".split()
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 

@@ -2,7 +2,8 @@
 
 import os
 import sys
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -62,6 +63,18 @@ def settings(spark: SparkSession) -> Iterator:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def mount(spark: SparkSession) -> Callable[[str], str]:
+    """A function that makes a local folder reachable under a scheme that only Hadoop knows."""
+
+    def mounted(folder: str) -> str:
+        name = f"store{uuid.uuid4().hex}"
+        spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", f"file://{folder}")
+        return f"viewfs://{name}/data"
+
+    return mounted
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -24,6 +24,7 @@ _SCHEMAS = {
     "song_delta": to_arrow_schema(SONG_FEED.schema),
     "log_files": _ARCHIVE,
     "song_files": _ARCHIVE,
+    "erasure_requests": pa.schema([("user_id", pa.string()), ("requested_at", pa.timestamp("us", "UTC"))]),
 }
 
 
@@ -93,6 +94,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "activity_delta": events[-350:],
         "song_files": _odd_files(chance, SONG_FEED.folder, songs[:120], files=55),
         "log_files": _odd_files(chance, LOG_FEED.folder, events[:400], files=12),
+        "erasure_requests": [{"user_id": user_id} for user_id in ("3", "3", "7", " 5", "04", "unknown", "", None)],
     }
 
 

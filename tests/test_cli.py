@@ -41,7 +41,7 @@ def lake(spark, landed, tmp_path_factory) -> Path:
 def test_load_refresh_compact_and_erase(spark, landed, tmp_path):
     star, delivery = Star.at(spark, str(tmp_path)), {"log_data/b.json": json_lines(event(userId="9", song="Second"))}
     run("load", landed, tmp_path)
-    run("refresh", write_files(tmp_path / "next", delivery), landed, tmp_path)
+    run("refresh", write_files(tmp_path / "next", delivery), tmp_path)
     assert len(data_files(star.songplays.path)) == 2
     run("compact", tmp_path)
     assert len(data_files(star.songplays.path)) == 1
@@ -50,11 +50,18 @@ def test_load_refresh_compact_and_erase(spark, landed, tmp_path):
     assert_rows(star.songplays.read().select("user_id", "song_id"), [("7", "S1"), ("9", "S2")])
 
 
+def test_scrub(tmp_path):
+    root = write_files(tmp_path / "logs", {"a.json": json_lines(event(), event(userId="8"))})
+    (tmp_path / "ids.txt").write_text("8\n")
+    run("scrub", root, "--ids", tmp_path / "ids.txt")
+    assert Path(root, "a.json").read_text() == json_lines(event())
+
+
 def test_a_trial_load_reads_few_files_and_partitions_by_artist(landed, tmp_path):
     run("load", landed, tmp_path, "--song-files", "1", "--songs-by-artist")
     assert [file.parent for file in data_files(f"{tmp_path}/songs")] == [tmp_path / "songs/year=1999/artist_id=A1"]
     with pytest.raises(ValueError, match="cannot be refreshed"):
-        run("refresh", landed, landed, tmp_path)
+        run("refresh", landed, tmp_path)
 
 
 def test_erasing_from_a_mistyped_root_is_an_error(tmp_path):

@@ -1,15 +1,18 @@
 """The load, the refresh and erasure, each against an undisturbed load of the same data."""
 
+import logging
+import time
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from playlake.maintenance import erasure
+from playlake.maintenance import erasure, scrubbing
 from playlake.plans import audit, load, refresh
 from playlake.star.tables import Star
 from tests.compare import assert_rows, data_files, rows_of
-from tests.samples import event, frame, json_lines, song, write_files
+from tests.samples import event, frame, json_lines, log_frame, song, write_files
 from tests.stops import stopped_before
 
 # The lines that are not JSON are made up for the tests.
@@ -65,6 +68,26 @@ def test_the_load_reports_records_and_lays_out_five_tables(full_load):
     assert_rows(layout.select("files", "size_bytes", "smallest_file_bytes"), totals)
 
 
+def test_a_load_between_remote_roots_logs_its_stages(spark, roots, full_load, tmp_path, mount, caplog):
+    caplog.set_level(logging.INFO, "playlake")
+    started = time.monotonic()
+    report = load.run_load(spark, mount(roots["all"]), mount(str(tmp_path)))
+    stages, elapsed = audit.stage_report(report.star, report.run_log), time.monotonic() - started
+    items = {"song_data": (2, 4, 6, 6), "log_data": (2, 8, 13, 13)}
+    names = ("list", "read", "transform", "write")
+    assert_rows(stages.drop("seconds"), [(feed, *stage) for feed in items for stage in zip(names, items[feed])])
+    assert all(0 < seconds <= elapsed for _, seconds in stages.groupBy("feed").sum("seconds").collect())
+    assert "log_data: 8 records in 2 files" in caplog.text and "song_data, write: 6 items" in caplog.text
+    assert contents(report.star) == contents(full_load.star)
+
+
+def test_a_load_without_the_song_feed_leaves_plays_unmatched(spark, tmp_path):
+    input_root = write_files(tmp_path / "in", {"log_data/a.json": json_lines(event())})
+    star = load.run_load(spark, input_root, str(tmp_path / "out")).star
+    assert star.songs.read().isEmpty() and star.artists.read().isEmpty()
+    assert_rows(star.songplays.read().select("user_id", "song_id"), [("7", None)])
+
+
 def test_the_two_halves_give_the_same_tables(spark, roots, full_load, tmp_path):
     star = Star.at(spark, str(tmp_path))
     assert (load.load_song_tables(roots["all"], star), load.load_log_tables(roots["all"], star)) == (4, 8)
@@ -93,11 +116,11 @@ def test_a_refresh_equals_a_full_load_however_often_it_is_stopped_or_repeated(sp
     stops = [("append_new", star.songplays), ("overwrite_partitions", star.time), ("append_new", star.artists)]
     for method, table in stops:
         with stopped_before(method, table):
-            refresh.run_refresh(spark, roots["next"], roots["first"], str(tmp_path))
+            refresh.run_refresh(spark, roots["next"], str(tmp_path))
     for _ in range(2):
-        refresh.run_refresh(spark, roots["next"], roots["first"], str(tmp_path))
+        refresh.run_refresh(spark, roots["next"], str(tmp_path))
         assert contents(star) == contents(full_load.star)
-    assert len(october) == 2 and all(map(Path.exists, october))
+    assert len(october) == 3 and all(map(Path.exists, october))
 
 
 def test_erasure_removes_every_trace_and_survives_a_stop(spark, roots, tmp_path):
@@ -113,4 +136,30 @@ def test_erasure_removes_every_trace_and_survives_a_stop(spark, roots, tmp_path)
     assert_rows(star.time.read().select("month"), [(11,), (12,), (12,), (1,)])
     for users in (star.users, star.user_state):
         assert_rows(users.read().select("userId"), [("7",), ("9",)])
-    assert len(kept) == 6 and all(map(Path.exists, kept))
+    assert len(kept) == 9 and all(map(Path.exists, kept))
+
+
+def test_an_erased_listener_stays_out_of_every_file_after_a_refresh(spark, roots, tmp_path):
+    star = load.run_load(spark, roots["first"], str(tmp_path)).star
+    request = frame(spark, [("7",)], "user_id string")
+    with stopped_before("overwrite_partitions", star.users):
+        erasure.erase_listeners(star, frame(spark, [("8",)], "user_id string"), until=datetime(2020, 1, 1))
+    erasure.erase_listeners(star, request)
+    refresh.run_refresh(spark, roots["next"], str(tmp_path))
+    stored = [row for file in data_files(str(tmp_path)) for row in pq.ParquetFile(file).read().to_pylist()]
+    assert {row.get("user_id", row.get("userId")) for row in stored} & {"7", "9"} == {"9"}
+
+    log = log_frame(spark, event(), event("2019-12-31", userId="8"), event(userId="8"), event(ts=None, userId="8"))
+    assert_rows(erasure.without_erased(star, log).select("userId", "ts"), [("8", event()["ts"])])
+
+
+def test_scrubbing_removes_only_the_listeners_lines_from_every_file(spark, tmp_path):
+    others = '{"userId": "8"}\r\n\n{"userId": "7"} junk\n{"userId": " 7"}\n{"userId": ""}\n'
+    files = {"a.json": '{"userId": "7"}\r\n' + others + '{"userId": 7}', "_old/.b.tmp": '{"userId": "\\u0037"}\n'}
+    root = write_files(tmp_path, {**files, "c.json": others})
+    untouched, requests = (tmp_path / "c.json").stat(), frame(spark, [("7",), ("7",), ("",), (None,)], "user_id string")
+    for removed in ([2, 1, 0], [0, 0, 0]):
+        assert_rows(scrubbing.scrub_logs(root, requests), zip([*files, "c.json"], removed))
+        left = {path.name: path.read_bytes().decode() for path in tmp_path.rglob("*") if path.is_file()}
+        assert left == {"a.json": others, ".b.tmp": "", "c.json": others}
+    assert (tmp_path / "c.json").stat().st_mtime_ns == untouched.st_mtime_ns

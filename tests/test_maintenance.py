@@ -30,10 +30,12 @@ def test_rematching_ends_like_a_rebuild_and_keeps_a_row_that_is_still_unmatched(
     log = log_frame(spark, event("2019-11-01"), event("2019-12-01", song="New"), event(song="New"), event(song="Never"))
     old = SongIndex(song_frame(spark, song()))
     new = SongIndex(song_frame(spark, song(), song(song_id="S2", title="New")))
-    table = Star.at(spark, str(tmp_path)).songplays
+    star = Star.at(spark, str(tmp_path))
+    table = star.songplays
     table.overwrite(fact.songplays(log, old))
+    star.play_state.overwrite(fact.keyed_plays(log))
     for expected in ([("removed", None, 12), ("added", "S2", 12), ("added", "S2", 1)], []):
-        assert_rows(songplays.rematch(table, log, old, new).changes.select("outcome", "song_id", "month"), expected)
+        assert_rows(songplays.rematch(star, old, new).changes.select("outcome", "song_id", "month"), expected)
         assert_rows(table.read(), rows_of(fact.songplays(log, new)))
 
 
@@ -68,9 +70,11 @@ def test_a_late_play_splits_a_stored_period(spark, tmp_path):
         ("7", 3, "free", march, None, True),
         ("8", 1, "free", january, None, True),
     ]
+    before = data_files(history.periods.path)
     for _ in range(2):
         history.merge(log_frame(spark, event("2020-02-01", level="paid")))
-        assert_rows(history.periods.read(), expected)
+        assert_rows(history.read(), expected)
+    assert len(before & data_files(history.periods.path)) == 1
 
 
 def test_compaction_sizes_files_keeps_every_row_and_survives_a_stop(spark, tmp_path):

@@ -1,7 +1,6 @@
 """Finding and reading the feeds' files. The broken lines are made up for the tests."""
 
 from pathlib import Path
-from unittest import mock
 
 import pytest
 from pyspark.errors import PythonException
@@ -10,7 +9,6 @@ from playlake.functions.events import is_play
 from playlake.schemas import LOG_FEED, SONG_FEED
 from playlake.sources import archive, feeds
 from playlake.sources.listing import list_files
-from playlake.storage.location import Location
 from tests.compare import assert_rows, physical_plan
 from tests.samples import event, frame, json_lines, song, write_files
 
@@ -85,11 +83,19 @@ def test_an_absent_feed_is_empty_but_keeps_its_schema(spark, tree, file_limit):
     assert log.schema == LOG_FEED.schema and log.isEmpty()
 
 
-def test_a_file_system_that_arrow_cannot_reach_is_still_read(spark, tmp_path, caplog):
-    root = write_files(tmp_path, {"song_data/A/a.json": json_lines(song())})
-    with mock.patch.object(Location, "for_tasks", side_effect=OSError("unreachable")):
-        assert_rows(feeds.read_feed(spark, root, SONG_FEED).select("song_id"), [("S1",)])
-    assert "folders named like hidden files are skipped" in caplog.text
+def test_a_file_system_that_only_hadoop_knows_is_read_whole(spark, tmp_path, mount):
+    root = mount(write_files(tmp_path, {path: json_lines(song(title=path)) for path in READ + IGNORED}))
+    assert_rows(feeds.read_feed(spark, root, SONG_FEED).select("title"), zip(READ))
+    assert_rows(feeds.read_feed(spark, root, SONG_FEED, file_limit=3).select("title"), zip(sorted(READ)[:3]))
+
+
+def test_a_line_with_more_than_one_object_is_broken_in_batch_and_stream(spark, tmp_path):
+    lines = ['{"year": 1999}' + rest for rest in (" and more", '{"year": 2000}', ',{"year": 2000}', ",", "}", "]")]
+    root = write_files(tmp_path / "in", {"song_data/a.json": "\n".join([*lines, '"text"', "null", '{"year": 1} '])})
+    writer = feeds.stream_feed(spark, root, SONG_FEED).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", "parquet", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    for records in (feeds.read_feed(spark, root, SONG_FEED), spark.read.parquet(f"{tmp_path}/out")):
+        assert_rows(records, [(None,) * 10] * 8 + [(*(None,) * 9, 1)])
 
 
 def test_an_absent_root_is_an_error(spark, tmp_path):
@@ -97,10 +103,10 @@ def test_an_absent_root_is_an_error(spark, tmp_path):
         feeds.read_feed(spark, str(tmp_path / "mistyped"), LOG_FEED)
 
 
-def test_filter_and_columns_reach_the_json_scan(spark, tmp_path):
+def test_a_line_is_parsed_once_and_only_for_the_fields_asked_for(spark, tmp_path):
     root = write_files(tmp_path, {"log_data/a.json": json_lines(event())})
-    plan = physical_plan(feeds.read_feed(spark, root, LOG_FEED).where(is_play()).select("ts"))
-    assert "EqualTo(page,NextSong)" in plan and "struct<page:string,ts:bigint>" in plan
+    plan = physical_plan(feeds.read_feed(spark, root, LOG_FEED, fields=["page", "ts"]).where(is_play()))
+    assert plan.count("from_json") == 1 and "userAgent" not in plan
 
 
 def test_an_archive_is_restored_byte_for_byte_even_twice(spark, tmp_path):

@@ -8,16 +8,18 @@ from pathlib import Path
 import pytest
 
 from playlake.functions.utc import DAY_MS
+from playlake.plans.load import run_load
 from playlake.schemas import LOG_FEED
 from playlake.sources import feeds
+from playlake.star import dimensions
 from playlake.star.index import SongIndex
 from playlake.streaming.hourly import HourlyActivity
 from playlake.streaming.ingest import EventIngest
 from playlake.streaming.job import StreamingJob
 from playlake.streaming.spells import ListeningSpells
-from playlake.streaming.star import LiveSongplays, LiveUsers
+from playlake.streaming.star import LiveSongplays, LiveStar, LiveUsers
 from playlake.streaming.trending import TrendingTracks
-from tests.compare import assert_rows
+from tests.compare import assert_rows, data_files, rows_of
 from tests.samples import event, json_lines, ms, song, song_frame, write_files
 from tests.stops import stopped_before
 
@@ -61,13 +63,17 @@ def test_plays_are_stored_once(spark, tmp_path, deliver):
 
 
 def test_users_keep_their_newest_level(spark, tmp_path, deliver):
-    job = LiveUsers(spark, str(tmp_path))
+    job = LiveUsers(spark, str(tmp_path), compact_every=2)
     deliver(job, event("2020-02-01", level="paid"))
     with stopped_before("overwrite_partitions", job.table):
         deliver(job, event("2020-01-01"), event(userId=None, ts=None))
     deliver(job)
     expected = [("7", "paid", ms("2020-02-01")), (None, "free", None)]
     assert_rows(job.table.read().select("userId", "level", "last_ts"), expected)
+    compacted = data_files(job.table.path)
+    deliver(job, event("2020-01-20"))
+    assert_rows(job.read().select("userId", "level", "last_ts"), expected)
+    assert compacted < data_files(job.table.path)
 
 
 def test_hourly_counts_take_late_events_and_ignore_resent_ones(spark, tmp_path, deliver):
@@ -79,7 +85,7 @@ def test_hourly_counts_take_late_events_and_ignore_resent_ones(spark, tmp_path,
     forget_last_commit(job)
     deliver(job)
     expected = [(datetime(2020, 1, 1, 10), "free", 2, 1, 1), (datetime(2020, 3, 1, 10), None, 1, 1, 0)]
-    assert_rows(job.table.read().drop("year", "month"), expected)
+    assert_rows(job.table.read().drop("epoch_day"), expected)
 
 
 def test_a_track_outside_the_chart_climbs_into_it_with_all_its_plays(spark, tmp_path, deliver):
@@ -93,14 +99,33 @@ def test_a_track_outside_the_chart_climbs_into_it_with_all_its_plays(spark, tmp_
     deliver(job)
     starts = ["2020-01-31 12:00", "2020-01-31 18:00", "2020-02-01 00:00", "2020-02-01 06:00"]
     expected = [(datetime.fromisoformat(start), 1, "Riser", "Moss", 4) for start in starts]
-    assert_rows(job.table.read().drop("year", "month"), expected)
-
-
-def test_a_lateness_limit_ignores_older_plays(spark, tmp_path, deliver):
-    job = TrendingTracks(spark, str(tmp_path), max_lateness="30 days")
-    deliver(job, event("2020-03-01"))
-    deliver(job, event("2020-02-20", song="Late"), event("2020-01-01", song="Too late"))
-    assert_rows(job.table.read().select("song").distinct(), [("Tide",), ("Late",)])
+    assert_rows(job.table.read().drop("epoch_day"), expected)
+
+
+@pytest.mark.parametrize("kind", [HourlyActivity, TrendingTracks, ListeningSpells])
+def test_a_batch_neither_reads_nor_writes_days_far_from_its_own(spark, tmp_path, deliver, kind):
+    job, own_day = kind(spark, str(tmp_path)), ms("2020-01-02") // DAY_MS
+    deliver(job, *(event(f"2020-01-{day:02} 12:00") for day in range(1, 13)))
+    far = [file for file in data_files(str(tmp_path)) if int(file.parent.name.partition("=")[2]) > own_day + 1]
+    for file in far:
+        # Deliberately corrupted, so that reading it would fail.
+        file.write_text("unreadable")
+    deliver(job, event("2020-01-02 12:10"))
+    assert len(far) == 18 and all(file.read_text() == "unreadable" for file in far)
+    assert 2 in [row.plays for row in job.table.read([(own_day,)]).collect()]
+
+
+def test_streaming_into_a_loaded_star_keeps_time_in_step(spark, tmp_path, deliver):
+    with pytest.raises(FileNotFoundError):
+        LiveStar(spark, str(tmp_path))
+    landed = {"song_data/a.json": json_lines(song()), "log_data/a.json": json_lines(event())}
+    star = run_load(spark, write_files(tmp_path / "first", landed), str(tmp_path)).star
+    job = LiveStar(spark, str(tmp_path))
+    with stopped_before("append", star.time):
+        deliver(job, event(), event(userId="8"), event(ts=None))
+    deliver(job)
+    assert_rows(star.songplays.read().select("song_id"), [("S1",)] * 3)
+    assert_rows(star.time.read(), rows_of(dimensions.time(star.songplays.read())))
 
 
 def test_a_spell_that_began_months_ago_is_extended(spark, tmp_path, deliver):
