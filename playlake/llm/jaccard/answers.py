@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.batches import Batches, runs, whole_groups
-from playlake.llm.frames import KEY_TYPE, stored
+from playlake.llm.frames import KEY_TYPE, sift, stored
 from playlake.llm.jaccard.shingles import Similarity, shingle_sets
 from playlake.session import shuffle_width
 from playlake.storage import scratch
@@ -30,7 +30,7 @@ def link_sets(
     Any two sets are compared in at most one meeting, so links add up. They count documents, copies included.
     """
     seats = _seats(members.select("family", "key", "copies", "weight"), candidates, meeting_weight)
-    invited = texts.select("key", "bytes").join(seats, "key").dropDuplicates(["meeting", "key"])
+    invited = sift(texts.select("key", "bytes"), seats, "key").join(seats, "key").dropDuplicates(["meeting", "key"])
     meetings = invited.repartition(shuffle_width(texts.sparkSession), "meeting")
     meetings = meetings.sortWithinPartitions("meeting", F.desc("hosting"), "key")
     decide = partial(_hold_meetings, similarity=similarity)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.batches import Batches, portions, ranges, run_starts, whole_groups
-from playlake.llm.frames import stored
+from playlake.llm.frames import sift, stored
 from playlake.llm.jaccard.shingles import Similarity
 from playlake.storage import scratch
 
@@ -34,7 +34,7 @@ def candidate_families(members: DataFrame, similarity: Similarity, band_entries:
     )
     shared = stored(entries.groupBy("shingle").count().where("count > 1"))
     bands = F.ceil(F.col("count") / band_entries)
-    tiled = entries.join(shared, "shingle").select(
+    tiled = sift(entries, shared, "shingle").join(shared, "shingle").select(
         *entries.columns,
         F.pmod(F.xxhash64("family"), bands).alias("band"),
         F.explode(F.sequence(F.lit(0), bands - 1)).alias("facing"),
