@@ -13,7 +13,7 @@ from tests.compare import physical_plan
 from tests.llm.brute_force import BASE_PATTERNS, base_spans
 from tests.llm.corpus import counted, documents, odd_rows, prose, stored_rows
 
-PIECES = [*"..@@ -+()0😀\n", "a", "b.c", "x@y.z", "1.2.3.4", "255", "256", "007", "4111 1111 1111 1111", "+1 (415) 555"]
+PIECES = [*"..@@ -+()0😀\n", *"a b.c x@y.z 1.2.3.4 255 256 007".split(), "4111 1111 1111 1111", "+1 (415) 555"]
 
 
 def base_of(spark, rows):
