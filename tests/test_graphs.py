@@ -10,6 +10,8 @@ from playlake.graphs import queries
 from playlake.graphs.communities import louvain
 from playlake.graphs.connectivity import connected_components, hops_from
 from playlake.graphs.pagerank import pagerank
+from playlake.storage import scratch
+from playlake.storage.location import Location
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.samples import frame
 
@@ -69,3 +71,13 @@ def test_artist_communities_cover_the_graph_and_beat_chance(spark, request, fold
     total = strengths.total()
     inner = sum(2 * weight for src, dst, weight in edges if community[src] == community[dst])
     assert inner / total - sum((volume / total) ** 2 for volume in volumes.values()) >= least_modularity
+
+
+def test_more_iterations_leave_no_more_scratch_tables(spark):
+    edges = frame(spark, [("a", "b", 1), ("b", "c", 2)], "src string, dst string, weight bigint")
+    folder, left = Location(spark, scratch.shared_root(spark)), []
+    for iterations in (1, 4):
+        before = len(folder.children())
+        pagerank(edges, iterations).collect()
+        left.append(len(folder.children()) - before)
+    assert left[0] == left[1]
