@@ -1,6 +1,6 @@
 """Where and how the star's tables are stored."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -50,8 +50,8 @@ class Star:
             songs=Table(spark, f"{root}/songs", SONGS, songs_by, by_range),
             artists=Table(spark, f"{root}/artists", ARTISTS),
             users=Table(spark, f"{root}/users", USERS),
-            songplays=Table(spark, f"{root}/songplays", SONGPLAYS, BY_MONTH),
-            # Written from the stored fact, file by file, so it needs no shuffle of its own.
+            songplays=Table(spark, f"{root}/songplays", SONGPLAYS, BY_MONTH, time_column="start_time"),
+            # Written from the stored fact, file by file, so it needs no shuffle or sorting of its own.
             time=Table(spark, f"{root}/time", TIME, BY_MONTH, as_given),
         )
 
@@ -81,7 +81,7 @@ class Star:
     @property
     def play_state(self) -> Table:
         """The plays behind the fact with their `match_key`, so that they can be matched anew without the logs."""
-        return self.songplays.state(KEYED_PLAYS, BY_MONTH)
+        return replace(self.songplays.state(KEYED_PLAYS, BY_MONTH), time_column="start_time")
 
     @property
     def erased(self) -> Table:

@@ -20,6 +20,7 @@ from playlake.operators.joins import not_yet_stored, without
 from playlake.session import full_tasks, shuffle_width
 from playlake.storage import scratch
 from playlake.storage.location import Location, NewFolder, escape_glob
+from playlake.storage.pruning import days_of, on_days
 
 logger = logging.getLogger(__name__)
 
@@ -64,7 +65,10 @@ def as_given(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. `ddl` fixes column order and types, which partition folders alone would not keep."""
+    """A stored table. `ddl` fixes column order and types, which partition folders alone would not keep.
+
+    Files are sorted by the timestamp `time_column`, if there is one, so that a filter on it skips most of a partition.
+    """
 
     spark: SparkSession
     path: str
@@ -73,6 +77,7 @@ class Table:
     layout: Layout = by_size
     max_file_rows: int = MAX_FILE_ROWS
     codec: str = CODEC
+    time_column: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -134,12 +139,16 @@ class Table:
         """Add the rows whose key (all columns by default) is not stored yet; no file is rewritten.
 
         `rows` must be unique by the key, and the key must decide the partition. Returns the partitions
-        that `rows` fall in, which are the only ones read.
+        that `rows` fall in, which are the only ones read. If the key holds `time_column`, only their days are.
         """
         key = key or self.schema.names
-        delivered = scratch.measure(rows.to(self.schema), partitions=self._partition_values())
+        days = {"days": days_of(self.time_column)} if self.time_column in key else {}
+        delivered = scratch.measure(rows.to(self.schema), partitions=self._partition_values(), **days)
         partitions = [tuple(values) for values in delivered.totals["partitions"]]
-        self.append(not_yet_stored(delivered, self.read_for_update(partitions), key))
+        stored = self.read_for_update(partitions)
+        if days:
+            stored = stored.where(on_days(self.time_column, delivered.totals["days"]))
+        self.append(not_yet_stored(delivered, stored, key))
         return partitions
 
     def append(self, rows: DataFrame) -> None:
@@ -205,5 +214,7 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         arranged = self.layout(rows.to(self.schema), self.partition_by)
+        if self.time_column:
+            arranged = arranged.sortWithinPartitions(*self.partition_by, self.time_column)
         writer = arranged.write.format("parquet").partitionBy(*self.partition_by)
         return writer.options(compression=self.codec, maxRecordsPerFile=self.max_file_rows)

@@ -13,6 +13,7 @@ from playlake.star.dimensions import USER_KEY
 from playlake.star.index import SongIndex
 from playlake.star.tables import Star
 from playlake.storage import scratch
+from playlake.storage.pruning import days_of, on_days
 from playlake.storage.table import WHOLE_TABLE, Partition
 from playlake.streaming.job import MergingJob
 
@@ -45,10 +46,12 @@ class LiveStar(LiveSongplays):
 
     def _complete_time(self, plays: DataFrame, months: list[Partition]) -> None:
         """Add the rows that `time` lacks at the instants of these plays, which is right after a stop too."""
-        instants = scratch.measure(plays.select(F.xxhash64("start_time").alias("instant")).distinct())
+        distinct = plays.select("start_time", F.xxhash64("start_time").alias("instant")).distinct()
+        instants = scratch.measure(distinct, days=days_of("start_time")).select("instant")
 
         def at_instants(time: DataFrame) -> DataFrame:
-            hashed = time.withColumn("instant", F.xxhash64("time_stamp"))
+            near = time.where(on_days("time_stamp", instants.totals["days"]))
+            hashed = near.withColumn("instant", F.xxhash64("time_stamp"))
             return lookup_join(hashed, instants, ["instant"], "left_semi").drop("instant")
 
         wanted, stored = dimensions.time(self.table.read(months)), self._star.time.read_for_update(months)
