@@ -50,26 +50,35 @@ def lookup_join(
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     key = [F.col(name).cast(facts.schema[name].dataType) for name in on]
     slot = F.pmod(F.xxhash64(*key), F.lit(_SLOTS))
-    # At most one row per slot, whatever the size of the data.
-    hot_slots = F.broadcast(_hot_slots(facts, slot))
+    hot_slots, many_copies = _census(facts, slot)
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot_slots, slot == F.col("_slot"), "left")
+        # At most one row per slot, whatever the size of the data.
+        marked = side.join(F.broadcast(hot_slots), slot == F.col("_slot"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    spread = salted(facts, _part_of(facts, salts))
+    spread = salted(facts, _part_of(facts, salts, spread_copies=many_copies))
     copied = salted(lookup, _every_part(salts))
     return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_slots(facts: DataFrame, slot: Column) -> DataFrame:
-    """The slots that would fill more than a quarter of a task, and into how many parts each must go."""
-    census = scratch.measure(facts.groupBy(slot.alias("_slot")).count(), facts=F.sum("count"))
+def _census(facts: DataFrame, slot: Column) -> tuple[DataFrame, bool]:
+    """The slots that would fill over a quarter of a task, with their `_salts`, and whether copies of one row would.
+
+    Whole rows are counted in the same pass as keys, in slots below zero.
+    """
+    row_slot, of_keys = -1 - F.pmod(F.xxhash64(*facts.columns), F.lit(_SLOTS)), F.col("_slot") >= 0
+    census = scratch.measure(
+        facts.select(F.explode(F.array(slot, row_slot)).alias("_slot")).groupBy("_slot").count(),
+        facts=F.sum(F.when(of_keys, F.col("count"))),
+        copies=F.max(F.when(~of_keys, F.col("count"))),
+    )
     parts = min(4 * shuffle_width(facts.sparkSession), _SLOTS // 4)
     part_rows = max(1.0, (census.totals["facts"] or 0) / parts)
     salts = F.ceil(F.col("count") / part_rows).cast("int")
-    return census.rows.select("_slot", salts.alias("_salts")).where(F.col("_salts") > 1)
+    hot_slots = census.rows.where(of_keys & (salts > 1)).select("_slot", salts.alias("_salts"))
+    return hot_slots, (census.totals["copies"] or 0) > part_rows
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 512) -> DataFrame:
@@ -99,12 +108,14 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     return joined.drop("_x", "_y")
 
 
-def _part_of(rows: DataFrame, parts: Column) -> Column:
-    """A row's part, from its content and, so that exact copies spread too, the number of its input partition.
+def _part_of(rows: DataFrame, parts: Column, spread_copies: bool = True) -> Column:
+    """A row's part, from its content and, if exact copies must spread too, the number of its input partition.
 
-    Unlike a random number, both are the same when a lost task is run again.
+    Unlike a random number, both are the same when a lost task is run again. But Spark moves no filter below the
+    partition's number, so only without it do later filters reach the scan.
     """
-    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), parts).cast("int")
+    origin = [F.spark_partition_id()] if spread_copies else []
+    return F.pmod(F.xxhash64(*rows.columns, *origin), parts).cast("int")
 
 
 def _every_part(parts: Column) -> Column:

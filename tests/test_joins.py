@@ -58,6 +58,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, settings, many_tasks, h
     assert largest_task_share(joins.lookup_join(facts, lookup, ["key"])) < 0.1
 
 
+def test_a_later_filter_reaches_the_scan_below_a_salted_lookup(spark, settings, many_tasks):
+    settings(joins.BROADCAST_SETTING, "0")
+    facts = scratch.materialize(spark.range(6000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS x"))
+    joined = joins.lookup_join(facts, spark.range(6000).selectExpr("id AS key", "-id AS label"), ["key"])
+    assert "EqualTo(x,7)" in physical_plan(joined.where("x = 7"))
+    assert_rows(joined.where("x = 7"), [(7, 7, -7)])
+
+
 def test_tiled_join_spreads_a_key_that_is_large_on_both_sides(spark, many_tasks):
     left = spark.range(400).selectExpr("CASE WHEN id < 300 THEN 0 WHEN id < 390 THEN id END AS key", "id AS a")
     right = spark.range(500).selectExpr("CASE WHEN id < 200 THEN 0 WHEN id < 450 THEN id END AS key", "id AS b")
