@@ -1,6 +1,6 @@
 """Walking a tree to see what Spark's readers skip: hidden names, empty files and files of other kinds.
 
-The top of the tree is opened until there are enough folders to share out, and the executors walk those.
+The top of the tree is opened until it shows many folders or many files, and the executors walk the rest.
 A root that only Hadoop can reach, by its scheme or its credentials, is walked through Hadoop from this process.
 Either way the listing is complete or fails.
 """
@@ -20,8 +20,8 @@ from playlake.storage.location import Location
 # A path whose last name starts with a dot or an underscore.
 HIDDEN_NAME = r"/[._][^/]*$"
 
-# No more folders than this are opened one after another.
-_SERIAL_FOLDERS = 128
+# No more folders than this are opened one after another, and none once they have shown this many entries.
+_SERIAL_FOLDERS, _SERIAL_ENTRIES = 128, 5000
 
 
 def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
@@ -59,15 +59,15 @@ def _walk(spark: SparkSession, root: str, folder: str) -> Iterator[tuple[str, in
 
 
 def _top_folders(spark: SparkSession, root: str, folder: str) -> tuple[list[str], list[str]]:
-    """The folders of the top levels, and those of the first level that has too many to open here."""
+    """The folders that were opened here, top levels first, and those found in them that are left to the tasks."""
     files, base = Location(spark, root).for_tasks()
-    opened, level = [], [folder]
-    while level and len(opened) + len(level) <= _SERIAL_FOLDERS:
-        opened += level
-        selectors = [fs.FileSelector(f"{base}/{path}".rstrip("/"), allow_not_found=True) for path in level]
-        found = (entry for selector in selectors for entry in files.get_file_info(selector))
-        level = [entry.path.removeprefix(f"{base}/") for entry in found if entry.type == fs.FileType.Directory]
-    return opened, level
+    opened, waiting, entries = [], [folder], 0
+    while waiting and len(opened) + len(waiting) <= _SERIAL_FOLDERS and entries < _SERIAL_ENTRIES:
+        opened.append(waiting.pop(0))
+        found = files.get_file_info(fs.FileSelector(f"{base}/{opened[-1]}".rstrip("/"), allow_not_found=True))
+        waiting += [entry.path.removeprefix(f"{base}/") for entry in found if entry.type == fs.FileType.Directory]
+        entries += len(found)
+    return opened, waiting
 
 
 def _entries(spark: SparkSession, root: str, shallow: list[str], deep: list[str]) -> DataFrame:

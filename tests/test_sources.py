@@ -7,7 +7,7 @@ from pyspark.errors import PythonException
 
 from playlake.functions.events import is_play
 from playlake.schemas import LOG_FEED, SONG_FEED
-from playlake.sources import archive, feeds
+from playlake.sources import archive, feeds, listing
 from playlake.sources.listing import list_files
 from tests.compare import assert_rows, physical_plan
 from tests.samples import event, frame, json_lines, song, write_files
@@ -55,6 +55,16 @@ def test_the_listing_shows_every_file_and_agrees_with_the_reader(spark, tree):
     assert_rows(listed, [(path, Path(tree, path).stat().st_size, path in READ) for path in READ + IGNORED])
 
 
+def test_the_tasks_take_over_once_a_few_folders_show_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "_SERIAL_ENTRIES", 20)
+    paths = [f"log_data/{month}/{day}.json" for month in range(6) for day in [*range(20), "_late/0"]]
+    root = write_files(tmp_path, {path: json_lines(event()) for path in paths})
+    opened, _ = listing._top_folders(spark, root, "log_data")
+    assert len(opened) == 2
+    assert_rows(list_files(spark, root).select("path"), zip(paths))
+    assert_rows(feeds.read_feed(spark, root, LOG_FEED, with_path=True).select("path"), zip(paths))
+
+
 def test_a_file_limit_takes_the_first_paths_and_counts_empty_files(spark, tree):
     write_files(Path(tree), {"song_data/0.json": ""})
     records = feeds.read_feed(spark, tree, SONG_FEED, file_limit=4)
