@@ -46,13 +46,15 @@ def hops_from(start: DataFrame, memberships: DataFrame) -> DataFrame:
     behind, found, hops = frontier.rows.limit(0), [frontier.rows], 0
     while frontier.count:
         hops += 1
-        baskets = lookup_join(memberships, frontier, ["item"], "left_semi").select("basket").distinct()
+        baskets = scratch.measure(lookup_join(memberships, frontier, ["item"], "left_semi").select("basket").distinct())
         members = lookup_join(memberships, baskets, ["basket"], "left_semi")
         neighbours = members.select("item", F.lit(hops).alias("hops"))
         # Links go both ways, so a neighbour is either new or in one of the last two levels.
         nearest = neighbours.union(frontier.rows).union(behind).groupBy("item").agg(F.min("hops").alias("hops"))
         behind, frontier = frontier.rows, scratch.measure(nearest.where(F.col("hops") == hops))
+        scratch.release(baskets.rows)
         found.append(frontier.rows)
-        if len(found) == _LEVELS_PER_TABLE:
-            found = [scratch.materialize(reduce(DataFrame.union, found))]
+        if len(finished := found[:-2]) == _LEVELS_PER_TABLE:
+            found[:-2] = [scratch.materialize(reduce(DataFrame.union, finished))]
+            scratch.release(*finished)
     return reduce(DataFrame.union, found)

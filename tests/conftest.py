@@ -63,6 +63,14 @@ def settings(spark: SparkSession) -> Iterator:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def scratch_folder(monkeypatch: pytest.MonkeyPatch, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Scratch space that only this test uses."""
+    folder = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr("playlake.storage.scratch.shared_root", lambda spark: str(folder))
+    return folder
+
+
 @pytest.fixture
 def mount(spark: SparkSession) -> Callable[[str], str]:
     """A function that makes a local folder reachable under a scheme that only Hadoop knows."""

@@ -10,8 +10,6 @@ from playlake.graphs import queries
 from playlake.graphs.communities import louvain
 from playlake.graphs.connectivity import connected_components, hops_from
 from playlake.graphs.pagerank import pagerank
-from playlake.storage import scratch
-from playlake.storage.location import Location
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.samples import frame
 
@@ -38,11 +36,12 @@ def test_a_long_shuffled_chain_and_a_star_are_one_component_each(spark):
     assert_rows(components.groupBy("component").count(), [(0, 400), (500, 201), (2000, 1)])
 
 
-def test_hops_take_the_shortest_way_however_long(spark, monkeypatch):
+def test_hops_take_the_shortest_way_however_long(spark, monkeypatch, scratch_folder):
     monkeypatch.setattr("playlake.graphs.connectivity._LEVELS_PER_TABLE", 4)
     baskets = [*pairwise(range(12)), (0, 3, 100), (200, 201)]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     hops = hops_from(frame(spark, [(0,)], "item int"), frame(spark, rows, "basket int, item int"))
+    assert len(list(scratch_folder.iterdir())) <= 5
     assert_rows(hops, [(0, 0), (1, 1), (2, 2), (100, 1), *((item, item - 2) for item in range(3, 12))])
 
 
@@ -73,11 +72,11 @@ def test_artist_communities_cover_the_graph_and_beat_chance(spark, request, fold
     assert inner / total - sum((volume / total) ** 2 for volume in volumes.values()) >= least_modularity
 
 
-def test_more_iterations_leave_no_more_scratch_tables(spark):
+def test_more_iterations_leave_no_more_scratch_tables(spark, scratch_folder):
     edges = frame(spark, [("a", "b", 1), ("b", "c", 2)], "src string, dst string, weight bigint")
-    folder, left = Location(spark, scratch.shared_root(spark)), []
+    left = []
     for iterations in (1, 4):
-        before = len(folder.children())
+        before = set(scratch_folder.iterdir())
         pagerank(edges, iterations).collect()
-        left.append(len(folder.children()) - before)
+        left.append(len(set(scratch_folder.iterdir()) - before))
     assert left[0] == left[1]
