@@ -1,12 +1,15 @@
 """Every named query that has a plain statement gives exactly that statement's columns and rows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from playlake import plain_sql
 from playlake.catalog import named_queries
+from playlake.session import auto_broadcast_bytes
+from playlake.storage import scratch
 from tests.compare import assert_equals_sql, physical_plan
 
 QUERIES = named_queries()
@@ -20,10 +23,32 @@ SETUPS = {
 }
 
 
+def assert_scales(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+
+
+@pytest.fixture(scope="module")
+def guarded_writes() -> Iterator[None]:
+    """In the session that plans as for large tables, every frame that is written on the way must scale too."""
+
+    def guarded(write: Callable) -> Callable:
+        def check_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+            if auto_broadcast_bytes(writer._df.sparkSession) < 0:
+                assert_scales(writer._df)
+            write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, method, guarded(getattr(DataFrameWriter, method)))
+        yield
+
+
 def check(name: str, spark, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert_scales(result)
     if name in plain_sql.names():
         assert_equals_sql(result, plain_sql.statement(name), data_dir)
     else:
@@ -31,9 +56,9 @@ def check(name: str, spark, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+def checks(request: pytest.FixtureRequest, guarded_writes: None) -> Iterator[dict[tuple[str, str], Future]]:
     """A check mostly waits for tiny Spark jobs, so all that were selected are run side by side."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query]
     pool = ThreadPoolExecutor(8)
     yield {
         (case["name"], case["setup"]): pool.submit(
@@ -48,3 +73,9 @@ def checks(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Fut
 @pytest.mark.parametrize("setup", SETUPS)
 def test_query(checks, name, setup):
     checks[name, setup].result()
+
+
+def test_a_cross_join_behind_a_written_table_is_noticed(spark_at_scale, guarded_writes):
+    numbers = spark_at_scale.range(3)
+    with pytest.raises(AssertionError, match="CartesianProduct"):
+        scratch.materialize(numbers.crossJoin(numbers.toDF("other")))
