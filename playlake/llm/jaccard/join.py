@@ -5,6 +5,9 @@ which take part in the index and in the comparisons as units. Families only save
 up in one, every link is found and counted once.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,9 @@ from playlake.storage import scratch
 # A set weighs the bytes of its text, but at least this much, so that a family's number of sets is bounded too.
 _LEAST_WEIGHT = 4096
 
+# A family's id is the binary logarithm of its weight, above a hash of this many bits.
+_NAME_BITS = 56
+
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), group_size: int = 1024) -> DataFrame:
     """A row per input row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
@@ -29,7 +35,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), grou
     A text without words, or a null one, has no shingles and links to nothing. Repeated rows link to each other.
     Rows are told apart by id and text, so a shared id is no link. A null id names a class only if it has no other.
     """
-    classes = _classes(docs, similarity, group_size)
+    classes = _classes(docs, similarity, group_size, count_links=True)
     smallest = F.col("component.id")
     return classes.select(
         "doc_id",
@@ -43,22 +49,28 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     """Of each class that `near_duplicates` finds, the row with the smallest id, with all its columns.
 
     A hash of the text decides between equal ids, and of rows equal in both id and text any one stays.
+
+    No links are counted, so families that are known to be one class already are not compared. The comparisons for a
+    crowd of different near copies of one text then grow with its size rather than with the square of it.
     """
     key = spare_name(docs, "key")
-    beaten = _classes(docs, similarity, group_size).where("component != key").select(F.col("key").alias(key))
+    classes = _classes(docs, similarity, group_size, count_links=False)
+    beaten = classes.where("component != key").select(F.col("key").alias(key))
     return docs.withColumn(key, document_key()).dropDuplicates([key]).join(beaten, key, "left_anti").drop(key)
 
 
-def _classes(docs: DataFrame, similarity: Similarity, group_size: int) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, group_size: int, count_links: bool) -> DataFrame:
+    """Each row's `key`, `size`, `component` and `n_links`. The last is only a lower bound unless links are counted."""
+    weight = group_size * _LEAST_WEIGHT
     texts = docs.select(F.col("doc_id").cast("long"), document_key().alias("key"), text_bytes().alias("bytes"))
     documents = profiles(texts, similarity)
-    members = _families(documents.where("size > 0"), group_size * _LEAST_WEIGHT)
+    members = _families(documents.where("size > 0"), weight)
     prefixes = documents.select("key", "prefix").dropDuplicates(["key"])
     candidates = candidate_families(members.join(prefixes, "key"), similarity, group_size)
-    linked = link_sets(members, candidates, texts, similarity, group_size * _LEAST_WEIGHT)
+    link = partial(link_sets, texts=texts, similarity=similarity, meeting_weight=weight)
+    linked = link(members, candidates) if count_links else _spanning_links(members, candidates, link, weight)
     scratch.release(candidates)
-    edges = linked.where("key != root").selectExpr("key AS src", "root AS dst")
-    components = connected_components(edges).withColumnRenamed("node", "key")
+    components = _components(linked)
     links = linked.groupBy("key").agg(F.sum("links").alias("links"))
     per_set = members.join(links.join(components, "key"), "key", "left").where("copies > 1 OR links > 0")
     per_set = per_set.selectExpr("digest", "coalesce(component, key) AS first", "copies - 1 + nvl(links, 0) AS links")
@@ -67,6 +79,38 @@ def _classes(docs: DataFrame, similarity: Similarity, group_size: int) -> DataFr
     )
 
 
+def _spanning_links(
+    members: DataFrame, candidates: DataFrame, link: Callable[[DataFrame, DataFrame], DataFrame], family_weight: int
+) -> DataFrame:
+    """Enough links to connect every class.
+
+    The full families, into which a crowd is cut, first visit one host each. Their other candidates are met afterwards,
+    unless both families have turned out to lie wholly in one class, where a further link would change nothing.
+    """
+    is_full = F.shiftright("guest", _NAME_BITS) >= (family_weight // 2).bit_length() - 1
+    crowded = candidates.where(is_full)
+    visits = crowded.groupBy("guest").agg(F.max("host").alias("host"))
+    postponed = crowded.join(visits, ["host", "guest"], "left_anti")
+    if postponed.isEmpty():
+        return link(members, candidates)
+    linked = link(members, candidates.where(~is_full).unionByName(visits))
+    placed = members.join(_components(linked), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    lowest, highest = F.min("component"), F.max("component")
+    homes = stored(placed.groupBy("family").agg(F.when(lowest == highest, lowest).alias("home")))
+    pairs = postponed.join(homes.toDF("host", "ours"), "host").join(homes.toDF("guest", "theirs"), "guest")
+    undecided = stored(pairs.where("NOT coalesce(ours = theirs, false)").select("host", "guest"))
+    if not undecided.isEmpty():
+        involved = undecided.select(F.explode(F.array("host", "guest")).alias("family")).distinct()
+        linked = linked.union(link(members.join(involved, "family", "left_semi"), undecided))
+    scratch.release(homes, undecided)
+    return linked
+
+
+def _components(linked: DataFrame) -> DataFrame:
+    edges = linked.where("key != root").selectExpr("key AS src", "root AS dst")
+    return connected_components(edges).withColumnRenamed("node", "key")
+
+
 def _families(documents: DataFrame, family_weight: int) -> DataFrame:
     """A row per distinct set, with its first document's `key`, its `copies`, its `weight` and its `family`."""
     sets = stored(
@@ -81,7 +125,8 @@ def _families(documents: DataFrame, family_weight: int) -> DataFrame:
     parts = F.ceil(F.col("total") / family_weight)
     name = F.xxhash64("seed", F.pmod(F.xxhash64("digest"), parts))
     # A heavier family gets a larger id and so becomes the host: the lighter one travels.
-    family = F.shiftleft(F.floor(F.log2(F.col("total") / parts)), 56) + F.shiftrightunsigned(name, 8)
+    magnitude = F.floor(F.log2(F.col("total") / parts))
+    family = F.shiftleft(magnitude, _NAME_BITS) + F.shiftrightunsigned(name, 64 - _NAME_BITS)
     members = stored(sets.join(totals, "seed").withColumn("family", family).drop("seed", "total"))
     scratch.release(sets, totals)
     return members

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playlake.llm import queries
-from playlake.llm.jaccard.answers import derive_overlaps
+from playlake.llm.jaccard.answers import derive_overlaps, link_sets
 from playlake.llm.jaccard.index import skip_blocks
 from playlake.llm.jaccard.join import drop_near_duplicates, near_duplicates
 from playlake.llm.jaccard.shingles import Similarity
@@ -85,6 +85,40 @@ def test_the_smallest_id_of_each_class_stays(spark):
     assert counted(kept, "doc_id", "key") == Counter((doc_id, "key") for doc_id in (3, 7, 8, 9))
 
 
+def assert_keeps_the_first_of_each_class(spark, rows, **options):
+    wanted = {component for _, _, component, _ in jaccard_classes(rows, 5, "0.8")}
+    assert counted(drop_near_duplicates(documents(spark, rows), **options), "doc_id") == Counter(zip(wanted))
+
+
+@pytest.fixture
+def visits(monkeypatch) -> list[tuple[int, int]]:
+    """For each time that sets are linked: how many families take part, and how many pairs of them meet."""
+    seen = []
+
+    def counting(members, candidates, **options):
+        seen.append((members.select("family").distinct().count(), candidates.count()))
+        return link_sets(members, candidates, **options)
+
+    monkeypatch.setattr("playlake.llm.jaccard.join.link_sets", counting)
+    return seen
+
+
+def test_a_crowd_is_dropped_with_one_visit_for_each_family(spark, visits):
+    base = prose(1, 200)
+    rows = [(number, f"{base} signed{number}") for number in range(160)]
+    assert_keeps_the_first_of_each_class(spark, rows, group_size=4)
+    [(families, pairs)] = visits
+    assert pairs < families and families > 30
+
+
+def test_links_that_the_first_visits_miss_are_found_afterwards(spark, visits):
+    # Each text is too far from the others for a link, except from its twin.
+    base = prose(1, 200)
+    texts = [f"{base} {prose(seed, 30)} {ending}" for seed in range(2, 42) for ending in ("one", "other")]
+    assert_keeps_the_first_of_each_class(spark, list(enumerate(texts)), group_size=4)
+    assert len(visits) == 2
+
+
 def test_no_rows(spark):
     assert_like_brute_force(spark, [], 5, "0.8")
 
