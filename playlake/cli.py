@@ -2,10 +2,12 @@
 
 import inspect
 import logging
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.catalog import named_queries
@@ -13,13 +15,12 @@ from playlake.maintenance import compaction, erasure, scrubbing
 from playlake.plans import load, refresh
 from playlake.quality import quarantine
 from playlake.reports.stored import REPORTS
-from playlake.schemas import LOG_FEED
 from playlake.session import create_session
-from playlake.sources import feeds
 from playlake.star.tables import BY_YEAR, BY_YEAR_AND_ARTIST, Star
 from playlake.storage.table import CODEC
 from playlake.streaming.hourly import HourlyActivity
 from playlake.streaming.ingest import EventIngest
+from playlake.streaming.ledger import FileLedger
 from playlake.streaming.spells import ListeningSpells
 from playlake.streaming.star import LiveStar, LiveUsers
 from playlake.streaming.trending import TrendingTracks
@@ -89,9 +90,11 @@ def _scrub(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Keep a table current from log files as they land."""
-    spark = _session(options)
-    job = STREAMING_JOBS[options.name](spark, options.output)
-    job.start(feeds.stream_feed(spark, options.input, LOG_FEED), options.every).awaitTermination()
+    ledger = FileLedger(STREAMING_JOBS[options.name](_session(options), options.output), options.input)
+    ledger.catch_up()
+    while options.every:
+        time.sleep(options.every.total_seconds())
+        ledger.catch_up()
 
 
 def _report(options: Namespace) -> None:
@@ -167,7 +170,9 @@ def _parser() -> ArgumentParser:
     whom.add_argument("--lapsed-since", type=datetime.fromisoformat, metavar="DATE", help="all with no play since")
     command(_scrub, "logs").add_argument("--ids", metavar="FILE", required=True, help="their ids, one to a line")
     streaming = command(_stream, "input", "output", names=list(STREAMING_JOBS))
-    streaming.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, stop once caught up")
+    streaming.add_argument(
+        "--every", type=pd.Timedelta, metavar="INTERVAL", help="such as '5 minutes'; without it, stop once caught up"
+    )
     reporting = command(_report, "output", names=list(REPORTS))
     querying = command(_query, "data", names=sorted(named_queries()))
     for asking in (reporting, querying):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from playlake.operators.frames import empty_frame
 from playlake.schemas import TEXT, Feed
 from playlake.session import full_tasks
 from playlake.sources.listing import HIDDEN_NAME, hidden_folders, list_files
@@ -45,6 +46,18 @@ def read_feed(
     return _records(lines.select(_relative_path(spark, root), "value") if with_path else lines, schema)
 
 
+def feed_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+    """The `path` of each of the feed's files, relative to `root`."""
+    if not has_landed(spark, root, feed):
+        return empty_frame(spark, StructType([StructField("path", TEXT)]))
+    return list_files(spark, root, feed.folder).where(is_feed_file("path", feed)).select("path")
+
+
+def read_files(spark: SparkSession, root: str, paths: Sequence[str], feed: Feed) -> DataFrame:
+    """One row per record of some `feed_files`."""
+    return _records(_scan(spark, root, paths), feed.schema)
+
+
 def with_parsed(lines: DataFrame, line: str, schema: StructType, name: str) -> DataFrame:
     """Add the struct `name`, which is null unless the line is exactly one JSON object.
 
@@ -75,7 +88,8 @@ def read_lines(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
 def stream_feed(spark: SparkSession, root: str, feed: Feed, files_per_batch: int = 100_000) -> DataFrame:
     """The feed's records as a stream that picks up each new file once. The folder must exist.
 
-    A new folder whose name starts with `.` or `_` is noticed when the stream is next started.
+    Spark keeps all file names in memory, and notices a new folder whose name starts with `.` or `_` only when the
+    stream is next started. `playlake.streaming.ledger` feeds a job without either limit.
     """
     folders = _folders(spark, root, feed) or [feed.folder]
     reader = spark.readStream.format("text").options(**FILE_OPTIONS)
@@ -109,8 +123,7 @@ def _folders(spark: SparkSession, root: str, feed: Feed) -> list[str]:
 
 
 def _first_files(spark: SparkSession, root: str, feed: Feed, limit: int) -> list[str]:
-    files = list_files(spark, root, feed.folder).where(is_feed_file("path", feed))
-    return [file.path for file in files.orderBy("path").limit(limit).collect()]
+    return [file.path for file in feed_files(spark, root, feed).orderBy("path").limit(limit).collect()]
 
 
 def _records(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -118,7 +131,7 @@ def _records(lines: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select(*lines.drop("value").columns, *(f"record.{name}" for name in schema.names))
 
 
-def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+def _scan(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """The lines under these paths as `value`, with the read tasks of tiny files merged without a shuffle.
 
     Spark adds a megabyte or more to each file's size and so gives a task few of them. With one song to a

@@ -9,7 +9,7 @@ from playlake.functions.text import fingerprint
 from playlake.schemas import LOG_FEED, REAL
 from playlake.star.tables import BY_DAY
 from playlake.storage.table import Table
-from playlake.streaming.job import MergingJob
+from playlake.streaming.job import StreamingJob
 
 _COUNTS = "hour_start timestamp, level string, events bigint, plays bigint, errors bigint, epoch_day int"
 _SEEN = "digest binary, hour_start timestamp, level string, is_play boolean, is_error boolean, epoch_day int"
@@ -18,7 +18,7 @@ _SEEN = "digest binary, hour_start timestamp, level string, is_play boolean, is_
 _DIGEST_BYTES = 16
 
 
-class HourlyActivity(MergingJob):
+class HourlyActivity(StreamingJob):
     """Events, plays and errors per UTC hour and level. A resent event counts once, a late one in its own hour.
 
     A digest of every event is kept. The days that a batch touches are counted again from those,

@@ -1,24 +1,33 @@
 """From landed log files to a typed event table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from playlake.functions import utc
 from playlake.schemas import LOG_FEED
-from playlake.session import shuffle_width
 from playlake.star.tables import BY_MONTH
-from playlake.storage.table import CODEC, Table
+from playlake.storage import scratch
+from playlake.storage.table import Table
 from playlake.streaming.job import StreamingJob
 
 
 class EventIngest(StreamingJob):
-    """Appends every record, broken ones too, by month. Spark's file sink commits each batch exactly once."""
+    """Appends every record by month, broken and repeated ones too, with the number of the `batch` that brought it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(Table(spark, f"{root}/events", f"{LOG_FEED.schema.toDDL()}, month int, year int", BY_MONTH))
+        columns = f"{LOG_FEED.schema.toDDL()}, batch bigint, month int, year int"
+        super().__init__(Table(spark, f"{root}/events", columns, BY_MONTH))
+        self._last_begun: int | None = None
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        # Every task leaves a file in each month it meets, so small input files must not each get a task.
-        dated = events.withColumns(utc.month_and_year("ts")).coalesce(shuffle_width(self.table.spark))
-        writer = dated.writeStream.format("parquet").partitionBy(*BY_MONTH)
-        return writer.options(path=self.table.path, compression=CODEC)
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumns({"batch": F.lit(batch_id), **utc.month_and_year("ts")}).to(self.table.schema)
+        # A batch that directly follows the one last seen here cannot have been tried before.
+        if self._last_begun != batch_id - 1:
+            rows = self._still_missing(scratch.materialize(rows), batch_id)
+        self._last_begun = batch_id
+        self.table.append(rows)
+
+    def _still_missing(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's rows less those that a stopped attempt has stored, which may be any part of them."""
+        stored = self.table.read(self.table.partitions_of(rows)).where(F.col("batch") == batch_id)
+        return rows if stored.isEmpty() else rows.exceptAll(stored)

@@ -3,41 +3,31 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from playlake.storage import scratch
 from playlake.storage.table import Table
 
 
 class StreamingJob(ABC):
-    """Keeps `table` current from a stream of log events. Its checkpoint lies beside the table."""
+    """Keeps `table` current by merging batches of log events into it. Its checkpoint lies beside the table."""
 
     def __init__(self, table: Table):
         self.table = table
+        self.checkpoint = table.beside("_checkpoints")
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With an interval such as '5 minutes' it runs on; else it stops once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(events).option("checkpointLocation", self.table.beside("_checkpoints"))
-        return writer.trigger(**trigger).start()
+        writer = self.prepare(events).writeStream.foreachBatch(self._merge_in_scope)
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def read(self) -> DataFrame:
         """The job's current result."""
         return self.table.read()
 
-    @abstractmethod
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        """The stream's transformations and its sink."""
-
-
-class MergingJob(StreamingJob):
-    """A job whose sink merges each batch into stored tables."""
-
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        return self.prepare(events).writeStream.outputMode("update").foreachBatch(self._merge_in_scope)
-
     def prepare(self, events: DataFrame) -> DataFrame:
-        """The part of the job that Spark runs incrementally; its changed rows go to `merge`."""
+        """The rows and columns that `merge` needs, chosen row by row."""
         return events
 
     @abstractmethod

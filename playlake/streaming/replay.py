@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.schemas import LOG_FEED
-from playlake.sources import archive, feeds
+from playlake.sources import archive
 from playlake.storage import scratch
 from playlake.streaming.job import StreamingJob
+from playlake.streaming.ledger import FileLedger
 
 DELIVERIES = 3
 
@@ -37,8 +38,7 @@ def replay_files(log_archive: DataFrame, job: StreamingJob, deliveries: int = DE
         input_root = scratch.new_folder(spark, "landed").path
         for number in range(deliveries):
             archive.unpack(log_archive.where(delivery == number), input_root)
-            if feeds.has_landed(spark, input_root, LOG_FEED):
-                job.start(feeds.stream_feed(spark, input_root, LOG_FEED)).awaitTermination()
+            FileLedger(job, input_root).catch_up()
 
 
 def delivery_number(rows: DataFrame, position: Column, deliveries: int) -> Column:

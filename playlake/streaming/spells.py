@@ -11,7 +11,7 @@ from playlake.operators.spans import with_run_number
 from playlake.star.tables import BY_DAY
 from playlake.storage import scratch
 from playlake.storage.table import Partition, Table
-from playlake.streaming.job import MergingJob
+from playlake.streaming.job import StreamingJob
 
 IDLE_MS = 30 * utc.MINUTE_MS
 
@@ -19,7 +19,7 @@ _SPELLS = "user_id string, first_play timestamp, last_play timestamp, plays bigi
 _SEEN = "user_id string, ts bigint, batch bigint, epoch_day int"
 
 
-class ListeningSpells(MergingJob):
+class ListeningSpells(StreamingJob):
     """Each listener's plays in spells that end after `idle_ms`. A late play may extend a spell or join two.
 
     Plays are kept with the batch that first brought them, so resent ones are known. Spells carry the

@@ -15,10 +15,10 @@ from playlake.star.tables import Star
 from playlake.storage import scratch
 from playlake.storage.pruning import days_of, on_days
 from playlake.storage.table import WHOLE_TABLE, Partition
-from playlake.streaming.job import MergingJob
+from playlake.streaming.job import StreamingJob
 
 
-class LiveSongplays(MergingJob):
+class LiveSongplays(StreamingJob):
     """Matches plays to a catalog at rest and adds the rows that the fact does not hold yet."""
 
     def __init__(self, spark: SparkSession, root: str, index: SongIndex):
@@ -58,7 +58,7 @@ class LiveStar(LiveSongplays):
         self._star.time.append(at_instants(wanted).exceptAll(at_instants(stored)))
 
 
-class LiveUsers(MergingJob):
+class LiveUsers(StreamingJob):
     """Keeps each listener's level that of their newest play, whatever order plays arrive in.
 
     A batch only adds the versions that it holds, and `read` picks the newest. Every `compact_every` batches the

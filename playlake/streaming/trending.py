@@ -9,7 +9,7 @@ from playlake.functions.nulls import present
 from playlake.operators.ranking import top_k
 from playlake.star.tables import BY_DAY
 from playlake.storage.table import Table
-from playlake.streaming.job import MergingJob
+from playlake.streaming.job import StreamingJob
 
 STEP_MS = 6 * utc.HOUR_MS
 
@@ -17,7 +17,7 @@ _CHARTS = "window_start timestamp, track_rank int, song string, artist string, p
 _COUNTS = "step_ms bigint, song string, artist string, plays bigint, batch bigint, epoch_day int"
 
 
-class TrendingTracks(MergingJob):
+class TrendingTracks(StreamingJob):
     """The most played tracks in 24-hour windows that start every six hours from midnight UTC.
 
     Each batch stores its counts per track and six hours under its own number, so it is never counted twice.

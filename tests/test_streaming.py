@@ -9,13 +9,12 @@ import pytest
 
 from playlake.functions.utc import DAY_MS
 from playlake.plans.load import run_load
-from playlake.schemas import LOG_FEED
-from playlake.sources import feeds
 from playlake.star import dimensions
 from playlake.star.index import SongIndex
 from playlake.streaming.hourly import HourlyActivity
 from playlake.streaming.ingest import EventIngest
 from playlake.streaming.job import StreamingJob
+from playlake.streaming.ledger import FileLedger
 from playlake.streaming.spells import ListeningSpells
 from playlake.streaming.star import LiveSongplays, LiveStar, LiveUsers
 from playlake.streaming.trending import TrendingTracks
@@ -25,20 +24,20 @@ from tests.stops import stopped_before
 
 
 @pytest.fixture
-def deliver(spark, tmp_path: Path) -> Callable[..., None]:
+def deliver(tmp_path: Path) -> Callable[..., None]:
     """Lands the events as a new file and runs the job until it has caught up."""
     numbers = count()
 
     def land_and_run(job: StreamingJob, *events: dict) -> None:
         files = {f"log_data/{next(numbers)}/events.json": json_lines(*events)} if events else {}
-        job.start(feeds.stream_feed(spark, write_files(tmp_path / "in", files), LOG_FEED)).awaitTermination()
+        FileLedger(job, write_files(tmp_path / "in", files)).catch_up()
 
     return land_and_run
 
 
 def forget_last_commit(job: StreamingJob) -> None:
     """As if the job had been killed after writing its last batch but before recording that it had."""
-    commits = Path(job.table.beside("_checkpoints"), "commits")
+    commits = Path(job.checkpoint, "commits")
     last = max(int(file.name) for file in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -53,6 +52,31 @@ def test_each_file_is_ingested_once_and_resent_lines_are_kept(spark, tmp_path, d
     assert_rows(job.table.read().select("year", "month"), [(2020, 1), (2020, 1), (2019, 12), (None, None)])
 
 
+def test_a_batch_that_was_stored_in_part_is_completed_by_the_next_run(spark, tmp_path, deliver):
+    job = EventIngest(spark, str(tmp_path))
+    deliver(job, event("2019-12-01"))
+    earlier = data_files(job.table.path)
+    deliver(job, event("2020-01-01"), event("2019-12-01"), event("2019-12-01"))
+    for file in data_files(f"{job.table.path}/year=2019") - earlier:
+        file.unlink()
+    forget_last_commit(job)
+    deliver(EventIngest(spark, str(tmp_path)))
+    assert_rows(job.read().select("batch", "year"), [(0, 2019), (1, 2019), (1, 2019), (1, 2020)])
+
+
+@pytest.mark.parametrize("mounted", [False, True])
+def test_the_stream_remembers_batches_rather_than_files_and_sees_new_folders(spark, tmp_path, mount, mounted):
+    job, folder = EventIngest(spark, str(tmp_path)), tmp_path / "in"
+    folder.mkdir()
+    ledger = FileLedger(job, mount(str(folder)) if mounted else str(folder), files_per_batch=2)
+    for names in ([], ["a", "b", "c"], ["_late/d"], []):
+        write_files(folder, {f"log_data/{name}.json": json_lines(event(song=name)) for name in names})
+        ledger.catch_up()
+    assert_rows(job.read().select("song"), zip(["a", "b", "c", "_late/d"]))
+    remembered = [file.read_text() for file in Path(job.checkpoint, "sources", "0").glob("[0-9]*")]
+    assert len(remembered) == 3 and "log_data" not in "".join(remembered)
+
+
 def test_plays_are_stored_once(spark, tmp_path, deliver):
     job = LiveSongplays(spark, str(tmp_path), SongIndex(song_frame(spark, song())))
     deliver(job, event(), event(ts=None))
