@@ -10,7 +10,6 @@ from playlake.functions.events import is_play
 from playlake.functions.nulls import present
 from playlake.functions.text import match_key
 from playlake.operators.frames import literal_frame
-from playlake.operators.joins import lookup_join
 from playlake.operators.sequences import with_previous
 from playlake.star import fact
 from playlake.star.index import TRACK, SongIndex
@@ -64,13 +63,14 @@ def reconcile_plays(log: DataFrame, songplays: DataFrame, index: SongIndex) -> D
         F.when(is_play(), match_key(*TRACK)).alias("match_key"),
     )
     known = index.by_key(events).rows.select("match_key", F.lit(True).alias("is_known")).distinct()
-    logged = lookup_join(events, known, ["match_key"]).withColumn("in_log", F.lit(True))
-    stored = songplays.select(utc.date(fact.start_ms()).alias("event_date"), F.lit(False).alias("in_log"))
+    # Once counted, a track has one row a day however often it is played, so no key of this join is hot.
+    logged, events_counted = events.groupBy(*events.columns).count().join(known, "match_key", "left"), F.col("count")
+    stored = songplays.select(utc.date(fact.start_ms()).alias("event_date"))
     days = logged.unionByName(stored, allowMissingColumns=True).groupBy("event_date").agg(
-        F.count_if("in_log").alias("log_rows"),
-        F.count_if("is_play").alias("plays"),
-        F.count_if("is_known").alias("matched_plays"),
-        F.count_if(~F.col("in_log")).alias("fact_rows"),
+        _sum_if(events_counted.isNotNull(), events_counted).alias("log_rows"),
+        _sum_if(F.col("is_play"), events_counted).alias("plays"),
+        _sum_if(F.col("is_known"), events_counted).alias("matched_plays"),
+        F.count_if(events_counted.isNull()).alias("fact_rows"),
     )
     return days.withColumn("match_rate", F.try_divide("matched_plays", "plays"))
 
