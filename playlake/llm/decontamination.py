@@ -2,6 +2,9 @@
 
 A spaced seed is the hash of the words under a mask that leaves some positions out. Training and benchmark
 seeds are joined, and the words around each hit are then compared one by one.
+
+A seed that very many items share, as in a stock question, would pair each of them with each text that quotes it.
+Such a crowded seed is replaced on both sides by finer ones, so the comparisons for a hit have a fixed bound.
 """
 
 from dataclasses import dataclass
@@ -51,6 +54,17 @@ class SpacedSeeds:
         """The positions that each mask reads."""
         return [[at for at, sign in enumerate(mask) if sign == "#"] for mask in self.masks]
 
+    @property
+    def whole_masks(self) -> list[str]:
+        """A mask over the words around a seed for each overlap that can hold it, with spaces before the overlap.
+
+        Texts that agree under one of these do overlap. There are too many to hash everywhere.
+        """
+        swaps = combinations(range(self.window), self.substitutions)
+        shapes = ["".join("-" if at in swapped else "#" for at in range(self.window)) for swapped in swaps]
+        shapes += ["#" * words for words in range(self.span, self.window)]
+        return [" " * shift + shape for shape in shapes for shift in range(self.window - len(shape), self.slack + 1)]
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """A row per input row: `doc_id`, `contaminated`, the `item_ids` it overlaps and its `n_overlap_words`.
@@ -74,19 +88,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows that `find_contamination` finds clean, with all their columns."""
     key = spare_name(docs, "key")
-    contaminated = _overlaps(docs, benchmark, seeds).select(F.col("key").alias(key))
+    nameless = benchmark.select(F.lit(None).cast("long").alias("item_id"), "text")
+    contaminated = _overlaps(docs, nameless, seeds).select(F.col("key").alias(key))
     return docs.withColumn(key, document_key()).join(contaminated, key, "left_anti").drop(key)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    around = F.array(*(F.get("words", F.col("at") + step) for step in range(-seeds.slack, seeds.window)))
-    needed = F.least(F.size("words"), F.lit(seeds.window))
-    tests = _seeds(benchmark, F.col("item_id"), seeds).select(
-        "seed", F.col("id").alias("item_id"), around.alias("theirs"), needed.alias("needed")
-    )
-    tests = stored(tests.groupBy("seed", "theirs", "needed").agg(F.collect_set("item_id").alias("item_ids")))
-    training = sift(_seeds(docs, document_key(), seeds), tests, "seed").select("id", "at", "seed", around.alias("ours"))
-    hits = training.join(tests, "seed").select("id", "item_ids", F.explode(_verified(seeds)).alias("span"))
+    tests = _test_seeds(benchmark, seeds)
+    hits = _hits(docs, tests, seeds).select("id", "item_ids", F.explode(_verified(seeds)).alias("span"))
     found = hits.groupBy(F.col("id").alias("key")).agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         _words_covered(F.sort_array(F.collect_set("span"))).alias("n_overlap_words"),
@@ -96,6 +105,56 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     return found
 
 
+def _test_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each `seed` with each distinct run of words around it, `theirs`, its `item_ids` and the words `needed`.
+
+    A crowded seed is left with a single row, in which those are null, and its finer seeds have one row each.
+    """
+    needed = F.least(F.size("words"), F.lit(seeds.window))
+    tests = _seeds(benchmark, F.col("item_id"), seeds).select(
+        "seed", F.col("id").alias("item_id"), _around(seeds).alias("theirs"), needed.alias("needed")
+    )
+    tests = stored(tests)
+    surroundings = tests.groupBy("seed").agg(F.count_distinct("theirs", "needed").alias("n"))
+    crowded = stored(surroundings.where(F.col("n") > len(seeds.whole_masks)).select("seed"))
+    finer = tests.join(crowded, "seed", "left_semi").select("item_id", "needed", F.inline(_finer("theirs", seeds)))
+    finer = finer.where("length = needed AND size(array_compact(theirs)) = needed").drop("length")
+    grouped = tests.join(crowded, "seed", "left_anti").unionByName(finer).groupBy("seed", "theirs", "needed")
+    distinct = stored(grouped.agg(F.collect_set("item_id").alias("item_ids")).unionByName(crowded, True))
+    scratch.release(tests, crowded)
+    return distinct
+
+
+def _hits(docs: DataFrame, tests: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The words around each seed of a text, `ours`, beside each distinct run of benchmark words around it, `theirs`."""
+    training = sift(_seeds(docs, document_key(), seeds), tests, "seed")
+    training = training.select("id", "at", "seed", _around(seeds).alias("ours"))
+    crowded = tests.where(F.isnull("needed")).select("seed", F.lit(True).alias("crowded"))
+    if not crowded.isEmpty():
+        ours = F.when(F.col("crowded"), _finer("ours", seeds).seed).otherwise(F.array("seed"))
+        training = training.join(crowded, "seed", "left").select("id", "at", F.explode(ours).alias("seed"), "ours")
+    return training.join(tests, "seed")
+
+
+def _around(seeds: SpacedSeeds) -> Column:
+    """The words of all windows that hold the seed `at` a place; null beyond either end of the text."""
+    return F.array(*(F.get("words", F.col("at") + step) for step in range(-seeds.slack, seeds.window)))
+
+
+def _finer(around: str, seeds: SpacedSeeds) -> Column:
+    """For each whole mask: its `length`, the words `around` a seed with the ignored ones zeroed, and their `seed`."""
+
+    def under(mask: Column) -> Column:
+        def read(word: Column, at: Column) -> Column:
+            sign = F.substring(mask, at + 1, 1)
+            return word * F.when(sign == "#", 1).when(sign == "-", 0)
+
+        words, length = F.transform(around, read), F.length(F.trim(mask))
+        return F.struct(length.alias("length"), words.alias(around), F.xxhash64(mask, words).alias("seed"))
+
+    return F.transform(F.split(F.lit(",".join(seeds.whole_masks)), ","), under)
+
+
 def _seeds(rows: DataFrame, row_id: Column, seeds: SpacedSeeds) -> DataFrame:
     """Every `seed` of every text, with the text's `id` and hashed `words` and the word it starts `at`."""
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)

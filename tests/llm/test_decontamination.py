@@ -5,14 +5,14 @@ from itertools import combinations
 
 import pytest
 
-from playlake.llm import queries
+from playlake.llm import decontamination, queries
 from playlake.llm.decontamination import SpacedSeeds, drop_contaminated, find_contamination
 from tests.llm.brute_force import overlaps
 from tests.llm.corpus import counted, documents, edited, odd_rows, prose, stored_rows
 
 
-def found(spark, rows, items):
-    result = find_contamination(documents(spark, rows), documents(spark, items, "item_id")).collect()
+def found(spark, rows, items, seeds=SpacedSeeds()):
+    result = find_contamination(documents(spark, rows), documents(spark, items, "item_id"), seeds).collect()
     return Counter((row.doc_id, row.contaminated, tuple(row.item_ids), row.n_overlap_words) for row in result)
 
 
@@ -50,6 +50,18 @@ def test_odd_documents_and_items(spark):
     assert clean.dtypes == docs.dtypes and counted(clean, "doc_id") == Counter(row[:1] for row in wanted if not row[1])
 
 
+@pytest.mark.parametrize("seeds", [SpacedSeeds(), SpacedSeeds(("###",), window=6, substitutions=1)])
+def test_a_stock_phrase_of_many_items_pairs_none_of_them_needlessly(spark, seeds):
+    phrase, crowd = prose(1, seeds.span), len(seeds.whole_masks) + 10
+    items = [(n, f"{prose(1000 + n, 1 + n % 5)} {phrase} {prose(2000 + n, 1 + n % 7)}") for n in range(crowd)]
+    strangers = [(100 + n, f"{prose(3000 + n, 6)} {phrase} {prose(4000 + n, 6)}") for n in range(10)]
+    rows = [*((n, edited(text, n, n % 4)) for n, text in items[:36]), (99, phrase), *strangers]
+    wanted = overlaps(rows, items, seeds.window, seeds.substitutions, seeds.span)
+    assert found(spark, rows, items, seeds) == Counter(wanted) and sum(row[1] for row in wanted) > 10
+    tests = decontamination._test_seeds(documents(spark, items, "item_id"), seeds)
+    assert decontamination._hits(documents(spark, strangers), tests, seeds).isEmpty()
+
+
 def test_no_rows_on_either_side(spark):
     assert not found(spark, [], [(1, prose(1, 20))])
     assert found(spark, [(1, prose(1, 20))], []) == Counter([(1, False, (), 0)])
