@@ -1,6 +1,9 @@
-"""What the operators share inside tasks: runs in sorted arrays, and batches of a bounded size."""
+"""What the operators share inside tasks: runs in sorted arrays, batches of a bounded size, and tidying up."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +16,28 @@ Batches = Iterator[pa.RecordBatch]
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def tidy(task: Callable[..., Batches]) -> Callable[..., Batches]:
+    """Make a task hand freed memory back to the system, before its work and after it.
+
+    Workers outlive their tasks, and Arrow and NumPy each keep what they once needed. Left alone, a worker that
+    serves several operators holds the sum of their peaks instead of the largest.
+    """
+
+    @wraps(task)
+    def tidy_task(batches: Batches, **options) -> Batches:
+        _return_freed_memory()
+        yield from task(batches, **options)
+        _return_freed_memory()
+
+    return tidy_task
+
+
+def _return_freed_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers with their bits stirred; different numbers stay different."""
     values = values * MULTIPLIER

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.batches import Batches, runs, whole_groups
+from playlake.llm.batches import Batches, runs, tidy, whole_groups
 from playlake.llm.frames import KEY_TYPE, sift, stored
 from playlake.llm.jaccard.shingles import Similarity, shingle_sets
 from playlake.session import shuffle_width
@@ -57,6 +57,7 @@ def _seats(members: DataFrame, candidates: DataFrame, meeting_weight: int) -> Da
     return seats
 
 
+@tidy
 def _hold_meetings(batches: Batches, similarity: Similarity) -> Batches:
     share, whole = similarity.ratio
     for batch in whole_groups(batches, "meeting"):

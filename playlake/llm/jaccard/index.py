@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.batches import Batches, portions, ranges, run_starts, whole_groups
+from playlake.llm.batches import Batches, portions, ranges, run_starts, tidy, whole_groups
 from playlake.llm.frames import sift, stored
 from playlake.llm.jaccard.shingles import Similarity
 from playlake.storage import scratch
@@ -50,6 +50,7 @@ def candidate_families(members: DataFrame, similarity: Similarity, band_entries:
     return candidates
 
 
+@tidy
 def _scan_lists(batches: Batches) -> Batches:
     for batch in whole_groups(batches, "list"):
         lists, family, size, reach, band, facing = (

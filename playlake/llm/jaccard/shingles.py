@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from playlake.llm.batches import MULTIPLIER, Batches, byte_lengths, mixed, portions, run_starts
+from playlake.llm.batches import MULTIPLIER, Batches, byte_lengths, mixed, portions, run_starts, tidy
 from playlake.llm.frames import KEY_TYPE, stored
 from playlake.storage import scratch
 
@@ -119,6 +119,7 @@ def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, similarity.words))
 
+    @tidy
     def profile(batches: Batches) -> Batches:
         for batch in batches:
             for block in portions(byte_lengths(batch["bytes"]), _BLOCK_BYTES):
@@ -162,6 +163,7 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
     return np.append(shingles, np.iinfo(np.int64).max), np.append(levels, np.int8(0))
 
 
+@tidy
 def _census(batches: Batches, width: int) -> Batches:
     sets, skipped = (one for batch in batches for one in shingle_sets(batch["bytes"], width)), _CENSUS_DOCUMENTS - 1
     for first in sets:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from playlake.llm.batches import Batches, byte_lengths, cut_bytes, portions, ranges
+from playlake.llm.batches import Batches, byte_lengths, cut_bytes, portions, ranges, tidy
 from playlake.llm.frames import stored, text_or_empty
 from playlake.llm.vocabulary import BLOCK_BYTES, Vocabulary
 
@@ -26,6 +26,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
     ids are null or rows repeat.
     """
 
+    @tidy
     def cut(batches: Batches) -> Batches:
         encoder = vocabulary.encoder()
         for batch in batches:
@@ -124,6 +125,7 @@ class OpenBins:
         return room, sequence
 
 
+@tidy
 def _pack_lanes(batches: Batches, capacity: int, open_bins: int) -> Batches:
     """A sequence takes the number of the piece that opens it."""
     lane, bins = None, None

@@ -1,5 +1,6 @@
 """A `tokenizers` vocabulary, read once and shared with the tasks that encode with it."""
 
+import gc
 import os
 from pathlib import Path
 
@@ -12,10 +13,12 @@ from tokenizers import Tokenizer
 from playlake.llm.batches import byte_lengths, joined_bytes, portions
 
 # How much text a task should hand to `Encoder.encode` at once.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1_600_000
 
 # The most text that the library encodes in one call, and the most that a worker remembers the ids of.
-_CALL_BYTES, _REMEMBERED_BYTES = 4 << 10, 20 << 20
+_CALL_BYTES, _REMEMBERED_BYTES = 4 << 10, 14 << 20
+
+_NO_IDS = pa.array([], pa.large_list(pa.uint32()))
 
 _PROBE = "It's 10,000.5 km, e.g.  to the  café.\n\n Of the \tend... x. y, "
 
@@ -46,6 +49,8 @@ class Vocabulary:
         if "encoder" not in shared:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            # An earlier job's encoder may linger in a reference cycle, and Python cannot see how large it is.
+            gc.collect()
             shared["encoder"] = Encoder(shared["definition"], self._word_by_word)
         return shared["encoder"]
 
@@ -58,7 +63,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._word_by_word = word_by_word
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+        self._words, self._ids = pa.chunked_array([], pa.large_string()), pa.chunked_array([], _NO_IDS.type)
+        # The library's own memory of words would only repeat ours, and is not freed with the tokenizer.
+        if word_by_word and (resize := getattr(self.tokenizer.model, "_resize_cache", None)):
+            resize(0)
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text; no text is null."""
@@ -74,16 +82,18 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.LargeListArray:
         """The ids of distinct words. Frequent words turn up early, so a full memory is simply left as it is."""
-        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        rows = np.full(len(words), -1)
-        rows[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        matches, rows = pc.index_in(self._words, words), np.full(len(words), -1)
+        known_ids = self._ids.filter(matches.is_valid())
+        rows[matches.drop_null().to_numpy()] = np.arange(len(known_ids))
         new = words.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        rows[rows < 0] = len(known_ids) + np.arange(len(new))
         calls = portions(byte_lengths(new), _CALL_BYTES)
-        ids = pa.concat_arrays([self._ids, *(self._encode_words(new[call]) for call in calls)])
-        if self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(rows)
+        new_ids = pa.concat_arrays([_NO_IDS, *(self._encode_words(new[call]) for call in calls)])
+        if len(new) and self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            # Added as further chunks, so that the memory is never copied.
+            self._words = pa.chunked_array([*self._words.chunks, new])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(rows)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         listed = words.to_numpy(zero_copy_only=False).tolist()
