@@ -130,7 +130,8 @@ def test_a_track_outside_the_chart_climbs_into_it_with_all_its_plays(spark, tmp_
 def test_a_batch_neither_reads_nor_writes_days_far_from_its_own(spark, tmp_path, deliver, kind):
     job, own_day = kind(spark, str(tmp_path)), ms("2020-01-02") // DAY_MS
     deliver(job, *(event(f"2020-01-{day:02} 12:00") for day in range(1, 13)))
-    far = [file for file in data_files(str(tmp_path)) if int(file.parent.name.partition("=")[2]) > own_day + 1]
+    daily = tmp_path.rglob("epoch_day=*/*.parquet")
+    far = [file for file in daily if int(file.parent.name.partition("=")[2]) > own_day + 1]
     for file in far:
         # Deliberately corrupted, so that reading it would fail.
         file.write_text("unreadable")
