@@ -43,7 +43,9 @@ def recommend_artists(log: DataFrame, cutoff: datetime, size: int = 10) -> Evalu
     genres = communities(plays.where(is_training)).select("artist", "community")
     placed = scratch.materialize(lookup_join(history, genres, ["artist"], "inner"))
     suggested = _chart_heads(placed, size).drop("chart_place")
-    popular = _chart_heads(history.withColumn("community", F.lit("all")), size).drop("score")
+    # Stored, since the optimizer would fold a constant key away and join by a nested loop.
+    as_one = scratch.materialize(history.withColumn("community", F.lit("all")))
+    popular = _chart_heads(as_one, size).drop("score")
     offers = listened.unionByName(suggested, True).unionByName(popular, True)
     options = offers.groupBy("user_id", "artist").agg(
         F.zeroifnull(F.sum("score")).alias("score"),
