@@ -51,18 +51,15 @@ def louvain(edges: DataFrame, passes_per_level: int = 4, min_gain: float = 0.02)
     graph = _Graph.of(edges.select(both_ways, "weight"))
     members, level, gain = scratch.materialize(graph.nodes.rows), 0, min_gain
     while gain >= min_gain:
-        assignment = graph.nodes
-        for turn in range(passes_per_level):
-            earlier, assignment = assignment, _move_nodes(graph, assignment, seed=level * passes_per_level + turn)
-            if turn:
-                scratch.release(earlier.rows)
-        other = _Graph.of(_between_communities(graph.edges, assignment))
-        level, gain = level + 1, other.modularity - graph.modularity
-        if gain > 0:
-            outdated, members = members, scratch.materialize(_relabel(members, "community", assignment))
-            graph, other = other, graph
-            scratch.release(outdated)
-        scratch.release(assignment.rows, other.edges, other.nodes.rows)
+        with scratch.scope() as keep:
+            assignment = _settle(graph, seeds=range(level * passes_per_level, (level + 1) * passes_per_level))
+            smaller = _Graph.of(_between_communities(graph.edges, assignment))
+            level, gain = level + 1, smaller.modularity - graph.modularity
+            if gain > 0:
+                relabelled = scratch.materialize(_relabel(members, "community", assignment))
+                scratch.release(members, graph.edges, graph.nodes.rows)
+                members, graph = relabelled, smaller
+                keep(members, graph.edges, graph.nodes.rows)
     logger.info("%d communities with modularity %.3f", graph.nodes.count, graph.modularity)
 
     scratch.release(graph.edges, graph.nodes.rows)
@@ -70,6 +67,18 @@ def louvain(edges: DataFrame, passes_per_level: int = 4, min_gain: float = 0.02)
     return lookup_join(members, names, ["community"]).select("node", "strength", F.col("name").alias("community"))
 
 
+def _settle(graph: _Graph, seeds: range) -> scratch.Measured:
+    """Each node's community after one pass of moves per seed."""
+    assignment = graph.nodes
+    for seed in seeds:
+        with scratch.scope() as keep:
+            earlier, assignment = assignment, _move_nodes(graph, assignment, seed)
+            keep(assignment.rows)
+        if earlier is not graph.nodes:
+            scratch.release(earlier.rows)
+    return assignment
+
+
 def _move_nodes(graph: _Graph, assignment: scratch.Measured, seed: int) -> scratch.Measured:
     may_move = F.pmod(F.xxhash64("src", F.lit(seed)), F.lit(_RESTING_ONE_IN)) > 0
     ties = _relabel(graph.edges.where(may_move & (F.col("src") != F.col("dst"))), "dst", assignment)
@@ -84,9 +93,7 @@ def _move_nodes(graph: _Graph, assignment: scratch.Measured, seed: int) -> scrat
     weighed = lookup_join(with_strength, volumes, ["community"])
     by_chance = F.col("strength") / graph.total_weight * (F.col("volume") - F.col("own"))
     best = first_per_key(weighed, ["node"], [F.desc(F.col("weight") - by_chance), F.desc("own"), "community"])
-    moved = scratch.measure(best.select("node", "strength", "community"))
-    scratch.release(volumes.rows)
-    return moved
+    return scratch.measure(best.select("node", "strength", "community"))
 
 
 def _between_communities(edges: DataFrame, assignment: scratch.Measured) -> DataFrame:

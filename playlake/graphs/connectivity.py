@@ -23,14 +23,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least("src", "dst").alias("parent"))
     parents = scratch.measure(ends.groupBy("node").agg(F.min("parent").alias("parent")), moved=F.count("*"))
     while parents.totals["moved"]:
-        linked = lookup_join(edges, parents.select(src="node", one="parent"), ["src"], "inner")
-        linked = lookup_join(linked, parents.select(dst="node", other="parent"), ["dst"], "inner")
-        hooks = linked.where("one != other").selectExpr("greatest(one, other) AS node", "least(one, other) AS offer")
-        grandparents = parents.select(parent="node", offer="parent")
-        skips = lookup_join(parents.rows.select("node", "parent"), grandparents, ["parent"])
-        offers = skips.unionByName(hooks, allowMissingColumns=True)
-        best = offers.groupBy("node").agg(F.min("offer").alias("parent"), F.max("parent").alias("former"))
-        earlier, parents = parents, scratch.measure(best, moved=F.count_if(F.col("parent") != F.col("former")))
+        with scratch.scope() as keep:
+            linked = lookup_join(edges, parents.select(src="node", one="parent"), ["src"], "inner")
+            linked = lookup_join(linked, parents.select(dst="node", other="parent"), ["dst"], "inner")
+            crossing = linked.where("one != other")
+            hooks = crossing.selectExpr("greatest(one, other) AS node", "least(one, other) AS offer")
+            grandparents = parents.select(parent="node", offer="parent")
+            skips = lookup_join(parents.rows.select("node", "parent"), grandparents, ["parent"])
+            offers = skips.unionByName(hooks, allowMissingColumns=True)
+            best = offers.groupBy("node").agg(F.min("offer").alias("parent"), F.max("parent").alias("former"))
+            earlier, parents = parents, scratch.measure(best, moved=F.count_if(F.col("parent") != F.col("former")))
+            keep(parents.rows)
         scratch.release(earlier.rows)
     scratch.release(edges)
     return parents.select("node", component="parent").rows
@@ -46,13 +49,15 @@ def hops_from(start: DataFrame, memberships: DataFrame) -> DataFrame:
     behind, found, hops = frontier.rows.limit(0), [frontier.rows], 0
     while frontier.count:
         hops += 1
-        baskets = scratch.measure(lookup_join(memberships, frontier, ["item"], "left_semi").select("basket").distinct())
-        members = lookup_join(memberships, baskets, ["basket"], "left_semi")
-        neighbours = members.select("item", F.lit(hops).alias("hops"))
-        # Links go both ways, so a neighbour is either new or in one of the last two levels.
-        nearest = neighbours.union(frontier.rows).union(behind).groupBy("item").agg(F.min("hops").alias("hops"))
-        behind, frontier = frontier.rows, scratch.measure(nearest.where(F.col("hops") == hops))
-        scratch.release(baskets.rows)
+        with scratch.scope() as keep:
+            reached = lookup_join(memberships, frontier, ["item"], "left_semi")
+            baskets = scratch.measure(reached.select("basket").distinct())
+            members = lookup_join(memberships, baskets, ["basket"], "left_semi")
+            neighbours = members.select("item", F.lit(hops).alias("hops"))
+            # Links go both ways, so a neighbour is either new or in one of the last two levels.
+            nearest = neighbours.union(frontier.rows).union(behind).groupBy("item").agg(F.min("hops").alias("hops"))
+            behind, frontier = frontier.rows, scratch.measure(nearest.where(F.col("hops") == hops))
+            keep(frontier.rows)
         found.append(frontier.rows)
         if len(finished := found[:-2]) == _LEVELS_PER_TABLE:
             found[:-2] = [scratch.materialize(reduce(DataFrame.union, finished))]

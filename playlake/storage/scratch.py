@@ -5,7 +5,7 @@ Every folder handed out here is new and has a random name; nothing else is ever
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -48,12 +48,24 @@ def new_folder(spark: SparkSession, label: str) -> NewFolder:
 
 
 @contextmanager
-def scope() -> Iterator[None]:
-    """Remove the folders created inside the block when it ends. No frame that reads them may leave it."""
+def scope() -> Iterator[Callable[..., None]]:
+    """Remove the folders created inside the block when it ends.
+
+    A frame that was materialized there may leave the block only if it is passed to the function that the block
+    is given. It then lasts as long as if it had been made outside.
+    """
+    enclosing = _open_scope.get()
     made: list[NewFolder] = []
+
+    def keep(*frames: DataFrame) -> None:
+        for frame in frames:
+            made.remove(_folders[frame])
+            if enclosing is not None:
+                enclosing.append(_folders[frame])
+
     token = _open_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _open_scope.reset(token)
         for folder in made:

@@ -80,3 +80,9 @@ def test_more_iterations_leave_no_more_scratch_tables(spark, scratch_folder):
         pagerank(edges, iterations).collect()
         left.append(len(set(scratch_folder.iterdir()) - before))
     assert left[0] == left[1]
+
+
+def test_components_of_a_graph_too_large_to_broadcast_leave_only_their_result(spark_at_scale, scratch_folder):
+    components = connected_components(frame(spark_at_scale, [(0, 1), (1, 2)], "src int, dst int"))
+    assert len(list(scratch_folder.iterdir())) == 1
+    assert_rows(components, [(0, 0), (1, 0), (2, 0)])

@@ -106,6 +106,16 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     assert_rows(kept, [(0,), (1,), (2,)])
 
 
+def test_a_kept_frame_lasts_until_the_enclosing_scope_ends(spark, scratch_folder):
+    with scratch.scope():
+        with scratch.scope() as keep:
+            result = scratch.materialize(scratch.materialize(spark.range(2)))
+            keep(result)
+        assert len(list(scratch_folder.iterdir())) == 1
+        assert_rows(result, [(0,), (1,)])
+    assert not list(scratch_folder.iterdir())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
