@@ -71,7 +71,7 @@ def _id_counts(star: Star, *keys: str) -> DataFrame:
 
 def _all_tables(star: Star, columns: Callable[[str], list[str]]) -> DataFrame:
     """Every stored row as its place and the SQL expressions that `columns` gives for its table."""
-    tables = [table.read().selectExpr(*_place(name, table), *columns(name)) for name, table in star.by_name().items()]
+    tables = [table.scan().selectExpr(*_place(name, table), *columns(name)) for name, table in star.by_name().items()]
     return reduce(DataFrame.unionByName, tables)
 
 

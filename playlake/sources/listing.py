@@ -26,7 +26,7 @@ _SERIAL_FOLDERS, _SERIAL_ENTRIES = 128, 5000
 
 def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """`path`, relative to `root`, and `size_bytes` of the files under `folder`; none if it is absent."""
-    if not _tasks_can_reach(spark, root):
+    if not Location(spark, root).tasks_can_reach():
         found = [(path, size) for path, size, is_file in _walk(spark, root, folder) if is_file]
         return spark.createDataFrame(found, "path string, size_bytes bigint")
     opened, unopened = _top_folders(spark, root, folder)
@@ -35,7 +35,7 @@ def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
 
 def hidden_folders(spark: SparkSession, root: str, folder: str) -> list[str]:
     """The folders with hidden names at any depth under `folder`, relative to `root`."""
-    if not _tasks_can_reach(spark, root):
+    if not Location(spark, root).tasks_can_reach():
         return [path for path, _, is_file in _walk(spark, root, folder) if not is_file and re.search(HIDDEN_NAME, path)]
     opened, unopened = _top_folders(spark, root, folder)
     hidden = [path for path in opened + unopened if re.search(HIDDEN_NAME, path)]
@@ -45,14 +45,6 @@ def hidden_folders(spark: SparkSession, root: str, folder: str) -> list[str]:
     return hidden
 
 
-def _tasks_can_reach(spark: SparkSession, root: str) -> bool:
-    try:
-        files, base = Location(spark, root).for_tasks()
-        return files.get_file_info(base).type == fs.FileType.Directory
-    except (OSError, pa.ArrowException):
-        return False
-
-
 def _walk(spark: SparkSession, root: str, folder: str) -> Iterator[tuple[str, int, bool]]:
     for path, size, is_file in Location(spark, f"{root}/{folder}").walk():
         yield posixpath.join(folder, path), size, is_file

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from playlake.storage import scratch
 from playlake.storage.location import Location
+from playlake.storage.small_partitions import SmallPartitionsTable
 from playlake.storage.table import Table, as_given, by_range
 
 BY_DAY = ("epoch_day",)
@@ -46,8 +47,9 @@ class Star:
     def at(cls, spark: SparkSession, root: str, songs_by: tuple[str, ...] = BY_YEAR) -> "Star":
         """The star in `root`, whether or not it has been written yet."""
         root = root.rstrip("/")
+        songs_table = SmallPartitionsTable if songs_by == BY_YEAR_AND_ARTIST else Table
         return cls(
-            songs=Table(spark, f"{root}/songs", SONGS, songs_by, by_range),
+            songs=songs_table(spark, f"{root}/songs", SONGS, songs_by, by_range),
             artists=Table(spark, f"{root}/artists", ARTISTS),
             users=Table(spark, f"{root}/users", USERS),
             songplays=Table(spark, f"{root}/songplays", SONGPLAYS, BY_MONTH, time_column="start_time"),

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +33,14 @@ class Location:
         files, path = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
         return files, path.rstrip("/")
 
+    def tasks_can_reach(self) -> bool:
+        """Whether `for_tasks` finds a folder here. Some schemes and credentials are known only to Hadoop."""
+        try:
+            files, path = self.for_tasks()
+            return files.get_file_info(path).type == fs.FileType.Directory
+        except (OSError, ArrowException):
+            return False
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)

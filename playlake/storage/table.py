@@ -30,7 +30,7 @@ MAX_FILE_ROWS = 1_000_000
 # Enough shuffle buckets for partitions seldom to share one. Empty buckets get no task.
 _MIN_BUCKETS = 256
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # A journal entry is complete once it has the first file, and has been applied once it has the second.
 _EMPTIED_PARTITIONS, _DONE = "emptied_partitions.json", "done"
@@ -95,6 +95,10 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows. Given `partitions`, no other folder is opened or even listed."""
+        return self.scan(partitions)
+
+    def scan(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """`read` through Spark's own file source, whose `_metadata` column tells each row's file."""
         wanted = [self.path] if partitions is None else map(self._folder, partitions)
         folders = [folder for folder in wanted if Location(self.spark, folder).exists()]
         schema = self.schema
@@ -128,7 +132,7 @@ class Table:
         started = time.monotonic()
         for entry in self._unfinished_entries():
             self._close(entry)
-        self._writer(rows).option("partitionOverwriteMode", "static").save(self.path, mode="overwrite")
+        self._write_whole(rows)
         logger.info("wrote %s in %.1f s", self.path, time.monotonic() - started)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -185,6 +189,9 @@ class Table:
         self._publish(entry.path)
         entry.remove(first=_EMPTIED_PARTITIONS)
 
+    def _write_whole(self, rows: DataFrame) -> None:
+        self._writer(rows).option("partitionOverwriteMode", "static").save(self.path, mode="overwrite")
+
     def _publish(self, entry: str) -> None:
         rows = self.spark.read.schema(self.schema).parquet(escape_glob(f"{entry}/rows"))
         self.overwrite_partitions(rows)
@@ -206,7 +213,7 @@ class Table:
         return self.beside("_journal")
 
     def _folder(self, partition: Partition) -> str:
-        values = (_NULL_FOLDER if value is None else int(value) for value in partition)
+        values = (NULL_FOLDER if value is None else int(value) for value in partition)
         return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])
 
     def _partition_values(self) -> Column:
