@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 
 from playlake.behaviour import sessions
 from playlake.functions.events import SESSION_KEY, is_play
+from playlake.functions.nulls import present
 from playlake.functions.text import match_key
-from playlake.operators.joins import lookup_join
+from playlake.operators.joins import lookup_join, popularity_join
 from playlake.operators.ranking import number_rows
-from playlake.session import shuffle_width
 from playlake.star.index import TRACK, SongIndex
 from playlake.storage import scratch
 
-_PAIRS_PER_BLOCK = 50_000
+# Every iteration sends a song's vector to each block that holds a neighbour, so blocks are kept few. There are
+# more than `_FEW_BLOCKS` only where a block would not fit in a task, at about 50 bytes a pair while it is built.
+_FEW_BLOCKS = 4
+_MIN_BLOCK_PAIRS, _MAX_BLOCK_PAIRS = 50_000, 20_000_000
 
 
 def song_vectors(log: DataFrame, index: SongIndex, dimensions: int = 16, iterations: int = 8) -> DataFrame:
@@ -23,29 +26,38 @@ def song_vectors(log: DataFrame, index: SongIndex, dimensions: int = 16, iterati
     alternating least squares, which, unlike word2vec in Spark, keeps the vectors spread over the cluster.
     A recording with several song ids goes by the smallest.
     """
-    pairs = scratch.measure(_neighbours(log, index))
-    per_song = pairs.rows.groupBy("song_id").agg(F.sum("moves").alias("moves"))
+    songs, plays = _numbered_plays(log, index)
+    pairs = scratch.measure(_neighbours(plays))
+    both_ways = pairs.rows.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("item", "user"), "moves")
+    per_song = songs.join(both_ways.groupBy(F.col("item").alias("id")).agg(F.sum("moves").alias("moves")), "id")
     if not pairs.count:
-        return per_song.withColumn("vector", F.lit(None).cast("array<float>"))
+        return per_song.select("song_id", "moves", F.lit(None).cast("array<float>").alias("vector"))
 
-    songs = scratch.measure(number_rows(per_song, ["song_id"], "id"))
-    numbered = lookup_join(pairs.rows, songs.select("song_id", item="id"), ["song_id"], "inner")
-    numbered = lookup_join(numbered, songs.select(neighbour="song_id", user="id"), ["neighbour"], "inner")
-    blocks = min(shuffle_width(log.sparkSession), pairs.count // _PAIRS_PER_BLOCK + 1)
+    blocks = _block_count(2 * pairs.count)
     als = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=20.0, regParam=0.1, seed=0)
-    model = als.setNumBlocks(blocks).fit(numbered.select("user", "item", F.log1p("moves").alias("rating")))
+    model = als.setNumBlocks(blocks).fit(both_ways.select("user", "item", F.log1p("moves").alias("rating")))
 
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, value: total + value * value))
     factors = model.itemFactors.withColumn("length", F.greatest(length, F.lit(1e-30)))
     unit = F.transform("features", lambda value: (value / F.col("length")).cast("float"))
-    return songs.rows.join(factors, "id").select("song_id", "moves", unit.alias("vector"))
+    return per_song.join(factors, "id").select("song_id", "moves", unit.alias("vector"))
 
 
-def _neighbours(log: DataFrame, index: SongIndex) -> DataFrame:
-    """How often, as `moves`, each `song_id` is played right before or after each `neighbour`."""
+def _block_count(pairs: int) -> int:
+    return max(min(_FEW_BLOCKS, pairs // _MIN_BLOCK_PAIRS + 1), pairs // _MAX_BLOCK_PAIRS + 1)
+
+
+def _numbered_plays(log: DataFrame, index: SongIndex) -> tuple[DataFrame, DataFrame]:
+    """Each `song_id` with an `id` that sorts as it does and is far shorter, and the matched plays with their `id`."""
     keyed = log.where(is_play()).select(*SESSION_KEY, "page", "ts", match_key(*TRACK).alias("match_key"))
-    ids = index.by_key(keyed).rows.groupBy("match_key").agg(F.min("song_id").alias("song_id"))
-    plays = lookup_join(keyed, ids, ["match_key"], "inner")
-    both_ways = F.stack(F.lit(2), "song_id", "next_song_id", "next_song_id", "song_id").alias("song_id", "neighbour")
-    moves = sessions.moves(plays, "song_id").select(both_ways, "moves")
-    return moves.groupBy("song_id", "neighbour").agg(F.sum("moves").alias("moves"))
+    candidates = index.by_key(keyed).rows.where(present("match_key", "song_id"))
+    recordings = scratch.materialize(candidates.groupBy("match_key").agg(F.min("song_id").alias("song_id")))
+    songs = number_rows(recordings.select("song_id").distinct(), ["song_id"], "id")
+    ids = scratch.measure(lookup_join(recordings, songs, ["song_id"], "inner").drop("song_id"))
+    return songs, popularity_join(keyed, ids, ["match_key"], "inner")
+
+
+def _neighbours(plays: DataFrame) -> DataFrame:
+    """How often, as `moves`, the songs `low` and `high` are played one right after the other, in either order."""
+    ends = F.least("id", "next_id").alias("low"), F.greatest("id", "next_id").alias("high")
+    return sessions.moves(plays, "id").groupBy(*ends).agg(F.sum("moves").alias("moves"))

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,18 @@ _SLOTS = 65_536
 # What a 64-bit hash takes up in a broadcast hash table.
 _HASH_BYTES = 32
 
+# Popular keys may have more or longer lookup rows than the average, so they aim below the broadcast limit.
+_POPULAR_FILL = 0.8
+
 
 def may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether rows of this measured size are small enough. None are, where the session turns broadcasts off."""
+    return size_bytes <= _broadcast_limit(spark)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
     limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return size_bytes <= limit and auto_broadcast_bytes(spark) >= 0
+    return limit if auto_broadcast_bytes(spark) >= 0 else -1
 
 
 def lookup_join(
@@ -47,9 +55,43 @@ def lookup_join(
     return _salted_join(facts, lookup.rows, on, how)
 
 
+def popularity_join(facts: DataFrame, lookup: scratch.Measured, on: Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup_join` for facts that mostly ask for a small part of the lookup, as plays do of a catalog.
+
+    Of a lookup too large to broadcast, the most used keys still are, and their facts are joined where they lie.
+    Only the long tail is shuffled, and it has no hot key. The facts are read three times.
+    """
+    spark = facts.sparkSession
+    row_bytes = max(lookup.size_bytes / max(lookup.count, 1), _HASH_BYTES)
+    room = _POPULAR_FILL * _broadcast_limit(spark) / row_bytes
+    if may_broadcast(spark, lookup.size_bytes) or room < 4 * shuffle_width(spark):
+        return lookup_join(facts, lookup, on, how)
+
+    key = _key_hash(facts, on)
+    used = scratch.materialize(facts.groupBy(key.alias("_hash")).agg(F.count("*").alias("uses")))
+    # The keys of n facts have fewer than sqrt(2 n) different counts.
+    levels = sorted(used.groupBy("uses").count().collect(), reverse=True)
+    filled = accumulate(keys for _, keys in levels)
+    tail_uses = next((uses for (uses, _), keys in zip(levels, filled) if keys > room), 0)
+    popular = F.broadcast(used.where(F.col("uses") > tail_uses).select("_hash"))
+
+    def part(side: DataFrame, kind: str) -> DataFrame:
+        return side.join(popular, key == F.col("_hash"), kind)
+
+    near = scratch.measure(part(lookup.rows, "left_semi"))
+    if not tail_uses:
+        return lookup_join(facts, near, on, how)
+    tail = part(facts, "left_anti").join(part(lookup.rows, "left_anti").hint("merge"), list(on), how)
+    return lookup_join(part(facts, "left_semi"), near, on, how).unionByName(tail)
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key that is the same on both sides of a join, being taken in the types that `rows` has."""
+    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key = [F.col(name).cast(facts.schema[name].dataType) for name in on]
-    slot = F.pmod(F.xxhash64(*key), F.lit(_SLOTS))
+    slot = F.pmod(_key_hash(facts, on), F.lit(_SLOTS))
     hot_slots, many_copies = _census(facts, slot)
     salts = F.coalesce("_salts", F.lit(1))
 

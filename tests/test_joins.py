@@ -10,6 +10,7 @@ from playlake.operators import joins
 from playlake.storage import scratch
 from tests.compare import assert_rows, physical_plan, rows_of
 from tests.samples import frame
+from tests.traffic import traffic
 
 
 def largest_task_share(rows: DataFrame) -> float:
@@ -81,3 +82,16 @@ def test_rows_not_yet_stored_compare_with_nulls_equal(spark, settings, limit):
     # A null adds nothing to a hash, so (None, "a") hashes like the stored ("a", None).
     delivered = frame(spark, [("a", None), (None, "a"), (None, None), ("b", "")], "x string, y string")
     assert_rows(joins.not_yet_stored(scratch.measure(delivered), stored, ["x", "y"]), [(None, "a"), ("b", "")])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_only_the_facts_of_rare_keys_are_shuffled_to_a_large_lookup(spark, settings, how):
+    key = "CASE WHEN id % 20 = 0 THEN id WHEN id % 20 > 1 THEN id % 50 END AS key"
+    facts = spark.range(40_000).selectExpr(key, "id AS x")
+    lookup = spark.range(3000).selectExpr("int(id % 2990) AS key", "-id AS label")
+    expected = rows_of(facts.join(lookup, "key", how))
+
+    settings(joins.BROADCAST_SETTING, "50000")
+    with traffic(spark) as seen:
+        assert_rows(joins.popularity_join(facts, scratch.measure(lookup), ["key"], how), expected)
+    assert 2000 < seen.shuffled_rows < 10_000
