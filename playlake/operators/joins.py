@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -164,6 +165,37 @@ def _every_part(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
+@dataclass(frozen=True)
+class _BloomFilter:
+    """The 64-bit words that have bits set, as `_word` and `_bits`, out of `size` words."""
+
+    words: DataFrame
+    size: int
+
+
+def _bloom_filter(rows: DataFrame, key_hash: Column, count: int) -> _BloomFilter:
+    """A filter of `count` hashes that can always be broadcast. While they are few, each has a word to itself."""
+    room = _broadcast_limit(rows.sparkSession) // _HASH_BYTES
+    size = 2**52 if count <= room else room
+    word, bits = _bloom_place(key_hash, size)
+    return _BloomFilter(rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), size)
+
+
+def _bloom_place(key_hash: Column, size: int) -> tuple[Column, Column]:
+    """The word of a hash and its two bits there."""
+    distances = (F.shiftright(key_hash, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances)
+    return F.pmod(F.shiftright(key_hash, 12), F.lit(size)), first.bitwiseOR(second)
+
+
+def _sift(rows: DataFrame, key_hash: Column, known: _BloomFilter) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash may be a known one, and those whose hash is not. Neither are shuffled."""
+    word, bits = _bloom_place(key_hash, known.size)
+    hit = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    words = F.broadcast(known.words)
+    return rows.join(words, hit, "left_semi"), rows.join(words, hit, "left_anti")
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left-sided join in which a null key matches a null key. Keys must not be hot."""
     theirs = {name: f"_other_{name}" for name in on}
@@ -181,6 +213,15 @@ def without(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     return join_nulls_equal(rows, others.select(*on), on, "left_anti")
 
 
+def without_few(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`without`, where most rows stay. Only those that may have to go are shuffled. `others` is read several times."""
+    if not may_broadcast(rows.sparkSession, _HASH_BYTES):
+        return without(rows, others, on)
+    key = _key_hash(rows, on)
+    suspects, cleared = _sift(rows, key, _bloom_filter(others, key, others.count()))
+    return cleared.unionByName(without(suspects, others, on))
+
+
 def not_yet_stored(delivered: scratch.Measured, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """`without`, for a delivery against a far larger table whose key columns have the same types.
 

@@ -130,15 +130,18 @@ def _write_song_tables(song_records: DataFrame, star: Star, run_log: RunLog) ->
 def _write_log_tables(log: DataFrame, index: SongIndex, star: Star, run_log: RunLog) -> None:
     with run_log.timing(LOG_FEED, "transform"):
         log = without_erased(star, log)
-        songplays = fact.songplays(log, index)
+        songplays = fact.songplays_by_period(log, index)
 
     def write_plays() -> None:
-        star.songplays.overwrite(songplays)
+        star.songplays.unshuffled().overwrite(songplays)
         star.time.overwrite(dimensions.time(star.songplays.read()))
 
     def write_users() -> None:
         star.user_state.overwrite(dimensions.current_users(log))
         star.users.overwrite(star.user_state.read())
 
+    def remember_plays() -> None:
+        star.play_state.unshuffled().overwrite(fact.keyed_plays(log))
+
     with run_log.timing(LOG_FEED, "write"):
-        run_together(star.spark, write_plays, write_users, lambda: star.play_state.overwrite(fact.keyed_plays(log)))
+        run_together(star.spark, write_plays, write_users, remember_plays)

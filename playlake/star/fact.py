@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from playlake.functions import utc
 from playlake.functions.events import is_play
 from playlake.functions.text import match_key
-from playlake.operators.joins import lookup_join
+from playlake.operators.grouping import distinct_by_group
+from playlake.operators.joins import popularity_join
 from playlake.star.dimensions import USER_KEY
 from playlake.star.index import TRACK, SongIndex
 
@@ -51,11 +52,26 @@ def fact_rows(matched: DataFrame) -> DataFrame:
 
 def songplays(log: DataFrame, index: SongIndex) -> DataFrame:
     """The fact: one row per play and song that it matches, or one with null ids if it matches none."""
-    keyed = plays(log).drop(*TRACK)
-    return fact_rows(lookup_join(keyed, index.by_key(keyed), ["match_key"]))
+    return fact_rows(_matched(log, index))
+
+
+def songplays_by_period(log: DataFrame, index: SongIndex, period: Column | None = None) -> DataFrame:
+    """`songplays` with one month to a task, ready to be stored without another shuffle.
+
+    `period` numbers other stretches of `start_time` to be kept apart instead, such as days.
+    """
+    calendar = utc.month_and_year(start_ms())
+    period = calendar["year"] * 12 + calendar["month"] if period is None else period
+    rows = distinct_by_group(_matched(log, index).select(*GRAIN), period, plays(log).select(*PLAY_COLUMNS))
+    return rows.withColumns(calendar)
 
 
 def songplays_by_field(log: DataFrame, index: SongIndex) -> DataFrame:
     """The fact with title, artist and length compared one by one, so ("ab", "c") misses ("a", "bc")."""
     played = plays(log).drop("match_key")
-    return fact_rows(lookup_join(played, index.by_fields(played), TRACK))
+    return fact_rows(popularity_join(played, index.by_fields(played), TRACK))
+
+
+def _matched(log: DataFrame, index: SongIndex) -> DataFrame:
+    keyed = plays(log).drop(*TRACK)
+    return popularity_join(keyed, index.by_key(keyed), ["match_key"])

@@ -8,7 +8,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlake.operators.frames import empty_frame
-from playlake.operators.joins import not_yet_stored, without
+from playlake.operators.joins import not_yet_stored, without_few
 from playlake.session import full_tasks, shuffle_width
 from playlake.storage import scratch
 from playlake.storage.location import Location, NewFolder, escape_glob
@@ -27,6 +27,9 @@ logger = logging.getLogger(__name__)
 CODEC = "gzip"
 MAX_FILE_ROWS = 1_000_000
 
+# For a job's own copies of rows: about as small as gzip, and far faster.
+WORKING_CODEC = "zstd"
+
 # Enough shuffle buckets for partitions seldom to share one. Empty buckets get no task.
 _MIN_BUCKETS = 256
 
@@ -91,7 +94,11 @@ class Table:
 
     def state(self, ddl: str, partition_by: tuple[str, ...] = (), suffix: str = "") -> "Table":
         """A table for what a job must remember to keep this one current. It is read often, so its codec is fast."""
-        return Table(self.spark, self.beside("_state") + suffix, ddl, partition_by, codec="snappy")
+        return Table(self.spark, self.beside("_state") + suffix, ddl, partition_by, codec=WORKING_CODEC)
+
+    def unshuffled(self) -> "Table":
+        """This table, for writing rows from the tasks that hold them. Each writes a file per partition that it has."""
+        return replace(self, layout=as_given)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows. Given `partitions`, no other folder is opened or even listed."""
@@ -165,12 +172,13 @@ class Table:
         """Drop the stored rows that have a key of `removed` and store `added`, as one replacement.
 
         Only partitions that occur in either frame are rewritten, so `removed` carries the partition
-        columns of the stored rows beside their key.
+        columns of the stored rows beside their key. The rows that stay are copied without a shuffle.
         """
         touched = added.select(*self.partition_by).union(removed.select(*self.partition_by))
         partitions = self.partitions_of(touched)
-        kept = without(self.read_for_update(partitions), removed, key)
-        self.replace_partitions(kept.unionByName(added.select(*kept.columns)), partitions)
+        kept = without_few(self.read_for_update(partitions), removed, key)
+        arranged = self.layout(added.select(*kept.columns), self.partition_by)
+        self.unshuffled().replace_partitions(kept.unionByName(arranged), partitions)
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Make `rows`, which may come from `read_for_update`, the whole content of `partitions`.
@@ -183,7 +191,7 @@ class Table:
             return
         entry, seen = NewFolder(self.spark, self._journal, "replacement"), Observation()
         observed = rows.to(self.schema).observe(seen, self._partition_values().alias("filled"))
-        observed.write.parquet(f"{entry.path}/rows", compression="snappy")
+        observed.write.parquet(f"{entry.path}/rows", compression=WORKING_CODEC)
         emptied = set(partitions) - set(map(tuple, seen.get["filled"]))
         Location(self.spark, f"{entry.path}/{_EMPTIED_PARTITIONS}").write_text(json.dumps(list(emptied)))
         self._publish(entry.path)

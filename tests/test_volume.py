@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.models import embeddings
+from playlake.plans import queries as plans
 from playlake.schemas import LOG_FEED
+from playlake.star import fact
 from playlake.star.index import SongIndex
-from tests.samples import event, ms, song, song_frame
+from tests.compare import assert_rows, rows_of
+from tests.samples import event, log_frame, ms, song, song_frame
 from tests.traffic import traffic
 
 PLAYS = 20_000
@@ -32,3 +35,45 @@ def test_song_vectors_travel_no_further_when_shuffles_are_wider(spark, settings,
     log = many_plays(spark).withColumn("sessionId", F.explode(F.sequence(F.lit(1), F.lit(10))))
     with pytest.raises(InterruptedError, match="^4 blocks"):
         embeddings.song_vectors(log.withColumn("song", F.expr("string(pmod(hash(ts, sessionId), 3000))")), index)
+
+
+@pytest.fixture(scope="module")
+def busy_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Many plays around New Year. One is of a song that comes late, and its listener has lapsed and asks to go."""
+    folder = tmp_path_factory.mktemp("busy")
+    log = many_plays(
+        spark,
+        ts=f"{ms('2019-12-31 20:00')} + id * 1000",
+        song="if(id = 0, 'Late', 'Tide')",
+        userId="if(id = 0, 99, id % 10)",
+    )
+    tables = {
+        "activity_log": log,
+        "activity_delta": log.limit(3).union(log_frame(spark, event("2019-12-31"))),
+        "song_metadata": song_frame(spark, *(song(title=f"Tide{number or ''}") for number in range(500))),
+        "song_delta": song_frame(spark, song(song_id="S2", title="Late")),
+        "erasure_requests": spark.sql("SELECT '99' AS user_id"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_a_load_and_a_refresh_shuffle_the_plays_once(spark, busy_dir):
+    with traffic(spark) as seen:
+        counts = plans.etl_next_delivery(spark, busy_dir)
+    assert_rows(counts.where("table_name = 'songplays'").agg(F.sum("row_count")), [(PLAYS + 1,)])
+    assert seen.shuffled_rows < 2 * PLAYS
+
+
+def test_a_mass_of_copies_is_merged_before_the_fact_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr("playlake.operators.grouping.MAX_TASK_ROWS", 400)
+    log = many_plays(spark, ts="CASE WHEN id < 1000 THEN id END", userId="7")
+    index = SongIndex(song_frame(spark, song()))
+    with traffic(spark) as seen:
+        rows = fact.songplays_by_period(log, index)
+        found = rows_of(rows)
+    assert found == rows_of(fact.songplays(log, index))
+    assert seen.shuffled_rows < PLAYS / 4
+    tasks = rows.groupBy(F.spark_partition_id(), "month").count().collect()
+    assert len(tasks) == len({task for task, _, _ in tasks}) == 4
