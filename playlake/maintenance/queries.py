@@ -32,8 +32,8 @@ def songplays_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows added to and removed from the stored fact when songs arrive after their plays."""
     log = datasets.activity_log(spark, data_dir)
     star, old_index = Star.in_scratch(spark), inputs.song_index(spark, data_dir)
-    star.songplays.overwrite(fact.songplays(log, old_index))
-    star.play_state.overwrite(fact.keyed_plays(log))
+    star.songplays.unshuffled().overwrite(fact.songplays_by_period(log, old_index))
+    star.play_state.unshuffled().overwrite(fact.keyed_plays(log))
     all_songs = datasets.song_metadata(spark, data_dir).unionByName(datasets.song_delta(spark, data_dir))
     return songplays.rematch(star, old_index, SongIndex(all_songs)).changes
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.joins import lookup_join
+from playlake.operators.joins import popularity_join, sparse_join
 from playlake.star import fact
 from playlake.star.index import SongIndex
 from playlake.star.tables import BY_MONTH, Star
@@ -38,7 +38,7 @@ def rematch(star: Star, old_index: SongIndex, new_index: SongIndex) -> Rematch:
     songplays, keys = star.songplays, star.play_state.read_for_update().select("match_key", *BY_MONTH)
     old_keys, new_keys = old_index.by_key(keys), new_index.by_key(keys)
     changed_keys = scratch.measure(_difference(old_keys.rows, new_keys.rows).select("match_key"))
-    months = songplays.partitions_of(lookup_join(keys, changed_keys, ["match_key"], "left_semi"))
+    months = songplays.partitions_of(sparse_join(keys, changed_keys, ["match_key"], "left_semi"))
     if not months:
         nothing = songplays.read([])
         return Rematch(_difference(nothing, nothing), [])
@@ -46,10 +46,10 @@ def rematch(star: Star, old_index: SongIndex, new_index: SongIndex) -> Rematch:
     # Several plays may stand behind one row, so all that look alike in the fact are matched together.
     look = F.xxhash64(*fact.PLAY_COLUMNS).alias("look")
     plays = star.play_state.read(months).select(*fact.PLAY_COLUMNS, "match_key", look)
-    touched = scratch.measure(lookup_join(plays, changed_keys, ["match_key"], "left_semi").select("look").distinct())
-    reopened = lookup_join(plays, touched, ["look"], "left_semi")
-    rebuilt = scratch.materialize(fact.fact_rows(lookup_join(reopened, new_keys, ["match_key"])))
-    stored = lookup_join(songplays.read_for_update(months).select("*", look), touched, ["look"], "left_semi")
+    touched = scratch.measure(sparse_join(plays, changed_keys, ["match_key"], "left_semi").select("look").distinct())
+    reopened = scratch.materialize(sparse_join(plays, touched, ["look"], "left_semi").drop("look"))
+    rebuilt = scratch.materialize(fact.fact_rows(popularity_join(reopened, new_keys, ["match_key"])))
+    stored = sparse_join(songplays.read_for_update(months).select("*", look), touched, ["look"], "left_semi")
     changes = scratch.materialize(_difference(stored.drop("look"), rebuilt))
 
     is_added = F.col("outcome") == "added"

@@ -86,6 +86,20 @@ def popularity_join(facts: DataFrame, lookup: scratch.Measured, on: Sequence[str
     return lookup_join(part(facts, "left_semi"), near, on, how).unionByName(tail)
 
 
+def sparse_join(facts: DataFrame, lookup: scratch.Measured, on: Sequence[str], how: str) -> DataFrame:
+    """A "left_semi" or "left_anti" `lookup_join` in which few facts have a partner.
+
+    A lookup too large to broadcast is stood in for by a Bloom filter, and only the facts that pass it are shuffled.
+    """
+    spark = facts.sparkSession
+    if may_broadcast(spark, lookup.size_bytes) or not may_broadcast(spark, _HASH_BYTES):
+        return lookup_join(facts, lookup, on, how)
+    key = _key_hash(facts, on)
+    suspects, cleared = _sift(facts, key, _bloom_filter(lookup.rows, key, lookup.count))
+    joined = lookup_join(suspects, lookup, on, how)
+    return joined.unionByName(cleared) if how == "left_anti" else joined
+
+
 def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
     """A hash of the key that is the same on both sides of a join, being taken in the types that `rows` has."""
     return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))

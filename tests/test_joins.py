@@ -95,3 +95,15 @@ def test_only_the_facts_of_rare_keys_are_shuffled_to_a_large_lookup(spark, setti
     with traffic(spark) as seen:
         assert_rows(joins.popularity_join(facts, scratch.measure(lookup), ["key"], how), expected)
     assert 2000 < seen.shuffled_rows < 10_000
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_sparse_join_is_exact_and_leaves_most_facts_in_place(spark, settings, how):
+    facts = spark.range(40_000).selectExpr("nullif(id, 0) AS key")
+    lookup = spark.range(500).selectExpr("int(nullif(id * 7, 0)) AS key")
+    expected = rows_of(facts.join(lookup, "key", how))
+
+    settings(joins.BROADCAST_SETTING, "4000")
+    with traffic(spark) as seen:
+        assert_rows(joins.sparse_join(facts, scratch.measure(lookup), ["key"], how), expected)
+    assert seen.shuffled_rows < 10_000

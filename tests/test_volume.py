@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.maintenance import queries as maintenance
 from playlake.models import embeddings
 from playlake.plans import queries as plans
 from playlake.schemas import LOG_FEED
@@ -77,3 +78,10 @@ def test_a_mass_of_copies_is_merged_before_the_fact_is_shuffled(spark, monkeypat
     assert seen.shuffled_rows < PLAYS / 4
     tasks = rows.groupBy(F.spark_partition_id(), "month").count().collect()
     assert len(tasks) == len({task for task, _, _ in tasks}) == 4
+
+
+def test_a_rematch_does_not_shuffle_the_rows_that_stay(spark, busy_dir):
+    with traffic(spark) as seen:
+        changes = maintenance.songplays_rematch(spark, busy_dir)
+    assert_rows(changes.select("outcome", "song_id"), [("added", "S2"), ("removed", None)])
+    assert seen.shuffled_rows < 1.5 * PLAYS
