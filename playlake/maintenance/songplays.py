@@ -26,7 +26,7 @@ def merge_plays(songplays: Table, log: DataFrame, index: SongIndex) -> list[Part
 
     Late plays go to their own month, and resent ones are not added again.
     """
-    return songplays.append_new(fact.songplays(log, index), fact.GRAIN)
+    return songplays.unshuffled().append_new(fact.songplays_by_period(log, index), fact.GRAIN)
 
 
 def rematch(star: Star, old_index: SongIndex, new_index: SongIndex) -> Rematch:

@@ -239,10 +239,19 @@ def without_few(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFr
 def not_yet_stored(delivered: scratch.Measured, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """`without`, for a delivery against a far larger table whose key columns have the same types.
 
-    An anti join would shuffle the whole table. If the hashes of the delivered keys can be broadcast, they
-    first filter the table where it lies, and only the few rows that may be repeats are moved and compared.
+    An anti join would shuffle both whole. Here only the hashes of their keys meet, by a broadcast if the delivery
+    is small. The rows that may be repeats are then moved and compared, and all others stay where they are.
     """
-    if may_broadcast(stored.sparkSession, delivered.count * _HASH_BYTES):
-        hashes = delivered.rows.select(F.xxhash64(*on).alias("_hash"))
-        stored = stored.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "left_semi")
-    return without(delivered.rows, stored, on)
+    spark, key = stored.sparkSession, _key_hash(stored, on)
+    if not may_broadcast(spark, _HASH_BYTES):
+        return without(delivered.rows, stored, on)
+    hashes = delivered.rows.select(key.alias("_hash"))
+    if may_broadcast(spark, delivered.count * _HASH_BYTES):
+        hashes = F.broadcast(hashes)
+    shared = scratch.measure(stored.select(key.alias("_hash")).join(hashes, "_hash", "left_semi"))
+    if not shared.count:
+        return delivered.rows
+    repeated = _bloom_filter(shared.rows, F.col("_hash"), shared.count)
+    suspects, new = _sift(delivered.rows, key, repeated)
+    rivals, _ = _sift(stored, key, repeated)
+    return new.unionByName(without(suspects, rivals, on))

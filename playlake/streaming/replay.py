@@ -3,12 +3,13 @@
 The job is stopped after each delivery and resumed from its checkpoint for the next.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playlake.schemas import LOG_FEED
 from playlake.sources import archive
 from playlake.storage import scratch
+from playlake.storage.table import WORKING_CODEC
 from playlake.streaming.job import StreamingJob
 from playlake.streaming.ledger import FileLedger
 
@@ -19,14 +20,17 @@ def replay_log(log: DataFrame, job: StreamingJob, deliveries: int = DELIVERIES)
     """Replay typed events in the order in which they are stored."""
     spark = log.sparkSession
     numbered = log.withColumn("position", F.monotonically_increasing_id())
-    dealt = numbered.withColumn("waiting", delivery_number(numbered, F.col("position"), deliveries)).drop("position")
+    delivery = delivery_number(numbered, F.col("position"), deliveries)
     with scratch.scope():
         folder = scratch.new_folder(spark, "replay")
-        dealt.write.parquet(folder.path, mode="append", partitionBy="waiting", compression="snappy")
         events = spark.readStream.schema(LOG_FEED.schema).parquet(f"{folder.path}/landed-*")
         for number in range(deliveries):
-            if f"waiting={number}" in folder.children():
-                folder.rename(f"waiting={number}", f"landed-{number}")
+            # One write partitioned by delivery would sort the whole log.
+            seen = Observation()
+            due = numbered.where(delivery == number).drop("position").observe(seen, F.count("*").alias("events"))
+            due.write.parquet(f"{folder.path}/waiting-{number}", compression=WORKING_CODEC)
+            if seen.get["events"]:
+                folder.rename(f"waiting-{number}", f"landed-{number}")
                 job.start(events).awaitTermination()
 
 

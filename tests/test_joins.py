@@ -107,3 +107,9 @@ def test_a_sparse_join_is_exact_and_leaves_most_facts_in_place(spark, settings,
     with traffic(spark) as seen:
         assert_rows(joins.sparse_join(facts, scratch.measure(lookup), ["key"], how), expected)
     assert seen.shuffled_rows < 10_000
+
+
+def test_a_delivery_with_more_repeats_than_can_be_broadcast_loses_only_those(spark, settings):
+    settings(joins.BROADCAST_SETTING, "640")
+    new = joins.not_yet_stored(scratch.measure(spark.range(500, 3000)), spark.range(1000), ["id"])
+    assert_rows(new, zip(range(1000, 3000)))

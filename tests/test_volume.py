@@ -10,6 +10,7 @@ from playlake.plans import queries as plans
 from playlake.schemas import LOG_FEED
 from playlake.star import fact
 from playlake.star.index import SongIndex
+from playlake.streaming import queries as streaming
 from tests.compare import assert_rows, rows_of
 from tests.samples import event, log_frame, ms, song, song_frame
 from tests.traffic import traffic
@@ -85,3 +86,10 @@ def test_a_rematch_does_not_shuffle_the_rows_that_stay(spark, busy_dir):
         changes = maintenance.songplays_rematch(spark, busy_dir)
     assert_rows(changes.select("outcome", "song_id"), [("added", "S2"), ("removed", None)])
     assert seen.shuffled_rows < 1.5 * PLAYS
+
+
+def test_a_stream_shuffles_each_play_once(spark, busy_dir):
+    with traffic(spark) as seen:
+        stored = streaming.stream_songplays(spark, busy_dir)
+    assert stored.count() == PLAYS
+    assert seen.shuffled_rows < 1.5 * PLAYS
