@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions import utc
 from playlake.functions.events import is_listener
-from playlake.operators.joins import lookup_join
+from playlake.operators.joins import lookup_join, sparse_join
 from playlake.session import run_together
 from playlake.star import dimensions
 from playlake.star.tables import Star
@@ -62,16 +62,17 @@ def without_erased(star: Star, log: DataFrame) -> DataFrame:
 
 
 def _erase_plays(star: Star, erased: scratch.Measured) -> None:
-    theirs = lookup_join(star.songplays.read_for_update(), erased, ["user_id"], "left_semi")
+    theirs = sparse_join(star.songplays.read_for_update(), erased, ["user_id"], "left_semi")
     months = star.songplays.partitions_of(theirs)
-    kept = lookup_join(star.songplays.read(months), erased, ["user_id"], "left_anti")
+    kept = sparse_join(star.songplays.read(months), erased, ["user_id"], "left_anti")
     # Once the fact is rewritten, nothing tells which months of `time` are out of date. So `time` goes first.
     star.time.replace_partitions(dimensions.time(kept), months)
-    star.songplays.replace_partitions(kept, months)
+    star.songplays.unshuffled().replace_partitions(kept, months)
 
 
 def _erase_rows(table: Table, erased: scratch.Measured) -> None:
     key = erased.rows.columns
-    theirs = lookup_join(table.read_for_update(), erased, key, "left_semi")
+    theirs = sparse_join(table.read_for_update(), erased, key, "left_semi")
     partitions = table.partitions_of(theirs)
-    table.replace_partitions(lookup_join(table.read(partitions), erased, key, "left_anti"), partitions)
+    kept = sparse_join(table.read(partitions), erased, key, "left_anti")
+    table.unshuffled().replace_partitions(kept, partitions)

@@ -93,3 +93,10 @@ def test_a_stream_shuffles_each_play_once(spark, busy_dir):
         stored = streaming.stream_songplays(spark, busy_dir)
     assert stored.count() == PLAYS
     assert seen.shuffled_rows < 1.5 * PLAYS
+
+
+def test_an_erasure_does_not_shuffle_the_plays_that_stay(spark, busy_dir):
+    with traffic(spark) as seen:
+        kept = plans.erase_listeners(spark, busy_dir)
+    assert_rows(kept.groupBy("table_name").count(), [("users", 10), ("songplays", PLAYS - 1), ("time", PLAYS - 1)])
+    assert seen.shuffled_rows < 1.5 * PLAYS
