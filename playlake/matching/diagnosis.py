@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.events import count_listeners, is_play
 from playlake.functions.text import match_key
-from playlake.operators.joins import lookup_join
+from playlake.operators.joins import lookup_join, popularity_join
 from playlake.star.index import TRACK, SongIndex
 from playlake.storage import scratch
 
@@ -13,7 +13,7 @@ from playlake.storage import scratch
 def unmatched_tracks(log: DataFrame, index: SongIndex) -> DataFrame:
     """Each played track that matches no song, with the likeliest reason and how much it is missed."""
     plays = log.where(is_play()).withColumn("match_key", match_key(*TRACK))
-    missed = lookup_join(plays, index.by_key(plays), ["match_key"], "left_anti").drop("match_key").distinct()
+    missed = popularity_join(plays, index.by_key(plays), ["match_key"], "left_anti").drop("match_key").distinct()
     counts = missed.groupBy(*TRACK).agg(F.count("*").alias("plays"), count_listeners().alias("listeners"))
     tracks = scratch.materialize(counts)
 

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.maintenance import queries as maintenance
+from playlake.matching import diagnosis
 from playlake.models import embeddings
+from playlake.operators.joins import BROADCAST_SETTING
 from playlake.plans import queries as plans
 from playlake.schemas import LOG_FEED
 from playlake.star import fact
@@ -100,3 +102,12 @@ def test_an_erasure_does_not_shuffle_the_plays_that_stay(spark, busy_dir):
         kept = plans.erase_listeners(spark, busy_dir)
     assert_rows(kept.groupBy("table_name").count(), [("users", 10), ("songplays", PLAYS - 1), ("time", PLAYS - 1)])
     assert seen.shuffled_rows < 1.5 * PLAYS
+
+
+def test_plays_of_hits_are_not_shuffled_to_find_the_unmatched_tracks(spark, settings):
+    settings(BROADCAST_SETTING, "100000")
+    index = SongIndex(song_frame(spark, *(song(title=f"Tide{number or ''}") for number in range(2000))))
+    with traffic(spark) as seen:
+        tracks = diagnosis.unmatched_tracks(many_plays(spark, song="if(id < 3, 'Late', 'Tide')"), index)
+        assert_rows(tracks, [("Late", "Moss", 200.5, "unknown_title", 3, 3)])
+    assert seen.shuffled_rows < PLAYS
