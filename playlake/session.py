@@ -57,9 +57,12 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def full_tasks(rows: DataFrame) -> int:
-    """A task count for `rows` that gives every core one, and more only where each has enough to do."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _TASK_BYTES)
+def full_tasks(rows: DataFrame, growth: int = 1) -> int:
+    """A task count for `rows` that gives every core one, and more only where each has enough to do.
+
+    `growth` is how many times larger the rows become inside those tasks.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, growth * estimated_bytes(rows) // _TASK_BYTES)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -7,12 +7,16 @@ from playlake.functions import utc
 from playlake.functions.events import is_play
 from playlake.functions.nulls import present
 from playlake.operators.ranking import top_k
+from playlake.session import full_tasks
 from playlake.star.tables import BY_DAY
 from playlake.storage.table import Table
 from playlake.streaming.job import StreamingJob
 
 STEP_MS = 6 * utc.HOUR_MS
 
+# A stored count falls in four windows, and each copy is held twice while they are summed and ranked.
+_GROWTH = 8
+
 _CHARTS = "window_start timestamp, track_rank int, song string, artist string, plays bigint, epoch_day int"
 _COUNTS = "step_ms bigint, song string, artist string, plays bigint, batch bigint, epoch_day int"
 
@@ -41,6 +45,9 @@ class TrendingTracks(StreamingJob):
         # A play's windows start on its own day or the one before, and reach into the day after their start.
         charted = {day + step for (day,) in days for step in (-1, 0)}
         stored = self._counts.read({(day + step,) for day in charted for step in (0, 1)})
+        # A track's counts meet before they are copied to their windows, so each is shuffled once and not four times.
+        # Even a hit has only one count per step and batch.
+        stored = stored.repartition(full_tasks(stored, _GROWTH), "song", "artist")
         starts = F.sequence(F.col("step_ms") - utc.DAY_MS + STEP_MS, "step_ms", F.lit(STEP_MS))
         windows = stored.withColumn("start_ms", F.explode(starts)).withColumn("epoch_day", utc.epoch_day("start_ms"))
         totals = (

@@ -13,6 +13,7 @@ from playlake.schemas import LOG_FEED
 from playlake.star import fact
 from playlake.star.index import SongIndex
 from playlake.streaming import queries as streaming
+from playlake.streaming.trending import TrendingTracks
 from tests.compare import assert_rows, rows_of
 from tests.samples import event, log_frame, ms, song, song_frame
 from tests.traffic import traffic
@@ -111,3 +112,11 @@ def test_plays_of_hits_are_not_shuffled_to_find_the_unmatched_tracks(spark, sett
         tracks = diagnosis.unmatched_tracks(many_plays(spark, song="if(id < 3, 'Late', 'Tide')"), index)
         assert_rows(tracks, [("Late", "Moss", 200.5, "unknown_title", 3, 3)])
     assert seen.shuffled_rows < PLAYS
+
+
+def test_a_count_is_not_shuffled_for_each_of_its_chart_windows(spark, tmp_path):
+    job = TrendingTracks(spark, str(tmp_path), size=1)
+    with traffic(spark) as seen:
+        job.merge(job.prepare(many_plays(spark, song="greatest(id, 2)")), 0)
+    assert_rows(job.read().select("song", "plays"), [("2", 3)] * 4)
+    assert seen.shuffled_rows < 3.5 * PLAYS
