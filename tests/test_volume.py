@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.functions import utc
 from playlake.maintenance import queries as maintenance
 from playlake.matching import diagnosis
 from playlake.models import embeddings
@@ -12,6 +13,7 @@ from playlake.plans import queries as plans
 from playlake.schemas import LOG_FEED
 from playlake.star import fact
 from playlake.star.index import SongIndex
+from playlake.star.tables import Star
 from playlake.streaming import queries as streaming
 from playlake.streaming.trending import TrendingTracks
 from tests.compare import assert_rows, rows_of
@@ -120,3 +122,13 @@ def test_a_count_is_not_shuffled_for_each_of_its_chart_windows(spark, tmp_path):
         job.merge(job.prepare(many_plays(spark, song="greatest(id, 2)")), 0)
     assert_rows(job.read().select("song", "plays"), [("2", 3)] * 4)
     assert seen.shuffled_rows < 3.5 * PLAYS
+
+
+def test_daily_files_take_one_shuffle(spark, tmp_path):
+    log, index = many_plays(spark, ts="nullif(id, 0) * 10000"), SongIndex(song_frame(spark, song()))
+    table, day = Star.at(spark, str(tmp_path)).songplays, utc.epoch_day(fact.start_ms())
+    with traffic(spark) as seen:
+        table.unshuffled().overwrite(fact.songplays_by_period(log, index, day))
+    files = table.scan().groupBy("_metadata.file_path", day).count().drop("file_path")
+    assert_rows(files, [(None, 1), (0, 8639), (1, 8640), (2, 2720)])
+    assert seen.shuffled_rows < 1.5 * PLAYS
