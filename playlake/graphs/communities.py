@@ -2,16 +2,18 @@
 
 Nodes move to the neighbouring community that raises modularity most. After a few passes each community
 becomes one node of a smaller graph, and the same is done again until modularity stops rising.
+
+Every pass sends tables of nodes across the cluster, so nodes go by numbers that sort as their names do.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import lookup_join
-from playlake.operators.ranking import first_per_key
+from playlake.operators.ranking import first_per_key, number_rows
 from playlake.storage import scratch
 
 logger = logging.getLogger(__name__)
@@ -22,7 +24,7 @@ _RESTING_ONE_IN = 4
 
 @dataclass(frozen=True)
 class _Graph:
-    """Edges in both directions, a community's inner weight being a loop, and each node's strength."""
+    """Edges in both directions, a community's inner weight being a loop, and each node's strength and name."""
 
     edges: DataFrame
     nodes: scratch.Measured
@@ -30,12 +32,13 @@ class _Graph:
     modularity: float
 
     @classmethod
-    def of(cls, both_ways: DataFrame) -> "_Graph":
+    def of(cls, both_ways: DataFrame, names: DataFrame) -> "_Graph":
         merged = both_ways.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         loops = F.when(F.col("src") == F.col("dst"), F.col("weight"))
         edges = scratch.measure(merged, weight=F.sum("weight"), inner=F.sum(loops))
         strengths = edges.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-        nodes = scratch.measure(strengths.withColumn("community", F.col("node")), squares=F.sum(F.pow("strength", 2)))
+        named = strengths.join(names.hint("merge"), "node")
+        nodes = scratch.measure(named.withColumn("community", F.col("node")), squares=F.sum(F.pow("strength", 2)))
         total = float(edges.totals["weight"] or 1)
         modularity = (edges.totals["inner"] or 0) / total - (nodes.totals["squares"] or 0) / total**2
         return cls(edges.rows, nodes, total, modularity)
@@ -48,12 +51,15 @@ def louvain(edges: DataFrame, passes_per_level: int = 4, min_gain: float = 0.02)
     that raises it by less than `min_gain` is the last.
     """
     both_ways = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst")
-    graph = _Graph.of(edges.select(both_ways, "weight"))
+    with scratch.scope() as keep:
+        numbered, names = _numbered(edges)
+        graph = _Graph.of(numbered.select(both_ways, "weight"), names)
+        keep(graph.edges, graph.nodes.rows)
     members, level, gain = scratch.materialize(graph.nodes.rows), 0, min_gain
     while gain >= min_gain:
         with scratch.scope() as keep:
             assignment = _settle(graph, seeds=range(level * passes_per_level, (level + 1) * passes_per_level))
-            smaller = _Graph.of(_between_communities(graph.edges, assignment))
+            smaller = _Graph.of(_between_communities(graph.edges, assignment), graph.nodes.rows.select("node", "name"))
             level, gain = level + 1, smaller.modularity - graph.modularity
             if gain > 0:
                 relabelled = scratch.materialize(_relabel(members, "community", assignment))
@@ -63,8 +69,16 @@ def louvain(edges: DataFrame, passes_per_level: int = 4, min_gain: float = 0.02)
     logger.info("%d communities with modularity %.3f", graph.nodes.count, graph.modularity)
 
     scratch.release(graph.edges, graph.nodes.rows)
-    names = members.groupBy("community").agg(F.min("node").alias("name"))
-    return lookup_join(members, names, ["community"]).select("node", "strength", F.col("name").alias("community"))
+    smallest = members.groupBy("community").agg(F.min("name").alias("first"))
+    return lookup_join(members, smallest, ["community"]).selectExpr("name AS node", "strength", "first AS community")
+
+
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges with numbers for their ends, and the `name` of each such `node`."""
+    edges = scratch.materialize(edges.select("src", "dst", "weight"))
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
+    names = scratch.measure(number_rows(ends, ["name"], "node"))
+    return _between_communities(edges, names.select(node="name", community="node")), names.rows
 
 
 def _settle(graph: _Graph, seeds: range) -> scratch.Measured:
@@ -80,16 +94,19 @@ def _settle(graph: _Graph, seeds: range) -> scratch.Measured:
 
 
 def _move_nodes(graph: _Graph, assignment: scratch.Measured, seed: int) -> scratch.Measured:
-    may_move = F.pmod(F.xxhash64("src", F.lit(seed)), F.lit(_RESTING_ONE_IN)) > 0
-    ties = _relabel(graph.edges.where(may_move & (F.col("src") != F.col("dst"))), "dst", assignment)
+    may_move = F.pmod(F.xxhash64("name", F.lit(seed)), F.lit(_RESTING_ONE_IN)) > 0
+    ties = _relabel(graph.edges.where(F.col("src") != F.col("dst")), "dst", assignment)
     staying = assignment.rows.selectExpr("node AS src", "community AS dst", "0 AS weight", "strength AS own")
     options = (
         staying.unionByName(ties, allowMissingColumns=True)
         .groupBy(F.col("src").alias("node"), F.col("dst").alias("community"))
-        .agg(F.sum("weight").alias("weight"), F.zeroifnull(F.sum("own")).alias("own"))
+        .agg(F.sum("weight").alias("weight"), F.sum("own").alias("own"))
     )
     volumes = scratch.measure(assignment.rows.groupBy("community").agg(F.sum("strength").alias("volume")))
-    with_strength = lookup_join(options, graph.nodes.select("node", "strength"), ["node"])
+    movers = replace(graph.nodes, rows=graph.nodes.rows.where(may_move)).select("node", "strength")
+    # The only option left to a resting node is its own community.
+    allowed = lookup_join(options, movers, ["node"]).where("strength IS NOT NULL OR own IS NOT NULL")
+    with_strength = allowed.withColumns({"strength": F.coalesce("strength", "own"), "own": F.zeroifnull("own")})
     weighed = lookup_join(with_strength, volumes, ["community"])
     by_chance = F.col("strength") / graph.total_weight * (F.col("volume") - F.col("own"))
     best = first_per_key(weighed, ["node"], [F.desc(F.col("weight") - by_chance), F.desc("own"), "community"])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions import utc
+from playlake.graphs.communities import louvain
 from playlake.maintenance import queries as maintenance
 from playlake.matching import diagnosis
 from playlake.models import embeddings
@@ -132,3 +133,15 @@ def test_daily_files_take_one_shuffle(spark, tmp_path):
     files = table.scan().groupBy("_metadata.file_path", day).count().drop("file_path")
     assert_rows(files, [(None, 1), (0, 8639), (1, 8640), (2, 2720)])
     assert seen.shuffled_rows < 1.5 * PLAYS
+
+
+def test_the_passes_of_louvain_do_not_broadcast_names(spark):
+    def collected(name: str) -> int:
+        pairs = spark.range(12_000).selectExpr("id % 3000 AS a", "id % 3000 DIV 6 * 6 + pmod(hash(id), 6) AS b")
+        edges = pairs.selectExpr(f"{name.format('a')} AS src", f"{name.format('b')} AS dst", "1L AS weight")
+        with traffic(spark) as seen:
+            louvain(edges, min_gain=1.0).write.format("noop").mode("append").save()
+        return seen.collected_bytes
+
+    all_names = 3000 * 256
+    assert collected("sha2(string({0}), 512) || sha2(string(~{0}), 512)") - collected("{0}") < 6 * all_names
