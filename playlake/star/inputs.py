@@ -19,6 +19,11 @@ def songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.songplays(datasets.activity_log(spark, data_dir), song_index(spark, data_dir))
 
 
+def songplays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with one month to a task, ready to be stored without another shuffle."""
+    return fact.songplays_by_period(datasets.activity_log(spark, data_dir), song_index(spark, data_dir))
+
+
 def stored_songplays(spark: SparkSession, data_dir: str) -> Table:
     """The fact, written to a scratch folder."""
     table = Star.in_scratch(spark).songplays

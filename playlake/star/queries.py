@@ -58,7 +58,7 @@ def songplays_typed_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def songplays_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with a unique and stable `songplay_id`, written by month and read back."""
     table = tables.declared_songplays(spark, scratch.new_folder(spark, "star").path)
-    return _stored(table, declared.songplays(inputs.songplays(spark, data_dir)))
+    return _stored(table.unshuffled(), declared.songplays(inputs.songplays_by_month(spark, data_dir)))
 
 
 def users_declared(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from playlake.operators.joins import BROADCAST_SETTING
 from playlake.plans import queries as plans
 from playlake.schemas import LOG_FEED
 from playlake.star import fact
+from playlake.star import queries as star
 from playlake.star.index import SongIndex
 from playlake.star.tables import Star
 from playlake.streaming import queries as streaming
@@ -145,3 +146,10 @@ def test_the_passes_of_louvain_do_not_broadcast_names(spark):
 
     all_names = 3000 * 256
     assert collected("sha2(string({0}), 512) || sha2(string(~{0}), 512)") - collected("{0}") < 6 * all_names
+
+
+def test_songplay_ids_are_added_after_the_only_shuffle(spark, busy_dir):
+    with traffic(spark) as seen:
+        stored = star.songplays_declared(spark, busy_dir)
+    assert stored.select("songplay_id").distinct().count() == PLAYS
+    assert seen.shuffled_rows < 1.5 * PLAYS and seen.shuffled_bytes < 64 * PLAYS
