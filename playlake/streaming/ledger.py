@@ -15,6 +15,8 @@ from playlake.storage import scratch
 from playlake.storage.location import Location, escape_glob
 from playlake.streaming.job import StreamingJob
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class FileLedger:
     """Gives `job` each log file under `input_root` exactly once, in batches of at most `files_per_batch`."""
@@ -42,6 +44,9 @@ class FileLedger:
     def _hand_over(self, entries: DataFrame, batch_id: int) -> None:
         # A batch is one file of the ledger, and so has at most `files_per_batch` rows.
         paths = [entry.path for entry in entries.collect()]
+        # Spark would start a task for each file just to learn its size. This session is the stream's own copy.
+        spark = entries.sparkSession
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
         with scratch.scope():
-            events = feeds.read_files(self._spark, self._input_root, paths, LOG_FEED)
+            events = feeds.read_files(spark, self._input_root, paths, LOG_FEED)
             self._job.merge(self._job.prepare(events), batch_id)

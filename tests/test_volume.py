@@ -17,9 +17,11 @@ from playlake.star import queries as star
 from playlake.star.index import SongIndex
 from playlake.star.tables import Star
 from playlake.streaming import queries as streaming
+from playlake.streaming.ingest import EventIngest
+from playlake.streaming.ledger import FileLedger
 from playlake.streaming.trending import TrendingTracks
 from tests.compare import assert_rows, rows_of
-from tests.samples import event, log_frame, ms, song, song_frame
+from tests.samples import event, json_lines, log_frame, ms, song, song_frame, write_files
 from tests.traffic import traffic
 
 PLAYS = 20_000
@@ -153,3 +155,13 @@ def test_songplay_ids_are_added_after_the_only_shuffle(spark, busy_dir):
         stored = star.songplays_declared(spark, busy_dir)
     assert stored.select("songplay_id").distinct().count() == PLAYS
     assert seen.shuffled_rows < 1.5 * PLAYS and seen.shuffled_bytes < 64 * PLAYS
+
+
+def test_ingesting_starts_no_task_per_file(spark, tmp_path):
+    count = 20 * spark.sparkContext.defaultParallelism
+    files = {f"log_data/{number}.json": json_lines(event(sessionId=number)) for number in range(count)}
+    job = EventIngest(spark, str(tmp_path))
+    with traffic(spark) as seen:
+        FileLedger(job, write_files(tmp_path / "in", files)).catch_up()
+    assert_rows(job.read().select("sessionId"), zip(range(count)))
+    assert seen.widest_stage < count / 2
