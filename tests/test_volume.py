@@ -165,3 +165,10 @@ def test_ingesting_starts_no_task_per_file(spark, tmp_path):
         FileLedger(job, write_files(tmp_path / "in", files)).catch_up()
     assert_rows(job.read().select("sessionId"), zip(range(count)))
     assert seen.widest_stage < count / 2
+
+
+def test_erasing_lapsed_listeners_does_not_shuffle_the_plays_that_stay(spark, busy_dir):
+    with traffic(spark) as seen:
+        counts = plans.erase_lapsed_listeners(spark, busy_dir)
+    assert_rows(counts.where("table_name = 'songplays'").agg(F.sum("row_count")), [(PLAYS - 1,)])
+    assert seen.shuffled_rows < 1.5 * PLAYS
