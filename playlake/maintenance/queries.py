@@ -23,7 +23,7 @@ def _with_outcome(table: Table, changes: DataFrame, key: Sequence[str]) -> DataF
 def songplays_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after the next log delivery, with its late and resent rows, is merged in."""
     table, index = Star.in_scratch(spark).songplays, inputs.song_index(spark, data_dir)
-    table.overwrite(fact.songplays(datasets.activity_log(spark, data_dir), index))
+    table.unshuffled().overwrite(fact.songplays_by_period(datasets.activity_log(spark, data_dir), index))
     songplays.merge_plays(table, datasets.activity_delta(spark, data_dir), index)
     return table.read()
 

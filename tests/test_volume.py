@@ -172,3 +172,10 @@ def test_erasing_lapsed_listeners_does_not_shuffle_the_plays_that_stay(spark, bu
         counts = plans.erase_lapsed_listeners(spark, busy_dir)
     assert_rows(counts.where("table_name = 'songplays'").agg(F.sum("row_count")), [(PLAYS - 1,)])
     assert seen.shuffled_rows < 1.5 * PLAYS
+
+
+def test_storing_the_fact_and_merging_a_delivery_shuffle_the_plays_once(spark, busy_dir):
+    with traffic(spark) as seen:
+        stored = maintenance.songplays_incremental(spark, busy_dir)
+    assert stored.count() == PLAYS + 1
+    assert seen.shuffled_rows < 1.5 * PLAYS
