@@ -27,5 +27,5 @@ def songplays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_songplays(spark: SparkSession, data_dir: str) -> Table:
     """The fact, written to a scratch folder."""
     table = Star.in_scratch(spark).songplays
-    table.overwrite(songplays(spark, data_dir))
+    table.unshuffled().overwrite(songplays_by_month(spark, data_dir))
     return table

@@ -179,3 +179,10 @@ def test_storing_the_fact_and_merging_a_delivery_shuffle_the_plays_once(spark, b
         stored = maintenance.songplays_incremental(spark, busy_dir)
     assert stored.count() == PLAYS + 1
     assert seen.shuffled_rows < 1.5 * PLAYS
+
+
+@pytest.mark.parametrize("query", [plans.star_file_layout, star.songplays_table])
+def test_storing_the_star_or_its_fact_shuffles_the_plays_once(spark, busy_dir, query):
+    with traffic(spark) as seen:
+        query(spark, busy_dir)
+    assert PLAYS <= seen.shuffled_rows < 1.5 * PLAYS
