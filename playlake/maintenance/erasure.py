@@ -64,7 +64,7 @@ def without_erased(star: Star, log: DataFrame) -> DataFrame:
 def _erase_plays(star: Star, erased: scratch.Measured) -> None:
     theirs = sparse_join(star.songplays.read_for_update(), erased, ["user_id"], "left_semi")
     months = star.songplays.partitions_of(theirs)
-    kept = sparse_join(star.songplays.read(months), erased, ["user_id"], "left_anti")
+    kept = sparse_join(star.songplays.read_by_file(months), erased, ["user_id"], "left_anti")
     # Once the fact is rewritten, nothing tells which months of `time` are out of date. So `time` goes first.
     star.time.replace_partitions(dimensions.time(kept), months)
     star.songplays.unshuffled().replace_partitions(kept, months)
@@ -74,5 +74,5 @@ def _erase_rows(table: Table, erased: scratch.Measured) -> None:
     key = erased.rows.columns
     theirs = sparse_join(table.read_for_update(), erased, key, "left_semi")
     partitions = table.partitions_of(theirs)
-    kept = sparse_join(table.read(partitions), erased, key, "left_anti")
+    kept = sparse_join(table.read_by_file(partitions), erased, key, "left_anti")
     table.unshuffled().replace_partitions(kept, partitions)

@@ -56,17 +56,21 @@ def lookup_join(
     return _salted_join(facts, lookup.rows, on, how)
 
 
-def popularity_join(facts: DataFrame, lookup: scratch.Measured, on: Sequence[str], how: str = "left") -> DataFrame:
-    """`lookup_join` for facts that mostly ask for a small part of the lookup, as plays do of a catalog.
+@dataclass(frozen=True)
+class PopularPart:
+    """The lookup `rows` that most facts ask for. If some facts ask for others, `keys` has the `_hash` of each key."""
 
-    Of a lookup too large to broadcast, the most used keys still are, and their facts are joined where they lie.
-    Only the long tail is shuffled, and it has no hot key. The facts are read three times.
-    """
+    rows: scratch.Measured
+    keys: DataFrame | None = None
+
+
+def popular_part(facts: DataFrame, lookup: scratch.Measured, on: Sequence[str]) -> PopularPart:
+    """As many of the most used keys as can be broadcast; all of a lookup that needs no splitting or allows none."""
     spark = facts.sparkSession
     row_bytes = max(lookup.size_bytes / max(lookup.count, 1), _HASH_BYTES)
     room = _POPULAR_FILL * _broadcast_limit(spark) / row_bytes
     if may_broadcast(spark, lookup.size_bytes) or room < 4 * shuffle_width(spark):
-        return lookup_join(facts, lookup, on, how)
+        return PopularPart(lookup)
 
     key = _key_hash(facts, on)
     used = scratch.materialize(facts.groupBy(key.alias("_hash")).agg(F.count("*").alias("uses")))
@@ -75,15 +79,28 @@ def popularity_join(facts: DataFrame, lookup: scratch.Measured, on: Sequence[str
     filled = accumulate(keys for _, keys in levels)
     tail_uses = next((uses for (uses, _), keys in zip(levels, filled) if keys > room), 0)
     popular = F.broadcast(used.where(F.col("uses") > tail_uses).select("_hash"))
+    near = scratch.measure(lookup.rows.join(popular, key == F.col("_hash"), "left_semi"))
+    return PopularPart(near, popular if tail_uses else None)
+
+
+def popularity_join(
+    facts: DataFrame, lookup: scratch.Measured, on: Sequence[str], how: str = "left", popular: PopularPart | None = None
+) -> DataFrame:
+    """`lookup_join` for facts that mostly ask for a small part of the lookup, as plays do of a catalog.
+
+    Of a lookup too large to broadcast, the most used keys still are, and their facts are joined where they lie.
+    Only the long tail is shuffled, and it has no hot key. The facts are read three times, once of them to find
+    the `popular` part unless that is given.
+    """
+    popular = popular or popular_part(facts, lookup, on)
+    if popular.keys is None:
+        return lookup_join(facts, popular.rows, on, how)
 
     def part(side: DataFrame, kind: str) -> DataFrame:
-        return side.join(popular, key == F.col("_hash"), kind)
+        return side.join(popular.keys, _key_hash(facts, on) == F.col("_hash"), kind)
 
-    near = scratch.measure(part(lookup.rows, "left_semi"))
-    if not tail_uses:
-        return lookup_join(facts, near, on, how)
     tail = part(facts, "left_anti").join(part(lookup.rows, "left_anti").hint("merge"), list(on), how)
-    return lookup_join(part(facts, "left_semi"), near, on, how).unionByName(tail)
+    return lookup_join(part(facts, "left_semi"), popular.rows, on, how).unionByName(tail)
 
 
 def sparse_join(facts: DataFrame, lookup: scratch.Measured, on: Sequence[str], how: str) -> DataFrame:

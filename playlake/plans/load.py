@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 TRIAL_SONG_FILES = 50
 
-# A log this small costs nothing to shuffle, and would otherwise leave a sliver of each month per task.
+# A log this small is written by one task, as it would otherwise leave a sliver of each month per task.
 _SMALL_LOG_BYTES = 1024 * 1024
 
 
@@ -114,7 +114,8 @@ def _parse(spark: SparkSession, input_root: str, feed: Feed, run_log: RunLog, wa
         listing.items = file_count(records)
     with run_log.timing(feed, "read") as reading:
         seen = Observation()
-        parsed = scratch.materialize(records.observe(seen, F.count("*").alias("records")).where(wanted))
+        counted = records.observe(seen, F.count("*").alias("records"))
+        parsed = scratch.materialize(counted.where(wanted), sortable=feed is LOG_FEED)
         reading.items = seen.get["records"]
     level = logging.INFO if reading.items else logging.WARNING
     logger.log(level, "%s: %d records in %d files", feed.folder, reading.items, listing.items)
@@ -144,8 +145,8 @@ def _write_log_tables(log: DataFrame, index: SongIndex, star: Star, run_log: Run
         star.users.overwrite(star.user_state.read())
 
     def remember_plays() -> None:
-        table = star.play_state if estimated_bytes(log) <= _SMALL_LOG_BYTES else star.play_state.unshuffled()
-        table.overwrite(fact.keyed_plays(log))
+        plays = fact.keyed_plays(log)
+        star.play_state.unshuffled().overwrite(plays.coalesce(1) if estimated_bytes(log) <= _SMALL_LOG_BYTES else plays)
 
     with run_log.timing(LOG_FEED, "write"):
         run_together(star.spark, write_plays, write_users, remember_plays)

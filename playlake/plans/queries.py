@@ -13,7 +13,7 @@ from playlake.sources import archive, datasets, feeds
 from playlake.star import dimensions
 from playlake.star.index import SongIndex
 from playlake.star.tables import BY_YEAR_AND_ARTIST, Star
-from playlake.storage import scratch
+from playlake.storage import scratch, splits
 
 RETAINED_SINCE = datetime(2020, 1, 1, tzinfo=timezone.utc)
 
@@ -24,7 +24,8 @@ def _both_feeds(spark: SparkSession, data_dir: str) -> str:
 
 def _stored_star(spark: SparkSession, data_dir: str) -> Star:
     star, songs = Star.in_scratch(spark), datasets.song_metadata(spark, data_dir)
-    load.write_star(songs, datasets.activity_log(spark, data_dir), SongIndex(songs), star, RunLog())
+    log = splits.sortable(spark, lambda opener: datasets.activity_log(opener, data_dir))
+    load.write_star(songs, log, SongIndex(songs), star, RunLog())
     return star
 
 

@@ -37,6 +37,14 @@ def create_session(app_name: str = "playlake", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A copy of the session with some settings changed. Jobs that run in the original meanwhile are not affected."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The task count for a stage whose work is far larger than its input, which must not be coalesced."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -47,6 +55,11 @@ def auto_broadcast_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How many bytes of files Spark gives to one task at most."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, taken from its files' sizes. Nothing is read."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

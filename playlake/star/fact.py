@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from playlake.functions import utc
 from playlake.functions.events import is_play
 from playlake.functions.text import match_key
+from playlake.operators.codebook import Codebook
 from playlake.operators.grouping import distinct_by_group
-from playlake.operators.joins import popularity_join
+from playlake.operators.joins import may_broadcast, popular_part, popularity_join
+from playlake.session import estimated_bytes
 from playlake.star.dimensions import USER_KEY
 from playlake.star.index import TRACK, SongIndex
 
@@ -20,6 +22,9 @@ GRAIN = ("start_time", "user_id", "level", "song_id", "artist_id", "session_id",
 # The fields of the log that the fact and the users dimension are built from.
 LOG_FIELDS = (*TRACK, *USER_KEY, "page", "ts", "level", "sessionId", "location", "userAgent")
 
+# For a smaller log, the jobs that number its texts cost more than the shuffle saves.
+_ENCODED_LOG_BYTES = 16 * 1024 * 1024
+
 
 def start_ms() -> Column:
     """A fact row's time in epoch milliseconds."""
@@ -62,8 +67,11 @@ def songplays_by_period(log: DataFrame, index: SongIndex, period: Column | None
     """
     calendar = utc.month_and_year(start_ms())
     period = calendar["year"] * 12 + calendar["month"] if period is None else period
-    rows = distinct_by_group(_matched(log, index).select(*GRAIN), period, plays(log).select(*PLAY_COLUMNS))
-    return rows.withColumns(calendar)
+    matched, codebooks = _encoded_matches(log, index)
+    rows = distinct_by_group(matched, period, plays(log).select(*PLAY_COLUMNS))
+    for codebook in codebooks:
+        rows = codebook.decode(rows)
+    return rows.select(*GRAIN).withColumns(calendar)
 
 
 def songplays_by_field(log: DataFrame, index: SongIndex) -> DataFrame:
@@ -75,3 +83,20 @@ def songplays_by_field(log: DataFrame, index: SongIndex) -> DataFrame:
 def _matched(log: DataFrame, index: SongIndex) -> DataFrame:
     keyed = plays(log).drop(*TRACK)
     return popularity_join(keyed, index.by_key(keyed), ["match_key"])
+
+
+def _encoded_matches(log: DataFrame, index: SongIndex) -> tuple[DataFrame, list[Codebook]]:
+    """The fact's rows before repeats are dropped, with numbers for their frequent texts, and the codebooks used."""
+    if estimated_bytes(log) < _ENCODED_LOG_BYTES:
+        return _matched(log, index).select(*GRAIN), []
+    played = keyed = plays(log).drop(*TRACK)
+    songs = index.by_key(played)
+    popular = popular_part(played, songs, ["match_key"])
+    codebooks = [Codebook.of_frequent(played, column) for column in ("location", "user_agent")]
+    for codebook in codebooks:
+        keyed = codebook.encode(keyed)
+    matched = popularity_join(keyed, songs, ["match_key"], popular=popular).drop("match_key")
+    if not may_broadcast(log.sparkSession, popular.rows.size_bytes):
+        return matched, codebooks
+    ids = Codebook.of(popular.rows.rows.select("song_id", "artist_id").distinct())
+    return ids.encode(matched), [*codebooks, ids]

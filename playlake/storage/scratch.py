@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from playlake.storage import splits
 from playlake.storage.location import NewFolder, escape_glob
 
 # What a field takes up in a row and in a hash table, apart from the bytes of its text.
@@ -72,14 +73,18 @@ def scope() -> Iterator[Callable[..., None]]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return a frame that reads the result."""
+def materialize(rows: DataFrame, sortable: bool = False) -> DataFrame:
+    """Compute `rows` once and return a frame that reads the result, if `sortable` in splits that fit in memory."""
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     # Nothing looks for a success marker here, and each one is a round trip to the file system.
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.parquet(folder.path, mode="append", compression="snappy")
-    stored = spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
+
+    def read(opener: SparkSession) -> DataFrame:
+        return opener.read.schema(rows.schema).parquet(escape_glob(folder.path))
+
+    stored = splits.sortable(spark, read) if sortable else read(spark)
     _folders[stored] = folder
     return stored
 

@@ -13,12 +13,12 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from playlake.operators.frames import empty_frame
 from playlake.operators.joins import not_yet_stored, without_few
 from playlake.session import full_tasks, shuffle_width
-from playlake.storage import scratch
+from playlake.storage import scratch, splits
 from playlake.storage.location import Location, NewFolder, escape_glob
 from playlake.storage.pruning import days_of, on_days
 
@@ -30,6 +30,9 @@ MAX_FILE_ROWS = 1_000_000
 # For a job's own copies of rows: about as small as gzip, and far faster.
 WORKING_CODEC = "zstd"
 
+# Parquet spells out every value once a column's dictionary passes 1 MB, as the songs of a large catalog soon do.
+_DICTIONARY_BYTES = 16 * 1024 * 1024
+
 # Enough shuffle buckets for partitions seldom to share one. Empty buckets get no task.
 _MIN_BUCKETS = 256
 
@@ -114,6 +117,10 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(escape_glob, folders)).select(*schema.names)
 
+    def read_by_file(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """`read` with one file to a task, so that an unshuffled rewrite leaves one file for each."""
+        return splits.by_file(self.spark, lambda spark: replace(self, spark=spark).read(partitions))
+
     def read_for_update(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows on which to base a change: `read` after `recover`."""
         self.recover()
@@ -185,13 +192,14 @@ class Table:
 
         Overwriting deletes a folder before its successor is in place, and a stop in between would lose
         the only copy. So the rows first go to a journal entry beside the table, from which the next
-        update finishes the job if this one does not.
+        update finishes the job if this one does not. Each of the entry's files is stored by a task of its own,
+        which thus never sorts more than `max_file_rows`.
         """
         if not partitions:
             return
         entry, seen = NewFolder(self.spark, self._journal, "replacement"), Observation()
         observed = rows.to(self.schema).observe(seen, self._partition_values().alias("filled"))
-        observed.write.parquet(f"{entry.path}/rows", compression=WORKING_CODEC)
+        observed.write.options(**self._file_options()).parquet(f"{entry.path}/rows", compression=WORKING_CODEC)
         emptied = set(partitions) - set(map(tuple, seen.get["filled"]))
         Location(self.spark, f"{entry.path}/{_EMPTIED_PARTITIONS}").write_text(json.dumps(list(emptied)))
         self._publish(entry.path)
@@ -201,7 +209,8 @@ class Table:
         self._writer(rows).option("partitionOverwriteMode", "static").save(self.path, mode="overwrite")
 
     def _publish(self, entry: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(escape_glob(f"{entry}/rows"))
+        folder = escape_glob(f"{entry}/rows")
+        rows = splits.by_file(self.spark, lambda spark: spark.read.schema(self.schema).parquet(folder))
         self.overwrite_partitions(rows)
         for partition in json.loads(Location(self.spark, f"{entry}/{_EMPTIED_PARTITIONS}").read_text()):
             nothing = rows.drop(*self.partition_by).limit(0)
@@ -232,4 +241,13 @@ class Table:
         if self.time_column:
             arranged = arranged.sortWithinPartitions(*self.partition_by, self.time_column)
         writer = arranged.write.format("parquet").partitionBy(*self.partition_by)
-        return writer.options(compression=self.codec, maxRecordsPerFile=self.max_file_rows)
+        return writer.options(compression=self.codec, **self._file_options())
+
+    def _file_options(self) -> dict[str, int]:
+        # Times seldom repeat, so a dictionary only adds to their size.
+        times = (field.name for field in self.schema if isinstance(field.dataType, TimestampType))
+        return {
+            "maxRecordsPerFile": self.max_file_rows,
+            "parquet.dictionary.page.size": _DICTIONARY_BYTES,
+            **{f"parquet.enable.dictionary#{name}": False for name in times},
+        }

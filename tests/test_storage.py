@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake.session import run_together
-from playlake.storage import scratch
+from playlake.storage import scratch, splits
 from playlake.storage.table import WHOLE_TABLE, Table
 from tests.compare import assert_rows, data_files
 from tests.samples import frame
@@ -96,6 +96,26 @@ def test_a_stopped_replacement_does_not_outlive_an_overwrite(spark, table):
     assert_rows(table.read_for_update(), [(2000, "new")])
 
 
+def test_no_task_of_a_replacement_stores_more_than_a_full_file(spark, table):
+    count = 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(10 * count, numPartitions=1).selectExpr("2000L AS year", "string(id) AS name")
+    replace(table, max_file_rows=10).unshuffled().replace_partitions(rows, [(2000,)])
+    assert_rows(table.read([(2000,)]), [(2000, str(number)) for number in range(10 * count)])
+    assert len({file.name.split("-")[1] for file in data_files(f"{table.path}/year=2000")}) == count
+    tasks = table.read_by_file([(2000,)]).groupBy(F.spark_partition_id()).count()
+    assert_rows(tasks.select("count"), [(10,)] * count)
+
+
+def test_rows_to_be_sorted_are_read_in_small_splits_and_other_rows_are_not(spark, monkeypatch):
+    monkeypatch.setattr(splits, "SORTABLE_BYTES", 64 * 1024)
+    count = 3 * spark.sparkContext.defaultParallelism
+    numbers = spark.range(count, numPartitions=count)
+    small, usual = scratch.materialize(numbers, sortable=True), scratch.materialize(numbers)
+    assert_rows(small, zip(range(count)))
+    assert small.sparkSession is spark
+    assert usual.rdd.getNumPartitions() < small.rdd.getNumPartitions() == count
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.scope():

@@ -174,6 +174,37 @@ def test_erasing_lapsed_listeners_does_not_shuffle_the_plays_that_stay(spark, bu
     assert seen.shuffled_rows < 1.5 * PLAYS
 
 
+def test_frequent_texts_of_a_large_log_are_shuffled_as_numbers(spark, monkeypatch):
+    monkeypatch.setattr(fact, "_ENCODED_LOG_BYTES", 0, raising=False)
+    songs = song_frame(spark, *(song(title=str(number)) for number in range(400)))
+    index = SongIndex(songs.withColumns({"song_id": F.sha2("title", 256), "artist_id": F.md5("title")}))
+    log = many_plays(spark, song="id % 401", location="md5(string(id % 397))", userAgent="sha2(string(id % 389), 512)")
+    with traffic(spark) as seen:
+        found = rows_of(fact.songplays_by_period(log, index))
+    assert found == rows_of(fact.songplays(log, index))
+    assert seen.shuffled_bytes < 64 * PLAYS
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10", "20000", "10000000"])
+def test_rare_long_and_missing_texts_of_a_large_log_come_through_unchanged(
+    spark, settings, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(fact, "_ENCODED_LOG_BYTES", 0)
+    monkeypatch.setattr("playlake.operators.codebook._MAX_TEXTS", 3)
+    settings(BROADCAST_SETTING, broadcast_bytes)
+    # A song has several titles, so plays of a popular and of a rare title can be repeats of each other.
+    songs = (song(song_id=f"S{number % 7}" if number % 7 else None, title=str(number)) for number in range(1000))
+    index = SongIndex(song_frame(spark, *songs, song(song_id="Rare", title="999")))
+    log = many_plays(
+        spark,
+        ts="nullif(id % 3, 0)",
+        song="if(id % 4 = 0, 1, nullif(id % 1103, 5))",
+        location="elt(id % 4 + 1, NULL, '', '0', repeat('é', 600))",
+        userAgent="nullif(id % 6, 0)",
+    )
+    assert rows_of(fact.songplays_by_period(log, index)) == rows_of(fact.songplays(log, index))
+
+
 def test_storing_the_fact_and_merging_a_delivery_shuffle_the_plays_once(spark, busy_dir):
     with traffic(spark) as seen:
         stored = maintenance.songplays_incremental(spark, busy_dir)
