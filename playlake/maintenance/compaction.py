@@ -1,20 +1,21 @@
 """Rewriting the many small files that appends leave behind, without changing a row."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import join_nulls_equal
-from playlake.session import shuffle_width
+from playlake.session import with_settings
 from playlake.storage import scratch
-from playlake.storage.table import Table
+from playlake.storage.table import Partition, Table
 
 logger = logging.getLogger(__name__)
 
-# Rows are dealt to files by hash, so files aim below the limit and none overflows into a sliver.
+# Files need only be this full on average, which lets several tasks share a partition.
 _TARGET_FILL = 0.75
 
 
@@ -29,6 +30,7 @@ def file_counts(table: Table) -> DataFrame:
 def compact(table: Table) -> DataFrame:
     """Rewrite each partition of a partitioned table that has more files than it needs, or one too large.
 
+    No row is shuffled: a task reads files of one partition and strings their rows together into full ones.
     Returns every partition with its `row_count`, `files_before` and `files_after`.
     """
     keys = table.partition_by
@@ -37,19 +39,21 @@ def compact(table: Table) -> DataFrame:
     before = scratch.materialize(file_counts(table).withColumn("needed", needed))
     due = before.where((F.col("files") > F.col("needed")) | (F.col("largest_file") > table.max_file_rows))
 
-    # One row per partition, that is per month or year, so small enough to collect and to broadcast.
-    targets = due.select(*keys, F.col("needed").alias("_files"))
-    files = {tuple(row[: len(keys)]): row["_files"] for row in targets.collect()}
-    tasks = max(sum(files.values()), shuffle_width(table.spark))
-
-    def into_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        file = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
-        sized = join_nulls_equal(rows, F.broadcast(targets), partition_by, "left")
-        return sized.repartition(tasks, *partition_by, file).drop("_files")
-
-    replace(table, layout=into_files).replace_partitions(table.read(files), list(files))
-    logger.info("%s: compacted %d partitions", table.path, len(files))
+    # Only a task's last file is not full, so each file to spare allows one more task, however the rows fall to them.
+    spare = F.col("needed") - F.ceil(F.col("row_count") / table.max_file_rows)
+    # One row per partition, that is per month or year, so small enough to collect.
+    tasks = {tuple(partition): count for *partition, count in due.select(*keys, spare + 1).collect()}
+    if tasks:
+        _merge_files(table, tasks)
+    logger.info("%s: compacted %d partitions", table.path, len(tasks))
 
     after = file_counts(table).select(*keys, "row_count", F.col("files").alias("files_after"))
     report = join_nulls_equal(after, before.select(*keys, F.col("files").alias("files_before")), keys, "left")
     return report.select(*keys, "row_count", "files_before", "files_after")
+
+
+def _merge_files(table: Table, tasks: Mapping[Partition, int]) -> None:
+    # Spark would otherwise unite partitions that have one task each into a single task.
+    table = replace(table, spark=with_settings(table.spark, {"spark.sql.unionOutputPartitioning": False}))
+    merged = (table.read([partition]).coalesce(count) for partition, count in tasks.items())
+    table.unshuffled().replace_partitions(reduce(DataFrame.union, merged), list(tasks))

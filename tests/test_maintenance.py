@@ -4,6 +4,8 @@ import math
 from dataclasses import replace
 from datetime import datetime
 
+import pytest
+
 from playlake.maintenance import compaction, songplays, upserts
 from playlake.maintenance.level_history import LevelHistory
 from playlake.star import fact
@@ -13,6 +15,7 @@ from playlake.storage.table import Table, as_given
 from tests.compare import assert_rows, data_files, rows_of
 from tests.samples import event, log_frame, ms, song, song_frame
 from tests.stops import stopped_before
+from tests.traffic import traffic
 
 
 def test_merged_plays_go_to_their_own_months_once(spark, tmp_path):
@@ -95,3 +98,18 @@ def test_compaction_sizes_files_keeps_every_row_and_survives_a_stop(spark, tmp_p
     files = data_files(table.path)
     compaction.compact(table)
     assert data_files(table.path) == files
+
+
+@pytest.mark.parametrize("limit", [1000, 6000, 15_000])
+def test_compaction_shuffles_no_rows_and_fills_the_files_of_each_partition(spark, tmp_path, limit):
+    table = Table(spark, f"{tmp_path}/numbers", "value bigint, part int", ("part",), max_file_rows=limit)
+    numbers = spark.range(26_000, numPartitions=40)
+    rows = numbers.selectExpr("id AS value", "CASE WHEN id < 13000 THEN 1 WHEN id < 19001 THEN 2 END AS part")
+    table.unshuffled().overwrite(rows)
+    with traffic(spark) as seen:
+        report = compaction.compact(table).collect()
+    assert seen.shuffled_rows < 1000
+    assert_rows(table.read(), rows_of(rows))
+    assert {(row.part, row.row_count) for row in report} == {(1, 13_000), (2, 6001), (None, 6999)}
+    assert all(row.files_after <= math.ceil(row.row_count / (0.75 * limit)) for row in report)
+    assert all(row.largest_file <= limit for row in compaction.file_counts(table).collect())
